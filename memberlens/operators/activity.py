@@ -25,29 +25,37 @@ def member_activity(
     insurance: DataFrame,
     key: str = "hashed_klantnummer",
     booking: str = "boekingsnummer",
+    open_end: str | None = None,
 ) -> DataFrame:
     """Per distinct member key: travel bookings, golf trips and policies held.
 
     Travel counts distinct booking numbers; golf and insurance count
     distinct whole rows.  Members with no products get 0; product rows
-    whose key is null or matches no member are ignored.
+    whose key is null or matches no member are ignored.  With
+    ``open_end`` (the policies' end-date column) an ``open_policies``
+    column counts the policies that have no end date, i.e. are running.
     """
+    is_open = F.col(open_end).isNull() if open_end else F.lit(False)
     kinds = [
-        members.select(key).distinct().select(key, F.lit("member").alias("_kind")),
+        members.select(key).distinct().select(key, F.lit("member").alias("_kind"), F.lit(False).alias("_open")),
         travel.where(F.col(key).isNotNull()).select(key, booking).distinct()
-        .select(key, F.lit("travel_bookings").alias("_kind")),
-        deduplicate(golf).where(F.col(key).isNotNull()).select(key, F.lit("golf_trips").alias("_kind")),
-        deduplicate(insurance).where(F.col(key).isNotNull()).select(key, F.lit("insurance_policies").alias("_kind")),
+        .select(key, F.lit("travel_bookings").alias("_kind"), F.lit(False).alias("_open")),
+        deduplicate(golf).where(F.col(key).isNotNull())
+        .select(key, F.lit("golf_trips").alias("_kind"), F.lit(False).alias("_open")),
+        deduplicate(insurance).where(F.col(key).isNotNull())
+        .select(key, F.lit("insurance_policies").alias("_kind"), is_open.alias("_open")),
     ]
     stacked = kinds[0]
     for part in kinds[1:]:
         stacked = stacked.unionByName(part)
+    extra = [F.count_if(F.col("_open")).alias("open_policies")] if open_end else []
     per_key = stacked.groupBy(key).agg(
         F.max(F.col("_kind") == "member").alias("_is_member"),
         *[F.count_if(F.col("_kind") == kind).alias(kind) for kind in ACTIVITY_COLUMNS],
+        *extra,
     )
     return per_key.where("_is_member").select(
-        F.col(key).alias("hashed_customer_number"), *ACTIVITY_COLUMNS
+        F.col(key).alias("hashed_customer_number"), *ACTIVITY_COLUMNS, *[e for e in ["open_policies"] if open_end]
     )
 
 

@@ -1,12 +1,14 @@
 """Histograms, box statistics and outliers, computed exactly.
 
-Box statistics reduce the input to ``(group, value, count)`` first: a
-hash aggregate with map-side combining, so a value held by a third of all
-rows is one row after it.  Ranks are then running sums of counts over
-each group's distinct values, so the window never sees raw rows.  For
-integer measures such as ages or day counts the distinct values per
-group are few (a few hundred ages, a few thousand durations) whatever the
-row count.
+Everything starts from ``(group, value, count)``: a hash aggregate with
+map-side combining, so a value held by a third of all rows is one row
+after it.  Ranks are running sums of those counts.  They are computed as a
+distributed prefix sum: the counts are range-partitioned on
+``(group, value)``, each partition sums its own slice, and a small table of
+per-partition totals (one row per partition and group) supplies the
+offset every slice starts from.  No step ever puts a whole group, let alone
+the whole table, into one task, so a continuous measure with a distinct
+value per row works as well as an age with a hundred distinct values.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 BOX_COLUMNS = ["n", "min", "whisker_low", "q1", "median", "q3", "whisker_high", "max"]
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
@@ -38,45 +41,92 @@ def rank_position(n: Column, p: float, method: str = "hazen") -> Column:
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count") -> DataFrame:
-    """``(by..., value, count)`` over rows where the value and keys are non-null."""
+    """``(by..., value, count)`` over rows where the value and keys are present.
+
+    Nulls are left out, and so is NaN in a floating-point column, since it
+    has no place in an ordering.
+    """
     keys = list(by)
     kept = df.dropna(subset=keys + [value])
+    if isinstance(df.schema[value].dataType, (FloatType, DoubleType)):
+        kept = kept.where(~F.isnan(value))
     return kept.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def ranked_values(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen") -> DataFrame:
-    """Distinct values per group with counts, quartiles and whiskers attached.
+def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a per-group table onto ``left``; a one-row table when ungrouped."""
+    if keys:
+        return left.join(right, keys)
+    return left.crossJoin(F.broadcast(right))
+
+
+def cumulative_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count: str = "count") -> DataFrame:
+    """Attach ``_cum`` (rows with a value up to this one) and ``_n`` (group rows).
+
+    ``counts`` holds one row per group and distinct value.  The table is
+    range-partitioned on ``(by..., value)``, so every partition holds a
+    contiguous slice of each group's ordering; a running sum inside the
+    slice plus the totals of the slices before it gives the rank.  The
+    per-slice totals table has at most one row per partition and group.
+    """
+    keys = list(by)
+    sliced = counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = sliced.withColumn("_local", F.sum(count).over(inside))
+    totals = sliced.groupBy("_part", *keys).agg(F.sum(count).alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part",
+        *keys,
+        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_slice").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    joined = running.join(offsets, ["_part", *keys])
+    return joined.select(
+        *keys, value, count, (F.col("_offset") + F.col("_local")).alias("_cum"), "_n"
+    )
+
+
+def quartiles(ranked: DataFrame, value: str, by: Sequence[str] = (), count: str = "count",
+              method: str = "hazen") -> DataFrame:
+    """Per group: ``n``, ``q1``, ``median`` and ``q3`` from :func:`cumulative_counts`.
 
-    Output columns: the keys, ``value``, ``_cnt``, ``_n`` (group size) and
-    the group's ``q1``, ``median``, ``q3``, ``whisker_low`` and
-    ``whisker_high``.  A quantile interpolates linearly between the values
-    at the floor and ceiling of its rank; a value's rank range is
-    ``(running count - count, running count]``.  Whiskers are the furthest
-    values within 1.5 interquartile ranges of the box.
+    A quantile interpolates linearly between the values at the floor and
+    the ceiling of its rank; the value at rank ``r`` is the one whose rank
+    range ``(_cum - count, _cum]`` holds ``r``.  One aggregate pass picks all
+    six values.
     """
     keys = list(by)
-    counts = value_counts(df, value, keys, "_cnt")
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v, cnt = F.col(value), F.col("_cnt")
-    ranked = counts.withColumn("_cum", F.sum(cnt).over(running)).withColumn("_n", F.sum(cnt).over(group))
+    v, cum, cnt, n = F.col(value), F.col("_cum"), F.col(count), F.col("_n")
 
     def at_rank(r: Column) -> Column:
-        holds = (F.col("_cum") - cnt < r) & (F.col("_cum") >= r)
-        return F.max(F.when(holds, v)).over(group).cast("double")
+        return F.max(F.when((cum - cnt < r) & (cum >= r), v)).cast("double")
 
-    quantiles = {}
+    aggs = [F.max(n).alias("n")]
     for name, p in QUARTILES:
-        h = rank_position(F.col("_n"), p, method)
-        lo, hi = at_rank(F.floor(h)), at_rank(F.ceil(h))
-        quantiles[name] = lo + (h - F.floor(h)) * (hi - lo)
-    ranked = ranked.withColumns(quantiles)
+        h = rank_position(n, p, method)
+        aggs += [
+            at_rank(F.floor(h)).alias(f"_{name}_lo"),
+            at_rank(F.ceil(h)).alias(f"_{name}_hi"),
+            F.max(h - F.floor(h)).alias(f"_{name}_frac"),
+        ]
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    return picked.select(
+        *keys,
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        *[
+            (F.col(f"_{name}_lo") + F.col(f"_{name}_frac") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))).alias(name)
+            for name, _ in QUARTILES
+        ],
+    )
+
+
+def _fences(quarts: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
-    return ranked.withColumns(
-        {
-            "whisker_low": F.min(F.when(v >= F.col("q1") - WHISKER_IQR * iqr, v)).over(group),
-            "whisker_high": F.max(F.when(v <= F.col("q3") + WHISKER_IQR * iqr, v)).over(group),
-        }
+    return quarts.withColumns(
+        {"_low_fence": F.col("q1") - WHISKER_IQR * iqr, "_high_fence": F.col("q3") + WHISKER_IQR * iqr}
     )
 
 
@@ -84,33 +134,44 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "
     """Box-plot statistics of ``value``, overall or per group.
 
     Columns: the keys, then ``n, min, whisker_low, q1, median, q3,
-    whisker_high, max``.  Null values and null keys are left out; without
-    keys there is always exactly one row.
+    whisker_high, max``.  Quartiles use ``method`` (see
+    :func:`rank_position`); the whiskers are the furthest values within 1.5
+    interquartile ranges of the box.  Null values, NaN and null keys are
+    left out; without keys there is always exactly one row.
     """
     keys = list(by)
-    ranked = ranked_values(df, value, keys, method)
+    counts = value_counts(df, value, keys)
+    quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
-    stats = ranked.groupBy(*keys).agg(
-        F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("n"),
+    joined = _on(counts, quarts, keys)
+    spread = joined.groupBy(*keys).agg(
         F.min(v).alias("min"),
-        F.max("whisker_low").alias("whisker_low"),
-        F.max("q1").alias("q1"),
-        F.max("median").alias("median"),
-        F.max("q3").alias("q3"),
-        F.max("whisker_high").alias("whisker_high"),
+        F.min(F.when(v >= F.col("_low_fence"), v)).alias("whisker_low"),
+        F.max(F.when(v <= F.col("_high_fence"), v)).alias("whisker_high"),
         F.max(v).alias("max"),
     )
+    if keys:
+        stats = quarts.join(spread, keys)
+    else:
+        stats = quarts.crossJoin(spread)
     return stats.select(*keys, *BOX_COLUMNS)
 
 
 def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen",
                  count_name: str = "members_count") -> DataFrame:
-    """Distinct values beyond the whiskers with their row counts."""
+    """Distinct values beyond the whiskers, with their row counts."""
     keys = list(by)
-    ranked = ranked_values(df, value, keys, method)
+    counts = value_counts(df, value, keys)
+    quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
-    outside = ranked.where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
-    return outside.select(*keys, v, F.col("_cnt").alias(count_name))
+    whiskers = _on(counts, quarts, keys).groupBy(*keys).agg(
+        F.min(F.when(v >= F.col("_low_fence"), v)).alias("_whisker_low"),
+        F.max(F.when(v <= F.col("_high_fence"), v)).alias("_whisker_high"),
+    )
+    outside = _on(counts, whiskers, keys).where(
+        (v < F.col("_whisker_low")) | (v > F.col("_whisker_high"))
+    )
+    return outside.select(*keys, v, F.col("count").alias(count_name))
 
 
 def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "members_count") -> DataFrame:
@@ -118,14 +179,14 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
 
     A value's bin is ``floor((x - lo) * bins / (hi - lo))``, capped at
     ``bins - 1`` so the maximum falls in the last bin; every value is in
-    bin 0 when ``hi = lo``.  Empty bins are omitted.  ``lo`` and ``hi`` come
-    from a one-row scalar subquery, and values are counted per distinct
-    value before binning, so only small tables are shuffled.
+    bin 0 when ``hi = lo``.  Empty bins are omitted.  Values are counted per
+    distinct value first, and ``lo`` and ``hi`` are a scalar subquery over
+    those counts, so only small tables are shuffled.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     counts = value_counts(df, value, (), "_cnt")
-    bounds = df.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    bounds = counts.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
     lo, hi = bounds["lo"], bounds["hi"]
     width = hi - lo
     raw_bin = F.floor((F.col(value) - lo) * bins / width)
@@ -139,3 +200,8 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
         (lo + (F.col("bin") + 1) * width / bins).cast("double").alias("upper"),
         count_name,
     )
+
+
+def value_histogram(df: DataFrame, value: str, count_name: str) -> DataFrame:
+    """One row per distinct non-null value with its row count."""
+    return value_counts(df, value, (), count_name)

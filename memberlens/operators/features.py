@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from memberlens.operators.profile import category_values
 
-# Fitted codes are inlined into the plan as literal maps; this bounds how
-# many labels may be read into the driver to do so.
-MAX_LABELS = 1_000_000
+# Fitted codes are inlined into the plan as literal maps when there are at
+# most this many labels (category columns hold a handful each); a larger
+# fitted table is applied with joins instead.
+MAX_INLINE_LABELS = 10_000
 
 
 def fit_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,17 +28,7 @@ def fit_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return labels.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
 
 
-def encode_labels(df: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """Replace each encoded column's values by their codes.
-
-    Other columns pass unchanged and the input is not modified.  A value
-    the encoder has not seen gets a null code.  The fitted table (one row
-    per distinct label, bounded by ``max_labels``) is read once and
-    applied as literal maps, so encoding is a projection with no join.
-    """
-    rows = labels.select("column_name", "label", "code").limit(max_labels + 1).collect()
-    if len(rows) > max_labels:
-        raise ValueError(f"more than {max_labels} labels to encode")
+def _encode_inline(df: DataFrame, rows: list) -> DataFrame:
     codes: dict[str, dict[str, int]] = {}
     null_code: dict[str, int] = {}
     for column_name, label, code in rows:
@@ -58,6 +49,35 @@ def encode_labels(df: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS
     return df.withColumns(encoded)
 
 
+def _encode_joined(df: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    out = df
+    for column in columns:
+        codes = labels.where(F.col("column_name") == column).select(
+            F.col("label").alias("_label"), F.col("code").alias("_code")
+        )
+        out = out.join(codes, out[column].eqNullSafe(codes["_label"]), "left")
+        out = out.withColumn(column, F.col("_code").cast("int")).drop("_label", "_code")
+    return out.select(*df.columns)
+
+
+def encode_labels(df: DataFrame, labels: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> DataFrame:
+    """Replace each encoded column's values by their codes.
+
+    Other columns pass unchanged and the input is not modified.  A value
+    the encoder has not seen gets a null code.  A fitted table of at most
+    ``max_inline`` labels (checked while reading it) is applied as literal
+    maps, so encoding is a projection inside generated code with no join;
+    a larger one is applied with a null-safe left join per column, which
+    adaptive execution broadcasts or shuffles by its measured size.
+    """
+    fitted = labels.select("column_name", "label", "code")
+    rows = fitted.limit(max_inline + 1).collect()
+    if len(rows) <= max_inline:
+        return _encode_inline(df, rows)
+    encoded = {r[0] for r in fitted.select("column_name").distinct().collect()}
+    return _encode_joined(df, fitted, [c for c in df.columns if c in encoded])
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``.
 

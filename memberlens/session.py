@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at runtime, and a UTC session
@@ -43,14 +46,40 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``: a folder every executor
     can reach, so written intermediates survive the loss of an executor.
+    When nothing is configured and the session runs in local mode (one
+    machine, so every executor sees the same disk), a fresh folder under
+    the system temporary directory is created and registered for the rest
+    of the session.  On a cluster an unset folder is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs "
-            "that keep state or write intermediate tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path) before running jobs "
+                "that keep state or write intermediate tables"
+            )
+        path = tempfile.mkdtemp(prefix="memberlens-work-")
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unused path under :func:`work_dir` for one intermediate table."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Later queries on the result read the written Parquet instead of
+    recomputing ``df``; the lineage is cut, so a lost executor costs a
+    re-read of the files rather than a re-run of the whole plan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -4,6 +4,7 @@ from memberlens.sources.parquet import (
     read_declared,
     read_nanos,
     read_parts,
+    read_source,
     read_table,
     union_parts,
     write_table,
@@ -16,6 +17,7 @@ __all__ = [
     "read_declared",
     "read_nanos",
     "read_parts",
+    "read_source",
     "read_table",
     "source_inventory",
     "union_parts",

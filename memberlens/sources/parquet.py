@@ -84,6 +84,22 @@ def read_parts(spark: SparkSession, folder: str, columns: Sequence[str] | None =
     return union_parts(parts, columns)
 
 
+def read_source(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a table stored either as one Parquet file or as a folder of parts.
+
+    A folder is read with :func:`read_parts` (parts aligned by column name,
+    other files ignored); a path that holds no parts is read as a single
+    Parquet file.
+    """
+    try:
+        return read_parts(spark, path, columns)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    df = read_table(spark, path)
+    return df.select(*columns) if columns is not None else df
+
+
 def nanos_to_timestamp_ntz(nanos: Column) -> Column:
     """Nanoseconds since 1970-01-01 as a ``timestamp_ntz``, rounded down.
 
