@@ -18,6 +18,7 @@ from memberlens.operators.features import encode_labels as encode
 from memberlens.operators.features import fit_labels
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.standardise import CATEGORY_COLUMNS
+from memberlens.plans.statements import box_statistics_sql, correlation_sql
 from memberlens.plans.tables import standard_members
 from memberlens.sources.parquet import write_table
 
@@ -29,6 +30,134 @@ AGE_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 POSTCODE_MIN_SHARE = 0.01
 
 
+# DuckDB statement of the translated member table before date parsing;
+# the dictionary is read from the translations table.
+TRANSLATED_MEMBERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM member_extract),
+v AS (SELECT column_name, source_text, target_text FROM translations WHERE section = 'values')
+SELECT r.hashed_klantnummer AS hashed_customer_number,
+       (SELECT target_text FROM v WHERE column_name = 'membership_type' AND source_text = r.lidsoort) AS membership_type,
+       r.hashed_hoofdlid_klantnummer AS hashed_main_customer_number,
+       r.leeftijd AS age, r.postcode_6p AS postcode, r.eerste_verenigingsdatum AS join_date,
+       (SELECT target_text FROM v WHERE column_name = 'membership_channel' AND source_text = r.lidmaatschapskanaal) AS membership_channel,
+       (SELECT target_text FROM v WHERE column_name = 'cardcolor' AND source_text = r.kaartkleur) AS cardcolor
+FROM r
+"""
+
+# DuckDB statement of the standardised member table: join date parsed when
+# the trimmed text is a real yyyy-MM-dd date between 1677-09-22 and 2262-04-11.
+STANDARDISE_MEMBERS_SQL = rf"""
+WITH m AS ({TRANSLATED_MEMBERS_SQL}),
+t AS (SELECT *, regexp_replace(join_date, '^\s+|\s+$', '', 'g') AS trimmed FROM m),
+p AS (
+  SELECT * EXCLUDE (join_date, trimmed),
+         CASE WHEN regexp_full_match(trimmed, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND try_strptime(trimmed, '%Y-%m-%d') BETWEEN TIMESTAMP '1677-09-22' AND TIMESTAMP '2262-04-11'
+              THEN try_strptime(trimmed, '%Y-%m-%d') END AS join_date
+  FROM t
+)
+SELECT hashed_customer_number, membership_type, hashed_main_customer_number, age, postcode, join_date,
+       membership_channel, cardcolor, CAST(year(join_date) AS INTEGER) AS year_joined,
+       CAST(month(join_date) AS INTEGER) AS month_joined,
+       coalesce(strftime(join_date, '%Y-%m'), 'NaT') AS year_month_joined
+FROM p
+"""
+
+
+def _count_sql(keys: str) -> str:
+    """Member rows per ``keys``, rows with a null key left out."""
+    present = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL})
+SELECT {keys}, count(*) AS members_count FROM s WHERE {present} GROUP BY {keys}
+"""
+
+
+# DuckDB statements of the member cohorts.
+COHORT_YEAR_SQL = _count_sql("year_joined")
+COHORT_MONTH_SQL = _count_sql("year_month_joined")
+COHORT_YEAR_TYPE_SQL = _count_sql("year_joined, membership_type")
+COHORT_YEAR_CHANNEL_SQL = _count_sql("year_joined, membership_channel")
+COHORT_YEAR_CARDCOLOR_SQL = _count_sql("year_joined, cardcolor")
+JOIN_MONTH_COUNTS_SQL = _count_sql("month_joined")
+
+# DuckDB statement of the thirty-bin age histogram.
+AGE_HISTOGRAM_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL}),
+a AS (SELECT age FROM s WHERE age IS NOT NULL),
+b AS (SELECT min(age) AS lo, max(age) AS hi FROM a),
+x AS (
+  SELECT CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor((age - lo) * 30 / (hi - lo)), 29) END AS INTEGER) AS bin,
+         lo, hi
+  FROM a CROSS JOIN b
+)
+SELECT bin, CAST(lo + bin * (hi - lo) / 30 AS DOUBLE) AS lower,
+       CAST(lo + (bin + 1) * (hi - lo) / 30 AS DOUBLE) AS upper, count(*) AS members_count
+FROM x GROUP BY bin, lo, hi
+"""
+
+# DuckDB statements of the age box statistics, overall and per category.
+AGE_BOX_SQL = box_statistics_sql(STANDARDISE_MEMBERS_SQL, "age")
+AGE_BOX_BY_TYPE_SQL = box_statistics_sql(STANDARDISE_MEMBERS_SQL, "age", "membership_type")
+AGE_BOX_BY_CARDCOLOR_SQL = box_statistics_sql(STANDARDISE_MEMBERS_SQL, "age", "cardcolor")
+AGE_BOX_BY_CHANNEL_SQL = box_statistics_sql(STANDARDISE_MEMBERS_SQL, "age", "membership_channel")
+
+# DuckDB statement of the ages beyond the whiskers of the overall box.
+AGE_OUTLIERS_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL}),
+box AS ({AGE_BOX_SQL}),
+c AS (SELECT age, count(*) AS members_count FROM s WHERE age IS NOT NULL GROUP BY age)
+SELECT c.age, c.members_count FROM c CROSS JOIN box
+WHERE c.age < box.whisker_low OR c.age > box.whisker_high
+"""
+
+# DuckDB statement of the label codes: values in code-point order, null last.
+LABEL_CODES_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL}),
+v AS (
+  SELECT DISTINCT 'membership_type' AS column_name, membership_type AS label FROM s
+  UNION ALL SELECT DISTINCT 'membership_channel', membership_channel FROM s
+  UNION ALL SELECT DISTINCT 'cardcolor', cardcolor FROM s
+)
+SELECT column_name, label,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY label ASC NULLS LAST) - 1 AS INTEGER) AS code
+FROM v
+"""
+
+# DuckDB statement of the member table with category codes.
+ENCODE_LABELS_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL}), l AS ({LABEL_CODES_SQL})
+SELECT s.hashed_customer_number, t.code AS membership_type, s.hashed_main_customer_number, s.age, s.postcode,
+       s.join_date, c.code AS membership_channel, k.code AS cardcolor, s.year_joined, s.month_joined,
+       s.year_month_joined
+FROM s
+LEFT JOIN l t ON t.column_name = 'membership_type' AND t.label IS NOT DISTINCT FROM s.membership_type
+LEFT JOIN l c ON c.column_name = 'membership_channel' AND c.label IS NOT DISTINCT FROM s.membership_channel
+LEFT JOIN l k ON k.column_name = 'cardcolor' AND k.label IS NOT DISTINCT FROM s.cardcolor
+"""
+
+# DuckDB statement of the correlation matrix over the encoded member table.
+CORRELATION_MATRIX_SQL = correlation_sql(
+    ENCODE_LABELS_SQL, ["age", "year_joined", "membership_type", "membership_channel", "cardcolor"]
+)
+
+# DuckDB statement of the twenty postcodes with the most member rows.
+TOP_POSTCODES_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL})
+SELECT postcode, count(*) AS members_count FROM s WHERE postcode IS NOT NULL
+GROUP BY postcode ORDER BY members_count DESC, postcode ASC LIMIT 20
+"""
+
+# DuckDB statement of the dependents per main-member key.
+HOUSEHOLD_SIZES_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL}),
+d AS (SELECT hashed_main_customer_number, count(*) AS dependents FROM s
+      WHERE hashed_main_customer_number IS NOT NULL GROUP BY 1),
+k AS (SELECT DISTINCT hashed_customer_number FROM s)
+SELECT d.hashed_main_customer_number, d.dependents, k.hashed_customer_number IS NOT NULL AS main_found
+FROM d LEFT JOIN k ON k.hashed_customer_number = d.hashed_main_customer_number
+"""
+
 def standardise_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised member table, one row per distinct raw row."""
     return standard_members(spark, data_dir)

@@ -14,6 +14,7 @@ from memberlens.operators.activity import durations, member_activity, product_co
 from memberlens.operators.distributions import box_stats, value_histogram
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.standardise import deduplicate
+from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import GOLF, INSURANCE, MEMBERS, TRAVEL, load, standard_extract
 from memberlens.sources.parquet import write_table
 
@@ -33,7 +34,7 @@ FROM (SELECT DISTINCT * FROM travel_bookings) WHERE reiscategorie IS NOT NULL GR
 TRAVEL_TOP_PRODUCTS_SQL = """
 SELECT reisproduct, count(*) AS bookings
 FROM (SELECT DISTINCT * FROM travel_bookings) WHERE reisproduct IS NOT NULL GROUP BY 1
-ORDER BY bookings DESC, reisproduct COLLATE "C" ASC LIMIT 20
+ORDER BY bookings DESC, reisproduct ASC LIMIT 20
 """
 
 # DuckDB statement of policies and running policies per insurance product.
@@ -56,34 +57,15 @@ WHERE startdatum IS NOT NULL AND einddatum IS NOT NULL GROUP BY 1
 """
 
 # DuckDB statement of the box statistics of policy length per product.
-INSURANCE_DURATION_BOX_SQL = """
-WITH v AS (
-  SELECT product, CAST(einddatum - startdatum AS INTEGER) AS x
-  FROM (SELECT DISTINCT * FROM insurance_policies)
-  WHERE product IS NOT NULL AND startdatum IS NOT NULL AND einddatum IS NOT NULL
-),
-s AS (SELECT product, list_sort(list(x)) AS xs, count(*) AS n FROM v GROUP BY product),
-h AS (
-  SELECT product, xs, n,
-         greatest(1, least(n, n * 0.25 + 0.5)) AS h1,
-         greatest(1, least(n, n * 0.5 + 0.5)) AS h2,
-         greatest(1, least(n, n * 0.75 + 0.5)) AS h3
-  FROM s
-),
-q AS (
-  SELECT product, xs, n,
-    xs[CAST(floor(h1) AS BIGINT)] + (h1 - floor(h1)) * (xs[CAST(ceil(h1) AS BIGINT)] - xs[CAST(floor(h1) AS BIGINT)]) AS q1,
-    xs[CAST(floor(h2) AS BIGINT)] + (h2 - floor(h2)) * (xs[CAST(ceil(h2) AS BIGINT)] - xs[CAST(floor(h2) AS BIGINT)]) AS median,
-    xs[CAST(floor(h3) AS BIGINT)] + (h3 - floor(h3)) * (xs[CAST(ceil(h3) AS BIGINT)] - xs[CAST(floor(h3) AS BIGINT)]) AS q3
-  FROM h
+INSURANCE_DURATION_BOX_SQL = box_statistics_sql(
+    """
+    SELECT product, CAST(einddatum - startdatum AS INTEGER) AS duration_days
+    FROM (SELECT DISTINCT * FROM insurance_policies)
+    WHERE startdatum IS NOT NULL AND einddatum IS NOT NULL
+    """,
+    "duration_days",
+    "product",
 )
-SELECT product, CAST(n AS BIGINT) AS n, xs[1] AS min,
-       list_min(list_filter(xs, x -> x >= q1 - 1.5 * (q3 - q1))) AS whisker_low,
-       CAST(q1 AS DOUBLE) AS q1, CAST(median AS DOUBLE) AS median, CAST(q3 AS DOUBLE) AS q3,
-       list_max(list_filter(xs, x -> x <= q3 + 1.5 * (q3 - q1))) AS whisker_high,
-       xs[-1] AS max
-FROM q
-"""
 
 # DuckDB statement of travel bookings, golf trips and policies per member.
 MEMBER_ACTIVITY_SUMMARY_SQL = """
@@ -99,6 +81,12 @@ SELECT m.k AS hashed_customer_number, coalesce(t.n, 0) AS travel_bookings,
 FROM m LEFT JOIN t ON m.k = t.k LEFT JOIN g ON m.k = g.k LEFT JOIN i ON m.k = i.k
 """
 
+# DuckDB statement of distinct bookings per booking month and raw category.
+BOOKING_COUNTS_SQL = """
+SELECT strftime(boekingsdatum, '%Y-%m') AS booking_month, reiscategorie, count(DISTINCT boekingsnummer) AS bookings
+FROM travel_bookings WHERE boekingsdatum IS NOT NULL GROUP BY 1, 2
+"""
+
 # DuckDB statements of the three standardised product extracts.
 STANDARDISE_TRAVEL_BOOKINGS_SQL = """
 SELECT DISTINCT boekingsnummer, hashed_klantnummer AS hashed_customer_number,

@@ -26,26 +26,12 @@ from memberlens.operators.profile import (
     top_values,
 )
 from memberlens.operators.standardise import CATEGORY_COLUMNS, add_join_date_parts
-from memberlens.plans.members import CORRELATION_COLUMNS
+from memberlens.plans.members import CORRELATION_COLUMNS, TRANSLATED_MEMBERS_SQL
 from memberlens.plans.tables import translated_members
 from memberlens.session import materialise
 
 PROFILE_COLUMNS = ["section", "item", "metric", "value"]
 
-# DuckDB statement of the translated member table before date parsing;
-# the dictionary is read from the translations table.
-TRANSLATED_MEMBERS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM member_extract),
-v AS (SELECT column_name, source_text, target_text FROM translations WHERE section = 'values')
-SELECT r.hashed_klantnummer AS hashed_customer_number,
-       (SELECT target_text FROM v WHERE column_name = 'membership_type' AND source_text = r.lidsoort) AS membership_type,
-       r.hashed_hoofdlid_klantnummer AS hashed_main_customer_number,
-       r.leeftijd AS age, r.postcode_6p AS postcode, r.eerste_verenigingsdatum AS join_date,
-       (SELECT target_text FROM v WHERE column_name = 'membership_channel' AND source_text = r.lidmaatschapskanaal) AS membership_channel,
-       (SELECT target_text FROM v WHERE column_name = 'cardcolor' AND source_text = r.kaartkleur) AS cardcolor
-FROM r
-"""
-
 # DuckDB statement of missing values per standardised member column.
 NULL_COUNTS_SQL = f"""
 WITH m AS ({TRANSLATED_MEMBERS_SQL})
@@ -80,7 +66,7 @@ UNION ALL SELECT 'cardcolor', cardcolor, count(*) FROM m WHERE cardcolor IS NOT
 CATEGORY_ORDER_SQL = f"""
 WITH c AS ({CATEGORY_COUNTS_SQL})
 SELECT column_name, value, members_count,
-       CAST(row_number() OVER (PARTITION BY column_name ORDER BY members_count DESC, value COLLATE "C" ASC) AS INTEGER) AS position
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY members_count DESC, value ASC) AS INTEGER) AS position
 FROM c
 """
 

@@ -76,13 +76,18 @@ UNION ALL SELECT 'golf_trips', count(*) FROM (SELECT DISTINCT * FROM golf_trips)
 UNION ALL SELECT 'insurance_policies', count(*) FROM (SELECT DISTINCT * FROM insurance_policies)
 """
 
+# DuckDB statement of the distinct raw member rows.
+DISTINCT_MEMBERS_SQL = """
+SELECT DISTINCT * FROM member_extract
+"""
+
 # DuckDB statement of the first five distinct raw member rows.
 SOURCE_PREVIEW_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM member_extract)
-ORDER BY hashed_klantnummer COLLATE "C" ASC NULLS FIRST, lidsoort COLLATE "C" ASC NULLS FIRST,
-         hashed_hoofdlid_klantnummer COLLATE "C" ASC NULLS FIRST, leeftijd ASC NULLS FIRST,
-         postcode_6p COLLATE "C" ASC NULLS FIRST, eerste_verenigingsdatum COLLATE "C" ASC NULLS FIRST,
-         lidmaatschapskanaal COLLATE "C" ASC NULLS FIRST, kaartkleur COLLATE "C" ASC NULLS FIRST
+ORDER BY hashed_klantnummer ASC NULLS FIRST, lidsoort ASC NULLS FIRST,
+         hashed_hoofdlid_klantnummer ASC NULLS FIRST, leeftijd ASC NULLS FIRST,
+         postcode_6p ASC NULLS FIRST, eerste_verenigingsdatum ASC NULLS FIRST,
+         lidmaatschapskanaal ASC NULLS FIRST, kaartkleur ASC NULLS FIRST
 LIMIT 5
 """
 

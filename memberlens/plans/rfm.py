@@ -17,6 +17,7 @@ from memberlens.functions.dates import parse_datetime
 from memberlens.operators.approx import approx_quantiles
 from memberlens.operators.distributions import box_stats, value_histogram
 from memberlens.operators.rfm import analysis_date, rfm_summary as summarise
+from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import (
     PURCHASES_SCHEMA,
     TIMED_PURCHASES_SCHEMA,
@@ -76,34 +77,19 @@ FROM (SELECT CAST(count(*) - 1 AS BIGINT) AS frequency
 GROUP BY frequency
 """
 
-# DuckDB statement of the box statistics of the mean amount per repeat
-# customer: quartiles at rank n*p + 0.5, whiskers within 1.5 IQR.
-RFM_MONETARY_BOX_SQL = """
-WITH v AS (
-  SELECT avg(CAST(spent AS DOUBLE)) AS x
-  FROM cd_purchases WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
-),
-s AS (SELECT list_sort(list(x)) AS xs, count(*) AS n FROM v WHERE x IS NOT NULL AND NOT isnan(x)),
-h AS (
-  SELECT xs, n,
-         greatest(1, least(n, n * 0.25 + 0.5)) AS h1,
-         greatest(1, least(n, n * 0.5 + 0.5)) AS h2,
-         greatest(1, least(n, n * 0.75 + 0.5)) AS h3
-  FROM s
-),
-q AS (
-  SELECT xs, n,
-    xs[CAST(floor(h1) AS BIGINT)] + (h1 - floor(h1)) * (xs[CAST(ceil(h1) AS BIGINT)] - xs[CAST(floor(h1) AS BIGINT)]) AS q1,
-    xs[CAST(floor(h2) AS BIGINT)] + (h2 - floor(h2)) * (xs[CAST(ceil(h2) AS BIGINT)] - xs[CAST(floor(h2) AS BIGINT)]) AS median,
-    xs[CAST(floor(h3) AS BIGINT)] + (h3 - floor(h3)) * (xs[CAST(ceil(h3) AS BIGINT)] - xs[CAST(floor(h3) AS BIGINT)]) AS q3
-  FROM h
+# DuckDB statement of the box statistics of the mean amount per repeat customer.
+RFM_MONETARY_BOX_SQL = box_statistics_sql(
+    """
+    SELECT avg(CAST(spent AS DOUBLE)) AS monetary_value
+    FROM cd_purchases WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+    """,
+    "monetary_value",
 )
-SELECT CAST(n AS BIGINT) AS n, xs[1] AS min,
-       list_min(list_filter(xs, x -> x >= q1 - 1.5 * (q3 - q1))) AS whisker_low,
-       q1, median, q3,
-       list_max(list_filter(xs, x -> x <= q3 + 1.5 * (q3 - q1))) AS whisker_high,
-       xs[-1] AS max
-FROM q
+
+# DuckDB statement of purchase rows and amount per date.
+DAILY_SPEND_SQL = """
+SELECT date, count(*) AS purchases, sum(CAST(spent AS DOUBLE)) AS amount
+FROM cd_purchases WHERE date IS NOT NULL GROUP BY date
 """
 
 

@@ -108,8 +108,9 @@ def nanos_to_timestamp_ntz(nanos: Column) -> Column:
     1969-12-31 23:59:59.999999.  The arithmetic is on ``timestamp_ntz``, so
     the session time zone plays no part.
     """
-    micros = (nanos - F.pmod(nanos, F.lit(NANOS_PER_MICRO))).cast("long") / NANOS_PER_MICRO
-    return F.timestamp_add("MICROSECOND", micros.cast("long"), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    whole = (nanos - F.pmod(nanos, F.lit(NANOS_PER_MICRO))).cast("long")
+    micros = F.call_function("div", whole, F.lit(NANOS_PER_MICRO).cast("long"))
+    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def read_nanos(spark: SparkSession, path: str, nanos_columns: Sequence[str]) -> DataFrame:
