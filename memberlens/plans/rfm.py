@@ -20,11 +20,10 @@ from memberlens.operators.rfm import analysis_date, rfm_summary as summarise
 from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import (
     PURCHASES_SCHEMA,
-    TIMED_PURCHASES_SCHEMA,
     purchases,
     timed_purchases,
 )
-from memberlens.sources.parquet import read_declared, write_table
+from memberlens.sources.parquet import read_declared, read_source, write_table
 
 log = logging.getLogger(__name__)
 
@@ -146,8 +145,17 @@ def run_rfm_summary(spark: SparkSession, input_path: str, output_path: str) -> i
 
 
 def run_rfm_summary_elapsed(spark: SparkSession, input_path: str, output_path: str) -> int:
-    """Batch job: elapsed-day RFM summary; fails on a time that is not a valid timestamp."""
-    tx = _strict_times(read_declared(spark, input_path, TIMED_PURCHASES_SCHEMA))
+    """Batch job: elapsed-day RFM summary from ``input_path`` to ``output_path``.
+
+    The input's ``date`` may be stored as a timestamp or as text; text is
+    parsed strictly, so the job fails on the first value that is not a
+    valid timestamp instead of silently treating it as missing.  Returns
+    the input row count.
+    """
+    raw = read_source(spark, input_path)
+    tx = _strict_times(raw).select(
+        F.col("id").cast("bigint").alias("id"), "date", F.col("spent").cast("double").alias("spent")
+    )
     rows = tx.count()
     log.info("rfm_summary_elapsed: %d input rows from %s", rows, input_path)
     write_table(summarise(tx, days="elapsed", skip_nan=True), output_path)
