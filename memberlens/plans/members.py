@@ -7,6 +7,8 @@ translated, join date parsed) and returns its own lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ from memberlens.operators.features import correlation_matrix as correlations
 from memberlens.operators.features import encode_labels as encode
 from memberlens.operators.features import fit_labels
 from memberlens.operators.profile import count_by, top_values
+from memberlens.operators.quality import unmapped_values
 from memberlens.operators.standardise import CATEGORY_COLUMNS
 from memberlens.plans.statements import box_statistics_sql, correlation_sql
-from memberlens.plans.tables import standard_members
+from memberlens.plans.tables import dictionary, raw_members, standard_members
 from memberlens.sources.parquet import write_table
 
+log = logging.getLogger(__name__)
+
 # Variables of the member correlation matrix: age, join year and the
 # three category codes.
 CORRELATION_COLUMNS = ["age", "year_joined", "membership_type", "membership_channel", "cardcolor"]
@@ -163,9 +168,37 @@ def standardise_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_members(spark, data_dir)
 
 
-def write_standard_members(spark: SparkSession, data_dir: str, output_path: str) -> None:
-    """Standardise the member extract and write it as Parquet, replacing earlier output."""
+def write_standard_members(spark: SparkSession, data_dir: str, output_path: str,
+                           unmapped_path: str | None = None) -> int:
+    """Standardise the member extract and write it as Parquet, replacing earlier output.
+
+    Before the table is written, the raw category values the dictionary
+    does not cover (which standardisation turns into null) are counted and
+    logged per column, and written to ``unmapped_path`` when given.
+    Returns the number of distinct uncovered values.
+    """
+    uncovered = unmapped_values(raw_members(spark, data_dir), dictionary(spark, data_dir))
+    if unmapped_path:
+        write_table(uncovered, unmapped_path)
+        uncovered = spark.read.parquet(unmapped_path)
+    per_column = uncovered.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows")
+    ).collect()
+    for row in per_column:
+        log.warning("%s: %d raw values (%d rows) are not in the dictionary and become null",
+                    row["column_name"], row["values"], row["rows"])
     write_table(standard_members(spark, data_dir), output_path)
+    return sum(row["values"] for row in per_column)
+
+
+def write_label_codes(spark: SparkSession, data_dir: str, output_path: str) -> None:
+    """Fit the category label codes and keep them as a Parquet table for later encoding."""
+    write_table(label_codes(spark, data_dir), output_path)
+
+
+def encode_with_codes(spark: SparkSession, data_dir: str, codes_path: str) -> DataFrame:
+    """Encode the member table with label codes fitted earlier and kept at ``codes_path``."""
+    return encode(standard_members(spark, data_dir), spark.read.parquet(codes_path))
 
 
 def cohort_year(spark: SparkSession, data_dir: str) -> DataFrame:

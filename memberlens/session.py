@@ -7,14 +7,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job here relies on: adaptive execution re-plans joins
-# and coalesces small shuffle partitions at runtime, and a UTC session
-# keeps timestamp arithmetic free of daylight-saving shifts.
+# Settings every job here relies on: adaptive execution re-plans joins,
+# splits skewed partitions and coalesces small shuffle partitions at
+# runtime (aiming at the advisory size), and a UTC session keeps timestamp
+# arithmetic free of daylight-saving shifts.  Streaming state (per-customer
+# aggregates, every distinct member row seen) is kept in RocksDB on local
+# disk with changelog checkpoints instead of on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -84,20 +84,26 @@ def read_parts(spark: SparkSession, folder: str, columns: Sequence[str] | None =
     return union_parts(parts, columns)
 
 
+def is_single_file(df: DataFrame, path: str) -> bool:
+    """True when ``df``, read from ``path``, is one file rather than a folder.
+
+    Uses the scan's file listing, so it runs no job.
+    """
+    tail = path.rstrip("/").split("/")[-2:]
+    return any(f.rstrip("/").split("/")[-2:] == tail for f in df.inputFiles())
+
+
 def read_source(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a table stored either as one Parquet file or as a folder of parts.
 
-    A folder is read with :func:`read_parts` (parts aligned by column name,
-    other files ignored); a path that holds no parts is read as a single
-    Parquet file.
+    A single file is read directly.  A folder is read with
+    :func:`read_parts`: parts aligned by column name, other files and
+    subfolders ignored.
     """
-    try:
-        return read_parts(spark, path, columns)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-    df = read_table(spark, path)
-    return df.select(*columns) if columns is not None else df
+    direct = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
+    if is_single_file(direct, path):
+        return direct.select(*columns) if columns is not None else direct
+    return read_parts(spark, path, columns)
 
 
 def nanos_to_timestamp_ntz(nanos: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberlens.session import work_dir
+from memberlens.sources.parquet import is_single_file
 
 BATCH = "batch"
 
@@ -33,11 +34,6 @@ def stream_folder(spark: SparkSession, job: str, source_path: str) -> str:
     return f"{work_dir(spark)}/streams/{job}-{digest}"
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    target = path.rstrip("/")
-    return any(f.rstrip("/").endswith(target) for f in spark.read.parquet(path).inputFiles())
-
-
 def read_parquet_stream(spark: SparkSession, path: str, schema: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table as they arrive.
@@ -49,10 +45,10 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_single_file(spark, path):
+    if is_single_file(spark.read.option("pathGlobFilter", "*.parquet").parquet(path), path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(path)
+    return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
 def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
