@@ -180,20 +180,21 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
     A value's bin is ``floor((x - lo) * bins / (hi - lo))``, capped at
     ``bins - 1`` so the maximum falls in the last bin; every value is in
     bin 0 when ``hi = lo``.  Empty bins are omitted.  Values are counted per
-    distinct value first, and ``lo`` and ``hi`` are a scalar subquery over
-    those counts, so only small tables are shuffled.
+    distinct value first, and ``lo`` and ``hi`` come from those counts as a
+    one-row table broadcast to every task, so only small tables are
+    shuffled.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     counts = value_counts(df, value, (), "_cnt")
-    bounds = counts.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    bounds = counts.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
     width = hi - lo
     raw_bin = F.floor((F.col(value) - lo) * bins / width)
-    binned = counts.withColumn(
+    binned = counts.crossJoin(F.broadcast(bounds)).withColumn(
         "bin", F.when(width == 0, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).cast("int")
     )
-    per_bin = binned.groupBy("bin").agg(F.sum("_cnt").cast("long").alias(count_name))
+    per_bin = binned.groupBy("bin", "_lo", "_hi").agg(F.sum("_cnt").cast("long").alias(count_name))
     return per_bin.select(
         "bin",
         (lo + F.col("bin") * width / bins).cast("double").alias("lower"),

@@ -110,3 +110,70 @@ def rfm_summary(
     state = customer_state(tx.where(F.col(customer).isNotNull()), customer, time, amount, skip_nan)
     as_of = tx.agg(F.max(time)).scalar()
     return summarise_state(state, customer, days, as_of)
+
+
+# Quantile levels that split customers into five score bands.
+QUINTILES = (0.2, 0.4, 0.6, 0.8)
+# Summary size of the cut-point sketch: rank error at most n / accuracy.
+CUT_ACCURACY = 10_000
+
+
+def _band(value: Column, cuts: Column, count: int) -> Column:
+    """1 plus the number of the ``count`` cut points strictly below ``value``; null for null or NaN."""
+    below = sum((F.when(cuts[i] < value, 1).otherwise(0) for i in range(count)), F.lit(0))
+    return F.when(value.isNotNull() & ~F.isnan(value.cast("double")), below + 1).cast("int")
+
+
+def rfm_scores(summary: DataFrame, accuracy: int = CUT_ACCURACY) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5, and a segment name.
+
+    ``days_since_last`` is ``T - recency``, the days from a customer's last
+    purchase to the analysis date; fewer days score higher.  More
+    purchases and a higher mean amount score higher.  Cut points are the
+    20th, 40th, 60th and 80th percentiles of each measure over all repeat
+    customers, from one pass of mergeable quantile sketches; each customer's score is then a comparison with
+    them, so no step orders the whole table.  The cut points form a one-row
+    table that is broadcast to every task.  Tied values always get the
+    same score.
+
+    Segments follow the recency and frequency scores: ``champions`` (both
+    4 or 5), ``loyal`` (both at least 3), ``promising`` (recent but few
+    purchases), ``at_risk`` (frequent but long ago), ``hibernating`` (both
+    at most 2) and ``needs_attention`` for the rest.
+    """
+    measures = summary.select(
+        "customer_id",
+        (F.col("T") - F.col("recency")).alias("days_since_last"),
+        "frequency",
+        "monetary_value",
+    )
+    levels = list(QUINTILES)
+    cuts = measures.agg(
+        F.percentile_approx("days_since_last", levels, accuracy).alias("_r_cuts"),
+        F.percentile_approx("frequency", levels, accuracy).alias("_f_cuts"),
+        F.percentile_approx(
+            F.when(~F.isnan("monetary_value"), F.col("monetary_value")), levels, accuracy
+        ).alias("_m_cuts"),
+    )
+    with_cuts = measures.crossJoin(F.broadcast(cuts))
+    r_band = _band(F.col("days_since_last"), F.col("_r_cuts"), len(levels))
+    scored = with_cuts.select(
+        "customer_id",
+        "days_since_last",
+        "frequency",
+        "monetary_value",
+        (F.lit(len(levels) + 2) - r_band).cast("int").alias("r_score"),
+        _band(F.col("frequency"), F.col("_f_cuts"), len(levels)).alias("f_score"),
+        _band(F.col("monetary_value"), F.col("_m_cuts"), len(levels)).alias("m_score"),
+    )
+    r, f = F.col("r_score"), F.col("f_score")
+    segment = (
+        F.when(r.isNull() | f.isNull(), F.lit(None))
+        .when((r >= 4) & (f >= 4), "champions")
+        .when((r >= 3) & (f >= 3), "loyal")
+        .when((r >= 4) & (f <= 2), "promising")
+        .when((r <= 2) & (f >= 3), "at_risk")
+        .when((r <= 2) & (f <= 2), "hibernating")
+        .otherwise("needs_attention")
+    )
+    return scored.withColumn("segment", segment)

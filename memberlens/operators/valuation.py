@@ -5,7 +5,7 @@ component is put on a log scale (``log1p``: the tenth booking adds less
 than the first) and divided by its largest value over all members, so
 every component lies in ``[0, 1]`` whatever its unit.  The score is the
 weighted mean of the components, times 100.  The maxima come from one
-aggregate pass that Spark evaluates once as a scalar subquery.
+aggregate pass, a one-row table broadcast to every task.
 """
 
 from __future__ import annotations
@@ -31,13 +31,15 @@ def value_scores(df: DataFrame, weights: Mapping[str, float], output: str = "val
         raise ValueError("weights must be non-empty and non-negative")
     total = float(sum(weights.values()))
     scaled = {c: F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))) for c in weights}
-    maxima = df.agg(F.struct(*[F.max(e).alias(c) for c, e in scaled.items()])).scalar()
+    maxima = df.agg(*[F.max(e).alias(f"_max_{c}") for c, e in scaled.items()])
+    with_maxima = df.crossJoin(F.broadcast(maxima))
     parts = [
-        F.coalesce(F.try_divide(e, maxima[c]), F.lit(0.0)) * (weights[c] / total)
+        F.coalesce(F.try_divide(e, F.col(f"_max_{c}")), F.lit(0.0)) * (weights[c] / total)
         for c, e in scaled.items()
     ]
     score = F.round(sum(parts[1:], parts[0]) * 100, 4)
-    return df.withColumn(output, score).withColumn(
+    scored = with_maxima.withColumn(output, score).drop(*[f"_max_{c}" for c in weights])
+    return scored.withColumn(
         "value_segment",
         F.when(F.col(output) >= HIGH_VALUE, "high").when(F.col(output) >= MEDIUM_VALUE, "medium").otherwise("low"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import parse_datetime
 from memberlens.operators.approx import approx_quantiles
 from memberlens.operators.distributions import box_stats, value_histogram
-from memberlens.operators.rfm import analysis_date, rfm_summary as summarise
+from memberlens.operators.rfm import analysis_date, rfm_scores as score, rfm_summary as summarise
 from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import (
     PURCHASES_SCHEMA,
@@ -129,6 +129,11 @@ def approx_monetary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.select("p", F.col("value").cast("double").alias("value"))
 
 
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores and a segment per repeat customer."""
+    return score(rfm_summary(spark, data_dir))
+
+
 def run_rfm_summary(spark: SparkSession, input_path: str, output_path: str) -> int:
     """Batch job: calendar-day RFM summary from ``input_path`` to ``output_path``.
 
