@@ -14,13 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.operators.distributions import box_outliers, box_stats, histogram
+from memberlens.operators.distributions import BOX_COLUMNS, box_outliers, box_stats, histogram
 from memberlens.operators.features import correlation_matrix, encode_labels, fit_labels
 from memberlens.operators.profile import (
     category_counts as counts_of,
     category_order as order_of,
     category_values as values_of,
-    count_by,
     null_counts as nulls_of,
     schema_profile as schema_of,
     top_values,
@@ -111,31 +110,92 @@ def category_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_of(category_counts(spark, data_dir))
 
 
+# Box statistics of age in the profile: overall and per category column.
+AGE_BOX_SECTIONS = {
+    "age_box": None,
+    "age_box_by_type": "membership_type",
+    "age_box_by_cardcolor": "cardcolor",
+    "age_box_by_channel": "membership_channel",
+}
+# Join cohorts in the profile and the keys each one counts by.
+COHORT_SECTIONS = {
+    "cohort_year": ["year_joined"],
+    "cohort_month": ["year_month_joined"],
+    "cohort_year_type": ["year_joined", "membership_type"],
+}
+
+
+def _age_boxes(members: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All age box sections and the overall outliers from one computation.
+
+    Every member row is repeated once per section, tagged with the section
+    and its group value (the category, or ``all`` overall), and a single
+    grouped box computation covers all of them: one aggregation, one
+    ranking and one whisker pass instead of one per section.
+    """
+    tags = [
+        F.struct(F.lit(section).alias("_section"),
+                 (F.lit("all") if column is None else F.col(column)).alias("_group"))
+        for section, column in AGE_BOX_SECTIONS.items()
+    ]
+    tagged = members.select("age", F.inline(F.array(*tags)))
+    keys = ["_section", "_group"]
+    boxes = box_stats(tagged, "age", keys)
+    sections = {}
+    for section, column in AGE_BOX_SECTIONS.items():
+        rows = boxes.where(F.col("_section") == section)
+        if column is None:
+            sections[section] = rows.select(*BOX_COLUMNS)
+        else:
+            sections[section] = rows.select(F.col("_group").alias(column), *BOX_COLUMNS)
+    outliers = box_outliers(tagged.where(F.col("_section") == "age_box"), "age", keys)
+    return sections, outliers.select("age", "members_count")
+
+
+def _cohorts(members: DataFrame) -> dict[str, DataFrame]:
+    """All cohort sections from one aggregation over grouping sets.
+
+    A group whose key is null is dropped afterwards, which gives the same
+    counts as dropping null keys before grouping.
+    """
+    columns = sorted({c for keys in COHORT_SECTIONS.values() for c in keys})
+    sets = [[F.col(c) for c in keys] for keys in COHORT_SECTIONS.values()]
+    counted = members.groupingSets(sets, *columns).agg(
+        F.count(F.lit(1)).alias("members_count"), F.grouping_id().alias("_set")
+    )
+    sections = {}
+    for section, keys in COHORT_SECTIONS.items():
+        set_id = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+        present = [F.col(k).isNotNull() for k in keys]
+        condition = F.col("_set") == set_id
+        for p in present:
+            condition = condition & p
+        sections[section] = counted.where(condition).select(*keys, "members_count")
+    return sections
+
+
 def profile_tables(translated: DataFrame) -> dict[str, DataFrame]:
     """Every table of the member profile, from the translated member rows.
 
     ``translated`` holds the distinct, renamed and recoded rows with the
     join date still text; column statistics are taken there, the rest
-    after parsing the date.
+    after parsing the date.  Sections that share work (the four age boxes,
+    the three cohorts) are computed together.
     """
     members = add_join_date_parts(translated)
     labels = fit_labels(members, CATEGORY_COLUMNS)
     counts = counts_of(translated, CATEGORY_COLUMNS)
+    boxes, outliers = _age_boxes(members)
     return {
         "schema_profile": schema_of(translated),
         "null_counts": nulls_of(translated),
         "category_values": values_of(translated, CATEGORY_COLUMNS),
         "category_counts": counts,
         "category_order": order_of(counts),
-        "cohort_year": count_by(members, ["year_joined"]),
-        "cohort_month": count_by(members, ["year_month_joined"]),
-        "cohort_year_type": count_by(members, ["year_joined", "membership_type"]),
+        **_cohorts(members),
         "age_histogram": histogram(members, "age", bins=30),
-        "age_box": box_stats(members, "age"),
-        "age_box_by_type": box_stats(members, "age", ["membership_type"]),
-        "age_box_by_cardcolor": box_stats(members, "age", ["cardcolor"]),
-        "age_box_by_channel": box_stats(members, "age", ["membership_channel"]),
-        "age_outliers": box_outliers(members, "age"),
+        **boxes,
+        "age_outliers": outliers,
         "label_codes": labels,
         "correlation_matrix": correlation_matrix(encode_labels(members, labels), CORRELATION_COLUMNS),
         "top_postcodes": top_values(members, "postcode", k=20),
