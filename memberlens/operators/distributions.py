@@ -174,31 +174,48 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str
     return outside.select(*keys, v, F.col("count").alias(count_name))
 
 
-def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "members_count") -> DataFrame:
-    """Equal-width histogram between the least and greatest value.
-
-    A value's bin is ``floor((x - lo) * bins / (hi - lo))``, capped at
-    ``bins - 1`` so the maximum falls in the last bin; every value is in
-    bin 0 when ``hi = lo``.  Empty bins are omitted.  Values are counted per
-    distinct value first, and ``lo`` and ``hi`` come from those counts as a
-    one-row table broadcast to every task, so only small tables are
-    shuffled.
+def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "members_count",
+              start: float | None = None, width: float | None = None) -> DataFrame:
+    """Equal-width histogram of ``value``; empty bins are omitted.
+
+    By default there are ``bins`` bins between the least and greatest
+    value: a value's bin is ``floor((x - lo) * bins / (hi - lo))``, capped
+    at ``bins - 1`` so the maximum falls in the last bin, and every value
+    is in bin 0 when ``hi = lo``.  With ``start`` and ``width`` the edges
+    are round instead: bin ``floor((x - start) / width)`` runs from
+    ``start + bin * width`` to the next edge, and ``bins`` is not used.
+
+    Values are counted per distinct value first, and ``lo`` and ``hi``
+    come from those counts as a one-row table broadcast to every task, so
+    only small tables are shuffled.
     """
+    counts = value_counts(df, value, (), "_cnt")
+    x = F.col(value)
+    if start is not None or width is not None:
+        if start is None or width is None or width <= 0:
+            raise ValueError("give both start and a positive width")
+        binned = counts.withColumn("bin", F.floor((x - F.lit(start)) / F.lit(width)).cast("int"))
+        per_bin = binned.groupBy("bin").agg(F.sum("_cnt").cast("long").alias(count_name))
+        return per_bin.select(
+            "bin",
+            (F.lit(float(start)) + F.col("bin") * F.lit(float(width))).alias("lower"),
+            (F.lit(float(start)) + (F.col("bin") + 1) * F.lit(float(width))).alias("upper"),
+            count_name,
+        )
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    counts = value_counts(df, value, (), "_cnt")
     bounds = counts.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
-    width = hi - lo
-    raw_bin = F.floor((F.col(value) - lo) * bins / width)
+    span = hi - lo
+    raw_bin = F.floor((x - lo) * bins / span)
     binned = counts.crossJoin(F.broadcast(bounds)).withColumn(
-        "bin", F.when(width == 0, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).cast("int")
+        "bin", F.when(span == 0, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).cast("int")
     )
     per_bin = binned.groupBy("bin", "_lo", "_hi").agg(F.sum("_cnt").cast("long").alias(count_name))
     return per_bin.select(
         "bin",
-        (lo + F.col("bin") * width / bins).cast("double").alias("lower"),
-        (lo + (F.col("bin") + 1) * width / bins).cast("double").alias("upper"),
+        (lo + F.col("bin") * span / bins).cast("double").alias("lower"),
+        (lo + (F.col("bin") + 1) * span / bins).cast("double").alias("upper"),
         count_name,
     )
 

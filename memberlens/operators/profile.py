@@ -117,8 +117,13 @@ def top_values(df: DataFrame, column: str, k: int = 20, count_name: str = "membe
 
 
 def count_by(df: DataFrame, keys: Sequence[str], count_name: str = "members_count",
-             drop_null_keys: bool = True) -> DataFrame:
-    """Row counts per key combination; rows with a null key are dropped."""
+             drop_null_keys: bool = True, ordered: bool = False) -> DataFrame:
+    """Row counts per key combination; rows with a null key are dropped.
+
+    With ``ordered`` the result comes back sorted by the keys, as cohort
+    tables are read; the sort runs over the small grouped table.
+    """
     if drop_null_keys:
         df = df.dropna(subset=list(keys))
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    return counted.orderBy(*keys) if ordered else counted

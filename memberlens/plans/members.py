@@ -203,16 +203,16 @@ def encode_with_codes(spark: SparkSession, data_dir: str, codes_path: str) -> Da
 
 def cohort_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member rows per join year; rows without a join date are left out."""
-    return count_by(standard_members(spark, data_dir), ["year_joined"])
+    return count_by(standard_members(spark, data_dir), ["year_joined"], ordered=True)
 
 
 def cohort_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member rows per ``yyyy-MM`` join month, missing dates counted under ``NaT``."""
-    return count_by(standard_members(spark, data_dir), ["year_month_joined"])
+    return count_by(standard_members(spark, data_dir), ["year_month_joined"], ordered=True)
 
 
 def _cohort_by(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
-    return count_by(standard_members(spark, data_dir), ["year_joined", category])
+    return count_by(standard_members(spark, data_dir), ["year_joined", category], ordered=True)
 
 
 def cohort_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def cohort_year_cardcolor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality of joining: member rows per calendar month, all years together."""
-    return count_by(standard_members(spark, data_dir), ["month_joined"])
+    return count_by(standard_members(spark, data_dir), ["month_joined"], ordered=True)
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

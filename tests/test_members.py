@@ -198,3 +198,32 @@ def test_recoding_a_missing_column_raises(spark, dictionary):
 def test_deduplication_is_idempotent(raw):
     once = raw.distinct()
     assert once.distinct().count() == once.count()
+
+
+def test_histogram_with_round_edges(spark):
+    df = spark.createDataFrame([(v,) for v in [0, 4, 5, 9, 10, 23, None]], "x int")
+    got = [(r["bin"], r["lower"], r["upper"], r["members_count"]) for r in
+           histogram(df, "x", start=0, width=5).orderBy("bin").collect()]
+    assert got == [(0, 0.0, 5.0, 2), (1, 5.0, 10.0, 2), (2, 10.0, 15.0, 1), (4, 20.0, 25.0, 1)]
+    with pytest.raises(ValueError):
+        histogram(df, "x", start=0)
+
+
+def test_cohorts_come_back_in_key_order(spark, data_root):
+    from memberlens.plans.members import cohort_year
+
+    years = [r[0] for r in cohort_year(spark, f"{data_root}/sf0.001").collect()]
+    assert years == sorted(years)
+
+
+def test_strict_and_lenient_datetime_parsing(spark):
+    from memberlens.functions.dates import parse_datetime
+
+    # Made-up time texts: valid, impossible, out of range, and missing.
+    df = spark.createDataFrame([("2024-01-01 10:00:00",), ("2021-02-29 00:00:00",), ("9999-12-31",), (None,)], "t string")
+    lenient = [r[0] for r in df.select(parse_datetime("t", strict=False)).collect()]
+    assert lenient == [dt.datetime(2024, 1, 1, 10), None, None, None]
+    with pytest.raises(Exception, match="not a valid timestamp"):
+        df.select(parse_datetime("t", strict=True)).collect()
+    ok = df.where("t LIKE '2024%' OR t IS NULL").select(parse_datetime("t", strict=True)).collect()
+    assert [r[0] for r in ok] == [dt.datetime(2024, 1, 1, 10), None]
