@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from memberlens.operators.constants import attach_row
+
 BOX_COLUMNS = ["n", "min", "whisker_low", "q1", "median", "q3", "whisker_high", "max"]
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 WHISKER_IQR = 1.5
@@ -54,10 +56,10 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name:
 
 
 def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a per-group table onto ``left``; a one-row table when ungrouped."""
+    """Join a per-group table onto ``left``; attach the one row when ungrouped."""
     if keys:
         return left.join(right, keys)
-    return left.crossJoin(F.broadcast(right))
+    return attach_row(left, right)
 
 
 def cumulative_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count: str = "count") -> DataFrame:
@@ -150,10 +152,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("whisker_high"),
         F.max(v).alias("max"),
     )
-    if keys:
-        stats = quarts.join(spread, keys)
-    else:
-        stats = quarts.crossJoin(spread)
+    stats = quarts.join(spread, keys) if keys else attach_row(quarts, spread)
     return stats.select(*keys, *BOX_COLUMNS)
 
 
@@ -186,8 +185,8 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
     ``start + bin * width`` to the next edge, and ``bins`` is not used.
 
     Values are counted per distinct value first, and ``lo`` and ``hi``
-    come from those counts as a one-row table broadcast to every task, so
-    only small tables are shuffled.
+    come from those counts as one global aggregate attached to every row,
+    so only small tables are shuffled.
     """
     counts = value_counts(df, value, (), "_cnt")
     x = F.col(value)
@@ -208,7 +207,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
     lo, hi = F.col("_lo"), F.col("_hi")
     span = hi - lo
     raw_bin = F.floor((x - lo) * bins / span)
-    binned = counts.crossJoin(F.broadcast(bounds)).withColumn(
+    binned = attach_row(counts, bounds).withColumn(
         "bin", F.when(span == 0, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).cast("int")
     )
     per_bin = binned.groupBy("bin", "_lo", "_hi").agg(F.sum("_cnt").cast("long").alias(count_name))

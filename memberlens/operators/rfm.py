@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from memberlens.functions.dates import days_between
+from memberlens.operators.constants import attach_row
 
 RFM_COLUMNS = ["customer_id", "recency", "T", "frequency", "monetary_value"]
 
@@ -132,8 +133,8 @@ def rfm_scores(summary: DataFrame, accuracy: int = CUT_ACCURACY) -> DataFrame:
     purchases and a higher mean amount score higher.  Cut points are the
     20th, 40th, 60th and 80th percentiles of each measure over all repeat
     customers, from one pass of mergeable quantile sketches; each customer's score is then a comparison with
-    them, so no step orders the whole table.  The cut points form a one-row
-    table that is broadcast to every task.  Tied values always get the
+    them, so no step orders the whole table.  The cut points are one global
+    aggregate, computed once and attached to every row.  Tied values always get the
     same score.
 
     Segments follow the recency and frequency scores: ``champions`` (both
@@ -155,7 +156,7 @@ def rfm_scores(summary: DataFrame, accuracy: int = CUT_ACCURACY) -> DataFrame:
             F.when(~F.isnan("monetary_value"), F.col("monetary_value")), levels, accuracy
         ).alias("_m_cuts"),
     )
-    with_cuts = measures.crossJoin(F.broadcast(cuts))
+    with_cuts = attach_row(measures, cuts)
     r_band = _band(F.col("days_since_last"), F.col("_r_cuts"), len(levels))
     scored = with_cuts.select(
         "customer_id",

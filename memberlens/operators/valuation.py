@@ -5,7 +5,7 @@ component is put on a log scale (``log1p``: the tenth booking adds less
 than the first) and divided by its largest value over all members, so
 every component lies in ``[0, 1]`` whatever its unit.  The score is the
 weighted mean of the components, times 100.  The maxima come from one
-aggregate pass, a one-row table broadcast to every task.
+aggregate pass, computed once and attached to every row.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.operators.constants import attach_row
+
 # Score bands: a member scoring at least the first bound is "high",
 # at least the second "medium", otherwise "low".
 HIGH_VALUE = 50.0
@@ -32,7 +34,7 @@ def value_scores(df: DataFrame, weights: Mapping[str, float], output: str = "val
     total = float(sum(weights.values()))
     scaled = {c: F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))) for c in weights}
     maxima = df.agg(*[F.max(e).alias(f"_max_{c}") for c, e in scaled.items()])
-    with_maxima = df.crossJoin(F.broadcast(maxima))
+    with_maxima = attach_row(df, maxima)
     parts = [
         F.coalesce(F.try_divide(e, F.col(f"_max_{c}")), F.lit(0.0)) * (weights[c] / total)
         for c, e in scaled.items()
