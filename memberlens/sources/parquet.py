@@ -7,6 +7,7 @@ caller's later operators down into the Parquet reader.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
+# Concurrent footer reads when parts must be grouped by schema.
+FOOTER_READERS = 16
 NANOS_PER_MICRO = 1000
 
 
@@ -61,6 +64,8 @@ def read_parts(spark: SparkSession, folder: str, columns: Sequence[str] | None =
     Parquet schema merging; when parts disagree on a column's type (which
     schema merging rejects) the parts are grouped by schema, read once per
     distinct schema and combined with :func:`union_parts`, which widens.
+    Grouping reads each part's footer; the reads run concurrently, since
+    they wait on storage rather than compute.
     """
     pattern = _part_glob(folder)
     try:
@@ -76,9 +81,10 @@ def read_parts(spark: SparkSession, folder: str, columns: Sequence[str] | None =
         return merged.select(*columns) if columns is not None else merged
 
     files = sorted(spark.read.parquet(pattern).inputFiles())
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema.json(), files))
     by_schema: dict[str, list[str]] = {}
-    for path in files:
-        key = spark.read.parquet(path).schema.json()
+    for path, key in zip(files, schemas):
         by_schema.setdefault(key, []).append(path)
     parts = [spark.read.parquet(*paths) for paths in by_schema.values()]
     return union_parts(parts, columns)
