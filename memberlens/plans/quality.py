@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from memberlens.operators.quality import date_quality, invalid_dates, key_conflicts, unmapped_values as uncovered_values
 from memberlens.operators.standardise import MEMBER_RAW_COLUMNS, deduplicate
