@@ -20,9 +20,10 @@ from memberlens.operators.features import encode_labels as encode
 from memberlens.operators.features import fit_labels
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.quality import unmapped_values
-from memberlens.operators.standardise import CATEGORY_COLUMNS
+from memberlens.functions.translate import translate_columns
+from memberlens.operators.standardise import CATEGORY_COLUMNS, deduplicate
 from memberlens.plans.statements import box_statistics_sql, correlation_sql
-from memberlens.plans.tables import dictionary, raw_members, standard_members
+from memberlens.plans.tables import dictionary, raw_members, standard_members, translated_members
 from memberlens.sources.parquet import write_table
 
 log = logging.getLogger(__name__)
@@ -163,6 +164,43 @@ SELECT d.hashed_main_customer_number, d.dependents, k.hashed_customer_number IS
 FROM d LEFT JOIN k ON k.hashed_customer_number = d.hashed_main_customer_number
 """
 
+# DuckDB statement of the distinct raw member rows with standard column names.
+RENAMED_MEMBERS_SQL = """
+SELECT DISTINCT hashed_klantnummer AS hashed_customer_number, lidsoort AS membership_type,
+       hashed_hoofdlid_klantnummer AS hashed_main_customer_number, leeftijd AS age, postcode_6p AS postcode,
+       eerste_verenigingsdatum AS join_date, lidmaatschapskanaal AS membership_channel, kaartkleur AS cardcolor
+FROM member_extract
+"""
+
+# DuckDB statement of the parsed join date and its parts per member row.
+JOIN_DATE_PARTS_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL})
+SELECT hashed_customer_number, join_date, year_joined, month_joined, year_month_joined FROM s
+"""
+
+
+def deduplicated_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw member rows with whole-row repeats removed (nulls equal)."""
+    return deduplicate(raw_members(spark, data_dir))
+
+
+def renamed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw member rows with the dictionary's column names; values untouched."""
+    return translate_columns(deduplicate(raw_members(spark, data_dir)), dictionary(spark, data_dir).columns)
+
+
+def recoded_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct member rows renamed and recoded; the join date is still text."""
+    return translated_members(spark, data_dir)
+
+
+def join_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member row: the parsed join date, its year, month and ``yyyy-MM`` label."""
+    return standard_members(spark, data_dir).select(
+        "hashed_customer_number", "join_date", "year_joined", "month_joined", "year_month_joined"
+    )
+
+
 def standardise_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised member table, one row per distinct raw row."""
     return standard_members(spark, data_dir)

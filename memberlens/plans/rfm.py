@@ -19,10 +19,13 @@ from memberlens.operators.distributions import box_stats, value_histogram
 from memberlens.operators.rfm import analysis_date, rfm_scores as score, rfm_summary as summarise
 from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import (
+    PURCHASES,
     PURCHASES_SCHEMA,
     purchases,
+    table_path,
     timed_purchases,
 )
+from memberlens.session import scratch_path
 from memberlens.sources.parquet import read_declared, read_source, write_table
 
 log = logging.getLogger(__name__)
@@ -92,6 +95,32 @@ FROM cd_purchases WHERE date IS NOT NULL GROUP BY date
 """
 
 
+# DuckDB statements of the purchase logs as stored.
+PURCHASES_SQL = """
+SELECT id, date, cds_bought, spent FROM cd_purchases
+"""
+TIMED_PURCHASES_SQL = """
+SELECT id, date, cds_bought, spent FROM cd_purchase_times
+"""
+
+
+def declared_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated purchase log read with its declared nullable schema."""
+    return purchases(spark, data_dir)
+
+
+def strictly_timed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timed purchase log with its times parsed strictly (a bad time fails the query)."""
+    return _strict_times(timed_purchases(spark, data_dir))
+
+
+def written_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the RFM batch job into the shared work folder and read its output back."""
+    output = scratch_path(spark, "rfm-summary")
+    run_rfm_summary(spark, table_path(data_dir, PURCHASES), output)
+    return spark.read.parquet(output)
+
+
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-day RFM summary of the dated purchase log."""
     return summarise(purchases(spark, data_dir))

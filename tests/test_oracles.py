@@ -73,6 +73,13 @@ CASES = {
     "daily_spend_stream": (jobs.daily_spend_stream, rfm.DAILY_SPEND_SQL),
     "member_dedup_stream": (jobs.member_dedup_stream, quality.DISTINCT_MEMBERS_SQL),
     "booking_counts_stream": (jobs.booking_counts_stream, products.BOOKING_COUNTS_SQL),
+    "scan_declared_schema": (rfm.declared_purchases, rfm.PURCHASES_SQL),
+    "parse_dates_strict": (rfm.strictly_timed_purchases, rfm.TIMED_PURCHASES_SQL),
+    "rfm_write_read": (rfm.written_rfm_summary, rfm.RFM_SUMMARY_SQL),
+    "deduplicate": (members.deduplicated_members, quality.DISTINCT_MEMBERS_SQL),
+    "translate_columns": (members.renamed_members, members.RENAMED_MEMBERS_SQL),
+    "translate_values": (members.recoded_members, members.TRANSLATED_MEMBERS_SQL),
+    "join_date_parts": (members.join_date_parts, members.JOIN_DATE_PARTS_SQL),
 }
 
 
