@@ -21,6 +21,7 @@ EXTRACTS = {"travel": TRAVEL, "golf": GOLF, "insurance": INSURANCE}
 def parser() -> argparse.ArgumentParser:
     cli = argparse.ArgumentParser(prog="memberlens", description=__doc__.splitlines()[0])
     cli.add_argument("--master", help="Spark master; left to spark-submit when omitted")
+    cli.add_argument("--shuffle-partitions", type=int, help="initial shuffle partitions before adaptive coalescing")
     jobs = cli.add_subparsers(dest="job", required=True)
 
     for name, help_text in [("rfm-summary", "calendar-day RFM summary of a dated purchase log"),
@@ -60,7 +61,8 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
-    spark = build_session(app_name=f"memberlens-{args.job}", master=args.master)
+    spark = build_session(app_name=f"memberlens-{args.job}", master=args.master,
+                          shuffle_partitions=args.shuffle_partitions)
     if args.job == "rfm-summary":
         rfm.run_rfm_summary(spark, args.input_path, args.output_path)
     elif args.job == "rfm-summary-elapsed":
