@@ -329,6 +329,35 @@ def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_table(standard_members(spark, data_dir))
 
 
+# Translated membership type of members who have left the club.
+FORMER_MEMBER_TYPE = "former_member"
+
+# DuckDB statement of the share of former members per join year.
+MEMBER_CHURN_BY_COHORT_SQL = f"""
+WITH s AS ({STANDARDISE_MEMBERS_SQL})
+SELECT year_joined, count(*) AS members_count,
+       count(*) FILTER (WHERE membership_type = '{FORMER_MEMBER_TYPE}') AS former_members,
+       CAST(count(*) FILTER (WHERE membership_type = '{FORMER_MEMBER_TYPE}') AS DOUBLE) / count(*) AS former_share
+FROM s WHERE year_joined IS NOT NULL GROUP BY year_joined
+"""
+
+
+def member_churn_by_cohort(spark: SparkSession, data_dir: str, former: str = FORMER_MEMBER_TYPE) -> DataFrame:
+    """Per join year: member rows, rows of former members and their share.
+
+    Shows which joining cohorts have left the club.  Rows without a join
+    year are left out; a row whose type did not translate counts as a
+    member row that is not a former member.
+    """
+    members = standard_members(spark, data_dir).where(F.col("year_joined").isNotNull())
+    counted = members.groupBy("year_joined").agg(
+        F.count(F.lit(1)).alias("members_count"),
+        F.count_if(F.col("membership_type") == former).alias("former_members"),
+    )
+    share = (F.col("former_members") / F.col("members_count")).cast("double").alias("former_share")
+    return counted.select("year_joined", "members_count", "former_members", share).orderBy("year_joined")
+
+
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate age quantiles (5th, 25th, 50th, 75th and 95th percentile)."""
     quantiles = approx_quantiles(standard_members(spark, data_dir), "age", AGE_QUANTILES, "age")

@@ -80,6 +80,7 @@ CASES = {
     "translate_columns": (members.renamed_members, members.RENAMED_MEMBERS_SQL),
     "translate_values": (members.recoded_members, members.TRANSLATED_MEMBERS_SQL),
     "join_date_parts": (members.join_date_parts, members.JOIN_DATE_PARTS_SQL),
+    "member_churn_by_cohort": (members.member_churn_by_cohort, members.MEMBER_CHURN_BY_COHORT_SQL),
 }
 
 
