@@ -47,11 +47,12 @@ BOOKING_SCHEMA = (
 
 
 def _start(frame: DataFrame, name: str, output: str, checkpoint: str, mode: str,
-           available_now: bool, log: bool = True) -> StreamingQuery:
+           available_now: bool, keys: list[str] | None = None) -> StreamingQuery:
+    """Start ``frame``: into an update log keyed by ``keys``, or appended as Parquet without keys."""
     writer = frame.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    if log:
-        return writer.foreachBatch(update_log_writer(output)).start()
+    if keys:
+        return writer.foreachBatch(update_log_writer(output, keys)).start()
     return writer.format("parquet").option("path", output).start()
 
 
@@ -68,7 +69,7 @@ def start_rfm_stream(spark: SparkSession, source: str, output: str, checkpoint:
     """
     rows = read_parquet_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
     state = customer_state(rows, "id", "date", "spent", skip_nan=False)
-    return _start(state, "rfm_state", output, checkpoint, "update", available_now)
+    return _start(state, "rfm_state", output, checkpoint, "update", available_now, ["id"])
 
 
 def read_rfm_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -99,7 +100,7 @@ def start_daily_spend_stream(spark: SparkSession, source: str, output: str, chec
     daily = rows.where(F.col("date").isNotNull()).groupBy("date").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum(F.col("spent").cast("double")).alias("amount")
     )
-    return _start(daily, "daily_spend", output, checkpoint, "update", available_now)
+    return _start(daily, "daily_spend", output, checkpoint, "update", available_now, ["date"])
 
 
 def read_daily_spend_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -128,7 +129,7 @@ def start_member_dedup_stream(spark: SparkSession, source: str, output: str, che
     restarts.
     """
     rows = read_parquet_stream(spark, source, MEMBER_SCHEMA, max_files_per_trigger)
-    return _start(rows.dropDuplicates(), "member_dedup", output, checkpoint, "append", available_now, log=False)
+    return _start(rows.dropDuplicates(), "member_dedup", output, checkpoint, "append", available_now)
 
 
 def read_member_dedup_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -162,7 +163,8 @@ def start_booking_counts_stream(spark: SparkSession, source: str, output: str, c
     counts = dated.dropDuplicates(["boekingsnummer"]).groupBy("booking_month", "reiscategorie").agg(
         F.count(F.lit(1)).alias("bookings")
     )
-    return _start(counts, "booking_counts", output, checkpoint, "update", available_now)
+    return _start(counts, "booking_counts", output, checkpoint, "update", available_now,
+                  ["booking_month", "reiscategorie"])
 
 
 def read_booking_counts_stream(spark: SparkSession, output: str) -> DataFrame:

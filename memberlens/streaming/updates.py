@@ -5,15 +5,19 @@ emits the new values of the groups it touched.  :func:`update_log_writer`
 appends them to an update log, one folder per batch id.  Writing a batch
 overwrites only its own folder, so a batch that Spark replays after a
 failure replaces its earlier, possibly partial, output instead of adding
-to it.  :func:`latest_per_key` reads the log back as the current table:
-for every key, the row of the latest batch that touched it.
+to it.  Every few batches the writer also stores a snapshot of the current
+table.  :func:`latest_per_key` reads the newest snapshot and the batches
+after it back as the current table: for every key, the row of the latest
+batch that touched it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +26,11 @@ from memberlens.session import work_dir
 from memberlens.sources.parquet import is_single_file
 
 BATCH = "batch"
+LOG = "log"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_MARKERS = "snapshots_done"
+# A snapshot of the current table is written every this many batches.
+SNAPSHOT_EVERY = 50
 
 
 def stream_folder(spark: SparkSession, job: str, source_path: str) -> str:
@@ -51,27 +60,66 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
     return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
-def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each batch's updated rows to ``path``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-    return write
+def _newest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """Id of the newest complete snapshot at or below ``upto``, from the marker listing."""
+    try:
+        files = spark.read.parquet(f"{path}/{SNAPSHOT_MARKERS}").inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    ids = {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))}
+    if upto is not None:
+        ids = {i for i in ids if i <= upto}
+    return max(ids, default=None)
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
     """The current table: for every key, its row from the latest batch.
 
-    One hash aggregate on the keys; ``max_by`` keeps the row of the highest
-    batch id, and partial aggregation keeps a hot key cheap.
+    Reads the newest complete snapshot and only the batches after it, so
+    the cost follows the number of keys plus recent updates rather than
+    every update ever written.  ``upto`` limits the view to batches up to
+    that id.  One hash aggregate on the keys; ``max_by`` keeps the row of
+    the highest batch id, and partial aggregation keeps a hot key cheap.
     """
-    log = spark.read.parquet(path)
+    snapshot = _newest_snapshot(spark, path, upto)
+    log = spark.read.parquet(f"{path}/{LOG}")
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= upto)
+    if snapshot is not None:
+        base = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snapshot}").withColumn(BATCH, F.lit(snapshot))
+        log = log.where(F.col(BATCH) > snapshot).unionByName(base)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def update_log_writer(path: str, keys: Sequence[str],
+                      snapshot_every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending each batch's updated rows to ``path``.
+
+    Every ``snapshot_every`` batches (by default :data:`SNAPSHOT_EVERY`)
+    it also writes the current table
+    (latest row per key) as a snapshot, then a marker saying the snapshot
+    is complete.  A replayed batch rewrites the same folders with the
+    same rows.
+    """
+
+    every = SNAPSHOT_EVERY if snapshot_every is None else snapshot_every
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{LOG}/{BATCH}={batch_id}")
+        if every and batch_id > 0 and batch_id % every == 0:
+            spark = batch.sparkSession
+            current = latest_per_key(spark, path, keys, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={batch_id}")
+            marker = spark.range(1).select(F.lit(batch_id).alias("rows_upto"))
+            marker.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_MARKERS}/upto={batch_id}")
+
+    return write
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

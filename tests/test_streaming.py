@@ -116,3 +116,44 @@ def test_booking_counts_stream_counts_bookings_once(spark, scratch):
 def test_rerun_over_same_table_does_not_double_count(spark, sf001, query):
     first = rows(query(spark, sf001))
     assert rows(query(spark, sf001)) == first
+
+
+def test_update_log_snapshots_give_the_latest_row_per_key(spark, scratch):
+    from memberlens.streaming.updates import latest_per_key, update_log_writer
+
+    path = f"{scratch}/log"
+    write = update_log_writer(path, ["k"], snapshot_every=2)
+    # Made-up updates: each batch carries the new value of the keys it touched.
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 1), (None, 5)],
+        [("b", 3)],
+        [("a", 4), ("d", 1)],
+        [("c", 2)],
+    ]
+    latest = {}
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v int"), batch_id)
+        latest.update(dict(rows))
+        got = {r["k"]: r["v"] for r in latest_per_key(spark, path, ["k"]).collect()}
+        assert got == latest
+    write(spark.createDataFrame(batches[4], "k string, v int"), 4)
+    assert {r["k"]: r["v"] for r in latest_per_key(spark, path, ["k"]).collect()} == latest
+    assert {r["k"]: r["v"] for r in latest_per_key(spark, path, ["k"], upto=1).collect()} == {"a": 2, "b": 1}
+    import os
+
+    assert sorted(os.listdir(f"{path}/snapshots_done")) == ["upto=2", "upto=4"]
+
+
+def test_rfm_stream_with_snapshots_equals_batch(spark, scratch, monkeypatch):
+    from memberlens.streaming import updates
+
+    monkeypatch.setattr(updates, "SNAPSHOT_EVERY", 1)
+    source, folder = f"{scratch}/in", f"{scratch}/job"
+    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.parquet(source)
+    spark.createDataFrame(SECOND, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    run(jobs.start_rfm_stream, spark, source, folder)
+    everything = spark.createDataFrame(FIRST + SECOND + FIRST, SCHEMA)
+    assert rows(jobs.read_rfm_stream(spark, f"{folder}/out")) == rows(rfm_summary(everything))
