@@ -30,6 +30,7 @@ from memberlens.plans.tables import (
 )
 from memberlens.streaming.updates import (
     latest_per_key,
+    read_or_empty,
     read_parquet_stream,
     run_to_end,
     stream_folder,
@@ -56,8 +57,16 @@ def _start(frame: DataFrame, name: str, output: str, checkpoint: str, mode: str,
     return writer.format("parquet").option("path", output).start()
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 # RFM summary -----------------------------------------------------------------
 
+def _rfm_state(rows: DataFrame) -> DataFrame:
+    return customer_state(rows, "id", "date", "spent", skip_nan=False)
+
+
 def start_rfm_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-customer RFM state current as purchase files arrive.
@@ -68,8 +77,7 @@ def start_rfm_stream(spark: SparkSession, source: str, output: str, checkpoint:
     summary but their dates can move the analysis date.
     """
     rows = read_parquet_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
-    state = customer_state(rows, "id", "date", "spent", skip_nan=False)
-    return _start(state, "rfm_state", output, checkpoint, "update", available_now, ["id"])
+    return _start(_rfm_state(rows), "rfm_state", output, checkpoint, "update", available_now, ["id"])
 
 
 def read_rfm_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -78,7 +86,8 @@ def read_rfm_stream(spark: SparkSession, output: str) -> DataFrame:
     The analysis date is taken over every customer's latest date, the
     unkeyed rows included, so ``T`` follows a later analysis date.
     """
-    state = latest_per_key(spark, output, ["id"])
+    schema = _rfm_state(_empty(spark, PURCHASES_SCHEMA)).schema
+    state = latest_per_key(spark, output, ["id"], schema=schema)
     return summarise_state(state, "id", "calendar")
 
 
@@ -92,20 +101,24 @@ def rfm_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Daily spend -----------------------------------------------------------------
 
+def _daily(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("date").isNotNull()).groupBy("date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("spent").cast("double")).alias("amount")
+    )
+
+
 def start_daily_spend_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                              available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep purchase rows and amount per date current as purchase files arrive."""
     rows = read_parquet_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
-    daily = rows.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("spent").cast("double")).alias("amount")
-    )
-    return _start(daily, "daily_spend", output, checkpoint, "update", available_now, ["date"])
+    return _start(_daily(rows), "daily_spend", output, checkpoint, "update", available_now, ["date"])
 
 
 def read_daily_spend_stream(spark: SparkSession, output: str) -> DataFrame:
     """Purchases and amount per date from the state written so far."""
-    return latest_per_key(spark, output, ["date"]).select("date", "purchases", "amount")
+    schema = _daily(_empty(spark, PURCHASES_SCHEMA)).schema
+    return latest_per_key(spark, output, ["date"], schema=schema).select("date", "purchases", "amount")
 
 
 def daily_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +147,7 @@ def start_member_dedup_stream(spark: SparkSession, source: str, output: str, che
 
 def read_member_dedup_stream(spark: SparkSession, output: str) -> DataFrame:
     """The distinct member rows written so far."""
-    return spark.read.schema(MEMBER_SCHEMA).parquet(output)
+    return read_or_empty(spark, output, _empty(spark, MEMBER_SCHEMA).schema)
 
 
 def member_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +160,15 @@ def member_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Booking counts --------------------------------------------------------------
 
+def _booking_counts(rows: DataFrame) -> DataFrame:
+    dated = rows.where(F.col("boekingsdatum").isNotNull()).select(
+        year_month(F.col("boekingsdatum"), None).alias("booking_month"), "reiscategorie", "boekingsnummer"
+    )
+    return dated.dropDuplicates(["boekingsnummer"]).groupBy("booking_month", "reiscategorie").agg(
+        F.count(F.lit(1)).alias("bookings")
+    )
+
+
 def start_booking_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                                 available_now: bool = True,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -157,19 +179,14 @@ def start_booking_counts_stream(spark: SparkSession, source: str, output: str, c
     distinct bookings per group.
     """
     rows = read_parquet_stream(spark, source, BOOKING_SCHEMA, max_files_per_trigger)
-    dated = rows.where(F.col("boekingsdatum").isNotNull()).select(
-        year_month(F.col("boekingsdatum"), None).alias("booking_month"), "reiscategorie", "boekingsnummer"
-    )
-    counts = dated.dropDuplicates(["boekingsnummer"]).groupBy("booking_month", "reiscategorie").agg(
-        F.count(F.lit(1)).alias("bookings")
-    )
-    return _start(counts, "booking_counts", output, checkpoint, "update", available_now,
+    return _start(_booking_counts(rows), "booking_counts", output, checkpoint, "update", available_now,
                   ["booking_month", "reiscategorie"])
 
 
 def read_booking_counts_stream(spark: SparkSession, output: str) -> DataFrame:
     """Distinct bookings per month and category from the state written so far."""
-    return latest_per_key(spark, output, ["booking_month", "reiscategorie"])
+    schema = _booking_counts(_empty(spark, BOOKING_SCHEMA)).schema
+    return latest_per_key(spark, output, ["booking_month", "reiscategorie"], schema=schema)
 
 
 def booking_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from memberlens.session import work_dir
 from memberlens.sources.parquet import is_single_file
@@ -40,7 +41,17 @@ def stream_folder(spark: SparkSession, job: str, source_path: str) -> str:
     over another source never resumes from this one's progress.
     """
     digest = hashlib.sha1(source_path.encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}-{digest}"
+    return f"{work_dir(spark)}/streams/{job}/{digest}"
+
+
+def _names_one_file(spark: SparkSession, path: str) -> bool:
+    try:
+        probe = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return False
+        raise
+    return is_single_file(probe, path)
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: str,
@@ -54,7 +65,7 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_single_file(spark.read.option("pathGlobFilter", "*.parquet").parquet(path), path):
+    if _names_one_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.option("pathGlobFilter", "*.parquet").parquet(path)
@@ -74,7 +85,19 @@ def _newest_snapshot(spark: SparkSession, path: str, upto: int | None = None) ->
     return max(ids, default=None)
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Parquet at ``path``, or an empty table of ``schema`` when nothing is written there yet."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND" or schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None,
+                   schema: StructType | None = None) -> DataFrame:
     """The current table: for every key, its row from the latest batch.
 
     Reads the newest complete snapshot and only the batches after it, so
@@ -82,14 +105,17 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], upto: in
     every update ever written.  ``upto`` limits the view to batches up to
     that id.  One hash aggregate on the keys; ``max_by`` keeps the row of
     the highest batch id, and partial aggregation keeps a hot key cheap.
+    ``schema`` (the rows' schema, without the batch id) gives an empty
+    table when no batch has been written yet.
     """
     snapshot = _newest_snapshot(spark, path, upto)
-    log = spark.read.parquet(f"{path}/{LOG}")
+    log_schema = StructType(schema.fields + [StructField(BATCH, LongType())]) if schema is not None else None
+    log = read_or_empty(spark, f"{path}/{LOG}", log_schema)
     if upto is not None:
         log = log.where(F.col(BATCH) <= upto)
     if snapshot is not None:
-        base = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snapshot}").withColumn(BATCH, F.lit(snapshot))
-        log = log.where(F.col(BATCH) > snapshot).unionByName(base)
+        base = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snapshot}").withColumn(BATCH, F.lit(snapshot).cast("long"))
+        log = log.where(F.col(BATCH) > snapshot).unionByName(base.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

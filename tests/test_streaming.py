@@ -157,3 +157,20 @@ def test_rfm_stream_with_snapshots_equals_batch(spark, scratch, monkeypatch):
     run(jobs.start_rfm_stream, spark, source, folder)
     everything = spark.createDataFrame(FIRST + SECOND + FIRST, SCHEMA)
     assert rows(jobs.read_rfm_stream(spark, f"{folder}/out")) == rows(rfm_summary(everything))
+
+
+@pytest.mark.parametrize("start,read,columns", [
+    (jobs.start_rfm_stream, jobs.read_rfm_stream, ["customer_id", "recency", "T", "frequency", "monetary_value"]),
+    (jobs.start_daily_spend_stream, jobs.read_daily_spend_stream, ["date", "purchases", "amount"]),
+    (jobs.start_member_dedup_stream, jobs.read_member_dedup_stream, [c.split()[0] for c in MEMBER_SCHEMA.split(", ")]),
+    (jobs.start_booking_counts_stream, jobs.read_booking_counts_stream, ["booking_month", "reiscategorie", "bookings"]),
+])
+def test_stream_over_a_source_with_no_files_yet_is_empty(spark, scratch, start, read, columns):
+    import os
+
+    source, folder = f"{scratch}/in", f"{scratch}/job"
+    os.makedirs(source)
+    run(start, spark, source, folder)
+    result = read(spark, f"{folder}/out")
+    assert result.columns == columns
+    assert result.count() == 0
