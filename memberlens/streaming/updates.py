@@ -30,6 +30,12 @@ BATCH = "batch"
 LOG = "log"
 SNAPSHOTS = "snapshots"
 SNAPSHOT_MARKERS = "snapshots_done"
+# How long the file source remembers a seen file.  By default it forgets
+# files a week older than the newest one and skips files that old when
+# they arrive, which would drop late deliveries that keep their original
+# modification time; remembering every file costs driver memory of about
+# one entry per file ever seen.
+KEEP_SEEN_FILES = "36500d"
 # A snapshot of the current table is written every this many batches.
 SNAPSHOT_EVERY = 50
 
@@ -60,9 +66,11 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
 
     ``path`` is a folder that receives new parts, or a single Parquet file
     (streamed as its folder filtered to that file name).  A declared schema
-    is required, as for every file stream.
+    is required, as for every file stream.  A file is new when its path has
+    not been seen, whatever its modification time: a late delivery copied
+    in with its original, older time still counts.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_SEEN_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _names_one_file(spark, path):

@@ -174,3 +174,21 @@ def test_stream_over_a_source_with_no_files_yet_is_empty(spark, scratch, start,
     result = read(spark, f"{folder}/out")
     assert result.columns == columns
     assert result.count() == 0
+
+
+def test_late_file_with_an_old_modification_time_still_counts(spark, scratch):
+    import glob
+    import os
+
+    source, folder = f"{scratch}/in", f"{scratch}/job"
+    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.parquet(source)
+    run(jobs.start_daily_spend_stream, spark, source, folder)
+    late = f"{scratch}/late"
+    spark.createDataFrame(SECOND, SCHEMA).coalesce(1).write.parquet(late)
+    for path in glob.glob(f"{late}/*.parquet"):
+        target = f"{source}/late-{os.path.basename(path)}"
+        os.rename(path, target)
+        os.utime(target, (86400, 86400))
+    run(jobs.start_daily_spend_stream, spark, source, folder)
+    got = sum(r["purchases"] for r in jobs.read_daily_spend_stream(spark, f"{folder}/out").collect())
+    assert got == sum(1 for r in FIRST + SECOND if r[1] is not None)
