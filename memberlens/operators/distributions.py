@@ -77,7 +77,9 @@ def cumulative_counts(counts: DataFrame, value: str, by: Sequence[str] = (), cou
         Window.unboundedPreceding, Window.currentRow
     )
     running = sliced.withColumn("_local", F.sum(count).over(inside))
-    totals = sliced.groupBy("_part", *keys).agg(F.sum(count).alias("_slice"))
+    # A slice's total is its last running sum.  Taking it from ``running``
+    # itself means both sides of the join below see the same slice ids.
+    totals = running.groupBy("_part", *keys).agg(F.max("_local").alias("_slice"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_part",

@@ -80,3 +80,23 @@ def test_histogram_counts_sum_to_non_null_rows(spark, data, bins):
         for r in result:
             members = [x for x in present if (0 if hi == lo else min(math.floor((x - lo) * bins / (hi - lo)), bins - 1)) == r["bin"]]
             assert len(members) == r["members_count"]
+
+
+def test_box_is_exact_when_groups_span_many_slices(spark):
+    import random
+
+    settings_before = {k: spark.conf.get(k) for k in (
+        "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "48")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        rng = random.Random(11)
+        data = [(rng.choice("abc"), rng.gauss(0, 1) * (25 if rng.random() < 0.05 else 1)) for _ in range(20000)]
+        got = {r["g"]: r.asDict() for r in box_stats(spark.createDataFrame(data, "g string, x double"), "x", ["g"]).collect()}
+        for g in "abc":
+            expected = brute_box([x for h, x in data if h == g])
+            for key, value in expected.items():
+                assert math.isclose(got[g][key], value, rel_tol=1e-12), (g, key)
+    finally:
+        for key, value in settings_before.items():
+            spark.conf.set(key, value)
