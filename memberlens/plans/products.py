@@ -81,12 +81,6 @@ SELECT m.k AS hashed_customer_number, coalesce(t.n, 0) AS travel_bookings,
 FROM m LEFT JOIN t ON m.k = t.k LEFT JOIN g ON m.k = g.k LEFT JOIN i ON m.k = i.k
 """
 
-# DuckDB statement of distinct bookings per booking month and raw category.
-BOOKING_COUNTS_SQL = """
-SELECT strftime(boekingsdatum, '%Y-%m') AS booking_month, reiscategorie, count(DISTINCT boekingsnummer) AS bookings
-FROM travel_bookings WHERE boekingsdatum IS NOT NULL GROUP BY 1, 2
-"""
-
 # DuckDB statements of the three standardised product extracts.
 STANDARDISE_TRAVEL_BOOKINGS_SQL = """
 SELECT DISTINCT boekingsnummer, hashed_klantnummer AS hashed_customer_number,

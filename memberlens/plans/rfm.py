@@ -88,12 +88,6 @@ RFM_MONETARY_BOX_SQL = box_statistics_sql(
     "monetary_value",
 )
 
-# DuckDB statement of purchase rows and amount per date.
-DAILY_SPEND_SQL = """
-SELECT date, count(*) AS purchases, sum(CAST(spent AS DOUBLE)) AS amount
-FROM cd_purchases WHERE date IS NOT NULL GROUP BY date
-"""
-
 
 # DuckDB statements of the purchase logs as stored.
 PURCHASES_SQL = """

@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from memberlens.functions.dates import year_month
 from memberlens.operators.rfm import customer_state, summarise_state
+from memberlens.plans.quality import DISTINCT_MEMBERS_SQL
+from memberlens.plans.rfm import RFM_SUMMARY_SQL
 from memberlens.plans.tables import (
     MEMBERS,
     PURCHASES,
@@ -47,6 +49,25 @@ BOOKING_SCHEMA = (
 )
 
 
+# DuckDB statement of purchase rows and amount per date.
+DAILY_SPEND_SQL = """
+SELECT date, count(*) AS purchases, sum(CAST(spent AS DOUBLE)) AS amount
+FROM cd_purchases WHERE date IS NOT NULL GROUP BY date
+"""
+
+
+# DuckDB statement of distinct bookings per booking month and raw category.
+BOOKING_COUNTS_SQL = """
+SELECT strftime(boekingsdatum, '%Y-%m') AS booking_month, reiscategorie, count(DISTINCT boekingsnummer) AS bookings
+FROM travel_bookings WHERE boekingsdatum IS NOT NULL GROUP BY 1, 2
+"""
+
+
+# DuckDB statements of the results the RFM and deduplication streams converge to.
+RFM_SUMMARY_STREAM_SQL = RFM_SUMMARY_SQL
+MEMBER_DEDUP_STREAM_SQL = DISTINCT_MEMBERS_SQL
+
+
 def _start(frame: DataFrame, name: str, output: str, checkpoint: str, mode: str,
            available_now: bool, keys: list[str] | None = None) -> StreamingQuery:
     """Start ``frame``: into an update log keyed by ``keys``, or appended as Parquet without keys."""

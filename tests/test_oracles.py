@@ -69,10 +69,10 @@ CASES = {
     ),
     "insurance_duration_box": (products.insurance_duration_box, products.INSURANCE_DURATION_BOX_SQL),
     "member_activity_summary": (products.member_activity_summary, products.MEMBER_ACTIVITY_SUMMARY_SQL),
-    "rfm_summary_stream": (jobs.rfm_summary_stream, rfm.RFM_SUMMARY_SQL),
-    "daily_spend_stream": (jobs.daily_spend_stream, rfm.DAILY_SPEND_SQL),
-    "member_dedup_stream": (jobs.member_dedup_stream, quality.DISTINCT_MEMBERS_SQL),
-    "booking_counts_stream": (jobs.booking_counts_stream, products.BOOKING_COUNTS_SQL),
+    "rfm_summary_stream": (jobs.rfm_summary_stream, jobs.RFM_SUMMARY_STREAM_SQL),
+    "daily_spend_stream": (jobs.daily_spend_stream, jobs.DAILY_SPEND_SQL),
+    "member_dedup_stream": (jobs.member_dedup_stream, jobs.MEMBER_DEDUP_STREAM_SQL),
+    "booking_counts_stream": (jobs.booking_counts_stream, jobs.BOOKING_COUNTS_SQL),
     "scan_declared_schema": (rfm.declared_purchases, rfm.PURCHASES_SQL),
     "parse_dates_strict": (rfm.strictly_timed_purchases, rfm.TIMED_PURCHASES_SQL),
     "rfm_write_read": (rfm.written_rfm_summary, rfm.RFM_SUMMARY_SQL),
