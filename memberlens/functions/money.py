@@ -1,0 +1,36 @@
+"""Money amounts summed exactly, as cents.
+
+Purchase amounts are money: whole cents stored as floating-point numbers.
+Floating-point sums depend on the order of addition, so the same data
+partitioned differently gives totals that differ in their last bits.
+Summing the amounts as decimal cents is exact, so totals and means are
+the same whatever the partitioning, and the same in any engine that sums
+the same cents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Amounts in cents: two decimals and up to sixteen digits before the point.
+MONEY_TYPE = "decimal(18,2)"
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def cents(amount: Column | str) -> Column:
+    """The amount rounded to whole cents as an exact decimal.
+
+    Null for a null, NaN or infinite amount, none of which is money.
+    """
+    value = _col(amount).cast("double")
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(finite, value.cast(MONEY_TYPE))
+
+
+def money_sum(amount: Column | str) -> Column:
+    """Exact sum of the amounts in cents, as a double; null when there are none."""
+    return F.sum(cents(amount)).cast("double")

@@ -1,6 +1,7 @@
 """Purchase-log views: monthly totals, first-purchase cohorts, retention, top buyers.
 
-Purchase logs are keyed by customer and can be heavily skewed (a shared
+Amounts are summed exactly in cents.  Purchase logs are keyed by customer
+and can be heavily skewed (a shared
 till account can hold a tenth of all rows).  Each view therefore first
 reduces rows to one per (customer, month) or per customer with a hash
 aggregate, which combines a hot key map-side, before anything is joined
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import year_month
+from memberlens.functions.money import cents, money_sum
 from memberlens.operators.profile import null_counts
 
 
@@ -24,7 +26,7 @@ def month_totals(tx: DataFrame, customer: str = "id", time: str = "date", amount
     non-null amounts (null when there are none).
     """
     dated = tx.where(F.col(time).isNotNull()).select(
-        year_month(F.col(time), None).alias("month"), customer, F.col(amount).cast("double").alias("_amount")
+        year_month(F.col(time), None).alias("month"), customer, cents(amount).alias("_amount")
     )
     per_customer = dated.groupBy("month", customer).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("_amount").alias("_amount")
@@ -32,7 +34,7 @@ def month_totals(tx: DataFrame, customer: str = "id", time: str = "date", amount
     return per_customer.groupBy("month").agg(
         F.sum("_rows").cast("long").alias("purchases"),
         F.count(customer).alias("customers"),
-        F.sum("_amount").alias("amount"),
+        F.sum("_amount").cast("double").alias("amount"),
     )
 
 
@@ -76,7 +78,7 @@ def cohort_retention(tx: DataFrame, customer: str = "id", time: str = "date") ->
 def top_customers(tx: DataFrame, k: int = 20, customer: str = "id", amount: str = "spent") -> DataFrame:
     """The ``k`` customers with most rows; ties go to the smaller key."""
     per_customer = tx.where(F.col(customer).isNotNull()).groupBy(customer).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(F.col(amount).cast("double")).alias("amount")
+        F.count(F.lit(1)).alias("purchases"), money_sum(amount).alias("amount")
     )
     top = per_customer.orderBy(F.col("purchases").desc(), F.col(customer).asc()).limit(k)
     return top.select(F.col(customer).alias("customer_id"), "purchases", "amount")
@@ -85,7 +87,7 @@ def top_customers(tx: DataFrame, k: int = 20, customer: str = "id", amount: str
 def daily_totals(tx: DataFrame, time: str = "date", amount: str = "spent") -> DataFrame:
     """``(date, purchases, amount)`` per non-null date."""
     return tx.where(F.col(time).isNotNull()).groupBy(F.col(time).alias("date")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(F.col(amount).cast("double")).alias("amount")
+        F.count(F.lit(1)).alias("purchases"), money_sum(amount).alias("amount")
     )
 
 

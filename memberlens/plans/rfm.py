@@ -32,12 +32,15 @@ log = logging.getLogger(__name__)
 
 MONETARY_DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
-# DuckDB statement of the calendar-day RFM summary over cd_purchases.
+# DuckDB statement of the calendar-day RFM summary over cd_purchases; amounts
+# are summed exactly in cents.
 RFM_SUMMARY_SQL = """
 WITH d AS (SELECT max(date) AS analysis_date FROM cd_purchases),
 c AS (
   SELECT id, count(*) AS n, min(date) AS first_date, max(date) AS last_date,
-         avg(CAST(spent AS DOUBLE)) AS mean_spent
+         CASE WHEN bool_or(isnan(spent)) THEN CAST('NaN' AS DOUBLE)
+              ELSE CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE)
+                   / count(spent) FILTER (WHERE NOT isnan(spent)) END AS mean_spent
   FROM cd_purchases WHERE id IS NOT NULL GROUP BY id
 )
 SELECT CAST(id AS INTEGER) AS customer_id,
@@ -59,7 +62,8 @@ RFM_SUMMARY_ELAPSED_SQL = """
 WITH d AS (SELECT max(date) AS analysis_time FROM cd_purchase_times),
 c AS (
   SELECT id, count(*) AS n, min(date) AS first_time, max(date) AS last_time,
-         avg(spent) FILTER (WHERE NOT isnan(spent)) AS mean_spent
+         CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE)
+           / count(spent) FILTER (WHERE NOT isnan(spent)) AS mean_spent
   FROM cd_purchase_times WHERE id IS NOT NULL GROUP BY id
 )
 SELECT CAST(id AS BIGINT) AS customer_id,
@@ -82,7 +86,9 @@ GROUP BY frequency
 # DuckDB statement of the box statistics of the mean amount per repeat customer.
 RFM_MONETARY_BOX_SQL = box_statistics_sql(
     """
-    SELECT avg(CAST(spent AS DOUBLE)) AS monetary_value
+    SELECT CASE WHEN bool_or(isnan(spent)) THEN CAST('NaN' AS DOUBLE)
+                ELSE CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE)
+                     / count(spent) FILTER (WHERE NOT isnan(spent)) END AS monetary_value
     FROM cd_purchases WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
     """,
     "monetary_value",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberlens.functions.dates import year_month
+from memberlens.functions.money import cents
 from memberlens.operators.rfm import customer_state, summarise_state
 from memberlens.plans.quality import DISTINCT_MEMBERS_SQL
 from memberlens.plans.rfm import RFM_SUMMARY_SQL
@@ -51,7 +52,8 @@ BOOKING_SCHEMA = (
 
 # DuckDB statement of purchase rows and amount per date.
 DAILY_SPEND_SQL = """
-SELECT date, count(*) AS purchases, sum(CAST(spent AS DOUBLE)) AS amount
+SELECT date, count(*) AS purchases,
+       CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE) AS amount
 FROM cd_purchases WHERE date IS NOT NULL GROUP BY date
 """
 
@@ -115,7 +117,7 @@ def read_rfm_stream(spark: SparkSession, output: str) -> DataFrame:
 def rfm_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dated purchase log through the RFM state job; return the summary."""
     source = table_path(data_dir, PURCHASES)
-    folder = stream_folder(spark, "rfm_summary", source)
+    folder = stream_folder(spark, "rfm_summary", source, _rfm_state(_empty(spark, PURCHASES_SCHEMA)).schema.simpleString())
     run_to_end(start_rfm_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
     return read_rfm_stream(spark, f"{folder}/state")
 
@@ -124,7 +126,7 @@ def rfm_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("spent").cast("double")).alias("amount")
+        F.count(F.lit(1)).alias("purchases"), F.sum(cents("spent")).alias("amount")
     )
 
 
@@ -139,13 +141,14 @@ def start_daily_spend_stream(spark: SparkSession, source: str, output: str, chec
 def read_daily_spend_stream(spark: SparkSession, output: str) -> DataFrame:
     """Purchases and amount per date from the state written so far."""
     schema = _daily(_empty(spark, PURCHASES_SCHEMA)).schema
-    return latest_per_key(spark, output, ["date"], schema=schema).select("date", "purchases", "amount")
+    latest = latest_per_key(spark, output, ["date"], schema=schema)
+    return latest.select("date", "purchases", F.col("amount").cast("double").alias("amount"))
 
 
 def daily_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dated purchase log through the daily spend job; return the totals."""
     source = table_path(data_dir, PURCHASES)
-    folder = stream_folder(spark, "daily_spend", source)
+    folder = stream_folder(spark, "daily_spend", source, _daily(_empty(spark, PURCHASES_SCHEMA)).schema.simpleString())
     run_to_end(start_daily_spend_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
     return read_daily_spend_stream(spark, f"{folder}/state")
 
@@ -174,7 +177,7 @@ def read_member_dedup_stream(spark: SparkSession, output: str) -> DataFrame:
 def member_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the member extract through the deduplication job; return its output."""
     source = table_path(data_dir, MEMBERS)
-    folder = stream_folder(spark, "member_dedup", source)
+    folder = stream_folder(spark, "member_dedup", source, MEMBER_SCHEMA)
     run_to_end(start_member_dedup_stream(spark, source, f"{folder}/rows", f"{folder}/checkpoint"))
     return read_member_dedup_stream(spark, f"{folder}/rows")
 
@@ -213,6 +216,7 @@ def read_booking_counts_stream(spark: SparkSession, output: str) -> DataFrame:
 def booking_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the travel bookings through the booking count job; return the counts."""
     source = table_path(data_dir, TRAVEL)
-    folder = stream_folder(spark, "booking_counts", source)
+    folder = stream_folder(spark, "booking_counts", source,
+                           _booking_counts(_empty(spark, BOOKING_SCHEMA)).schema.simpleString())
     run_to_end(start_booking_counts_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
     return read_booking_counts_stream(spark, f"{folder}/state")

@@ -40,13 +40,14 @@ KEEP_SEEN_FILES = "36500d"
 SNAPSHOT_EVERY = 50
 
 
-def stream_folder(spark: SparkSession, job: str, source_path: str) -> str:
+def stream_folder(spark: SparkSession, job: str, source_path: str, layout: str = "") -> str:
     """Folder of one streaming job over one source, under the shared work folder.
 
-    The folder name includes a digest of the source path, so the same job
-    over another source never resumes from this one's progress.
+    The folder name includes a digest of the source path and of ``layout``
+    (the schema of the job's state or output), so the same job over another
+    source, or a changed job, never resumes from incompatible progress.
     """
-    digest = hashlib.sha1(source_path.encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(f"{source_path}|{layout}".encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/streams/{job}/{digest}"
 
 

@@ -111,8 +111,18 @@ def test_repartitioning_changes_nothing(spark, sf001):
     tx = purchases(spark, sf001)
     a = sorted(tuple(r) for r in rfm_summary(tx).collect())
     b = sorted(tuple(r) for r in rfm_summary(tx.repartition(3)).collect())
-    assert [r[:4] for r in a] == [r[:4] for r in b]
-    assert all(math.isclose(x[4], y[4], rel_tol=1e-9) for x, y in zip(a, b) if x[4] is not None)
+    c = sorted(tuple(r) for r in rfm_summary(tx.repartition(17, "date")).collect())
+    assert a == b == c
+
+
+def test_money_is_summed_exactly_in_cents(spark):
+    from memberlens.functions.money import cents, money_sum
+
+    # Made-up amounts: a tenth of a cent is rounded, NaN and infinity are not money.
+    values = [0.1, 0.2, 0.3, 1e6 + 0.01, -0.3, 2.004, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] is None for r in df.select(cents("x")).collect()] == [False] * 6 + [True] * 3
+    assert df.select(money_sum("x")).collect()[0][0] == 1000002.31
 
 
 def test_batch_job_writes_once_and_replaces(spark, tx, scratch):
