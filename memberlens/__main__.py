@@ -34,6 +34,7 @@ def parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir")
     job.add_argument("output_path")
     job.add_argument("--unmapped-path", help="where to write the raw values the dictionary lacks")
+    job.add_argument("--dictionary-json", help="a JSON dictionary to use instead of the translations table")
 
     job = jobs.add_parser("standardise-extract", help="standardised travel, golf or insurance extract")
     job.add_argument("extract", choices=sorted(EXTRACTS))
@@ -68,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "rfm-summary-elapsed":
         rfm.run_rfm_summary_elapsed(spark, args.input_path, args.output_path)
     elif args.job == "standardise-members":
-        members.write_standard_members(spark, args.data_dir, args.output_path, args.unmapped_path)
+        members.write_standard_members(spark, args.data_dir, args.output_path, args.unmapped_path,
+                                       args.dictionary_json)
     elif args.job == "standardise-extract":
         products.write_standard_extract(spark, args.data_dir, EXTRACTS[args.extract], args.output_path)
     elif args.job == "label-codes":

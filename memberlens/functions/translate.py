@@ -1,6 +1,7 @@
 """Translation dictionary: column renames and category recodings.
 
-The dictionary is a small configuration table with one row per entry:
+The dictionary is small configuration, kept either as one JSON document
+(see :func:`load_dictionary_json`) or as a table with one row per entry:
 ``section`` is ``columns`` (rename ``source_text`` to ``target_text``) or
 ``values`` (in standard column ``column_name``, recode ``source_text`` to
 ``target_text``).  Lookups are exact and case-sensitive.
@@ -12,7 +13,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A dictionary is configuration, not data: it is read into the driver once
@@ -53,6 +54,35 @@ def load_dictionary(translations: DataFrame, max_entries: int = MAX_DICTIONARY_E
     return Dictionary(columns=columns, values=values)
 
 
+# Layout of a dictionary kept as a JSON document: renames under
+# "datasources_columns", recodings per standard column under "column_values".
+DICTIONARY_JSON_SCHEMA = (
+    "datasources_columns map<string,string>, column_values map<string,map<string,string>>"
+)
+
+
+def load_dictionary_json(spark: SparkSession, path: str, max_entries: int = MAX_DICTIONARY_ENTRIES) -> Dictionary:
+    """Read a dictionary kept as one JSON document.
+
+    The document maps raw column names to standard ones under
+    ``datasources_columns`` and, under ``column_values``, each standard
+    column to its ``{raw value: standard value}`` recodings.  It is read
+    through Spark, so it may live wherever the data does, and it is size
+    checked like the table form.
+    """
+    rows = (
+        spark.read.schema(DICTIONARY_JSON_SCHEMA).option("multiLine", "true").json(path)
+        .limit(2).collect()
+    )
+    if len(rows) != 1:
+        raise ValueError(f"expected one dictionary document in {path}, found {len(rows)}")
+    columns = dict(rows[0]["datasources_columns"] or {})
+    values = {column: dict(mapping or {}) for column, mapping in (rows[0]["column_values"] or {}).items()}
+    if len(columns) + sum(len(m) for m in values.values()) > max_entries:
+        raise ValueError(f"dictionary {path} has more than {max_entries} entries")
+    return Dictionary(columns=columns, values=values)
+
+
 def translate_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Rename columns listed in ``renames``; others keep their names.
 

@@ -20,8 +20,9 @@ from memberlens.operators.features import encode_labels as encode
 from memberlens.operators.features import fit_labels
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.quality import unmapped_values
-from memberlens.functions.translate import translate_columns
+from memberlens.functions.translate import load_dictionary_json, translate_columns
 from memberlens.operators.standardise import CATEGORY_COLUMNS, deduplicate
+from memberlens.operators.standardise import standardise_members as standardise
 from memberlens.plans.statements import box_statistics_sql, correlation_sql
 from memberlens.plans.tables import dictionary, raw_members, standard_members, translated_members
 from memberlens.sources.parquet import write_table
@@ -207,15 +208,19 @@ def standardise_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_standard_members(spark: SparkSession, data_dir: str, output_path: str,
-                           unmapped_path: str | None = None) -> int:
+                           unmapped_path: str | None = None, dictionary_json: str | None = None) -> int:
     """Standardise the member extract and write it as Parquet, replacing earlier output.
 
-    Before the table is written, the raw category values the dictionary
-    does not cover (which standardisation turns into null) are counted and
-    logged per column, and written to ``unmapped_path`` when given.
-    Returns the number of distinct uncovered values.
+    The dictionary is the ``translations`` table of ``data_dir``, or the
+    JSON document at ``dictionary_json`` when given.  Before the table is
+    written, the raw category values the dictionary does not cover (which
+    standardisation turns into null) are counted and logged per column,
+    and written to ``unmapped_path`` when given.  Returns the number of
+    distinct uncovered values.
     """
-    uncovered = unmapped_values(raw_members(spark, data_dir), dictionary(spark, data_dir))
+    words = load_dictionary_json(spark, dictionary_json) if dictionary_json else dictionary(spark, data_dir)
+    raw = raw_members(spark, data_dir)
+    uncovered = unmapped_values(raw, words)
     if unmapped_path:
         write_table(uncovered, unmapped_path)
         uncovered = spark.read.parquet(unmapped_path)
@@ -225,7 +230,7 @@ def write_standard_members(spark: SparkSession, data_dir: str, output_path: str,
     for row in per_column:
         log.warning("%s: %d raw values (%d rows) are not in the dictionary and become null",
                     row["column_name"], row["values"], row["rows"])
-    write_table(standard_members(spark, data_dir), output_path)
+    write_table(standardise(raw, words), output_path)
     return sum(row["values"] for row in per_column)
 
 

@@ -34,3 +34,16 @@ def test_command_line_jobs(spark, odd, scratch):
     assert same_rows(spark.read.parquet(f"{scratch}/golf"), products.standardise_golf_trips(spark, odd))
     assert main(["check-join-dates", odd, f"{scratch}/quarantine"]) == 0
     assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
+
+
+def test_standard_members_with_a_json_dictionary(spark, odd, scratch):
+    import json
+
+    from memberlens.plans.tables import dictionary
+
+    words = dictionary(spark, odd)
+    with open(f"{scratch}/words.json", "w", encoding="utf-8") as f:
+        json.dump({"datasources_columns": dict(words.columns),
+                   "column_values": {c: dict(m) for c, m in words.values.items()}}, f)
+    assert main(["standardise-members", odd, f"{scratch}/members", "--dictionary-json", f"{scratch}/words.json"]) == 0
+    assert same_rows(spark.read.parquet(f"{scratch}/members"), members.standardise_members(spark, odd))

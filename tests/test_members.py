@@ -227,3 +227,18 @@ def test_strict_and_lenient_datetime_parsing(spark):
         df.select(parse_datetime("t", strict=True)).collect()
     ok = df.where("t LIKE '2024%' OR t IS NULL").select(parse_datetime("t", strict=True)).collect()
     assert [r[0] for r in ok] == [dt.datetime(2024, 1, 1, 10), None]
+
+
+def test_json_dictionary_reads_like_the_table(spark, data_root, scratch):
+    import json
+
+    from memberlens.functions.translate import load_dictionary_json
+
+    table = load_dictionary(spark.read.parquet(f"{data_root}/sf0.001/translations.parquet"))
+    document = {"datasources_columns": dict(table.columns),
+                "column_values": {c: dict(m) for c, m in table.values.items()}}
+    with open(f"{scratch}/translations.json", "w", encoding="utf-8") as f:
+        json.dump(document, f, indent=4)
+    loaded = load_dictionary_json(spark, f"{scratch}/translations.json")
+    assert dict(loaded.columns) == dict(table.columns)
+    assert {c: dict(m) for c, m in loaded.values.items()} == {c: dict(m) for c, m in table.values.items()}
