@@ -218,9 +218,9 @@ def write_standard_members(spark: SparkSession, data_dir: str, output_path: str,
     and written to ``unmapped_path`` when given.  Returns the number of
     distinct uncovered values.
     """
-    words = load_dictionary_json(spark, dictionary_json) if dictionary_json else dictionary(spark, data_dir)
+    translation = load_dictionary_json(spark, dictionary_json) if dictionary_json else dictionary(spark, data_dir)
     raw = raw_members(spark, data_dir)
-    uncovered = unmapped_values(raw, words)
+    uncovered = unmapped_values(raw, translation)
     if unmapped_path:
         write_table(uncovered, unmapped_path)
         uncovered = spark.read.parquet(unmapped_path)
@@ -230,7 +230,7 @@ def write_standard_members(spark: SparkSession, data_dir: str, output_path: str,
     for row in per_column:
         log.warning("%s: %d raw values (%d rows) are not in the dictionary and become null",
                     row["column_name"], row["values"], row["rows"])
-    write_table(standardise(raw, words), output_path)
+    write_table(standardise(raw, translation), output_path)
     return sum(row["values"] for row in per_column)
 
 

@@ -41,9 +41,9 @@ def test_standard_members_with_a_json_dictionary(spark, odd, scratch):
 
     from memberlens.plans.tables import dictionary
 
-    words = dictionary(spark, odd)
-    with open(f"{scratch}/words.json", "w", encoding="utf-8") as f:
-        json.dump({"datasources_columns": dict(words.columns),
-                   "column_values": {c: dict(m) for c, m in words.values.items()}}, f)
-    assert main(["standardise-members", odd, f"{scratch}/members", "--dictionary-json", f"{scratch}/words.json"]) == 0
+    translation = dictionary(spark, odd)
+    with open(f"{scratch}/translation.json", "w", encoding="utf-8") as f:
+        json.dump({"datasources_columns": dict(translation.columns),
+                   "column_values": {c: dict(m) for c, m in translation.values.items()}}, f)
+    assert main(["standardise-members", odd, f"{scratch}/members", "--dictionary-json", f"{scratch}/translation.json"]) == 0
     assert same_rows(spark.read.parquet(f"{scratch}/members"), members.standardise_members(spark, odd))
