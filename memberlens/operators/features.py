@@ -7,6 +7,7 @@ from itertools import chain, combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from memberlens.operators.profile import category_values
 
@@ -78,20 +79,75 @@ def encode_labels(df: DataFrame, labels: DataFrame, max_inline: int = MAX_INLINE
     return _encode_joined(df, fitted, [c for c in df.columns if c in encoded])
 
 
+def _integral(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, (ByteType, ShortType, IntegerType, LongType))
+
+
+def _pair_cells(cols: list[str], pair_value) -> list:
+    cells = []
+    for i, j in combinations_with_replacement(range(len(cols)), 2):
+        corr = pair_value(i, j)
+        cells.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), corr.alias("corr")))
+        if i != j:
+            cells.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"), corr.alias("corr")))
+    return cells
+
+
+def _exact_integer_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson correlations of integer columns from exact integer sums.
+
+    Per pair, over the rows where both are present: ``n``, the sums of
+    ``x``, ``y``, ``x*x``, ``y*y`` and ``x*y`` as 38-digit decimals, all
+    exact.  ``n*sxy - sx*sy`` and the two variances are then exact too,
+    a constant column is recognised by a variance of exactly zero, and the
+    one rounding happens in the final division, so the result does not
+    depend on how rows are partitioned.
+    """
+    whole = "decimal(38,0)"
+    aggs = []
+    pairs = list(combinations_with_replacement(range(len(cols)), 2))
+    for i, j in pairs:
+        a, b = F.col(cols[i]), F.col(cols[j])
+        both = a.isNotNull() & b.isNotNull()
+        x, y = F.when(both, a.cast(whole)), F.when(both, b.cast(whole))
+        aggs += [
+            F.count_if(both).cast(whole).alias(f"n_{i}_{j}"),
+            F.sum(x).alias(f"sx_{i}_{j}"),
+            F.sum(y).alias(f"sy_{i}_{j}"),
+            F.sum(x * x).alias(f"sxx_{i}_{j}"),
+            F.sum(y * y).alias(f"syy_{i}_{j}"),
+            F.sum(x * y).alias(f"sxy_{i}_{j}"),
+        ]
+    sums = df.agg(*aggs)
+
+    def pair_value(i: int, j: int):
+        n, sx, sy, sxx, syy, sxy = (F.col(f"{m}_{i}_{j}") for m in ("n", "sx", "sy", "sxx", "syy", "sxy"))
+        var_x = n * sxx - sx * sx
+        var_y = n * syy - sy * sy
+        cov = n * sxy - sx * sy
+        defined = (n >= 2) & (var_x > 0) & (var_y > 0)
+        value = F.lit(1.0) if i == j else cov.cast("double") / F.sqrt(var_x.cast("double") * var_y.cast("double"))
+        return F.when(defined, F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
+
+    return sums.select(F.inline(F.array(*_pair_cells(cols, pair_value))))
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``.
 
     Each pair uses its own rows, those where both values are non-null.
     ``corr`` is null when fewer than two such rows exist or either column
     is constant on them, and exactly 1 on a defined diagonal.  All pairs
-    come from one aggregate pass of ``regr_sxx``, ``regr_syy`` and
-    ``regr_sxy`` (numerically stable co-moment sums); ``corr`` itself is
+    come from one aggregate pass.  Integer columns (ages, years, codes)
+    use exact integer sums; other columns use ``regr_sxx``, ``regr_syy``
+    and ``regr_sxy`` (numerically stable co-moments).  ``corr`` itself is
     avoided because it fails on a constant column under ANSI mode.
     """
     cols = list(columns)
+    if all(_integral(df, c) for c in cols):
+        return _exact_integer_correlations(df, cols)
     aggs = []
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    for i, j in pairs:
+    for i, j in combinations_with_replacement(range(len(cols)), 2):
         a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
         aggs += [
             F.regr_count(a, b).alias(f"n_{i}_{j}"),
@@ -100,13 +156,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),
         ]
     moments = df.agg(*aggs)
-    cells = []
-    for i, j in pairs:
+
+    def pair_value(i: int, j: int):
         n, sxx, syy, sxy = (F.col(f"{m}_{i}_{j}") for m in ("n", "sxx", "syy", "sxy"))
         defined = (n >= 2) & (sxx > 0) & (syy > 0)
         value = F.lit(1.0) if i == j else F.try_divide(sxy, F.sqrt(sxx * syy))
-        corr = F.when(defined, F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
-        cells.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), corr.alias("corr")))
-        if i != j:
-            cells.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"), corr.alias("corr")))
-    return moments.select(F.inline(F.array(*cells)))
+        return F.when(defined, F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
+
+    return moments.select(F.inline(F.array(*_pair_cells(cols, pair_value))))

@@ -46,18 +46,26 @@ FROM q
 
 
 def correlation_sql(source: str, columns: Sequence[str]) -> str:
-    """Pearson correlation of every ordered pair of ``columns`` over ``source``.
+    """Pearson correlation of every ordered pair of integer ``columns`` over ``source``.
 
-    Each pair uses the rows where both are non-null; null when fewer than
-    two such rows or either column is constant on them; 1 on a defined
-    diagonal.
+    Each pair uses the rows where both are non-null, with exact integer
+    sums; null when fewer than two such rows or either column is constant
+    on them; 1 on a defined diagonal.
     """
     cells = []
     for a in columns:
         for b in columns:
-            x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
-            defined = f"regr_count({x}, {y}) >= 2 AND regr_sxx({x}, {y}) > 0 AND regr_syy({x}, {y}) > 0"
-            value = "1.0" if a == b else f"regr_sxy({x}, {y}) / sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y}))"
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            x = f"CASE WHEN {both} THEN CAST({a} AS HUGEINT) END"
+            y = f"CASE WHEN {both} THEN CAST({b} AS HUGEINT) END"
+            n = f"CAST(count(*) FILTER (WHERE {both}) AS HUGEINT)"
+            var_x = f"({n} * sum({x} * {x}) - sum({x}) * sum({x}))"
+            var_y = f"({n} * sum({y} * {y}) - sum({y}) * sum({y}))"
+            cov = f"({n} * sum({x} * {y}) - sum({x}) * sum({y}))"
+            defined = f"{n} >= 2 AND {var_x} > 0 AND {var_y} > 0"
+            value = "1.0" if a == b else (
+                f"CAST({cov} AS DOUBLE) / sqrt(CAST({var_x} AS DOUBLE) * CAST({var_y} AS DOUBLE))"
+            )
             cells.append(
                 f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
                 f"CAST(CASE WHEN {defined} THEN greatest(-1.0, least(1.0, {value})) END AS DOUBLE) AS corr FROM src"

@@ -100,3 +100,40 @@ def test_box_is_exact_when_groups_span_many_slices(spark):
     finally:
         for key, value in settings_before.items():
             spark.conf.set(key, value)
+
+
+def brute_corr(pairs: list) -> float | None:
+    kept = [(x, y) for x, y in pairs if x is not None and y is not None]
+    n = len(kept)
+    if n < 2:
+        return None
+    sx = sum(x for x, _ in kept)
+    sy = sum(y for _, y in kept)
+    var_x = n * sum(x * x for x, _ in kept) - sx * sx
+    var_y = n * sum(y * y for _, y in kept) - sy * sy
+    if var_x <= 0 or var_y <= 0:
+        return None
+    cov = n * sum(x * y for x, y in kept) - sx * sy
+    return max(-1.0, min(1.0, cov / math.sqrt(float(var_x) * float(var_y))))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-100, 100)),
+                          st.one_of(st.none(), st.integers(0, 3)),
+                          st.one_of(st.none(), st.integers(1900, 2024))), min_size=1, max_size=200))
+def test_integer_correlations_match_brute_force_and_partitioning(spark, data):
+    from memberlens.operators.features import correlation_matrix
+
+    df = spark.createDataFrame(data, "a int, b int, c int")
+    got = {(r[0], r[1]): r[2] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    again = {(r[0], r[1]): r[2] for r in correlation_matrix(df.repartition(7), ["a", "b", "c"]).collect()}
+    assert got == again
+    columns = {"a": 0, "b": 1, "c": 2}
+    for (p, q), value in got.items():
+        expected = brute_corr([(row[columns[p]], row[columns[q]]) for row in data])
+        if p == q and expected is not None:
+            expected = 1.0
+        if expected is None:
+            assert value is None
+        else:
+            assert math.isclose(value, expected, rel_tol=1e-12, abs_tol=1e-12), (p, q)
