@@ -12,10 +12,17 @@ import logging
 import sys
 
 from memberlens.plans import members, products, profile, quality, rfm
+from memberlens.streaming import jobs as streams
 from memberlens.plans.tables import GOLF, INSURANCE, TRAVEL
 from memberlens.session import build_session
 
 EXTRACTS = {"travel": TRAVEL, "golf": GOLF, "insurance": INSURANCE}
+STREAMS = {
+    "rfm": streams.start_rfm_stream,
+    "daily-spend": streams.start_daily_spend_stream,
+    "member-dedup": streams.start_member_dedup_stream,
+    "booking-counts": streams.start_booking_counts_stream,
+}
 
 
 def parser() -> argparse.ArgumentParser:
@@ -56,6 +63,13 @@ def parser() -> argparse.ArgumentParser:
 
     job = jobs.add_parser("source-inventory", help="preview and count the raw club extracts")
     job.add_argument("data_dir")
+
+    job = jobs.add_parser("stream", help="keep a streaming result current as files arrive")
+    job.add_argument("stream", choices=sorted(STREAMS))
+    job.add_argument("source", help="folder that receives Parquet files")
+    job.add_argument("output", help="folder of the result")
+    job.add_argument("checkpoint", help="folder of the job's progress and state")
+    job.add_argument("--once", action="store_true", help="process the files present now, then stop")
     return cli
 
 
@@ -81,6 +95,9 @@ def main(argv: list[str] | None = None) -> int:
         quality.check_join_dates(spark, args.data_dir, args.quarantine_path, strict=args.strict)
     elif args.job == "source-inventory":
         quality.report_sources(spark, args.data_dir)
+    elif args.job == "stream":
+        query = STREAMS[args.stream](spark, args.source, args.output, args.checkpoint, available_now=args.once)
+        query.awaitTermination()
     return 0
 
 

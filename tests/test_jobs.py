@@ -47,3 +47,14 @@ def test_standard_members_with_a_json_dictionary(spark, odd, scratch):
                    "column_values": {c: dict(m) for c, m in translation.values.items()}}, f)
     assert main(["standardise-members", odd, f"{scratch}/members", "--dictionary-json", f"{scratch}/translation.json"]) == 0
     assert same_rows(spark.read.parquet(f"{scratch}/members"), members.standardise_members(spark, odd))
+
+
+def test_stream_command_processes_present_files(spark, scratch):
+    from memberlens.streaming import jobs
+
+    # Made-up purchases delivered as one file.
+    rows = [(1, None, 1, 2.5), (1, None, 1, 1.0), (2, None, 1, 3.0)]
+    spark.createDataFrame(rows, "id int, date date, cds_bought int, spent float").write.parquet(f"{scratch}/in")
+    assert main(["stream", "rfm", f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "--once"]) == 0
+    result = jobs.read_rfm_stream(spark, f"{scratch}/out").collect()
+    assert [(r["customer_id"], r["frequency"], r["monetary_value"]) for r in result] == [(1, 1, 1.75)]
