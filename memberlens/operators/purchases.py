@@ -52,8 +52,13 @@ def _month_label(index: str) -> F.Column:
 
 
 def first_purchase_cohort(tx: DataFrame, customer: str = "id", time: str = "date") -> DataFrame:
-    """``(cohort_month, customers)``: customers by month of their first dated row."""
-    first = _customer_months(tx, customer, time).groupBy(customer).agg(F.min("_month").alias("_cohort"))
+    """``(cohort_month, customers)``: customers by month of their first dated row.
+
+    One aggregate per customer takes the earliest month (combined map-side,
+    so a shared account is cheap), then one more counts customers per month.
+    """
+    keyed = tx.where(F.col(customer).isNotNull() & F.col(time).isNotNull())
+    first = keyed.groupBy(customer).agg(F.min(F.year(time) * 12 + F.month(time) - 1).alias("_cohort"))
     return first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("customers")).select(
         _month_label("_cohort").alias("cohort_month"), "customers"
     )
