@@ -2,6 +2,7 @@
 
 from memberlens.functions.dates import (
     days_between,
+    epoch_micros,
     months_between_labels,
     parse_date_text,
     parse_datetime,
@@ -17,6 +18,7 @@ from memberlens.functions.translate import (
 __all__ = [
     "Dictionary",
     "days_between",
+    "epoch_micros",
     "load_dictionary",
     "months_between_labels",
     "parse_date_text",

@@ -68,18 +68,39 @@ def year_month(ts: Column | str, missing: str | None = "NaT") -> Column:
     return label if missing is None else F.coalesce(label, F.lit(missing))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without time zone.
+
+    Built from the calendar fields (whole days since 1970, then hours,
+    minutes and exact seconds of the day), so the result is the same in
+    every session time zone; arithmetic that goes through an instant would
+    shift times that fall in a daylight-saving gap of the session's zone.
+    """
+    t = _col(ts).cast("timestamp_ntz")
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    of_day = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (seconds * 1_000_000).cast("long")
+    return days * MICROS_PER_DAY + of_day
+
+
 def days_between(start: Column | str, end: Column | str, rule: str = "calendar") -> Column:
     """Whole days from ``start`` to ``end`` as an int.
 
     ``calendar`` counts calendar-date boundaries (23:00 to 01:00 the next
     day is 1); ``elapsed`` counts completed 24-hour periods (the same span
-    is 0).  The two agree on values at midnight.
+    is 0), truncated toward zero.  The two agree on values at midnight.
+    Both work on dates and timestamps without time zone alone, so the
+    session time zone plays no part.
     """
     s, e = _col(start), _col(end)
     if rule == "calendar":
         return F.datediff(e.cast("date"), s.cast("date"))
     if rule == "elapsed":
-        return F.timestamp_diff("DAY", s.cast("timestamp_ntz"), e.cast("timestamp_ntz")).cast("int")
+        elapsed = epoch_micros(e) - epoch_micros(s)
+        return F.call_function("div", elapsed, F.lit(MICROS_PER_DAY)).cast("int")
     raise ValueError(f"unknown day rule {rule!r}; use 'calendar' or 'elapsed'")
 
 

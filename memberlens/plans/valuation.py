@@ -38,7 +38,7 @@ def member_tenure(members: DataFrame) -> DataFrame:
         F.min("membership_type").alias("membership_type"),
         F.min("join_date").alias("first_joined"),
     )
-    tenure = F.round(F.months_between(as_of, F.col("first_joined")) / 12, 2)
+    tenure = F.round(F.months_between(as_of.cast("date"), F.col("first_joined").cast("date")) / 12, 2)
     return per_member.withColumn("tenure_years", F.greatest(tenure, F.lit(0.0)))
 
 

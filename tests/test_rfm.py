@@ -150,3 +150,25 @@ def test_elapsed_job_parses_text_times_strictly(spark, scratch):
                           schema).write.parquet(bad)
     with pytest.raises(Exception, match="not a valid timestamp"):
         run_rfm_summary_elapsed(spark, bad, f"{scratch}/bad_out")
+
+
+def test_day_rules_ignore_the_session_time_zone(spark):
+    from memberlens.functions.dates import days_between, epoch_micros
+
+    # Made-up times around the 2021 spring daylight-saving change in New York,
+    # one inside the skipped hour.
+    rows = [(T(2021, 3, 13, 12), T(2021, 3, 14, 12)), (T(2021, 3, 14, 2, 30), T(2021, 3, 15, 2, 15)),
+            (T(1969, 12, 31, 23, 59, 59, 999999), T(1970, 1, 1)), (T(2024, 1, 1, 23), T(2024, 1, 2, 1))]
+    df = spark.createDataFrame(rows, "s timestamp_ntz, e timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ["UTC", "America/New_York", "Australia/Lord_Howe"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(df.select(days_between("s", "e", "elapsed"), days_between("s", "e", "calendar"),
+                                     epoch_micros("s")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert [tuple(r)[:2] for r in results[0]] == [(1, 1), (0, 1), (0, 1), (0, 1)]
+    assert results[0][2][2] == -1
