@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.functions.translate import load_dictionary_json, translate_columns
 from memberlens.operators.activity import household_sizes as household_table
 from memberlens.operators.approx import approx_distinct, approx_quantiles, frequent_values
 from memberlens.operators.distributions import box_outliers, box_stats, histogram
@@ -20,7 +21,6 @@ from memberlens.operators.features import encode_labels as encode
 from memberlens.operators.features import fit_labels
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.quality import unmapped_values
-from memberlens.functions.translate import load_dictionary_json, translate_columns
 from memberlens.operators.standardise import CATEGORY_COLUMNS, deduplicate
 from memberlens.operators.standardise import standardise_members as standardise
 from memberlens.plans.statements import box_statistics_sql, correlation_sql
@@ -144,9 +144,7 @@ LEFT JOIN l k ON k.column_name = 'cardcolor' AND k.label IS NOT DISTINCT FROM s.
 """
 
 # DuckDB statement of the correlation matrix over the encoded member table.
-CORRELATION_MATRIX_SQL = correlation_sql(
-    ENCODE_LABELS_SQL, ["age", "year_joined", "membership_type", "membership_channel", "cardcolor"]
-)
+CORRELATION_MATRIX_SQL = correlation_sql(ENCODE_LABELS_SQL, CORRELATION_COLUMNS)
 
 # DuckDB statement of the twenty postcodes with the most member rows.
 TOP_POSTCODES_SQL = f"""
