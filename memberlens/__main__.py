@@ -13,6 +13,7 @@ import sys
 
 from memberlens.plans import members, products, profile, quality, rfm
 from memberlens.streaming import jobs as streams
+from memberlens.streaming.updates import run_to_end
 from memberlens.plans.tables import GOLF, INSURANCE, TRAVEL
 from memberlens.session import build_session
 
@@ -96,8 +97,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "source-inventory":
         quality.report_sources(spark, args.data_dir)
     elif args.job == "stream":
-        query = STREAMS[args.stream](spark, args.source, args.output, args.checkpoint, available_now=args.once)
-        query.awaitTermination()
+        started = STREAMS[args.stream](spark, args.source, args.output, args.checkpoint, available_now=args.once)
+        run_to_end(started)
     return 0
 
 

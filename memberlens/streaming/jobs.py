@@ -32,6 +32,7 @@ from memberlens.plans.tables import (
     table_path,
 )
 from memberlens.streaming.updates import (
+    KEEP_SEEN_FILES,
     latest_per_key,
     read_or_empty,
     read_parquet_stream,
@@ -155,18 +156,44 @@ def daily_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Member deduplication --------------------------------------------------------
 
+def _distinct_batches(path: str):
+    """``foreachBatch`` function writing each batch's distinct rows to ``path/batch=<id>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
 def start_member_dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                               available_now: bool = True,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append each member row not seen before to ``output``.
 
-    The seen rows are the query's state, kept in the checkpoint, so a
-    repeat in a later batch is dropped too.  The Parquet file sink commits
-    each batch in its own log, which makes the output exactly-once across
-    restarts.
+    Two queries.  The first is stateless: it writes every micro-batch's
+    distinct rows to a log under ``checkpoint``, and the batch
+    ``distinct()`` combines copies map-side, so a row repeated millions of
+    times in a batch costs one row after it.  The second keeps the rows
+    seen so far as state and appends the new ones to ``output`` through the
+    Parquet file sink, which commits each batch in its own log: exactly
+    once across restarts.  A replayed first-stage batch only repeats rows
+    the second stage drops.  With ``available_now`` the first query
+    finishes before the second starts; otherwise both keep running.
     """
+    batches = f"{checkpoint}/distinct-batches"
+    # An empty, typed part lets the second query start before any batch is written.
+    _empty(spark, MEMBER_SCHEMA).write.mode("ignore").parquet(f"{batches}/batch=-1")
     rows = read_parquet_stream(spark, source, MEMBER_SCHEMA, max_files_per_trigger)
-    return _start(rows.dropDuplicates(), "member_dedup", output, checkpoint, "append", available_now)
+    first = rows.writeStream.queryName("member_dedup_batches").option("checkpointLocation", f"{checkpoint}/first")
+    first = first.trigger(availableNow=True) if available_now else first.trigger(processingTime="30 seconds")
+    first_query = first.foreachBatch(_distinct_batches(batches)).start()
+    if available_now:
+        run_to_end(first_query)
+    columns = [field.split()[0] for field in MEMBER_SCHEMA.split(", ")]
+    seen = spark.readStream.schema(f"{MEMBER_SCHEMA}, batch bigint").option("maxFileAge", KEEP_SEEN_FILES)
+    distinct_rows = seen.parquet(batches).select(*columns).dropDuplicates()
+    second_query = _start(distinct_rows, "member_dedup", output, f"{checkpoint}/second", "append", available_now)
+    return [first_query, second_query]
 
 
 def read_member_dedup_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -177,7 +204,7 @@ def read_member_dedup_stream(spark: SparkSession, output: str) -> DataFrame:
 def member_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the member extract through the deduplication job; return its output."""
     source = table_path(data_dir, MEMBERS)
-    folder = stream_folder(spark, "member_dedup", source, MEMBER_SCHEMA)
+    folder = stream_folder(spark, "member_dedup", source, f"{MEMBER_SCHEMA}|distinct batches")
     run_to_end(start_member_dedup_stream(spark, source, f"{folder}/rows", f"{folder}/checkpoint"))
     return read_member_dedup_stream(spark, f"{folder}/rows")
 

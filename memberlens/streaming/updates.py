@@ -155,9 +155,10 @@ def update_log_writer(path: str, keys: Sequence[str],
     return write
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to process everything and stop."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
+def run_to_end(query: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for ``availableNow`` queries to process everything and stop."""
+    for each in query if isinstance(query, Sequence) else [query]:
+        each.awaitTermination()
+        error = each.exception()
+        if error is not None:
+            raise error

@@ -192,3 +192,16 @@ def test_late_file_with_an_old_modification_time_still_counts(spark, scratch):
     run(jobs.start_daily_spend_stream, spark, source, folder)
     got = sum(r["purchases"] for r in jobs.read_daily_spend_stream(spark, f"{folder}/out").collect())
     assert got == sum(1 for r in FIRST + SECOND if r[1] is not None)
+
+
+def test_member_dedup_stream_with_a_hot_row(spark, scratch):
+    source, folder = f"{scratch}/in", f"{scratch}/job"
+    hot = MEMBERS_1[0]
+    # Made-up delivery: one member row repeated many times, plus two others.
+    spark.createDataFrame([hot] * 3000 + MEMBERS_1[2:], MEMBER_SCHEMA).repartition(4).write.parquet(source)
+    run(jobs.start_member_dedup_stream, spark, source, folder)
+    spark.createDataFrame([hot] * 500 + MEMBERS_2, MEMBER_SCHEMA).repartition(2).write.mode("append").parquet(source)
+    run(jobs.start_member_dedup_stream, spark, source, folder)
+    out = jobs.read_member_dedup_stream(spark, f"{folder}/out")
+    assert out.count() == 3
+    assert rows(out) == rows(spark.createDataFrame(MEMBERS_1 + MEMBERS_2, MEMBER_SCHEMA).distinct())
