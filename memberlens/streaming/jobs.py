@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from memberlens.functions.dates import year_month
 from memberlens.functions.money import cents
@@ -165,35 +166,44 @@ def _distinct_batches(path: str):
     return write
 
 
+def _start_distinct_batches(spark: SparkSession, rows: DataFrame, name: str, checkpoint: str,
+                            available_now: bool) -> tuple[StreamingQuery, DataFrame]:
+    """First stage: log each micro-batch's distinct rows; return the query and a stream of the log.
+
+    The batch ``distinct()`` combines copies map-side, so a row repeated
+    millions of times in one batch is one row in the log.  The log is read
+    back as a stream for a stateful second stage; a replayed batch only
+    repeats rows that stage drops.  With ``available_now`` the first stage
+    finishes before the log is read.
+    """
+    batches = f"{checkpoint}/distinct-batches"
+    # An empty, typed part lets the second stage start before any batch is written.
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{batches}/batch=-1")
+    writer = rows.writeStream.queryName(f"{name}_batches").option("checkpointLocation", f"{checkpoint}/first")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    query = writer.foreachBatch(_distinct_batches(batches)).start()
+    if available_now:
+        run_to_end(query)
+    log_schema = StructType(rows.schema.fields + [StructField("batch", LongType())])
+    logged = spark.readStream.schema(log_schema).option("maxFileAge", KEEP_SEEN_FILES).parquet(batches)
+    return query, logged.select(*rows.columns)
+
+
 def start_member_dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                               available_now: bool = True,
                               max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append each member row not seen before to ``output``.
 
-    Two queries.  The first is stateless: it writes every micro-batch's
-    distinct rows to a log under ``checkpoint``, and the batch
-    ``distinct()`` combines copies map-side, so a row repeated millions of
-    times in a batch costs one row after it.  The second keeps the rows
-    seen so far as state and appends the new ones to ``output`` through the
-    Parquet file sink, which commits each batch in its own log: exactly
-    once across restarts.  A replayed first-stage batch only repeats rows
-    the second stage drops.  With ``available_now`` the first query
-    finishes before the second starts; otherwise both keep running.
+    Two queries: the first logs every micro-batch's distinct rows (copies
+    combined map-side, see :func:`_start_distinct_batches`); the second
+    keeps the rows seen so far as state and appends the new ones to
+    ``output`` through the Parquet file sink, which commits each batch in
+    its own log: exactly once across restarts.
     """
-    batches = f"{checkpoint}/distinct-batches"
-    # An empty, typed part lets the second query start before any batch is written.
-    _empty(spark, MEMBER_SCHEMA).write.mode("ignore").parquet(f"{batches}/batch=-1")
     rows = read_parquet_stream(spark, source, MEMBER_SCHEMA, max_files_per_trigger)
-    first = rows.writeStream.queryName("member_dedup_batches").option("checkpointLocation", f"{checkpoint}/first")
-    first = first.trigger(availableNow=True) if available_now else first.trigger(processingTime="30 seconds")
-    first_query = first.foreachBatch(_distinct_batches(batches)).start()
-    if available_now:
-        run_to_end(first_query)
-    columns = [field.split()[0] for field in MEMBER_SCHEMA.split(", ")]
-    seen = spark.readStream.schema(f"{MEMBER_SCHEMA}, batch bigint").option("maxFileAge", KEEP_SEEN_FILES)
-    distinct_rows = seen.parquet(batches).select(*columns).dropDuplicates()
-    second_query = _start(distinct_rows, "member_dedup", output, f"{checkpoint}/second", "append", available_now)
-    return [first_query, second_query]
+    first, logged = _start_distinct_batches(spark, rows, "member_dedup", checkpoint, available_now)
+    second = _start(logged.dropDuplicates(), "member_dedup", output, f"{checkpoint}/second", "append", available_now)
+    return [first, second]
 
 
 def read_member_dedup_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -211,10 +221,13 @@ def member_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Booking counts --------------------------------------------------------------
 
-def _booking_counts(rows: DataFrame) -> DataFrame:
-    dated = rows.where(F.col("boekingsdatum").isNotNull()).select(
+def _dated_bookings(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("boekingsdatum").isNotNull()).select(
         year_month(F.col("boekingsdatum"), None).alias("booking_month"), "reiscategorie", "boekingsnummer"
     )
+
+
+def _booking_counts(dated: DataFrame) -> DataFrame:
     return dated.dropDuplicates(["boekingsnummer"]).groupBy("booking_month", "reiscategorie").agg(
         F.count(F.lit(1)).alias("bookings")
     )
@@ -222,28 +235,33 @@ def _booking_counts(rows: DataFrame) -> DataFrame:
 
 def start_booking_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                                 available_now: bool = True,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Keep distinct bookings per booking month and travel category current.
 
     A booking number is counted once however often it arrives: repeated
     rows are copies, so deduplicating on the number before counting gives
-    distinct bookings per group.
+    distinct bookings per group.  The first of two queries logs each
+    micro-batch's distinct (month, category, booking) rows, combining
+    copies map-side; the second deduplicates booking numbers with state
+    and keeps the counts in an update log.
     """
     rows = read_parquet_stream(spark, source, BOOKING_SCHEMA, max_files_per_trigger)
-    return _start(_booking_counts(rows), "booking_counts", output, checkpoint, "update", available_now,
-                  ["booking_month", "reiscategorie"])
+    first, logged = _start_distinct_batches(spark, _dated_bookings(rows), "booking_counts", checkpoint, available_now)
+    second = _start(_booking_counts(logged), "booking_counts", output, f"{checkpoint}/second", "update",
+                    available_now, ["booking_month", "reiscategorie"])
+    return [first, second]
 
 
 def read_booking_counts_stream(spark: SparkSession, output: str) -> DataFrame:
     """Distinct bookings per month and category from the state written so far."""
-    schema = _booking_counts(_empty(spark, BOOKING_SCHEMA)).schema
+    schema = _booking_counts(_dated_bookings(_empty(spark, BOOKING_SCHEMA))).schema
     return latest_per_key(spark, output, ["booking_month", "reiscategorie"], schema=schema)
 
 
 def booking_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the travel bookings through the booking count job; return the counts."""
     source = table_path(data_dir, TRAVEL)
-    folder = stream_folder(spark, "booking_counts", source,
-                           _booking_counts(_empty(spark, BOOKING_SCHEMA)).schema.simpleString())
+    layout = _booking_counts(_dated_bookings(_empty(spark, BOOKING_SCHEMA))).schema.simpleString()
+    folder = stream_folder(spark, "booking_counts", source, f"{layout}|distinct batches")
     run_to_end(start_booking_counts_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
     return read_booking_counts_stream(spark, f"{folder}/state")

@@ -205,3 +205,16 @@ def test_member_dedup_stream_with_a_hot_row(spark, scratch):
     out = jobs.read_member_dedup_stream(spark, f"{folder}/out")
     assert out.count() == 3
     assert rows(out) == rows(spark.createDataFrame(MEMBERS_1 + MEMBERS_2, MEMBER_SCHEMA).distinct())
+
+
+def test_booking_counts_stream_with_a_hot_booking(spark, scratch):
+    source, folder = f"{scratch}/in", f"{scratch}/job"
+    hot = BOOKINGS_1[0]
+    # Made-up deliveries: one booking repeated many times in both.
+    spark.createDataFrame([hot] * 2000 + BOOKINGS_1[1:], BOOKING_SCHEMA).repartition(3).write.parquet(source)
+    run(jobs.start_booking_counts_stream, spark, source, folder)
+    spark.createDataFrame([hot] * 700 + BOOKINGS_2, BOOKING_SCHEMA).repartition(2).write.mode("append").parquet(source)
+    run(jobs.start_booking_counts_stream, spark, source, folder)
+    got = {(r[0], r[1]): r[2] for r in jobs.read_booking_counts_stream(spark, f"{folder}/out").collect()}
+    assert got == {("2024-03", "Wintersport"): 1, ("2024-03", None): 1, ("2024-02", "Wintersport"): 1,
+                   ("2024-03", "wintersport"): 1}
