@@ -9,6 +9,7 @@ report from one written copy of the standardised table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -251,18 +252,28 @@ def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Profile sections written at the same time; each is its own Spark job.
+CONCURRENT_WRITES = 4
+
+
 def write_member_profile(spark: SparkSession, data_dir: str, output_dir: str) -> list[str]:
     """Write every profile table as Parquet under ``output_dir/<section>``.
 
     The translated member table is written once to the shared work folder
-    first.  Returns the sections written.
+    first.  The sections are independent jobs, submitted a few at a time
+    so small ones share the cluster instead of queueing.  Returns the
+    sections written.
     """
     translated = materialise(translated_members(spark, data_dir), "member-profile-input")
-    written = []
-    for section, table in profile_tables(translated).items():
-        table.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{section}")
-        written.append(section)
-    return written
+    tables = profile_tables(translated)
+    target = output_dir.rstrip("/")
+
+    def write(section: str) -> str:
+        tables[section].write.mode("overwrite").parquet(f"{target}/{section}")
+        return section
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        return list(pool.map(write, tables))
 
 
 __all__ = [
