@@ -2,7 +2,8 @@
 
 Everything starts from ``(group, value, count)``: a hash aggregate with
 map-side combining, so a value held by a third of all rows is one row
-after it.  Ranks are running sums of those counts.  They are computed as a
+after it.  Those counts are checkpointed, so the input is computed once
+however many passes read them.  Ranks are running sums of those counts.  They are computed as a
 distributed prefix sum: the counts are range-partitioned on
 ``(group, value)``, each partition sums its own slice, and a small table of
 per-partition totals (one row per partition and group) supplies the
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from memberlens.operators.constants import attach_row
+from memberlens.session import work_dir
 
 BOX_COLUMNS = ["n", "min", "whisker_low", "q1", "median", "q3", "whisker_high", "max"]
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
@@ -55,6 +57,18 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name:
     return kept.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def settled_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count") -> DataFrame:
+    """:func:`value_counts`, computed once and checkpointed.
+
+    The counts feed several branches (ranks, whiskers, outliers, bounds);
+    checkpointing them to the session's checkpoint folder means the input,
+    however expensive, is computed exactly once, and a lost executor costs
+    a re-read of the small counts rather than a re-run of the input.
+    """
+    work_dir(df.sparkSession)
+    return value_counts(df, value, by, count_name).checkpoint()
+
+
 def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join a per-group table onto ``left``; attach the one row when ungrouped."""
     if keys:
@@ -144,7 +158,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "
     left out; without keys there is always exactly one row.
     """
     keys = list(by)
-    counts = value_counts(df, value, keys)
+    counts = settled_counts(df, value, keys)
     quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
     joined = _on(counts, quarts, keys)
@@ -162,7 +176,7 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str
                  count_name: str = "members_count") -> DataFrame:
     """Distinct values beyond the whiskers, with their row counts."""
     keys = list(by)
-    counts = value_counts(df, value, keys)
+    counts = settled_counts(df, value, keys)
     quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
     whiskers = _on(counts, quarts, keys).groupBy(*keys).agg(
@@ -190,7 +204,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
     come from those counts as one global aggregate attached to every row,
     so only small tables are shuffled.
     """
-    counts = value_counts(df, value, (), "_cnt")
+    counts = settled_counts(df, value, (), "_cnt")
     x = F.col(value)
     if start is not None or width is not None:
         if start is None or width is None or width <= 0:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from memberlens.operators.activity import member_activity
 from memberlens.operators.valuation import value_scores
 from memberlens.plans.tables import GOLF, INSURANCE, MEMBERS, TRAVEL, load, standard_members
+from memberlens.session import materialise
 
 # Weight of each component in the score.
 VALUE_WEIGHTS = {
@@ -26,18 +27,26 @@ VALUE_WEIGHTS = {
 }
 
 
-def member_tenure(members: DataFrame) -> DataFrame:
-    """Per member key: membership type, earliest join date and tenure in years.
+def member_join_span(members: DataFrame) -> DataFrame:
+    """Per member key: membership type and earliest and latest join date.
 
     When a member's rows disagree, the type that sorts first is kept.
-    Tenure runs from the earliest join date to the latest join date of the
-    whole table (a one-row scalar subquery); it is null without a date.
     """
-    as_of = members.agg(F.max("join_date")).scalar()
-    per_member = members.groupBy("hashed_customer_number").agg(
+    return members.groupBy("hashed_customer_number").agg(
         F.min("membership_type").alias("membership_type"),
         F.min("join_date").alias("first_joined"),
+        F.max("join_date").alias("last_joined"),
     )
+
+
+def with_tenure(per_member: DataFrame) -> DataFrame:
+    """Add ``tenure_years``: from each member's earliest join date to the latest of all members.
+
+    The reference date is the latest join date in the table, a one-row
+    scalar subquery, so the result does not depend on the day it runs; the
+    tenure is null without a join date.
+    """
+    as_of = per_member.agg(F.max("last_joined")).scalar()
     tenure = F.round(F.months_between(as_of.cast("date"), F.col("first_joined").cast("date")) / 12, 2)
     return per_member.withColumn("tenure_years", F.greatest(tenure, F.lit(0.0)))
 
@@ -51,7 +60,11 @@ def member_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, INSURANCE),
         open_end="einddatum",
     )
-    profile = member_tenure(standard_members(spark, data_dir)).join(activity, "hashed_customer_number", "left")
+    joined = member_join_span(standard_members(spark, data_dir)).join(activity, "hashed_customer_number", "left")
+    # The per-member table is read several times (reference date, maxima,
+    # scores); it is written once so the extracts are read and deduplicated
+    # only once.
+    profile = with_tenure(materialise(joined, "member-value-inputs"))
     scored = value_scores(profile, VALUE_WEIGHTS)
     return scored.select(
         "hashed_customer_number",

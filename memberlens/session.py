@@ -69,8 +69,9 @@ def work_dir(spark: SparkSession) -> str:
                 "that keep state or write intermediate tables"
             )
         path = tempfile.mkdtemp(prefix="memberlens-work-")
-        spark.sparkContext.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
