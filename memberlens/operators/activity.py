@@ -64,17 +64,21 @@ def household_sizes(members: DataFrame, key: str = "hashed_customer_number",
     """Dependent rows per main-member key, flagging keys that match no member.
 
     ``dependents`` counts the rows naming the key; ``main_found`` is true
-    when the key occurs as a member key.  Both sides are reduced to one row
-    per key before the join.
+    when the key occurs as a member key.  One pass: every row contributes
+    its main-member key as a dependent link and its own key as a known
+    member, and a single aggregate on the key combines both, map-side
+    first, so a placeholder key named by a third of all rows is cheap.
     """
-    dependents = members.where(F.col(main_key).isNotNull()).groupBy(main_key).agg(
-        F.count(F.lit(1)).alias("dependents")
+    links = F.array(
+        F.struct(F.col(main_key).alias("_key"), F.lit(1).alias("_dependent"), F.lit(False).alias("_member")),
+        F.struct(F.col(key).alias("_key"), F.lit(0).alias("_dependent"), F.lit(True).alias("_member")),
     )
-    known = members.where(F.col(key).isNotNull()).select(F.col(key).alias(main_key)).distinct().withColumn(
-        "main_found", F.lit(True)
+    per_key = members.select(F.inline(links)).where(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.sum("_dependent").cast("long").alias("dependents"), F.max("_member").alias("main_found")
+    )
+    return per_key.where(F.col("dependents") > 0).select(
+        F.col("_key").alias(main_key), "dependents", "main_found"
     )
-    joined = dependents.join(known, main_key, "left")
-    return joined.select(main_key, "dependents", F.coalesce("main_found", F.lit(False)).alias("main_found"))
 
 
 def product_counts(extract: DataFrame, product: str = "product", open_end: str | None = None,

@@ -111,8 +111,18 @@ def rfm_summary(
     row per task.  Rows with a null key are dropped from the output but do
     take part in the analysis date.
     """
-    state = customer_state(tx.where(F.col(customer).isNotNull()), customer, time, amount, skip_nan)
-    as_of = tx.agg(F.max(time)).scalar()
+    return summarise_rows(tx.where(F.col(customer).isNotNull()), tx, customer, time, amount, days, skip_nan)
+
+
+def summarise_rows(keyed: DataFrame, every_row: DataFrame, customer: str = "id", time: str = "date",
+                   amount: str = "spent", days: str = "calendar", skip_nan: bool = False) -> DataFrame:
+    """RFM summary of ``keyed`` rows, with the analysis date taken over ``every_row``.
+
+    ``keyed`` holds the rows with a customer; ``every_row`` all rows,
+    unkeyed ones included, which only set the analysis date.
+    """
+    state = customer_state(keyed, customer, time, amount, skip_nan)
+    as_of = every_row.agg(F.max(time)).scalar()
     return summarise_state(state, customer, days, as_of)
 
 

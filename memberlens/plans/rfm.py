@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import parse_datetime
 from memberlens.operators.approx import approx_quantiles
 from memberlens.operators.distributions import box_stats, value_histogram
 from memberlens.operators.rfm import analysis_date, rfm_scores as score, rfm_summary as summarise
+from memberlens.operators.rfm import summarise_rows
 from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import (
     PURCHASES,
@@ -163,18 +164,27 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(rfm_summary(spark, data_dir))
 
 
+def _counted(tx: DataFrame) -> tuple[DataFrame, Observation]:
+    """``tx`` with its row count observed while the job that writes it runs."""
+    seen = Observation("input")
+    return tx.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def run_rfm_summary(spark: SparkSession, input_path: str, output_path: str) -> int:
     """Batch job: calendar-day RFM summary from ``input_path`` to ``output_path``.
 
-    Reads the input with its declared nullable schema, logs the input row
-    count and writes the summary as Parquet, replacing earlier output (the
-    overwrite commits as one job, so a rerun after a stop leaves one
-    complete result).  Returns the input row count.
+    Reads the input with its declared nullable schema and writes the
+    summary as Parquet, replacing earlier output (the overwrite commits as
+    one job, so a rerun after a stop leaves one complete result).  The
+    input row count is observed during that same job, not by a separate
+    scan, then logged and returned.
     """
     tx = read_declared(spark, input_path, PURCHASES_SCHEMA)
-    rows = tx.count()
+    observed, seen = _counted(tx)
+    state_input = observed.where(F.col("id").isNotNull())
+    write_table(summarise_rows(state_input, tx), output_path)
+    rows = seen.get["rows"]
     log.info("rfm_summary: %d input rows from %s", rows, input_path)
-    write_table(summarise(tx), output_path)
     return rows
 
 
@@ -183,14 +193,16 @@ def run_rfm_summary_elapsed(spark: SparkSession, input_path: str, output_path: s
 
     The input's ``date`` may be stored as a timestamp or as text; text is
     parsed strictly, so the job fails on the first value that is not a
-    valid timestamp instead of silently treating it as missing.  Returns
-    the input row count.
+    valid timestamp instead of silently treating it as missing.  The input
+    row count is observed while the summary is written, and returned.
     """
     raw = read_source(spark, input_path)
     tx = _strict_times(raw).select(
         F.col("id").cast("bigint").alias("id"), "date", F.col("spent").cast("double").alias("spent")
     )
-    rows = tx.count()
+    observed, seen = _counted(tx)
+    state_input = observed.where(F.col("id").isNotNull())
+    write_table(summarise_rows(state_input, tx, days="elapsed", skip_nan=True), output_path)
+    rows = seen.get["rows"]
     log.info("rfm_summary_elapsed: %d input rows from %s", rows, input_path)
-    write_table(summarise(tx, days="elapsed", skip_nan=True), output_path)
     return rows
