@@ -25,6 +25,7 @@ from memberlens.operators.standardise import CATEGORY_COLUMNS, deduplicate
 from memberlens.operators.standardise import standardise_members as standardise
 from memberlens.plans.statements import box_statistics_sql, correlation_sql
 from memberlens.plans.tables import dictionary, raw_members, standard_members, translated_members
+from memberlens.session import materialise
 from memberlens.sources.parquet import write_table
 
 log = logging.getLogger(__name__)
@@ -312,8 +313,12 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member table with the three categories replaced by their codes."""
-    members = standard_members(spark, data_dir)
+    """The member table with the three categories replaced by their codes.
+
+    Fitting the codes and applying them both read the member table, so it
+    is standardised once and written to the shared work folder first.
+    """
+    members = materialise(standard_members(spark, data_dir), "standard-members")
     return encode(members, fit_labels(members, CATEGORY_COLUMNS))
 
 
