@@ -57,16 +57,22 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name:
     return kept.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def settled_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count") -> DataFrame:
+def settled_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count",
+                   settle: bool = True) -> DataFrame:
     """:func:`value_counts`, computed once and checkpointed.
 
     The counts feed several branches (ranks, whiskers, outliers, bounds);
     checkpointing them to the session's checkpoint folder means the input,
     however expensive, is computed exactly once, and a lost executor costs
-    a re-read of the small counts rather than a re-run of the input.
+    a re-read of the small counts rather than a re-run of the input.  Pass
+    ``settle=False`` when the input is already a written table, cheap to
+    read again.
     """
+    counts = value_counts(df, value, by, count_name)
+    if not settle:
+        return counts
     work_dir(df.sparkSession)
-    return value_counts(df, value, by, count_name).checkpoint()
+    return counts.checkpoint()
 
 
 def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -148,17 +154,19 @@ def _fences(quarts: DataFrame) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen") -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen",
+              settle: bool = True) -> DataFrame:
     """Box-plot statistics of ``value``, overall or per group.
 
     Columns: the keys, then ``n, min, whisker_low, q1, median, q3,
     whisker_high, max``.  Quartiles use ``method`` (see
     :func:`rank_position`); the whiskers are the furthest values within 1.5
     interquartile ranges of the box.  Null values, NaN and null keys are
-    left out; without keys there is always exactly one row.
+    left out; without keys there is always exactly one row.  ``settle``
+    is passed to :func:`settled_counts`.
     """
     keys = list(by)
-    counts = settled_counts(df, value, keys)
+    counts = settled_counts(df, value, keys, settle=settle)
     quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
     joined = _on(counts, quarts, keys)
@@ -173,10 +181,10 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "
 
 
 def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen",
-                 count_name: str = "members_count") -> DataFrame:
+                 count_name: str = "members_count", settle: bool = True) -> DataFrame:
     """Distinct values beyond the whiskers, with their row counts."""
     keys = list(by)
-    counts = settled_counts(df, value, keys)
+    counts = settled_counts(df, value, keys, settle=settle)
     quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
     whiskers = _on(counts, quarts, keys).groupBy(*keys).agg(
@@ -190,7 +198,7 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str
 
 
 def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "members_count",
-              start: float | None = None, width: float | None = None) -> DataFrame:
+              start: float | None = None, width: float | None = None, settle: bool = True) -> DataFrame:
     """Equal-width histogram of ``value``; empty bins are omitted.
 
     By default there are ``bins`` bins between the least and greatest
@@ -204,7 +212,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
     come from those counts as one global aggregate attached to every row,
     so only small tables are shuffled.
     """
-    counts = settled_counts(df, value, (), "_cnt")
+    counts = settled_counts(df, value, (), "_cnt", settle=settle)
     x = F.col(value)
     if start is not None or width is not None:
         if start is None or width is None or width <= 0:

@@ -126,7 +126,7 @@ COHORT_SECTIONS = {
 }
 
 
-def _age_boxes(members: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def _age_boxes(members: DataFrame, settle: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """All age box sections and the overall outliers from one computation.
 
     Every member row is repeated once per section, tagged with the section
@@ -141,7 +141,7 @@ def _age_boxes(members: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     ]
     tagged = members.select("age", F.inline(F.array(*tags)))
     keys = ["_section", "_group"]
-    boxes = box_stats(tagged, "age", keys)
+    boxes = box_stats(tagged, "age", keys, settle=settle)
     sections = {}
     for section, column in AGE_BOX_SECTIONS.items():
         rows = boxes.where(F.col("_section") == section)
@@ -149,7 +149,7 @@ def _age_boxes(members: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
             sections[section] = rows.select(*BOX_COLUMNS)
         else:
             sections[section] = rows.select(F.col("_group").alias(column), *BOX_COLUMNS)
-    outliers = box_outliers(tagged.where(F.col("_section") == "age_box"), "age", keys)
+    outliers = box_outliers(tagged.where(F.col("_section") == "age_box"), "age", keys, settle=settle)
     return sections, outliers.select("age", "members_count")
 
 
@@ -175,18 +175,20 @@ def _cohorts(members: DataFrame) -> dict[str, DataFrame]:
     return sections
 
 
-def profile_tables(translated: DataFrame) -> dict[str, DataFrame]:
+def profile_tables(translated: DataFrame, written: bool = False) -> dict[str, DataFrame]:
     """Every table of the member profile, from the translated member rows.
 
     ``translated`` holds the distinct, renamed and recoded rows with the
     join date still text; column statistics are taken there, the rest
     after parsing the date.  Sections that share work (the four age boxes,
-    the three cohorts) are computed together.
+    the three cohorts) are computed together.  ``written`` says the input
+    is a written table, cheap to read again, so the distribution sections
+    need not checkpoint their counts.
     """
     members = add_join_date_parts(translated)
     labels = fit_labels(members, CATEGORY_COLUMNS)
     counts = counts_of(translated, CATEGORY_COLUMNS)
-    boxes, outliers = _age_boxes(members)
+    boxes, outliers = _age_boxes(members, settle=not written)
     return {
         "schema_profile": schema_of(translated),
         "null_counts": nulls_of(translated),
@@ -194,7 +196,7 @@ def profile_tables(translated: DataFrame) -> dict[str, DataFrame]:
         "category_counts": counts,
         "category_order": order_of(counts),
         **_cohorts(members),
-        "age_histogram": histogram(members, "age", bins=30),
+        "age_histogram": histogram(members, "age", bins=30, settle=not written),
         **boxes,
         "age_outliers": outliers,
         "label_codes": labels,
@@ -244,7 +246,7 @@ def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     translated = materialise(translated_members(spark, data_dir), "member-profile-input")
     parts = []
-    for section, table in profile_tables(translated).items():
+    for section, table in profile_tables(translated, written=True).items():
         keys = PROFILE_KEYS[section]
         if len(keys) == len(table.columns):
             table = table.withColumn("present", F.lit(1))
@@ -265,7 +267,7 @@ def write_member_profile(spark: SparkSession, data_dir: str, output_dir: str) ->
     sections written.
     """
     translated = materialise(translated_members(spark, data_dir), "member-profile-input")
-    tables = profile_tables(translated)
+    tables = profile_tables(translated, written=True)
     target = output_dir.rstrip("/")
 
     def write(section: str) -> str:
