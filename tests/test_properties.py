@@ -137,3 +137,18 @@ def test_integer_correlations_match_brute_force_and_partitioning(spark, data):
             assert value is None
         else:
             assert math.isclose(value, expected, rel_tol=1e-12, abs_tol=1e-12), (p, q)
+
+
+def test_checkpointed_and_direct_counts_agree(spark):
+    import random
+
+    rng = random.Random(5)
+    data = [(rng.choice(["a", "b", None]), rng.choice([None, rng.randint(-20, 90)])) for _ in range(3000)]
+    df = spark.createDataFrame(data, "g string, x int")
+    for settle in (True, False):
+        boxes = sorted(tuple(r) for r in box_stats(df, "x", ["g"], settle=settle).collect())
+        bins = sorted(tuple(r) for r in histogram(df, "x", 30, settle=settle).collect())
+        if settle:
+            expected = (boxes, bins)
+        else:
+            assert (boxes, bins) == expected
