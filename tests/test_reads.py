@@ -29,7 +29,8 @@ spark = (SparkSession.builder.master("local[4]").appName("reads")
 from memberlens.plans import members, rfm
 queries = {"age_box": members.age_box, "age_histogram": members.age_histogram,
            "household_sizes": members.household_sizes, "cohort_year": members.cohort_year,
-           "rfm_summary": rfm.rfm_summary, "rfm_monetary_box": rfm.rfm_monetary_box}
+           "rfm_summary": rfm.rfm_summary, "rfm_monetary_box": rfm.rfm_monetary_box,
+           "encode_labels": members.encode_labels}
 for name, query in queries.items():
     spark.sparkContext.setJobGroup(name, name)
     query(spark, data_dir).write.format("noop").mode("overwrite").save()
@@ -72,3 +73,6 @@ def test_queries_read_each_input_once(sf001, tmp_path):
     # The analysis date is a second, one-column scan of the log.
     assert read["rfm_summary"] == 2 * rows["cd_purchases"]
     assert read["rfm_monetary_box"] == rows["cd_purchases"]
+    # Fitting and applying the codes read one written copy of the distinct rows.
+    distinct_rows = pq.read_table(f"{sf001}/member_extract.parquet").to_pandas().drop_duplicates().shape[0]
+    assert read["encode_labels"] == members + 2 * distinct_rows
