@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from memberlens.__main__ import main
 from memberlens.plans import members, products, rfm
 from memberlens.plans.tables import TRAVEL
@@ -58,3 +60,14 @@ def test_stream_command_processes_present_files(spark, scratch):
     assert main(["stream", "rfm", f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "--once"]) == 0
     result = jobs.read_rfm_stream(spark, f"{scratch}/out").collect()
     assert [(r["customer_id"], r["frequency"], r["monetary_value"]) for r in result] == [(1, 1, 1.75)]
+
+
+def test_remaining_commands(spark, odd, scratch):
+    from memberlens.plans import profile
+
+    assert main(["label-codes", odd, f"{scratch}/codes"]) == 0
+    assert same_rows(spark.read.parquet(f"{scratch}/codes"), members.label_codes(spark, odd))
+    assert main(["member-profile", odd, f"{scratch}/profile"]) == 0
+    assert same_rows(spark.read.parquet(f"{scratch}/profile/cohort_year"), members.cohort_year(spark, odd))
+    assert sorted(p.name for p in Path(f"{scratch}/profile").iterdir()) == sorted(profile.PROFILE_KEYS)
+    assert main(["source-inventory", odd]) == 0
