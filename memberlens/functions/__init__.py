@@ -1,4 +1,4 @@
-"""Column-level functions: date parsing and arithmetic, dictionary lookups."""
+"""Column-level functions: date parsing and arithmetic, exact money sums, dictionary lookups."""
 
 from memberlens.functions.dates import (
     days_between,
@@ -8,18 +8,24 @@ from memberlens.functions.dates import (
     parse_datetime,
     year_month,
 )
+from memberlens.functions.money import MONEY_TYPE, cents, money_sum
 from memberlens.functions.translate import (
     Dictionary,
     load_dictionary,
+    load_dictionary_json,
     translate_columns,
     translate_values,
 )
 
 __all__ = [
+    "MONEY_TYPE",
     "Dictionary",
+    "cents",
     "days_between",
     "epoch_micros",
     "load_dictionary",
+    "load_dictionary_json",
+    "money_sum",
     "months_between_labels",
     "parse_date_text",
     "parse_datetime",
