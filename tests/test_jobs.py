@@ -71,3 +71,25 @@ def test_remaining_commands(spark, odd, scratch):
     assert same_rows(spark.read.parquet(f"{scratch}/profile/cohort_year"), members.cohort_year(spark, odd))
     assert sorted(p.name for p in Path(f"{scratch}/profile").iterdir()) == sorted(profile.PROFILE_KEYS)
     assert main(["source-inventory", odd]) == 0
+
+
+def test_uncovered_values_are_reported_before_the_table_is_written(spark, odd, scratch, caplog, monkeypatch):
+    import logging
+    import os
+
+    from memberlens.plans import members as member_plans
+
+    output = f"{scratch}/members"
+    seen_before_write = []
+    original = member_plans.log.warning
+
+    def warning(*args, **kwargs):
+        seen_before_write.append(os.path.exists(output))
+        original(*args, **kwargs)
+
+    monkeypatch.setattr(member_plans.log, "warning", warning)
+    with caplog.at_level(logging.WARNING, logger="memberlens.plans.members"):
+        uncovered = member_plans.write_standard_members(spark, odd, output)
+    assert uncovered > 0
+    assert seen_before_write and not any(seen_before_write)
+    assert "not in the dictionary" in caplog.text
