@@ -315,17 +315,21 @@ def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
         least = np.full(len(numbers), NO_DOCUMENT)
         for own, _, firsts in parts:
             np.minimum.at(least, own, firsts)
-        # All distinct segments in one text; only whole windows count.
         text = np.frombuffer(b"".join(numbers), np.uint8)
         sizes = np.array([len(t) for t in numbers], np.int64)
         bases = np.cumsum(sizes) - sizes
-        holder = np.repeat(least, sizes)
-        left = np.repeat(bases + sizes, sizes) - np.arange(len(text))
-        holder[left < length] = NO_DOCUMENT
-        order, heads = common_prefixes(text, length)
-        ranked = np.append(holder, NO_DOCUMENT)[order]
-        earliest = np.empty(len(order), np.int64)
-        earliest[order] = np.repeat(np.minimum.reduceat(ranked, heads), np.diff(np.append(heads, len(order))))
+        earliest = np.repeat(least, sizes)
+        # A segment that shares its key with no other has no window in common with any.
+        _, key, count = np.unique(window_keys(text, length)[0][bases], return_inverse=True, return_counts=True)
+        compared = np.repeat(count[key] > 1, sizes)
+        if compared.any():
+            left = np.repeat(bases + sizes, sizes) - np.arange(len(text))
+            holder = np.where(left < length, NO_DOCUMENT, earliest)[compared]
+            order, heads = common_prefixes(text[compared], length)
+            ranked = np.append(holder, NO_DOCUMENT)[order]
+            found = np.empty(len(order), np.int64)
+            found[order] = np.repeat(np.minimum.reduceat(ranked, heads), np.diff(np.append(heads, len(order))))
+            earliest[compared] = found[:-1]
         rows = []
         for (own, counts, firsts), block, places, which, later in zip(
             parts, group["block"], group["places"], group["which"], group["later"]
@@ -376,11 +380,12 @@ def remove_repeats(
         for batch in batches:
             for rows, sizes, data, found in zip(*batch.columns):
                 data, sizes = _unpack(data.as_py()), np.frombuffer(sizes.as_py(), np.int64)
-                change = np.zeros(len(data) + 1, np.int64)
-                for part in found.as_py() or ():
-                    change += np.bincount(np.frombuffer(part["starts"], np.int64), minlength=len(change))
-                    change -= np.bincount(np.frombuffer(part["ends"], np.int64), minlength=len(change))
-                gone = np.cumsum(change[:-1]) > 0
+                found = found.as_py() or ()
+                starts, ends = (
+                    np.bincount(np.frombuffer(b"".join(part[side] for part in found), np.int64), minlength=len(data) + 1)
+                    for side in ("starts", "ends")
+                )
+                gone = np.cumsum(starts[:-1] - ends[:-1]) > 0
                 text, kept, removed, spans = np.frombuffer(data, np.uint8), [], [], []
                 for end, size in zip(np.cumsum(sizes), sizes):
                     own = gone[end - size : end]
