@@ -19,6 +19,7 @@ from memberlens.llm.quality import score_quality
 from memberlens.llm.repeats import remove_repeats
 from memberlens.llm.search import top_k_search
 from memberlens.llm.sharding import interleaved_shards
+from memberlens.llm.similar import similar_groups
 from memberlens.llm.tokens import token_pieces
 from memberlens.llm.warc import read_archives, write_archives
 from memberlens.session import scratch_path
@@ -99,6 +100,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and how many documents resemble it."""
+    grouped = similar_groups(_table(spark, data_dir, "documents"), "doc_id", "text", ["doc_id"])
+    return grouped.select("row.doc_id", "class_id", "n_links")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
