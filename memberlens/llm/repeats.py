@@ -163,7 +163,7 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def _pack(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
+    return zstandard.ZstdCompressor(level=3).compress(data)
 
 
 def _unpack(data: bytes) -> bytes:
@@ -281,7 +281,8 @@ def _segments(blocks: DataFrame, repeated: DataFrame, length: int, bits: int) ->
                     rows.append((
                         bucket, number.as_py(), _pack(b"".join(numbers)),
                         np.array([len(t) - length + 1 for t in numbers], np.uint8).tobytes(), _pack(least.tobytes()),
-                        first[mine].astype(np.int64).tobytes(), which.tobytes(), (document[mine] > least[which]).tobytes(),
+                        _pack(first[mine].astype(np.int32).tobytes()), _pack(which.tobytes()),
+                        np.packbits(document[mine] > least[which]).tobytes(),
                     ))
                 yield from _table(rows, schema).to_batches()
 
@@ -302,7 +303,7 @@ _POWERS = np.cumprod(np.full(1 << 12, FIRST, np.uint64))
 
 def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
     """Byte ranges, by block, that an earlier document has too."""
-    schema = pa.schema([("block", pa.int64()), ("starts", pa.binary()), ("ends", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("starts", pa.binary()), ("sizes", pa.binary())])
 
     def find(group: pa.Table) -> pa.Table:
         numbers: dict[bytes, int] = {}
@@ -334,19 +335,20 @@ def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
         for (own, counts, firsts), block, places, which, later in zip(
             parts, group["block"], group["places"], group["which"], group["later"]
         ):
-            places, which = np.frombuffer(places.as_py(), np.int64), np.frombuffer(which.as_py(), np.int32)
+            places, which = (np.frombuffer(_unpack(v.as_py()), np.int32).astype(np.int64) for v in (places, which))
             count = counts[which]
             turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             gone = earliest[np.repeat(bases[own[which]], count) + turn] < np.repeat(firsts[which], count)
-            gone |= np.repeat(np.frombuffer(later.as_py(), bool), count)
+            gone |= np.repeat(np.unpackbits(np.frombuffer(later.as_py(), np.uint8), count=len(which)).astype(bool), count)
             starts = gone & (np.concatenate([[True], ~gone[:-1]]) | (turn == 0))
             ends = gone & (np.concatenate([~gone[1:], [True]]) | np.concatenate([turn[1:] == 0, [True]]))
             at = np.repeat(places, count) + turn
             if starts.any():
-                rows.append((block.as_py(), at[starts].tobytes(), (at[ends] + length).tobytes()))
+                sizes_found = at[ends] - at[starts] + length
+                rows.append((block.as_py(), _pack(at[starts].astype(np.int32).tobytes()), _pack(sizes_found.astype(np.uint16).tobytes())))
         return _table(rows, schema)
 
-    return segments.groupBy("bucket").applyInArrow(find, "block long, starts binary, ends binary")
+    return segments.groupBy("bucket").applyInArrow(find, "block long, starts binary, sizes binary")
 
 
 def remove_repeats(
@@ -373,7 +375,7 @@ def remove_repeats(
     bits = max(4, int(np.ceil(np.log2(max(size, 1) / BUCKET_BYTES))))
     repeated = _repeated_keys(blocks, length, bits, hot_blocks)
     spans = _repeated_spans(_segments(blocks, repeated, length, bits), length)
-    lists = spans.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("spans"))
+    lists = spans.groupBy("block").agg(F.collect_list(F.struct("starts", "sizes")).alias("spans"))
     joined = blocks.join(lists, "block", "left").select("rows", "sizes", "data", "spans")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -381,11 +383,10 @@ def remove_repeats(
             for rows, sizes, data, found in zip(*batch.columns):
                 data, sizes = _unpack(data.as_py()), np.frombuffer(sizes.as_py(), np.int64)
                 found = found.as_py() or ()
-                starts, ends = (
-                    np.bincount(np.frombuffer(b"".join(part[side] for part in found), np.int64), minlength=len(data) + 1)
-                    for side in ("starts", "ends")
-                )
-                gone = np.cumsum(starts[:-1] - ends[:-1]) > 0
+                starts = np.frombuffer(b"".join(_unpack(part["starts"]) for part in found), np.int32)
+                ends = starts + np.frombuffer(b"".join(_unpack(part["sizes"]) for part in found), np.uint16)
+                begun, over = (np.bincount(v, minlength=len(data) + 1)[:-1] for v in (starts, ends))
+                gone = np.cumsum(begun - over) > 0
                 text, kept, removed, spans = np.frombuffer(data, np.uint8), [], [], []
                 for end, size in zip(np.cumsum(sizes), sizes):
                     own = gone[end - size : end]
