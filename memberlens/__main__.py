@@ -70,6 +70,7 @@ def parser() -> argparse.ArgumentParser:
     job.add_argument("source", help="folder that receives Parquet files")
     job.add_argument("output", help="folder of the result")
     job.add_argument("checkpoint", help="folder of the job's progress and state")
+    job.add_argument("--interval", default=streams.INTERVAL, help="time between batches; each writes the whole result")
     job.add_argument("--once", action="store_true", help="process the files present now, then stop")
     return cli
 
@@ -97,7 +98,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "source-inventory":
         quality.report_sources(spark, args.data_dir)
     elif args.job == "stream":
-        started = STREAMS[args.stream](spark, args.source, args.output, args.checkpoint, available_now=args.once)
+        started = STREAMS[args.stream](spark, args.source, args.output, args.checkpoint, available_now=args.once,
+                                       interval=args.interval)
         run_to_end(started)
     return 0
 

@@ -38,28 +38,23 @@ def parse_date_text(
     return F.when(valid, parsed.cast("timestamp_ntz"))
 
 
-def parse_datetime(value: Column | str, strict: bool = True, fmt: str | None = None,
-                   lo: str = MIN_PARSE_DATE, hi: str = MAX_PARSE_DATE) -> Column:
+def parse_datetime(value: Column | str, strict: bool = True, fmt: str | None = None) -> Column:
     """Parse text (or pass a timestamp) to ``timestamp_ntz``.
 
-    Values whose date lies outside ``lo`` to ``hi`` (the range of a
-    nanosecond timestamp) count as unparseable.  Lenient parsing turns
-    unparseable input into null.  Strict parsing fails the query on the
-    first value that is not null and does not parse.
+    Lenient parsing turns text that is no timestamp into null.  Strict
+    parsing fails the query on the first value that is not null and does
+    not parse.
     """
     col = _col(value)
     if fmt is None:
         parsed = col.try_cast("timestamp_ntz")
     else:
         parsed = F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
-    day = parsed.cast("date")
-    in_range = day.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-    kept = F.when(in_range, parsed)
     if not strict:
-        return kept
-    return F.when(col.isNotNull() & kept.isNull(), F.raise_error(
+        return parsed
+    return F.when(col.isNotNull() & parsed.isNull(), F.raise_error(
         F.concat(F.lit("not a valid timestamp: "), col.cast("string"))
-    ).cast("timestamp_ntz")).otherwise(kept)
+    ).cast("timestamp_ntz")).otherwise(parsed)
 
 
 def year_month(ts: Column | str, missing: str | None = "NaT") -> Column:
@@ -102,9 +97,3 @@ def days_between(start: Column | str, end: Column | str, rule: str = "calendar")
         elapsed = epoch_micros(e) - epoch_micros(s)
         return F.call_function("div", elapsed, F.lit(MICROS_PER_DAY)).cast("int")
     raise ValueError(f"unknown day rule {rule!r}; use 'calendar' or 'elapsed'")
-
-
-def months_between_labels(start: Column | str, end: Column | str) -> Column:
-    """Calendar months from the month of ``start`` to the month of ``end``."""
-    s, e = _col(start), _col(end)
-    return ((F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)).cast("int")

@@ -1,57 +1,48 @@
 """Translation dictionary: column renames and category recodings.
 
-The dictionary is small configuration, kept either as one JSON document
-(see :func:`load_dictionary_json`) or as a table with one row per entry:
-``section`` is ``columns`` (rename ``source_text`` to ``target_text``) or
-``values`` (in standard column ``column_name``, recode ``source_text`` to
-``target_text``).  Lookups are exact and case-sensitive.
+The dictionary is a table with one row per entry: ``section`` is
+``columns`` (rename ``source_text`` to ``target_text``) or ``values`` (in
+standard column ``column_name``, recode ``source_text`` to ``target_text``).
+It can also be kept as one JSON document (see :func:`load_dictionary_json`).
+Lookups are exact and case-sensitive, and no two entries share section,
+column and source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from itertools import chain
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dictionary is configuration, not data: it is read into the driver once
-# and inlined into the plan as literal maps.  This bound keeps a wrong
-# input (a data table passed by mistake) from being pulled whole into the
-# driver.
-MAX_DICTIONARY_ENTRIES = 100_000
-
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Renames ``{raw column: standard column}`` and recodings
-    ``{standard column: {raw value: standard value}}``."""
+    """The entries of a translation dictionary; only renames ever reach the driver."""
 
-    columns: Mapping[str, str] = field(default_factory=dict)
-    values: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    entries: DataFrame
 
+    def renames(self, columns: Iterable[str]) -> dict[str, str]:
+        """``{raw column: standard column}`` for those of ``columns`` that have an entry."""
+        wanted = self.entries.where((F.col("section") == "columns") & F.col("source_text").isin(list(columns)))
+        return {r["source_text"]: r["target_text"] for r in wanted.select("source_text", "target_text").collect()}
 
-def load_dictionary(translations: DataFrame, max_entries: int = MAX_DICTIONARY_ENTRIES) -> Dictionary:
-    """Read a translation table into a :class:`Dictionary`.
+    @property
+    def recodings(self) -> DataFrame:
+        """``(column_name, source_text, target_text)`` for every recoded value."""
+        return self.entries.where("section = 'values'").select("column_name", "source_text", "target_text")
+
+    def recoded(self, columns: Iterable[str]) -> list[str]:
+        """Those of ``columns`` whose values are recoded, in their order."""
+        columns = list(columns)
+        found = self.recodings.where(F.col("column_name").isin(columns)).select("column_name").distinct().collect()
+        return sorted((r["column_name"] for r in found), key=columns.index)
 
-    Raises when the table holds more than ``max_entries`` rows.
-    """
-    rows = (
-        translations.select("section", "column_name", "source_text", "target_text")
-        .limit(max_entries + 1)
-        .collect()
-    )
-    if len(rows) > max_entries:
-        raise ValueError(f"translation table has more than {max_entries} entries")
-    columns: dict[str, str] = {}
-    values: dict[str, dict[str, str]] = {}
-    for section, column_name, source, target in rows:
-        if section == "columns":
-            columns[source] = target
-        elif section == "values":
-            values.setdefault(column_name, {})[source] = target
-    return Dictionary(columns=columns, values=values)
+
+def load_dictionary(translations: DataFrame) -> Dictionary:
+    """The dictionary kept in a translation table."""
+    return Dictionary(translations.select("section", "column_name", "source_text", "target_text"))
 
 
 # Layout of a dictionary kept as a JSON document: renames under
@@ -61,26 +52,25 @@ DICTIONARY_JSON_SCHEMA = (
 )
 
 
-def load_dictionary_json(spark: SparkSession, path: str, max_entries: int = MAX_DICTIONARY_ENTRIES) -> Dictionary:
+def load_dictionary_json(spark: SparkSession, path: str) -> Dictionary:
     """Read a dictionary kept as one JSON document.
 
     The document maps raw column names to standard ones under
     ``datasources_columns`` and, under ``column_values``, each standard
     column to its ``{raw value: standard value}`` recodings.  It is read
-    through Spark, so it may live wherever the data does, and it is size
-    checked like the table form.
+    through Spark, so it may live wherever the data does.
     """
-    rows = (
-        spark.read.schema(DICTIONARY_JSON_SCHEMA).option("multiLine", "true").json(path)
-        .limit(2).collect()
+    document = spark.read.schema(DICTIONARY_JSON_SCHEMA).option("multiLine", "true").json(path)
+    if (found := document.count()) != 1:
+        raise ValueError(f"expected one dictionary document in {path}, found {found}")
+    columns = document.select(F.explode("datasources_columns").alias("source_text", "target_text"))
+    values = document.select(F.explode("column_values").alias("column_name", "recodings"))
+    values = values.select("column_name", F.explode("recodings").alias("source_text", "target_text"))
+    return load_dictionary(
+        columns.withColumns({"section": F.lit("columns"), "column_name": F.lit(None).cast("string")}).unionByName(
+            values.withColumn("section", F.lit("values"))
+        )
     )
-    if len(rows) != 1:
-        raise ValueError(f"expected one dictionary document in {path}, found {len(rows)}")
-    columns = dict(rows[0]["datasources_columns"] or {})
-    values = {column: dict(mapping or {}) for column, mapping in (rows[0]["column_values"] or {}).items()}
-    if len(columns) + sum(len(m) for m in values.values()) > max_entries:
-        raise ValueError(f"dictionary {path} has more than {max_entries} entries")
-    return Dictionary(columns=columns, values=values)
 
 
 def translate_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -92,32 +82,19 @@ def translate_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return df.toDF(*[renames.get(c, c) for c in df.columns])
 
 
-def lookup(mapping: Mapping[str, str], value: Column) -> Column:
-    """Exact lookup of ``value`` in a literal map; null when unmapped."""
-    if not mapping:
-        return F.lit(None).cast("string")
-    literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    return F.try_element_at(literal, value)
-
-
-def translate_values(df: DataFrame, recodings: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Recode the category columns named in ``recodings``.
+def translate_values(df: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Recode the category columns that ``dictionary`` has values for.
 
     A value equal to a dictionary entry becomes its translation; any other
-    value, case and white-space variants included, becomes null.  A
-    recoding for a column ``df`` lacks raises, as a dictionary that does not
-    fit the table is an error.  The lookups are literal maps inside one
-    projection, so they run in generated code with no join.
+    value, case and white-space variants included, becomes null.  Entries
+    for absent columns are ignored.  Each column is one left join on its
+    value, broadcast or shuffled by the dictionary's measured size.
     """
-    missing = [c for c in recodings if c not in df.columns]
-    if missing:
-        raise KeyError(f"columns to recode are missing: {missing}")
-    return df.withColumns({c: lookup(m, F.col(c)) for c, m in recodings.items()})
-
-
-def uncovered(mapping: Mapping[str, str], value: Column) -> Column:
-    """True for a non-null value the mapping does not cover."""
-    if not mapping:
-        return value.isNotNull()
-    literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    return value.isNotNull() & ~F.map_contains_key(literal, value)
+    translated = df
+    for column in dictionary.recoded(df.columns):
+        entries = dictionary.recodings.where(F.col("column_name") == column).select(
+            F.col("source_text").alias("_source"), F.col("target_text").alias("_target")
+        )
+        translated = translated.join(entries, F.col(column) == F.col("_source"), "left")
+        translated = translated.withColumn(column, F.col("_target")).drop("_source", "_target")
+    return translated

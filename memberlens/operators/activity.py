@@ -95,18 +95,6 @@ def product_counts(extract: DataFrame, product: str = "product", open_end: str |
     return rows.groupBy(product).agg(*aggs)
 
 
-def distinct_keys_per_group(df: DataFrame, group: str, distinct_of: str, count_name: str,
-                            keep_null_group: bool = False) -> DataFrame:
-    """Distinct ``distinct_of`` values per ``group`` value.
-
-    Planned as a two-level aggregate on ``(group, distinct_of)`` and then
-    ``group``, so only those two columns are shuffled.
-    """
-    if not keep_null_group:
-        df = df.where(F.col(group).isNotNull())
-    return df.groupBy(group).agg(F.count_distinct(distinct_of).alias(count_name))
-
-
 def durations(extract: DataFrame, start: str = "startdatum", end: str = "einddatum",
               output: str = "duration_days") -> DataFrame:
     """Deduplicated rows with both dates, plus calendar days from start to end.
@@ -115,3 +103,30 @@ def durations(extract: DataFrame, start: str = "startdatum", end: str = "einddat
     """
     rows = deduplicate(extract).where(F.col(start).isNotNull() & F.col(end).isNotNull())
     return rows.withColumn(output, F.datediff(F.col(end), F.col(start)).cast("int"))
+
+
+def policy_overlap(policies: DataFrame, travel: DataFrame, golf: DataFrame, key: str = "hashed_klantnummer") -> DataFrame:
+    """Per insurance product, members who travelled or golfed while a policy of it ran.
+
+    ``(product, members, travel_members, golf_members)``.  A policy runs from
+    ``startdatum`` to ``einddatum``, both included, or on if that is null.
+    Policies without a member or start, and those that end before they start,
+    cover nothing.  Repeated rows change nothing, and every product is listed.
+
+    Trips become one row per member and day and policies one per member,
+    product and period before the two meet, so copies cost nothing.
+    """
+    end = F.coalesce("einddatum", F.lit("9999-12-31").cast("date"))
+    periods = policies.where("product IS NOT NULL AND startdatum IS NOT NULL").select(
+        key, "product", F.col("startdatum").alias("_from"), end.alias("_to")
+    ).where("_from <= _to").distinct()
+    days = travel.select(key, F.col("boekingsdatum").cast("date").alias("_day"), F.lit(True).alias("_travel")).unionByName(
+        golf.select(key, F.col("startdatum").alias("_day"), F.lit(False).alias("_travel"))
+    ).where("_day IS NOT NULL")
+    days = days.groupBy(key, "_day").agg(F.max("_travel").alias("_travel"), F.max(~F.col("_travel")).alias("_golf"))
+    covered = periods.join(days, key).where(F.col("_day").between(F.col("_from"), F.col("_to")))
+    members = covered.groupBy("product", key).agg(F.max("_travel").alias("_travel"), F.max("_golf").alias("_golf"))
+    counts = members.groupBy("product").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if("_travel").alias("travel_members"), F.count_if("_golf").alias("golf_members")
+    )
+    return policies.select("product").where("product IS NOT NULL").distinct().join(counts, "product", "left").fillna(0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +11,6 @@ from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from memberlens.operators.profile import category_values
 
-# Fitted codes are inlined into the plan as literal maps when there are at
-# most this many labels (category columns hold a handful each); a larger
-# fitted table is applied with joins instead.
-MAX_INLINE_LABELS = 10_000
-
 
 def fit_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fit one label encoder per column: ``(column_name, label, code)``.
@@ -29,54 +24,22 @@ def fit_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return labels.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
 
 
-def _encode_inline(df: DataFrame, rows: list) -> DataFrame:
-    codes: dict[str, dict[str, int]] = {}
-    null_code: dict[str, int] = {}
-    for column_name, label, code in rows:
-        if label is None:
-            null_code[column_name] = code
-        else:
-            codes.setdefault(column_name, {})[label] = code
-    encoded = {}
-    for column in sorted(set(codes) | set(null_code)):
-        mapping = codes.get(column, {})
-        if mapping:
-            lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-            found = F.try_element_at(lookup, F.col(column))
-        else:
-            found = F.lit(None)
-        missing = F.lit(null_code.get(column))
-        encoded[column] = F.when(F.col(column).isNull(), missing).otherwise(found).cast("int")
-    return df.withColumns(encoded)
-
-
-def _encode_joined(df: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    out = df
-    for column in columns:
-        codes = labels.where(F.col("column_name") == column).select(
-            F.col("label").alias("_label"), F.col("code").alias("_code")
-        )
-        out = out.join(codes, out[column].eqNullSafe(codes["_label"]), "left")
-        out = out.withColumn(column, F.col("_code").cast("int")).drop("_label", "_code")
-    return out.select(*df.columns)
-
-
-def encode_labels(df: DataFrame, labels: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> DataFrame:
+def encode_labels(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each encoded column's values by their codes.
 
     Other columns pass unchanged and the input is not modified.  A value
-    the encoder has not seen gets a null code.  A fitted table of at most
-    ``max_inline`` labels (checked while reading it) is applied as literal
-    maps, so encoding is a projection inside generated code with no join;
-    a larger one is applied with a null-safe left join per column, which
-    adaptive execution broadcasts or shuffles by its measured size.
+    the encoder has not seen gets a null code.  Each column is one null-safe
+    left join, broadcast or shuffled by the measured size of ``labels``.
     """
-    fitted = labels.select("column_name", "label", "code")
-    rows = fitted.limit(max_inline + 1).collect()
-    if len(rows) <= max_inline:
-        return _encode_inline(df, rows)
-    encoded = {r[0] for r in fitted.select("column_name").distinct().collect()}
-    return _encode_joined(df, fitted, [c for c in df.columns if c in encoded])
+    names = labels.select("column_name").where(F.col("column_name").isin(df.columns)).distinct().collect()
+    out = df
+    for column in sorted(r["column_name"] for r in names):
+        codes = labels.where(F.col("column_name") == column).select(
+            F.col("label").alias("_label"), F.col("code").cast("int").alias("_code")
+        )
+        out = out.join(codes, F.col(column).eqNullSafe(F.col("_label")), "left")
+        out = out.withColumn(column, F.col("_code")).drop("_label", "_code")
+    return out
 
 
 def _integral(df: DataFrame, column: str) -> bool:
@@ -93,7 +56,7 @@ def _pair_cells(cols: list[str], pair_value) -> list:
     return cells
 
 
-def _exact_integer_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
+def _exact_integer_correlations(df: DataFrame, cols: list[str], weight: str | None) -> DataFrame:
     """Pearson correlations of integer columns from exact integer sums.
 
     Per pair, over the rows where both are present: ``n``, the sums of
@@ -105,18 +68,19 @@ def _exact_integer_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     whole = "decimal(38,0)"
     aggs = []
+    rows = (F.lit(1) if weight is None else F.col(weight)).cast(whole)
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
     for i, j in pairs:
         a, b = F.col(cols[i]), F.col(cols[j])
         both = a.isNotNull() & b.isNotNull()
         x, y = F.when(both, a.cast(whole)), F.when(both, b.cast(whole))
         aggs += [
-            F.count_if(both).cast(whole).alias(f"n_{i}_{j}"),
-            F.sum(x).alias(f"sx_{i}_{j}"),
-            F.sum(y).alias(f"sy_{i}_{j}"),
-            F.sum(x * x).alias(f"sxx_{i}_{j}"),
-            F.sum(y * y).alias(f"syy_{i}_{j}"),
-            F.sum(x * y).alias(f"sxy_{i}_{j}"),
+            F.sum(F.when(both, rows)).alias(f"n_{i}_{j}"),
+            F.sum(x * rows).alias(f"sx_{i}_{j}"),
+            F.sum(y * rows).alias(f"sy_{i}_{j}"),
+            F.sum(x * x * rows).alias(f"sxx_{i}_{j}"),
+            F.sum(y * y * rows).alias(f"syy_{i}_{j}"),
+            F.sum(x * y * rows).alias(f"sxy_{i}_{j}"),
         ]
     sums = df.agg(*aggs)
 
@@ -132,7 +96,7 @@ def _exact_integer_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     return sums.select(F.inline(F.array(*_pair_cells(cols, pair_value))))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``.
 
     Each pair uses its own rows, those where both values are non-null.
@@ -142,10 +106,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     use exact integer sums; other columns use ``regr_sxx``, ``regr_syy``
     and ``regr_sxy`` (numerically stable co-moments).  ``corr`` itself is
     avoided because it fails on a constant column under ANSI mode.
+
+    ``weight`` names a column that says how many rows each row stands for;
+    it needs integer columns.
     """
     cols = list(columns)
     if all(_integral(df, c) for c in cols):
-        return _exact_integer_correlations(df, cols)
+        return _exact_integer_correlations(df, cols, weight)
+    if weight:
+        raise ValueError("weighted correlations need integer columns")
     aggs = []
     for i, j in combinations_with_replacement(range(len(cols)), 2):
         a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")

@@ -7,13 +7,11 @@ nulls or merge.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import parse_date_text
-from memberlens.functions.translate import Dictionary, uncovered
+from memberlens.functions.translate import Dictionary, translate_columns
 from memberlens.operators.standardise import deduplicate
 
 
@@ -36,18 +34,12 @@ def unmapped_values(raw: DataFrame, dictionary: Dictionary) -> DataFrame:
     name and ``rows`` the distinct raw rows holding the value; these are the
     values recoding would turn into null.
     """
-    standard_of: Mapping[str, str] = {
-        raw_name: std for raw_name, std in dictionary.columns.items()
-        if std in dictionary.values and raw_name in raw.columns
-    }
-    rows = deduplicate(raw)
-    cells = [
-        F.struct(F.lit(std).alias("column_name"), F.col(raw_name).alias("raw_value"),
-                 uncovered(dictionary.values[std], F.col(raw_name)).alias("_uncovered"))
-        for raw_name, std in standard_of.items()
-    ]
-    long = rows.select(F.inline(F.array(*cells)))
-    return long.where("_uncovered").groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    rows = translate_columns(deduplicate(raw), dictionary.renames(raw.columns))
+    columns = dictionary.recoded(rows.columns)
+    held = rows.select(*columns).unpivot([], columns, "column_name", "raw_value").where("raw_value IS NOT NULL")
+    counted = held.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    covered = dictionary.recodings.select("column_name", F.col("source_text").alias("raw_value"))
+    return counted.join(covered, ["column_name", "raw_value"], "left_anti")
 
 
 def key_conflicts(raw: DataFrame, key: str = "hashed_klantnummer",

@@ -8,8 +8,7 @@ models: for each customer with at least two purchase rows,
 * ``T``: days from the first purchase to the analysis date, the latest
   purchase date in the whole log;
 * ``frequency``: purchase rows minus one (repeat purchases);
-* ``monetary_value``: mean amount over all of the customer's rows, summed
-  exactly in cents so it does not depend on how the rows are partitioned.
+* ``monetary_value``: mean amount over all of the customer's rows.
 
 Rows are never deduplicated: a same-day repeat is a repeat purchase, and
 rows with a missing date or amount still count towards ``frequency``.
@@ -19,10 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from memberlens.functions.dates import days_between
-from memberlens.functions.money import cents
 from memberlens.operators.constants import attach_row
 
 RFM_COLUMNS = ["customer_id", "recency", "T", "frequency", "monetary_value"]
@@ -40,32 +37,26 @@ def analysis_date(tx: DataFrame, time: str = "date") -> DataFrame:
     )
 
 
-def _is_float(tx: DataFrame, column: str) -> bool:
-    return isinstance(tx.schema[column].dataType, (FloatType, DoubleType))
-
-
 def customer_state(tx: DataFrame, customer: str = "id", time: str = "date",
                    amount: str = "spent", skip_nan: bool = False) -> DataFrame:
     """Per-customer running aggregates from which the summary is derived.
 
     Columns: the key, ``rows`` (all rows), ``first_time``, ``last_time``,
-    ``amount_sum`` (exact, in cents) and ``amount_count`` over the present
-    amounts, and ``has_nan``; with ``skip_nan`` NaN amounts are left out
-    like nulls.  These combine associatively, so a
-    stream can keep them as state.  Rows with a null key form one group,
-    kept so the caller can take the analysis date over all rows.
+    ``amount_sum`` and ``amount_count`` over the amounts that are not null;
+    with ``skip_nan`` NaN amounts are left out like nulls.  These combine
+    associatively, so a stream can keep them as state.  Rows with a null key
+    form one group, kept so the caller can take the analysis date over all
+    rows.
     """
     value: Column = F.col(amount).cast("double")
-    if _is_float(tx, amount) and skip_nan:
+    if skip_nan:
         value = F.when(~F.isnan(value), value)
-    has_nan = F.isnan(F.col(amount).cast("double")) if _is_float(tx, amount) and not skip_nan else F.lit(False)
     return tx.groupBy(customer).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
-        F.sum(cents(value)).alias("amount_sum"),
-        F.count(cents(value)).alias("amount_count"),
-        F.coalesce(F.max(has_nan), F.lit(False)).alias("has_nan"),
+        F.sum(value).alias("amount_sum"),
+        F.count(value).alias("amount_count"),
     )
 
 
@@ -80,13 +71,12 @@ def summarise_state(state: DataFrame, customer: str = "id", days: str = "calenda
     repeat = state.where(F.col(customer).isNotNull() & (F.col("rows") >= 2))
     if as_of is None:
         as_of = state.agg(F.max("last_time")).scalar()
-    mean = F.try_divide(F.col("amount_sum").cast("double"), F.col("amount_count"))
     return repeat.select(
         F.col(customer).alias("customer_id"),
         days_between("first_time", "last_time", days).alias("recency"),
         days_between(F.col("first_time"), as_of, days).alias("T"),
         (F.col("rows") - 1).cast("long").alias("frequency"),
-        F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(mean).cast("double").alias("monetary_value"),
+        F.try_divide("amount_sum", "amount_count").alias("monetary_value"),
     )
 
 

@@ -26,6 +26,7 @@ MEMBER_RAW_COLUMNS = [
     "lidmaatschapskanaal",
     "kaartkleur",
 ]
+AGE_RAW = "leeftijd"
 CATEGORY_COLUMNS = ["membership_type", "membership_channel", "cardcolor"]
 MEMBER_KEY = "hashed_customer_number"
 MAIN_MEMBER_KEY = "hashed_main_customer_number"
@@ -42,10 +43,24 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def translate_members(raw: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Deduplicate, rename and recode raw member rows; join date still text."""
-    renamed = translate_columns(deduplicate(raw), dictionary.columns)
-    return translate_values(renamed, dictionary.values)
+def align_members(raw: DataFrame) -> DataFrame:
+    """The raw member columns in their fixed order, absent ones null, and any others after them."""
+    known = [
+        F.col(c) if c in raw.columns else F.lit(None).cast("int" if c == AGE_RAW else "string").alias(c)
+        for c in MEMBER_RAW_COLUMNS
+    ]
+    return raw.select(*known, *[c for c in raw.columns if c not in MEMBER_RAW_COLUMNS])
+
+
+def translate_members(raw: DataFrame, dictionary: Dictionary, distinct: bool = True) -> DataFrame:
+    """Rename and recode raw member rows; the join date is still text.
+
+    Repeated rows are dropped first, unless the caller needs only values
+    that repeats cannot change.
+    """
+    rows = align_members(raw)
+    renamed = translate_columns(deduplicate(rows) if distinct else rows, dictionary.renames(rows.columns))
+    return translate_values(renamed, dictionary)
 
 
 def add_join_date_parts(members: DataFrame, join_date: str = JOIN_DATE) -> DataFrame:
@@ -78,4 +93,4 @@ def standardise_members(raw: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def standardise_extract(raw: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Deduplicate a product extract and rename its columns; values unchanged."""
-    return translate_columns(deduplicate(raw), dictionary.columns)
+    return translate_columns(deduplicate(raw), dictionary.renames(raw.columns))

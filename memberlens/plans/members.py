@@ -24,7 +24,7 @@ from memberlens.operators.quality import unmapped_values
 from memberlens.operators.standardise import CATEGORY_COLUMNS, deduplicate
 from memberlens.operators.standardise import standardise_members as standardise
 from memberlens.plans.statements import box_statistics_sql, correlation_sql
-from memberlens.plans.tables import dictionary, raw_members, standard_members, translated_members
+from memberlens.plans.tables import dictionary, member_values, raw_members, standard_members, translated_members
 from memberlens.session import materialise
 from memberlens.sources.parquet import write_table
 
@@ -186,7 +186,8 @@ def deduplicated_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw member rows with the dictionary's column names; values untouched."""
-    return translate_columns(deduplicate(raw_members(spark, data_dir)), dictionary(spark, data_dir).columns)
+    raw = raw_members(spark, data_dir)
+    return translate_columns(deduplicate(raw), dictionary(spark, data_dir).renames(raw.columns))
 
 
 def recoded_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,22 +310,34 @@ def age_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One code per value of each category column; null takes the last code."""
-    return fit_labels(standard_members(spark, data_dir), CATEGORY_COLUMNS)
+    return fit_labels(member_values(spark, data_dir), CATEGORY_COLUMNS)
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table with the three categories replaced by their codes.
 
-    Fitting the codes and applying them both read the member table, so it
-    is standardised once and written to the shared work folder first.
+    The codes are fitted on the three category columns alone and written to
+    the shared work folder, a row per value; then one pass encodes the table.
     """
-    members = materialise(standard_members(spark, data_dir), "standard-members")
-    return encode(members, fit_labels(members, CATEGORY_COLUMNS))
+    labels = materialise(label_codes(spark, data_dir), "label-codes")
+    return encode(standard_members(spark, data_dir), labels)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations of age, join year and the three category codes."""
-    return correlations(encode_labels(spark, data_dir), CORRELATION_COLUMNS)
+    """Pearson correlations of age, join year and the three category codes.
+
+    Member rows are first counted per combination of the five columns; codes
+    and correlations come from these counts.
+    """
+    return count_correlations(standard_members(spark, data_dir))
+
+
+def count_correlations(members: DataFrame) -> DataFrame:
+    """The correlation matrix of standard member rows, read once."""
+    counts = members.groupBy(*CORRELATION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialise(counts, "correlation-counts")
+    encoded = encode(counts, fit_labels(counts, CATEGORY_COLUMNS))
+    return correlations(encoded, CORRELATION_COLUMNS, weight="rows")
 
 
 def top_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,5 +393,5 @@ def approx_top_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct member keys per membership type (null is a group)."""
     return approx_distinct(
-        standard_members(spark, data_dir), "hashed_customer_number", ["membership_type"], "members_estimate"
+        member_values(spark, data_dir), "hashed_customer_number", ["membership_type"], "members_estimate"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.dates import year_month
 from memberlens.operators.activity import durations, member_activity, product_counts
+from memberlens.operators.activity import policy_overlap as overlap
 from memberlens.operators.distributions import box_stats, value_histogram
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.standardise import deduplicate
@@ -18,6 +19,21 @@ from memberlens.plans.statements import box_statistics_sql
 from memberlens.plans.tables import GOLF, INSURANCE, MEMBERS, TRAVEL, load, standard_extract
 from memberlens.sources.parquet import write_table
 
+# DuckDB statement of the members who travelled or golfed while insured, per product.
+POLICY_OVERLAP_SQL = """
+WITH d AS (
+  SELECT hashed_klantnummer AS k, CAST(boekingsdatum AS DATE) AS day, true AS travel FROM travel_bookings
+  UNION ALL SELECT hashed_klantnummer, startdatum, false FROM golf_trips
+), c AS (
+  SELECT p.product, p.hashed_klantnummer AS k, d.travel FROM insurance_policies p JOIN d
+    ON d.k = p.hashed_klantnummer AND d.day >= p.startdatum AND (p.einddatum IS NULL OR d.day <= p.einddatum)
+)
+SELECT p.product, count(DISTINCT c.k) AS members, count(DISTINCT c.k) FILTER (WHERE c.travel) AS travel_members,
+       count(DISTINCT c.k) FILTER (WHERE NOT c.travel) AS golf_members
+FROM (SELECT DISTINCT product FROM insurance_policies WHERE product IS NOT NULL) p LEFT JOIN c USING (product)
+GROUP BY p.product
+"""
+
 # DuckDB statement of distinct bookings per booking month.
 BOOKING_COHORT_MONTH_SQL = """
 SELECT coalesce(strftime(boekingsdatum, '%Y-%m'), 'NaT') AS booking_month, count(*) AS bookings_count
@@ -166,3 +182,8 @@ def member_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, GOLF),
         load(spark, data_dir, INSURANCE),
     )
+
+
+def policy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per insurance product, the members who booked travel or golf while a policy ran."""
+    return overlap(load(spark, data_dir, INSURANCE), load(spark, data_dir, TRAVEL), load(spark, data_dir, GOLF))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.distributions import BOX_COLUMNS, box_outliers, box_stats, histogram
-from memberlens.operators.features import correlation_matrix, encode_labels, fit_labels
+from memberlens.operators.features import fit_labels
 from memberlens.operators.profile import (
     category_counts as counts_of,
     category_order as order_of,
@@ -26,8 +26,8 @@ from memberlens.operators.profile import (
     top_values,
 )
 from memberlens.operators.standardise import CATEGORY_COLUMNS, add_join_date_parts
-from memberlens.plans.members import CORRELATION_COLUMNS, TRANSLATED_MEMBERS_SQL
-from memberlens.plans.tables import translated_members
+from memberlens.plans.members import TRANSLATED_MEMBERS_SQL, count_correlations
+from memberlens.plans.tables import member_values, translated_members
 from memberlens.session import materialise
 
 PROFILE_COLUMNS = ["section", "item", "metric", "value"]
@@ -98,7 +98,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct translated values of each category column, null listed once."""
-    return values_of(translated_members(spark, data_dir), CATEGORY_COLUMNS)
+    return values_of(member_values(spark, data_dir), CATEGORY_COLUMNS)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def profile_tables(translated: DataFrame, written: bool = False) -> dict[str, Da
         **boxes,
         "age_outliers": outliers,
         "label_codes": labels,
-        "correlation_matrix": correlation_matrix(encode_labels(members, labels), CORRELATION_COLUMNS),
+        "correlation_matrix": count_correlations(members),
         "top_postcodes": top_values(members, "postcode", k=20),
     }
 

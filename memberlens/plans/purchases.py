@@ -20,7 +20,7 @@ from memberlens.plans.tables import purchases
 PURCHASE_MONTH_TOTALS_SQL = """
 SELECT strftime(date, '%Y-%m') AS month, count(*) AS purchases,
        count(DISTINCT id) AS customers,
-       CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE) AS amount
+       sum(CAST(spent AS DOUBLE)) AS amount
 FROM cd_purchases WHERE date IS NOT NULL GROUP BY 1
 """
 
@@ -47,7 +47,7 @@ GROUP BY f.c, r.m - f.c
 # DuckDB statement of the twenty customers with the most purchase rows.
 TOP_CUSTOMERS_BY_PURCHASES_SQL = """
 SELECT id AS customer_id, count(*) AS purchases,
-       CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE) AS amount
+       sum(CAST(spent AS DOUBLE)) AS amount
 FROM cd_purchases WHERE id IS NOT NULL GROUP BY id
 ORDER BY purchases DESC, customer_id ASC LIMIT 20
 """

@@ -33,15 +33,12 @@ log = logging.getLogger(__name__)
 
 MONETARY_DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
-# DuckDB statement of the calendar-day RFM summary over cd_purchases; amounts
-# are summed exactly in cents.
+# DuckDB statement of the calendar-day RFM summary over cd_purchases.
 RFM_SUMMARY_SQL = """
 WITH d AS (SELECT max(date) AS analysis_date FROM cd_purchases),
 c AS (
   SELECT id, count(*) AS n, min(date) AS first_date, max(date) AS last_date,
-         CASE WHEN bool_or(isnan(spent)) THEN CAST('NaN' AS DOUBLE)
-              ELSE CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE)
-                   / count(spent) FILTER (WHERE NOT isnan(spent)) END AS mean_spent
+         avg(CAST(spent AS DOUBLE)) AS mean_spent
   FROM cd_purchases WHERE id IS NOT NULL GROUP BY id
 )
 SELECT CAST(id AS INTEGER) AS customer_id,
@@ -63,8 +60,7 @@ RFM_SUMMARY_ELAPSED_SQL = """
 WITH d AS (SELECT max(date) AS analysis_time FROM cd_purchase_times),
 c AS (
   SELECT id, count(*) AS n, min(date) AS first_time, max(date) AS last_time,
-         CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE)
-           / count(spent) FILTER (WHERE NOT isnan(spent)) AS mean_spent
+         avg(spent) FILTER (WHERE NOT isnan(spent)) AS mean_spent
   FROM cd_purchase_times WHERE id IS NOT NULL GROUP BY id
 )
 SELECT CAST(id AS BIGINT) AS customer_id,
@@ -87,22 +83,17 @@ GROUP BY frequency
 # DuckDB statement of the box statistics of the mean amount per repeat customer.
 RFM_MONETARY_BOX_SQL = box_statistics_sql(
     """
-    SELECT CASE WHEN bool_or(isnan(spent)) THEN CAST('NaN' AS DOUBLE)
-                ELSE CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE)
-                     / count(spent) FILTER (WHERE NOT isnan(spent)) END AS monetary_value
+    SELECT avg(CAST(spent AS DOUBLE)) AS monetary_value
     FROM cd_purchases WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
     """,
     "monetary_value",
 )
 
 
-# DuckDB statements of the purchase logs as stored.
+# DuckDB statement of the dated purchase log as stored.
 PURCHASES_SQL = """
 SELECT id, date, cds_bought, spent FROM cd_purchases
 """
-TIMED_PURCHASES_SQL = """
-SELECT id, date, cds_bought, spent FROM cd_purchase_times
-"""
 
 
 def declared_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +101,6 @@ def declared_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases(spark, data_dir)
 
 
-def strictly_timed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timed purchase log with its times parsed strictly (a bad time fails the query)."""
-    return _strict_times(timed_purchases(spark, data_dir))
-
-
 def written_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the RFM batch job into the shared work folder and read its output back."""
     output = scratch_path(spark, "rfm-summary")
@@ -132,13 +118,14 @@ def rfm_analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_date(purchases(spark, data_dir))
 
 
-def _strict_times(tx: DataFrame) -> DataFrame:
+def strict_times(tx: DataFrame) -> DataFrame:
+    """Purchases with their times parsed; a text that is no timestamp fails the query."""
     return tx.withColumn("date", parse_datetime(F.col("date"), strict=True))
 
 
 def rfm_summary_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elapsed-day RFM summary of the timed purchase log, NaN amounts skipped."""
-    return summarise(_strict_times(timed_purchases(spark, data_dir)), days="elapsed", skip_nan=True)
+    return summarise(strict_times(timed_purchases(spark, data_dir)), days="elapsed", skip_nan=True)
 
 
 def rfm_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +184,7 @@ def run_rfm_summary_elapsed(spark: SparkSession, input_path: str, output_path: s
     row count is observed while the summary is written, and returned.
     """
     raw = read_source(spark, input_path)
-    tx = _strict_times(raw).select(
+    tx = strict_times(raw).select(
         F.col("id").cast("bigint").alias("id"), "date", F.col("spent").cast("double").alias("spent")
     )
     observed, seen = _counted(tx)

@@ -54,7 +54,7 @@ def timed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
-    """The translation dictionary (a small, size-checked configuration table)."""
+    """The translation dictionary kept beside the extracts."""
     return load_dictionary(load(spark, data_dir, TRANSLATIONS))
 
 
@@ -68,6 +68,11 @@ def translated_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return translate_members(raw_members(spark, data_dir), dictionary(spark, data_dir))
 
 
+def member_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed and recoded member rows with repeats, for results that repeats cannot change."""
+    return translate_members(raw_members(spark, data_dir), dictionary(spark, data_dir), distinct=False)
+
+
 def standard_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised member table (join date parsed, year and month added)."""
     return add_join_date_parts(translated_members(spark, data_dir))

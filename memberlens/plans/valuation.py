@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from memberlens.operators.activity import member_activity
 from memberlens.operators.valuation import value_scores
-from memberlens.plans.tables import GOLF, INSURANCE, MEMBERS, TRAVEL, load, standard_members
+from memberlens.plans.tables import GOLF, INSURANCE, TRAVEL, load, standard_members
 from memberlens.session import materialise
 
 # Weight of each component in the score.
@@ -53,14 +53,15 @@ def with_tenure(per_member: DataFrame) -> DataFrame:
 
 def member_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value score (0 to 100) and band per member, with the components behind it."""
+    spans = materialise(member_join_span(standard_members(spark, data_dir)), "member-join-spans")
     activity = member_activity(
-        load(spark, data_dir, MEMBERS),
+        spans.select(F.col("hashed_customer_number").alias("hashed_klantnummer")),
         load(spark, data_dir, TRAVEL),
         load(spark, data_dir, GOLF),
         load(spark, data_dir, INSURANCE),
         open_end="einddatum",
     )
-    joined = member_join_span(standard_members(spark, data_dir)).join(activity, "hashed_customer_number", "left")
+    joined = spans.join(activity, "hashed_customer_number", "left")
     # The per-member table is read several times (reference date, maxima,
     # scores); it is written once so the extracts are read and deduplicated
     # only once.

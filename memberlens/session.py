@@ -80,14 +80,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it knows it."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later queries on the result read the written Parquet instead of
     recomputing ``df``; the lineage is cut, so a lost executor costs a
-    re-read of the files rather than a re-run of the whole plan.
+    re-read of the files rather than a re-run of the whole plan.  The files
+    are removed when the application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
     return spark.read.parquet(path)

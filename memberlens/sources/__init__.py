@@ -6,7 +6,6 @@ from memberlens.sources.parquet import (
     read_parts,
     read_source,
     read_table,
-    union_parts,
     write_table,
 )
 from memberlens.sources.inventory import duplicate_report, preview, source_inventory
@@ -20,6 +19,5 @@ __all__ = [
     "read_source",
     "read_table",
     "source_inventory",
-    "union_parts",
     "write_table",
 ]

@@ -7,17 +7,12 @@ caller's later operators down into the Parquet reader.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
-# Concurrent footer reads when parts must be grouped by schema.
-FOOTER_READERS = 16
 NANOS_PER_MICRO = 1000
 
 
@@ -40,54 +35,19 @@ def _part_glob(folder: str) -> str:
     return folder.rstrip("/") + "/*.parquet"
 
 
-def union_parts(parts: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
-    """``UNION ALL`` of parts aligned by column name.
-
-    A column missing from a part is null for its rows, and differing types
-    are widened (an int and a double column give a double).  ``columns``
-    fixes the output order; by default it is the first part's order with
-    the columns first seen in later parts appended.
-    """
-    if not parts:
-        raise ValueError("union_parts needs at least one part")
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if columns is not None:
-        combined = combined.select(*columns)
-    return combined
-
-
-def read_parts(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_parts(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """Read every ``*.parquet`` part directly inside ``folder`` as one table.
 
     Other files and subfolders are ignored.  Parts are aligned by column
-    name and missing columns are null.  The fast path is one scan with
-    Parquet schema merging; when parts disagree on a column's type (which
-    schema merging rejects) the parts are grouped by schema, read once per
-    distinct schema and combined with :func:`union_parts`, which widens.
-    Grouping reads each part's footer; the reads run concurrently, since
-    they wait on storage rather than compute.
+    name and missing columns are null.  With a declared ``schema`` this is one
+    scan that looks at no part in advance, and a part may store a narrower
+    type (an int where a double is declared).  Without one Spark merges the
+    schemas of all parts, whose types must then agree.
     """
     pattern = _part_glob(folder)
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(pattern)
-        merged.schema  # resolve now so a type conflict surfaces here
-    except AnalysisException:
-        merged = None
-    except Exception as exc:  # schema merge conflicts surface as Spark errors
-        if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
-            raise
-        merged = None
-    if merged is not None:
-        return merged.select(*columns) if columns is not None else merged
-
-    files = sorted(spark.read.parquet(pattern).inputFiles())
-    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema.json(), files))
-    by_schema: dict[str, list[str]] = {}
-    for path, key in zip(files, schemas):
-        by_schema.setdefault(key, []).append(path)
-    parts = [spark.read.parquet(*paths) for paths in by_schema.values()]
-    return union_parts(parts, columns)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(pattern)
+    return spark.read.option("mergeSchema", "true").parquet(pattern)
 
 
 def is_single_file(df: DataFrame, path: str) -> bool:
@@ -99,7 +59,7 @@ def is_single_file(df: DataFrame, path: str) -> bool:
     return any(f.rstrip("/").split("/")[-2:] == tail for f in df.inputFiles())
 
 
-def read_source(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_source(spark: SparkSession, path: str) -> DataFrame:
     """Read a table stored either as one Parquet file or as a folder of parts.
 
     A single file is read directly.  A folder is read with
@@ -108,8 +68,8 @@ def read_source(spark: SparkSession, path: str, columns: Sequence[str] | None =
     """
     direct = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
     if is_single_file(direct, path):
-        return direct.select(*columns) if columns is not None else direct
-    return read_parts(spark, path, columns)
+        return direct
+    return read_parts(spark, path)
 
 
 def nanos_to_timestamp_ntz(nanos: Column) -> Column:

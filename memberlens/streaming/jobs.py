@@ -8,20 +8,23 @@ rows by a watermark, because every result must equal the batch result over
 all rows.  State is one row per key (customer, date or booking group), or
 one per distinct row for deduplication.
 
-Each ``read_*`` function returns the job's current result from its output.
+The aggregating jobs publish their whole result after every batch, in the
+columns a reader expects; ``interval`` sets how often.  Each ``read_*``
+function returns a job's newest complete result.
 The functions taking ``(spark, data_dir)`` run a job over a table until
 all its rows are processed and return that result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from memberlens.functions.dates import year_month
-from memberlens.functions.money import cents
 from memberlens.operators.rfm import customer_state, summarise_state
 from memberlens.plans.quality import DISTINCT_MEMBERS_SQL
 from memberlens.plans.rfm import RFM_SUMMARY_SQL
@@ -34,12 +37,12 @@ from memberlens.plans.tables import (
 )
 from memberlens.streaming.updates import (
     KEEP_SEEN_FILES,
-    latest_per_key,
     read_or_empty,
     read_parquet_stream,
+    read_result,
+    result_writer,
     run_to_end,
     stream_folder,
-    update_log_writer,
 )
 
 MEMBER_SCHEMA = (
@@ -55,7 +58,7 @@ BOOKING_SCHEMA = (
 # DuckDB statement of purchase rows and amount per date.
 DAILY_SPEND_SQL = """
 SELECT date, count(*) AS purchases,
-       CAST(sum(CAST(CASE WHEN NOT isnan(spent) THEN spent END AS DECIMAL(18,2))) AS DOUBLE) AS amount
+       sum(CAST(spent AS DOUBLE)) AS amount
 FROM cd_purchases WHERE date IS NOT NULL GROUP BY date
 """
 
@@ -72,13 +75,17 @@ RFM_SUMMARY_STREAM_SQL = RFM_SUMMARY_SQL
 MEMBER_DEDUP_STREAM_SQL = DISTINCT_MEMBERS_SQL
 
 
-def _start(frame: DataFrame, name: str, output: str, checkpoint: str, mode: str,
-           available_now: bool, keys: list[str] | None = None) -> StreamingQuery:
-    """Start ``frame``: into an update log keyed by ``keys``, or appended as Parquet without keys."""
+INTERVAL = "30 seconds"
+
+
+def _start(frame: DataFrame, name: str, output: str, checkpoint: str, mode: str, available_now: bool,
+           interval: str, keys: list[str] | None = None,
+           publish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Start ``frame``: into a result table keyed by ``keys``, or appended as Parquet without keys."""
     writer = frame.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     if keys:
-        return writer.foreachBatch(update_log_writer(output, keys)).start()
+        return writer.foreachBatch(result_writer(output, keys, publish)).start()
     return writer.format("parquet").option("path", output).start()
 
 
@@ -92,28 +99,29 @@ def _rfm_state(rows: DataFrame) -> DataFrame:
     return customer_state(rows, "id", "date", "spent", skip_nan=False)
 
 
+def _summary(state: DataFrame) -> DataFrame:
+    """The summary of all customers; its analysis date is the latest of every row, unkeyed ones included."""
+    return summarise_state(state, "id", "calendar")
+
+
 def start_rfm_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-customer RFM state current as purchase files arrive.
+                     available_now: bool = True, max_files_per_trigger: int | None = None,
+                     interval: str = INTERVAL) -> StreamingQuery:
+    """Keep the calendar-day RFM summary current as purchase files arrive.
 
     The state per customer (rows, first and last date, amount sum and
-    count, NaN seen) combines associatively, so late rows simply update it.
+    count) combines associatively, so late rows simply update it.
     Rows without a customer form one group too: they do not enter the
     summary but their dates can move the analysis date.
     """
     rows = read_parquet_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
-    return _start(_rfm_state(rows), "rfm_state", output, checkpoint, "update", available_now, ["id"])
+    return _start(_rfm_state(rows), "rfm_summary", output, checkpoint, "update", available_now, interval, ["id"],
+                  _summary)
 
 
 def read_rfm_stream(spark: SparkSession, output: str) -> DataFrame:
-    """The calendar-day RFM summary from the state written so far.
-
-    The analysis date is taken over every customer's latest date, the
-    unkeyed rows included, so ``T`` follows a later analysis date.
-    """
-    schema = _rfm_state(_empty(spark, PURCHASES_SCHEMA)).schema
-    state = latest_per_key(spark, output, ["id"], schema=schema)
-    return summarise_state(state, "id", "calendar")
+    """The newest calendar-day RFM summary."""
+    return read_result(spark, output, _summary(_rfm_state(_empty(spark, PURCHASES_SCHEMA))).schema)
 
 
 def rfm_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,23 +136,21 @@ def rfm_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(cents("spent")).alias("amount")
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("spent").cast("double")).alias("amount")
     )
 
 
 def start_daily_spend_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             available_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             available_now: bool = True, max_files_per_trigger: int | None = None,
+                             interval: str = INTERVAL) -> StreamingQuery:
     """Keep purchase rows and amount per date current as purchase files arrive."""
     rows = read_parquet_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
-    return _start(_daily(rows), "daily_spend", output, checkpoint, "update", available_now, ["date"])
+    return _start(_daily(rows), "daily_spend", output, checkpoint, "update", available_now, interval, ["date"])
 
 
 def read_daily_spend_stream(spark: SparkSession, output: str) -> DataFrame:
-    """Purchases and amount per date from the state written so far."""
-    schema = _daily(_empty(spark, PURCHASES_SCHEMA)).schema
-    latest = latest_per_key(spark, output, ["date"], schema=schema)
-    return latest.select("date", "purchases", F.col("amount").cast("double").alias("amount"))
+    """The newest purchases and amount per date."""
+    return read_result(spark, output, _daily(_empty(spark, PURCHASES_SCHEMA)).schema)
 
 
 def daily_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def _distinct_batches(path: str):
 
 
 def _start_distinct_batches(spark: SparkSession, rows: DataFrame, name: str, checkpoint: str,
-                            available_now: bool) -> tuple[StreamingQuery, DataFrame]:
+                            available_now: bool, interval: str) -> tuple[StreamingQuery, DataFrame]:
     """First stage: log each micro-batch's distinct rows; return the query and a stream of the log.
 
     The batch ``distinct()`` combines copies map-side, so a row repeated
@@ -180,7 +186,7 @@ def _start_distinct_batches(spark: SparkSession, rows: DataFrame, name: str, che
     # An empty, typed part lets the second stage start before any batch is written.
     spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{batches}/batch=-1")
     writer = rows.writeStream.queryName(f"{name}_batches").option("checkpointLocation", f"{checkpoint}/first")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.foreachBatch(_distinct_batches(batches)).start()
     if available_now:
         run_to_end(query)
@@ -190,8 +196,8 @@ def _start_distinct_batches(spark: SparkSession, rows: DataFrame, name: str, che
 
 
 def start_member_dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                              available_now: bool = True,
-                              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                              available_now: bool = True, max_files_per_trigger: int | None = None,
+                              interval: str = INTERVAL) -> list[StreamingQuery]:
     """Append each member row not seen before to ``output``.
 
     Two queries: the first logs every micro-batch's distinct rows (copies
@@ -201,8 +207,9 @@ def start_member_dedup_stream(spark: SparkSession, source: str, output: str, che
     its own log: exactly once across restarts.
     """
     rows = read_parquet_stream(spark, source, MEMBER_SCHEMA, max_files_per_trigger)
-    first, logged = _start_distinct_batches(spark, rows, "member_dedup", checkpoint, available_now)
-    second = _start(logged.dropDuplicates(), "member_dedup", output, f"{checkpoint}/second", "append", available_now)
+    first, logged = _start_distinct_batches(spark, rows, "member_dedup", checkpoint, available_now, interval)
+    second = _start(logged.dropDuplicates(), "member_dedup", output, f"{checkpoint}/second", "append", available_now,
+                    interval)
     return [first, second]
 
 
@@ -234,8 +241,8 @@ def _booking_counts(dated: DataFrame) -> DataFrame:
 
 
 def start_booking_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                available_now: bool = True,
-                                max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                                available_now: bool = True, max_files_per_trigger: int | None = None,
+                                interval: str = INTERVAL) -> list[StreamingQuery]:
     """Keep distinct bookings per booking month and travel category current.
 
     A booking number is counted once however often it arrives: repeated
@@ -243,19 +250,18 @@ def start_booking_counts_stream(spark: SparkSession, source: str, output: str, c
     distinct bookings per group.  The first of two queries logs each
     micro-batch's distinct (month, category, booking) rows, combining
     copies map-side; the second deduplicates booking numbers with state
-    and keeps the counts in an update log.
+    and publishes the counts.
     """
     rows = read_parquet_stream(spark, source, BOOKING_SCHEMA, max_files_per_trigger)
-    first, logged = _start_distinct_batches(spark, _dated_bookings(rows), "booking_counts", checkpoint, available_now)
+    first, logged = _start_distinct_batches(spark, _dated_bookings(rows), "booking_counts", checkpoint, available_now, interval)
     second = _start(_booking_counts(logged), "booking_counts", output, f"{checkpoint}/second", "update",
-                    available_now, ["booking_month", "reiscategorie"])
+                    available_now, interval, ["booking_month", "reiscategorie"])
     return [first, second]
 
 
 def read_booking_counts_stream(spark: SparkSession, output: str) -> DataFrame:
-    """Distinct bookings per month and category from the state written so far."""
-    schema = _booking_counts(_dated_bookings(_empty(spark, BOOKING_SCHEMA))).schema
-    return latest_per_key(spark, output, ["booking_month", "reiscategorie"], schema=schema)
+    """The newest distinct bookings per month and category."""
+    return read_result(spark, output, _booking_counts(_dated_bookings(_empty(spark, BOOKING_SCHEMA))).schema)
 
 
 def booking_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
-"""Shared plumbing of the streaming jobs: sources, folders and the update log.
+"""Shared plumbing of the streaming jobs: sources, job folders and result tables.
 
 A stateful streaming aggregate runs in ``update`` mode: each micro-batch
-emits the new values of the groups it touched.  :func:`update_log_writer`
-appends them to an update log, one folder per batch id.  Writing a batch
-overwrites only its own folder, so a batch that Spark replays after a
-failure replaces its earlier, possibly partial, output instead of adding
-to it.  Every few batches the writer also stores a snapshot of the current
-table.  :func:`latest_per_key` reads the newest snapshot and the batches
-after it back as the current table: for every key, the row of the latest
-batch that touched it.
+emits the new values of the groups it touched.  :func:`result_writer` puts
+them into the previous version of the table and publishes the whole table as
+a new version, a folder of plain Parquet with one row per key.  A version
+builds on the newest complete one before its batch, so a batch that Spark
+replays after a failure writes the same version again.
 """
 
 from __future__ import annotations
@@ -21,34 +18,49 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from memberlens.session import work_dir
+from memberlens.session import remove_folder, work_dir
 from memberlens.sources.parquet import is_single_file
 
-BATCH = "batch"
-LOG = "log"
-SNAPSHOTS = "snapshots"
-SNAPSHOT_MARKERS = "snapshots_done"
+STATE = "state"
+RESULT = "result"
+COMPLETE = "complete"
+# Versions that stay readable while a new one is written.
+KEPT_VERSIONS = 2
 # How long the file source remembers a seen file.  By default it forgets
 # files a week older than the newest one and skips files that old when
 # they arrive, which would drop late deliveries that keep their original
 # modification time; remembering every file costs driver memory of about
 # one entry per file ever seen.
 KEEP_SEEN_FILES = "36500d"
-# A snapshot of the current table is written every this many batches.
-SNAPSHOT_EVERY = 50
+SOURCE_FILES = "path string, length long, modificationTime timestamp, run int"
 
 
 def stream_folder(spark: SparkSession, job: str, source_path: str, layout: str = "") -> str:
     """Folder of one streaming job over one source, under the shared work folder.
 
-    The folder name includes a digest of the source path and of ``layout``
-    (the schema of the job's state or output), so the same job over another
-    source, or a changed job, never resumes from incompatible progress.
+    The files of the source are recorded with their sizes and modification
+    times.  A later call gets the same folder, so that the job resumes, only
+    if all files recorded for it are still there unchanged; after a file was
+    replaced or removed it gets a new one and the job starts afresh.  A
+    changed ``layout`` (the schema of the job's state or output) starts
+    afresh too.
     """
     digest = hashlib.sha1(f"{source_path}|{layout}".encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{digest}"
+    folder = f"{work_dir(spark)}/streams/{job}/{digest}"
+    columns = ["path", "length", "modificationTime"]
+    reader = spark.read.format("binaryFile")
+    if not _names_one_file(spark, source_path):
+        reader = reader.option("pathGlobFilter", "*.parquet")
+    files = reader.load(source_path).select(columns)
+    recorded = read_or_empty(spark, f"{folder}/files", spark.createDataFrame([], SOURCE_FILES).schema)
+    run = recorded.agg(F.max("run")).first()[0] or 0
+    if not recorded.where(F.col("run") == run).join(files, columns, "left_anti").isEmpty():
+        run += 1
+    new = files.join(recorded.where(F.col("run") == run), columns, "left_anti")
+    new.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{folder}/files")
+    return f"{folder}/run-{run}"
 
 
 def _names_one_file(spark: SparkSession, path: str) -> bool:
@@ -80,85 +92,81 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
     return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
-def _newest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
-    """Id of the newest complete snapshot at or below ``upto``, from the marker listing."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet at ``path``, or an empty table of ``schema`` when nothing is written there yet."""
     try:
-        files = spark.read.parquet(f"{path}/{SNAPSHOT_MARKERS}").inputFiles()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    ids = {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))}
-    if upto is not None:
-        ids = {i for i in ids if i <= upto}
-    return max(ids, default=None)
+        return spark.createDataFrame([], schema)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """Parquet at ``path``, or an empty table of ``schema`` when nothing is written there yet."""
+def newest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """Number of the newest complete version, or of the newest one below a batch."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        files = spark.read.parquet(f"{path}/{COMPLETE}").inputFiles()
     except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND" or schema is None:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
+        return None
+    versions = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
+    return max((v for v in versions if below is None or v < below), default=None)
+
+
+def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete version of a job's result; empty before the first."""
+    version = newest_version(spark, path)
+    if version is None:
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{path}/{RESULT}/version={version}")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None,
-                   schema: StructType | None = None) -> DataFrame:
-    """The current table: for every key, its row from the latest batch.
+def result_writer(path: str, keys: Sequence[str],
+                  publish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that publishes the current table after each batch.
 
-    Reads the newest complete snapshot and only the batches after it, so
-    the cost follows the number of keys plus recent updates rather than
-    every update ever written.  ``upto`` limits the view to batches up to
-    that id.  One hash aggregate on the keys; ``max_by`` keeps the row of
-    the highest batch id, and partial aggregation keeps a hot key cheap.
-    ``schema`` (the rows' schema, without the batch id) gives an empty
-    table when no batch has been written yet.
-    """
-    snapshot = _newest_snapshot(spark, path, upto)
-    log_schema = StructType(schema.fields + [StructField(BATCH, LongType())]) if schema is not None else None
-    log = read_or_empty(spark, f"{path}/{LOG}", log_schema)
-    if upto is not None:
-        log = log.where(F.col(BATCH) <= upto)
-    if snapshot is not None:
-        base = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snapshot}").withColumn(BATCH, F.lit(snapshot).cast("long"))
-        log = log.where(F.col(BATCH) > snapshot).unionByName(base.select(*log.columns))
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def update_log_writer(path: str, keys: Sequence[str],
-                      snapshot_every: int | None = None) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each batch's updated rows to ``path``.
-
-    Every ``snapshot_every`` batches (by default :data:`SNAPSHOT_EVERY`)
-    it also writes the current table
-    (latest row per key) as a snapshot, then a marker saying the snapshot
-    is complete.  A replayed batch rewrites the same folders with the
-    same rows.
+    The table has one row per ``keys``, nulls included.  With ``publish`` it is
+    kept as the job's state and the result is derived from it.  Every batch
+    writes the whole table, so the trigger interval sets the cost.  Versions
+    written by this run are removed once ``KEPT_VERSIONS`` newer ones exist.
     """
-
-    every = SNAPSHOT_EVERY if snapshot_every is None else snapshot_every
+    written: list[int] = []
+    table = STATE if publish else RESULT
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{LOG}/{BATCH}={batch_id}")
-        if every and batch_id > 0 and batch_id % every == 0:
-            spark = batch.sparkSession
-            current = latest_per_key(spark, path, keys, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={batch_id}")
-            marker = spark.range(1).select(F.lit(batch_id).alias("rows_upto"))
-            marker.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_MARKERS}/upto={batch_id}")
+        spark = batch.sparkSession
+        batch.persist()
+        current, base = batch, newest_version(spark, path, below=batch_id)
+        if base is not None:
+            touched = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            before = spark.read.parquet(f"{path}/{table}/version={base}")
+            current = before.join(touched, same, "left_anti").unionByName(batch)
+        current.write.mode("overwrite").parquet(f"{path}/{table}/version={batch_id}")
+        batch.unpersist()
+        if publish:
+            state = spark.read.parquet(f"{path}/{table}/version={batch_id}")
+            publish(state).write.mode("overwrite").parquet(f"{path}/{RESULT}/version={batch_id}")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/{COMPLETE}/version={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > KEPT_VERSIONS:
+            old = written.pop(0)
+            for part in (COMPLETE, RESULT, STATE) if publish else (COMPLETE, RESULT):
+                remove_folder(spark, f"{path}/{part}/version={old}")
 
     return write
 
 
 def run_to_end(query: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for ``availableNow`` queries to process everything and stop."""
-    for each in query if isinstance(query, Sequence) else [query]:
-        each.awaitTermination()
-        error = each.exception()
-        if error is not None:
-            raise error
+    """Wait until all queries have stopped; if one fails, stop the others and raise its error."""
+    queries = list(query) if isinstance(query, Sequence) else [query]
+    running = list(queries)
+    try:
+        while running:
+            running = [each for each in running if not each.awaitTermination(1)]
+    except Exception:
+        for each in queries:
+            each.stop()
+        raise

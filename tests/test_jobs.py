@@ -42,11 +42,11 @@ def test_standard_members_with_a_json_dictionary(spark, odd, scratch):
     import json
 
     from memberlens.plans.tables import dictionary
+    from tests.test_members import as_document
 
     translation = dictionary(spark, odd)
     with open(f"{scratch}/translation.json", "w", encoding="utf-8") as f:
-        json.dump({"datasources_columns": dict(translation.columns),
-                   "column_values": {c: dict(m) for c, m in translation.values.items()}}, f)
+        json.dump(as_document(translation), f)
     assert main(["standardise-members", odd, f"{scratch}/members", "--dictionary-json", f"{scratch}/translation.json"]) == 0
     assert same_rows(spark.read.parquet(f"{scratch}/members"), members.standardise_members(spark, odd))
 

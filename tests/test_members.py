@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.functions.translate import load_dictionary, translate_columns
 from memberlens.operators.distributions import box_outliers, box_stats, histogram
@@ -148,11 +149,13 @@ def test_encoding_keeps_other_columns_and_input(members):
     assert dict(members.dtypes)["membership_type"] == "string"
 
 
-def test_encoding_by_join_matches_inline_maps(members):
-    labels = fit_labels(members, CATEGORY_COLUMNS)
-    inline = sorted(tuple(r) for r in encode_labels(members, labels).collect())
-    joined = sorted(tuple(r) for r in encode_labels(members, labels, max_inline=1).collect())
-    assert inline == joined
+def test_correlations_of_counted_rows_equal_those_of_all_rows(members):
+    encoded = encode_labels(members, fit_labels(members, CATEGORY_COLUMNS))
+    columns = ["age", "year_joined", "membership_type"]
+    counted = encoded.union(encoded).groupBy(*columns).count()
+    weighted = correlation_matrix(counted, columns, weight="count")
+    plain = correlation_matrix(encoded.union(encoded), columns)
+    assert sorted(map(tuple, weighted.collect())) == sorted(map(tuple, plain.collect()))
 
 
 def test_correlations(members):
@@ -188,11 +191,13 @@ def test_renames_are_simultaneous(spark):
     assert translate_columns(df, {"a": "b", "b": "c", "z": "y"}).columns == ["b", "c"]
 
 
-def test_recoding_a_missing_column_raises(spark, dictionary):
-    from memberlens.functions.translate import translate_values
-
-    with pytest.raises(KeyError):
-        translate_values(spark.createDataFrame([("x",)], "other string"), dictionary.values)
+def test_unlike_parts_are_aligned(raw, dictionary):
+    columns = [c for c in reversed(raw.columns) if c != "kaartkleur"]
+    found = standardise_members(raw.select(*columns).withColumn("extra", F.lit(1)), dictionary)
+    whole = standardise_members(raw, dictionary)
+    assert found.columns == [*whole.columns[:8], "extra", *whole.columns[8:]]
+    assert found.where("cardcolor IS NOT NULL").count() == 0
+    assert found.schema["age"].dataType == whole.schema["age"].dataType
 
 
 def test_deduplication_is_idempotent(raw):
@@ -219,26 +224,32 @@ def test_cohorts_come_back_in_key_order(spark, data_root):
 def test_strict_and_lenient_datetime_parsing(spark):
     from memberlens.functions.dates import parse_datetime
 
-    # Made-up time texts: valid, impossible, out of range, and missing.
+    # Made-up time texts: valid, impossible, in a far year, and missing.
     df = spark.createDataFrame([("2024-01-01 10:00:00",), ("2021-02-29 00:00:00",), ("9999-12-31",), (None,)], "t string")
     lenient = [r[0] for r in df.select(parse_datetime("t", strict=False)).collect()]
-    assert lenient == [dt.datetime(2024, 1, 1, 10), None, None, None]
+    assert lenient == [dt.datetime(2024, 1, 1, 10), None, dt.datetime(9999, 12, 31), None]
     with pytest.raises(Exception, match="not a valid timestamp"):
         df.select(parse_datetime("t", strict=True)).collect()
     ok = df.where("t LIKE '2024%' OR t IS NULL").select(parse_datetime("t", strict=True)).collect()
     assert [r[0] for r in ok] == [dt.datetime(2024, 1, 1, 10), None]
 
 
+def as_document(dictionary) -> dict:
+    """The JSON layout of a dictionary."""
+    document = {"datasources_columns": {}, "column_values": {}}
+    for r in dictionary.entries.collect():
+        own = document["datasources_columns"] if r["section"] == "columns" else document["column_values"].setdefault(r["column_name"], {})
+        own[r["source_text"]] = r["target_text"]
+    return document
+
+
 def test_json_dictionary_reads_like_the_table(spark, data_root, scratch):
     import json
 
     from memberlens.functions.translate import load_dictionary_json
 
     table = load_dictionary(spark.read.parquet(f"{data_root}/sf0.001/translations.parquet"))
-    document = {"datasources_columns": dict(table.columns),
-                "column_values": {c: dict(m) for c, m in table.values.items()}}
     with open(f"{scratch}/translations.json", "w", encoding="utf-8") as f:
-        json.dump(document, f, indent=4)
+        json.dump(as_document(table), f, indent=4)
     loaded = load_dictionary_json(spark, f"{scratch}/translations.json")
-    assert dict(loaded.columns) == dict(table.columns)
-    assert {c: dict(m) for c, m in loaded.values.items()} == {c: dict(m) for c, m in table.values.items()}
+    assert as_document(loaded) == as_document(table)

@@ -68,13 +68,13 @@ CASES = {
         products.golf_trip_duration_histogram, products.GOLF_TRIP_DURATION_HISTOGRAM_SQL
     ),
     "insurance_duration_box": (products.insurance_duration_box, products.INSURANCE_DURATION_BOX_SQL),
+    "policy_overlap": (products.policy_overlap, products.POLICY_OVERLAP_SQL),
     "member_activity_summary": (products.member_activity_summary, products.MEMBER_ACTIVITY_SUMMARY_SQL),
     "rfm_summary_stream": (jobs.rfm_summary_stream, jobs.RFM_SUMMARY_STREAM_SQL),
     "daily_spend_stream": (jobs.daily_spend_stream, jobs.DAILY_SPEND_SQL),
     "member_dedup_stream": (jobs.member_dedup_stream, jobs.MEMBER_DEDUP_STREAM_SQL),
     "booking_counts_stream": (jobs.booking_counts_stream, jobs.BOOKING_COUNTS_SQL),
     "scan_declared_schema": (rfm.declared_purchases, rfm.PURCHASES_SQL),
-    "parse_dates_strict": (rfm.strictly_timed_purchases, rfm.TIMED_PURCHASES_SQL),
     "rfm_write_read": (rfm.written_rfm_summary, rfm.RFM_SUMMARY_SQL),
     "deduplicate": (members.deduplicated_members, quality.DISTINCT_MEMBERS_SQL),
     "translate_columns": (members.renamed_members, members.RENAMED_MEMBERS_SQL),

@@ -95,3 +95,26 @@ def test_household_flags(spark, odd):
     keys = {r[0] for r in standard_members(spark, odd).select("hashed_customer_number").distinct().collect()}
     for row in households.collect():
         assert row["main_found"] == (row["hashed_main_customer_number"] in keys)
+
+
+def test_policy_overlap_counts_first_and_last_day(spark):
+    import datetime as dt
+
+    from memberlens.operators.activity import policy_overlap
+
+    day = dt.date
+    # Made-up policies: two that meet, one still running, one that ends before it starts, and missing values.
+    policies = spark.createDataFrame(
+        [("a", "car", day(2024, 1, 10), day(2024, 1, 20)), ("a", "car", day(2024, 1, 20), day(2024, 2, 1)),
+         ("b", "car", day(2024, 1, 10), None), ("b", "car", day(2024, 1, 10), None), ("c", "home", day(2024, 2, 1), day(2024, 1, 1)),
+         (None, "car", day(2024, 1, 1), None), ("a", None, day(2024, 1, 1), None), ("c", "Car", None, None)],
+        "hashed_klantnummer string, product string, startdatum date, einddatum date",
+    )
+    travel = spark.createDataFrame(
+        [("a", dt.datetime(2024, 2, 1, 23, 59)), ("b", dt.datetime(2024, 1, 9, 23, 59)), ("c", dt.datetime(2024, 1, 15)),
+         (None, dt.datetime(2024, 1, 15)), ("b", None)],
+        "hashed_klantnummer string, boekingsdatum timestamp_ntz",
+    )
+    golf = spark.createDataFrame([("a", day(2024, 1, 10)), ("b", day(2030, 1, 1))], "hashed_klantnummer string, startdatum date")
+    found = {r[0]: tuple(r[1:]) for r in policy_overlap(policies, travel, golf).collect()}
+    assert found == {"car": (2, 1, 2), "home": (0, 0, 0), "Car": (0, 0, 0)}

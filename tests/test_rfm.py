@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.operators.rfm import analysis_date, rfm_summary
 from memberlens.plans.rfm import run_rfm_summary, run_rfm_summary_elapsed
@@ -109,20 +110,23 @@ def test_repartitioning_changes_nothing(spark, sf001):
     from memberlens.plans.tables import purchases
 
     tx = purchases(spark, sf001)
-    a = sorted(tuple(r) for r in rfm_summary(tx).collect())
-    b = sorted(tuple(r) for r in rfm_summary(tx.repartition(3)).collect())
-    c = sorted(tuple(r) for r in rfm_summary(tx.repartition(17, "date")).collect())
-    assert a == b == c
-
-
-def test_money_is_summed_exactly_in_cents(spark):
-    from memberlens.functions.money import cents, money_sum
-
-    # Made-up amounts: a tenth of a cent is rounded, NaN and infinity are not money.
-    values = [0.1, 0.2, 0.3, 1e6 + 0.01, -0.3, 2.004, float("nan"), float("inf"), None]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert [r[0] is None for r in df.select(cents("x")).collect()] == [False] * 6 + [True] * 3
-    assert df.select(money_sum("x")).collect()[0][0] == 1000002.31
+    first, *others = [
+        sorted(map(tuple, rfm_summary(df).collect())) for df in (tx, tx.repartition(3), tx.repartition(17, "date"))
+    ]
+    for other in others:
+        assert [r[:4] for r in other] == [r[:4] for r in first]
+        assert [r[4] or 0 for r in other] == pytest.approx([r[4] or 0 for r in first], rel=1e-9, abs=1e-9, nan_ok=True)
+
+
+def test_amounts_of_any_size_are_averaged(spark):
+    # Made-up amounts: below a cent, beyond any currency, infinite and not a number.
+    amounts = {1: [0.004, 0.004], 2: [1e17, 3e17], 3: [float("inf"), 1.0], 4: [float("nan"), 1.0], 5: [None, None], 6: [None, 7.5]}
+    rows = [(key, amount) for key, own in amounts.items() for amount in own]
+    tx = spark.createDataFrame(rows, "id int, spent double").withColumn("date", F.lit("2024-01-01").cast("date"))
+    means = {r["customer_id"]: r["monetary_value"] for r in rfm_summary(tx).collect()}
+    assert means.pop(4) != means.get(4)  # NaN
+    assert means == {1: 0.004, 2: 2e17, 3: float("inf"), 5: None, 6: 7.5}
+    assert {r["customer_id"]: r["monetary_value"] for r in rfm_summary(tx, skip_nan=True).collect()}[4] == 1.0
 
 
 def test_batch_job_writes_once_and_replaces(spark, tx, scratch):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from memberlens.sources.inventory import preview, source_inventory
-from memberlens.sources.parquet import read_declared, read_nanos, read_parts, read_source, union_parts, write_table
+from memberlens.sources.parquet import read_declared, read_nanos, read_parts, read_source, write_table
 
 
 def test_parts_aligned_by_name_other_files_ignored(spark, scratch):
@@ -21,24 +21,15 @@ def test_parts_aligned_by_name_other_files_ignored(spark, scratch):
         f.write("not a part\n")
     os.makedirs(f"{scratch}/old")
     pq.write_table(pa.table({"a": [99], "b": ["old"]}), f"{scratch}/old/p0.parquet")
-    df = read_parts(spark, scratch, ["a", "b"])
+    df = read_parts(spark, scratch).select("a", "b")
     assert sorted(tuple(r) for r in df.collect()) == [(1, "x"), (2, "y"), (3, "z"), (4, None)]
 
 
-def test_parts_with_long_and_double_are_widened(spark, scratch):
-    pq.write_table(pa.table({"k": ["a"], "v": pa.array([1], pa.int64())}), f"{scratch}/p1.parquet")
+def test_declared_parts_are_widened(spark, scratch):
+    pq.write_table(pa.table({"k": ["a"], "v": pa.array([1], pa.int32())}), f"{scratch}/p1.parquet")
     pq.write_table(pa.table({"v": pa.array([2.5], pa.float64()), "k": ["b"]}), f"{scratch}/p2.parquet")
-    df = read_parts(spark, scratch, ["k", "v"])
-    assert dict(df.dtypes)["v"] == "double"
-    assert sorted(tuple(r) for r in df.collect()) == [("a", 1.0), ("b", 2.5)]
-
-
-def test_union_parts_widens_and_fills(spark):
-    a = spark.createDataFrame([(1, "x")], "v bigint, s string")
-    b = spark.createDataFrame([(2.5,)], "v double")
-    out = union_parts([a, b])
-    assert dict(out.dtypes) == {"v": "double", "s": "string"}
-    assert sorted(tuple(r) for r in out.collect()) == [(1.0, "x"), (2.5, None)]
+    df = read_parts(spark, scratch, "k string, v double, w string")
+    assert sorted(tuple(r) for r in df.collect()) == [("a", 1.0, None), ("b", 2.5, None)]
 
 
 def test_single_file_and_folder_read_alike(spark, scratch):

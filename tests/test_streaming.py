@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -118,45 +119,81 @@ def test_rerun_over_same_table_does_not_double_count(spark, sf001, query):
     assert rows(query(spark, sf001)) == first
 
 
-def test_update_log_snapshots_give_the_latest_row_per_key(spark, scratch):
-    from memberlens.streaming.updates import latest_per_key, update_log_writer
+def test_results_are_plain_tables_with_a_row_per_key(spark, scratch):
+    from memberlens.streaming.updates import newest_version, result_writer
 
-    path = f"{scratch}/log"
-    write = update_log_writer(path, ["k"], snapshot_every=2)
+    path = f"{scratch}/job"
+    write = result_writer(path, ["k"])
     # Made-up updates: each batch carries the new value of the keys it touched.
-    batches = [
-        [("a", 1), ("b", 1)],
-        [("a", 2)],
-        [("c", 1), (None, 5)],
-        [("b", 3)],
-        [("a", 4), ("d", 1)],
-        [("c", 2)],
-    ]
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1), (None, 5)], [("b", 3), (None, 6)]]
     latest = {}
-    for batch_id, rows in enumerate(batches):
-        write(spark.createDataFrame(rows, "k string, v int"), batch_id)
-        latest.update(dict(rows))
-        got = {r["k"]: r["v"] for r in latest_per_key(spark, path, ["k"]).collect()}
-        assert got == latest
-    write(spark.createDataFrame(batches[4], "k string, v int"), 4)
-    assert {r["k"]: r["v"] for r in latest_per_key(spark, path, ["k"]).collect()} == latest
-    assert {r["k"]: r["v"] for r in latest_per_key(spark, path, ["k"], upto=1).collect()} == {"a": 2, "b": 1}
-    import os
+    for number, updates in enumerate(batches):
+        write(spark.createDataFrame(updates, "k string, v int"), number)
+        latest.update(dict(updates))
+        assert newest_version(spark, path) == number
+        plain = spark.read.parquet(f"{path}/result/version={number}")
+        assert rows(plain) == sorted(latest.items(), key=repr)
+    assert sorted(p.name for p in Path(path, "result").iterdir()) == ["version=2", "version=3"]
 
-    assert sorted(os.listdir(f"{path}/snapshots_done")) == ["upto=2", "upto=4"]
 
+def test_a_batch_stopped_while_publishing_is_written_again(spark, scratch):
+    from memberlens.streaming.updates import newest_version, result_writer
 
-def test_rfm_stream_with_snapshots_equals_batch(spark, scratch, monkeypatch):
-    from memberlens.streaming import updates
+    path = f"{scratch}/job"
+    write = result_writer(path, ["k"], publish=lambda state: state.selectExpr("k", "v * 10 AS v"))
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
 
-    monkeypatch.setattr(updates, "SNAPSHOT_EVERY", 1)
-    source, folder = f"{scratch}/in", f"{scratch}/job"
-    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.parquet(source)
-    spark.createDataFrame(SECOND, SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    run(jobs.start_rfm_stream, spark, source, folder)
-    everything = spark.createDataFrame(FIRST + SECOND + FIRST, SCHEMA)
-    assert rows(jobs.read_rfm_stream(spark, f"{folder}/out")) == rows(rfm_summary(everything))
+    def fail(state):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        result_writer(path, ["k"], publish=fail)(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    assert newest_version(spark, path) == 0
+    write(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    write(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    assert rows(spark.read.parquet(f"{path}/result/version=1")) == [("a", 20), ("b", 10)]
+
+
+@pytest.mark.parametrize("query", [
+    jobs.rfm_summary_stream, jobs.daily_spend_stream, jobs.member_dedup_stream, jobs.booking_counts_stream,
+])
+def test_a_replaced_file_starts_afresh_and_a_new_one_resumes(spark, scratch, query):
+    tables = {"cd_purchases": (SCHEMA, FIRST, SECOND), "member_extract": (MEMBER_SCHEMA, MEMBERS_1, MEMBERS_2),
+              "travel_bookings": (BOOKING_SCHEMA, BOOKINGS_1, BOOKINGS_2)}
+
+    def deliver(number, mode):
+        for name, (schema, *deliveries) in tables.items():
+            part = spark.createDataFrame(deliveries[number], schema).coalesce(1)
+            part.write.mode(mode).parquet(f"{scratch}/{mode}/{name}.parquet")
+
+    def runs():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("streams/*/*/run-*")))
+
+    deliver(1, "ignore")
+    second = rows(query(spark, f"{scratch}/ignore"))
+    deliver(0, "overwrite")
+    before = runs()
+    first = rows(query(spark, f"{scratch}/overwrite"))
+    deliver(1, "overwrite")
+    assert rows(query(spark, f"{scratch}/overwrite")) == second != first
+    assert runs() == before + 2
+    deliver(0, "append")
+    query(spark, f"{scratch}/append")
+    deliver(1, "append")
+    query(spark, f"{scratch}/append")
+    assert runs() == before + 3
+
+
+def test_a_dead_query_stops_the_others(spark, scratch):
+    def fail(batch, number):
+        raise RuntimeError("made to fail")
+
+    source = spark.readStream.format("rate").load().writeStream
+    healthy = source.format("noop").option("checkpointLocation", f"{scratch}/a").start()
+    dead = source.foreachBatch(fail).option("checkpointLocation", f"{scratch}/b").start()
+    with pytest.raises(Exception, match="made to fail"):
+        run_to_end([healthy, dead])
+    assert not healthy.isActive
 
 
 @pytest.mark.parametrize("start,read,columns", [
