@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.groups import connected_groups
@@ -23,7 +23,6 @@ from memberlens.llm.shingles import SIGNATURE, shingle_sets
 from memberlens.session import materialise
 
 BRANCHES = 2
-MAX_DEPTH = 4
 BUCKET_ROWS = 1000
 COLUMNS_AT_ONCE = 1 << 12
 NO_PATH = np.iinfo(np.int64).max
@@ -32,34 +31,42 @@ NO_PATH = np.iinfo(np.int64).max
 def runs_for(recall: float, similarity: float) -> int:
     """Runs after which a pair of this similarity has met with probability ``recall``, however deep the trees are."""
     missed = 0.0
-    for _ in range(MAX_DEPTH):
+    for _ in range(100):
         missed = (1 - similarity * (1 - missed)) ** BRANCHES
     return math.ceil(math.log(1 - recall) / math.log(missed))
 
 
+def _choices(path: Column) -> list[Column]:
+    """The buckets that a set goes to from ``path``, by its tokens at the places chosen there."""
+    steps = [F.xxhash64(path, F.lit(branch)) for branch in range(BRANCHES)]
+    return [F.xxhash64(step, F.get("signature", F.pmod(step, F.lit(SIGNATURE)).cast("int"))) for step in steps]
+
+
 def _buckets(nodes: DataFrame, runs: int) -> DataFrame:
     """``(path, node, members)``: the buckets of all runs in which sets meet.
 
-    Only buckets with more than ``BUCKET_ROWS`` sets are split on; those
-    still larger at ``MAX_DEPTH`` hold sets that are alike.
+    Buckets with more than ``BUCKET_ROWS`` sets are split on, unless one of
+    their parts would keep more than half of them: those sets are alike, and
+    splitting would only repeat them.
     """
-
-    def choices(path):
-        steps = [F.xxhash64(path, F.lit(branch)) for branch in range(BRANCHES)]
-        return [F.xxhash64(step, F.get("signature", F.pmod(step, F.lit(SIGNATURE)).cast("int"))) for step in steps]
-
     signatures = nodes.select("node", "signature")
-    roots = [choice for run in range(runs) for choice in choices(F.lit(run).cast("long"))]
+    roots = [choice for run in range(runs) for choice in _choices(F.lit(run).cast("long"))]
     paths, done = signatures.select("node", F.explode(F.array(*roots)).alias("path")), None
-    for depth in range(1, MAX_DEPTH + 1):
+    while True:
         met = paths.groupBy("path").agg(F.count("*").alias("members")).filter("members > 1")
         level = materialise(paths.join(met, "path"), "similar-buckets")
-        small = level if depth == MAX_DEPTH else level.filter(F.col("members") <= BUCKET_ROWS)
+        small, large = level.filter(F.col("members") <= BUCKET_ROWS), level.filter(F.col("members") > BUCKET_ROWS)
         done = small if done is None else done.union(small)
-        large = level.filter(F.col("members") > BUCKET_ROWS)
-        if depth == MAX_DEPTH or large.isEmpty():
+        if large.isEmpty():
             return done
-        paths = large.join(signatures, "node").select("node", F.explode(F.array(*choices(F.col("path")))).alias("path")).distinct()
+        parts = large.withColumnRenamed("path", "parent").join(signatures, "node").select(
+            "node", "parent", "members", F.explode(F.array(*_choices(F.col("parent")))).alias("path")
+        )
+        parts = materialise(parts, "similar-parts")
+        kept = parts.groupBy("parent", "path").agg((2 * F.count("*") > F.first("members")).alias("alike"))
+        alike = materialise(kept.filter("alike").select("parent").distinct(), "similar-alike")
+        done = done.union(large.join(alike, large["path"] == alike["parent"], "left_semi"))
+        paths = parts.join(alike, "parent", "left_anti").select("node", "path")
 
 
 def _tiles(buckets: DataFrame) -> DataFrame:

@@ -72,9 +72,20 @@ def test_every_packing_is_whole_and_tight(histogram):
             assert offset == end
             end += length
         assert end <= CAPACITY
-    large = sum(n for length, n in histogram.items() if 2 * length > CAPACITY)
-    least = max(large, -(-sum(length * n for length, n in histogram.items()) // CAPACITY))
-    assert packing.sequences <= 1.25 * least + 1
+    assert packing.sequences <= 1.15 * first_fit(histogram) + 1
+
+
+def first_fit(histogram: dict[int, int]) -> int:
+    """Sequences that the plain first-fit rule needs, longest pieces first."""
+    rooms: list[int] = []
+    for length in sorted(histogram, reverse=True):
+        for _ in range(histogram[length]):
+            at = next((i for i, room in enumerate(rooms) if room >= length), None)
+            if at is None:
+                at = len(rooms)
+                rooms.append(CAPACITY)
+            rooms[at] -= length
+    return len(rooms)
 
 
 def test_equal_and_missing_rows_are_packed_apart(spark):
