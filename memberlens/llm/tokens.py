@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -13,6 +12,9 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1 << 20
 BATCH_CHARS = 1 << 22
+WORDS_AT_ONCE = 500
+# A character with a single id of its own that texts hardly ever hold.
+MARK = "\x01"
 
 
 class WordEncoder:
@@ -27,16 +29,32 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.cache: dict[str, bytes] = {}
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many at a time with a mark between them."""
+        marked = [word for word in words if MARK in word]
+        plain = [word for word in words if MARK not in word]
+        groups = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)] + [[word] for word in marked]
+        texts = [f" {MARK} ".join(group) for group in groups]
+        for group, code in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(code.ids, dtype="<u4")
+            data = ids.tobytes()
+            if len(group) == 1:
+                self.cache[group[0]] = data
+                continue
+            cuts = (4 * np.flatnonzero(ids == self.mark)).tolist()
+            for word, start, end in zip(group, [0, *(cut + 4 for cut in cuts)], [*cuts, len(data)]):
+                self.cache[word] = data[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
-        words = [re.split("[ \n]", text) for text in texts]
-        new = list(set().union(*words) - self.cache.keys())
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*words) - self.cache.keys()
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache.clear()
-            new = list(set().union(*words))
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[word] = np.array(code.ids, dtype="<u4").tobytes()
+            new = set().union(*words)
+        self.learn(list(new))
         find = self.cache.__getitem__
         return [b"".join(map(find, own)) for own in words]
 

@@ -39,7 +39,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(odd_docs, no_docs):
 def test_full_cache_starts_anew(monkeypatch):
     with open(tokenizer_file(), encoding="utf-8") as file:
         encoder = tokens.WordEncoder(file.read())
-    texts = ["One two\nthree", "Can't  stop É́ 　x", "two three four"]
+    texts = ["One two\nthree", "Can't  stop É́ 　x", "two three four", "a\x01b \x01 c<|endoftext|>d"]
     wanted = encoder.encode(texts)
     monkeypatch.setattr(tokens, "CACHED_WORDS", 2)
     assert [encoder.encode([t])[0] for t in texts] == wanted
