@@ -11,6 +11,7 @@ these are kept, and what rounding leaves goes where it fits best.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -40,7 +41,7 @@ def price_fills(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if worth[pick] > best[room - 1]:
             best[room], first[room] = worth[pick], pick + 1
         else:
-            best[room] = best[room - 1]
+            best[room], first[room] = best[room - 1], first[room - 1]
     return best, first
 
 
@@ -86,7 +87,7 @@ class Packing:
         rooms = sorted(self.open)
         for length in range(self.capacity, 0, -1):
             while left := int(self.left[length]):
-                at = np.searchsorted(rooms, length) if rooms else 0
+                at = bisect_left(rooms, length)
                 if at == len(rooms):
                     self.sequences += (new := -(-left // (self.capacity // length)))
                     room, sequence, count = self.capacity, self.sequences - new, new
@@ -101,7 +102,7 @@ class Packing:
                 for room_left, first, n in ((room - each * length, sequence, full), (room, sequence + full, count - full)):
                     if room_left and n:
                         if room_left not in self.open:
-                            rooms.insert(int(np.searchsorted(rooms, room_left)), room_left)
+                            insort(rooms, room_left)
                         self.open.setdefault(room_left, []).append((first, n))
 
 
@@ -120,16 +121,13 @@ def pack_lengths(histogram: Mapping[int, int], capacity: int) -> Packing:
         behind = packing.left[lengths] / demand[lengths]
         values = np.full(capacity + 1, -np.inf)
         values[lengths] = worth[lengths] * np.exp(LEARNING_RATE * (behind - behind.mean()))
-        _, first = price_fills(values)
+        first = price_fills(values)[1].tolist()
         for length in lengths[::-1]:
             share = -(-int(packing.left[length]) // (ROUNDS - turn))
             configuration, room = Counter({int(length): 1}), capacity - int(length)
-            while room:
-                if pick := int(first[room]):
-                    configuration[pick] += 1
-                    room -= pick
-                else:
-                    room -= 1
+            while pick := first[room]:
+                configuration[pick] += 1
+                room -= pick
             count = min(share, *(int(packing.left[l]) // n for l, n in configuration.items()))
             if count > 0:
                 packing.use(configuration, count)
