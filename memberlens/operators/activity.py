@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.operators.groups import connected_groups
 from memberlens.operators.standardise import deduplicate
 
 ACTIVITY_COLUMNS = ["travel_bookings", "golf_trips", "insurance_policies"]
@@ -81,6 +82,25 @@ def household_sizes(members: DataFrame, key: str = "hashed_customer_number",
     )
 
 
+def households(members: DataFrame, key: str = "hashed_klantnummer",
+               main_key: str = "hashed_hoofdlid_klantnummer") -> DataFrame:
+    """``(key, household, members)``: members joined through main-member keys, in any number of steps.
+
+    ``household`` is the smallest key of the group and ``members`` its size.  A
+    main-member key that is null or no member's own key links nobody, so a
+    placeholder that many members share joins none of them.  Repeated rows
+    change nothing.
+    """
+    keys = members.select(key).distinct()
+    links = members.select(F.col(key).alias("a"), F.col(main_key).alias("b")).where("b IS NOT NULL AND a != b").distinct()
+    links = links.join(keys.select(F.col(key).alias("b")), "b", "left_semi")
+    placed = keys.join(connected_groups(links), F.col(key) == F.col("node"), "left").select(
+        key, F.coalesce("group", key).alias("household")
+    )
+    sizes = placed.groupBy("household").agg(F.count(F.lit(1)).alias("members"))
+    return placed.join(sizes, "household").select(key, "household", "members")
+
+
 def product_counts(extract: DataFrame, product: str = "product", open_end: str | None = None,
                    count_name: str = "trips") -> DataFrame:
     """Distinct rows per non-null product (case-sensitive).

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions.translate import load_dictionary_json, translate_columns
+from memberlens.operators.activity import households
 from memberlens.operators.activity import household_sizes as household_table
 from memberlens.operators.approx import approx_distinct, approx_quantiles, frequent_values
 from memberlens.operators.distributions import box_outliers, box_stats, histogram
@@ -350,6 +351,11 @@ def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_table(standard_members(spark, data_dir))
 
 
+def member_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The household of every member, found through main-member keys, and its size."""
+    return households(raw_members(spark, data_dir)).withColumnRenamed("hashed_klantnummer", "hashed_customer_number")
+
+
 # Translated membership type of members who have left the club.
 FORMER_MEMBER_TYPE = "former_member"
 
