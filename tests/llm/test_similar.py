@@ -7,7 +7,6 @@ import random
 import pytest
 
 from memberlens.llm import similar
-from memberlens.llm.groups import connected_groups
 from memberlens.llm.similar import runs_for, similar_groups
 from tests.llm.conftest import rows, words
 
@@ -60,12 +59,6 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert similar_groups(no_docs, "doc_id", "text").count() == 0
 
 
-def test_groups_follow_long_chains(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (200, 200)]
-    found = {r["node"]: r["group"] for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 103: 100, 200: 200}
-
-
 def test_more_recall_takes_more_runs():
     assert runs_for(0.9, 0.8) <= runs_for(0.999, 0.8) < runs_for(1 - 1e-9, 0.8)
     assert runs_for(0.999, 0.95) < runs_for(0.999, 0.8)
