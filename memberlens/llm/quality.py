@@ -21,6 +21,11 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Chances of a vote for bad, an abstention and a vote for good before any
+# document is seen, for bad and for good documents: a bad document breaks some
+# rules, seldom all of them.
+BELIEF = ((0.3, 0.2, 0.5), (0.02, 0.08, 0.9))
+GOOD_SHARE = 0.8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_ends")
 
 
@@ -131,18 +136,16 @@ class VoteModel:
 def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int, rounds: int = 100) -> VoteModel:
     """Expectation-maximisation over ``(votes, documents)`` pairs.
 
-    It starts from rules that are mostly right and keeps that belief as
-    pseudo-counts worth two percent of the documents, so a rule that never
-    varies gets no say and good and bad cannot change places.  Without
-    documents the starting belief is the model.
+    It starts from ``BELIEF`` and keeps it as pseudo-counts worth two percent
+    of the documents, so that good and bad cannot change places.  Without
+    documents the belief is the model.
     """
     total = sum(count for _, count in patterns)
-    belief = ((0.6, 0.3, 0.1), (0.05, 0.15, 0.8))
-    model = VoteModel(0.8, (belief,) * n_rules)
+    model = VoteModel(GOOD_SHARE, (BELIEF,) * n_rules)
     weight = 1 + 0.02 * total
     for _ in range(rounds if total else 0):
-        sums = [[[weight * p for p in side] for side in belief] for _ in range(n_rules)]
-        good_total = 0.8 * weight
+        sums = [[[weight * p for p in side] for side in BELIEF] for _ in range(n_rules)]
+        good_total = GOOD_SHARE * weight
         for votes, count in patterns:
             good = count / (1 + math.exp(-model.log_odds(votes)))
             good_total += good

@@ -42,6 +42,14 @@ def test_rules_find_junk_and_keep_prose(spark):
     assert kept == set(range(60))
 
 
+def test_labelled_documents_are_told_apart(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "label")
+    scored = score_quality(spark.read.parquet(f"{sf001}/documents.parquet"), columns=["doc_id"]).filter("NOT base_failed")
+    found = scored.join(labels, F.col("row.doc_id") == labels["doc_id"]).groupBy("label").agg(F.avg(F.col("kept").cast("int")))
+    shares = {r[0]: r[1] for r in found.collect()}
+    assert shares[1] > 0.98 and shares[0] < 0.1
+
+
 def test_votes_of_an_idle_rule_carry_no_weight():
     # Rule 0 is right, rule 1 votes at random, rule 2 agrees with rule 0.
     counts = [((0, 0, 0), 100), ((0, 2, 0), 100), ((2, 0, 2), 400), ((2, 2, 2), 400)]
