@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +95,24 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     files.delete(target, True)
 
 
+_recorders: list[list[str]] = []
+
+
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """Collect the folders that :func:`materialise` writes inside the block.
+
+    A job that knows when its intermediates are no longer needed can then
+    pass them to :func:`remove_folder` before the application ends.
+    """
+    paths: list[str] = []
+    _recorders.append(paths)
+    try:
+        yield paths
+    finally:
+        _recorders.remove(paths)
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
@@ -106,4 +126,6 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     files, target = _file_system(spark, path)
     files.deleteOnExit(target)
+    for paths in _recorders:
+        paths.append(path)
     return spark.read.parquet(path)
