@@ -2,15 +2,18 @@
 
 Each stage takes the session, the documents that its predecessor left and
 the folder of tables, and returns the documents it keeps; the last returns
-the packed token pieces.  ``run`` writes every stage's result to the shared
-work folder, so a failed stage starts from its predecessor's files.
+the packed token pieces.  Write a stage's result before calling the next one,
+which removes the intermediate tables of its predecessor.  ``run`` does so in
+the shared work folder, so a failed stage starts from its predecessor's files.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.mixing import mix_sources, word_count
@@ -20,38 +23,71 @@ from memberlens.llm.queries import END_ID, SEQUENCE_TOKENS, SOURCE_WEIGHTS, TOKE
 from memberlens.llm.repeats import remove_repeats
 from memberlens.llm.similar import similar_groups
 from memberlens.llm.tokens import token_pieces
-from memberlens.session import materialise
+from memberlens.session import materialise, remove_folder, written_tables
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_intermediates: list[str] = []
 
+
+def stage(function: Stage) -> Stage:
+    """Remove what the stage before has written besides its result, and note what this one writes."""
+
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        while _intermediates:
+            remove_folder(spark, _intermediates.pop())
+        with written_tables() as paths:
+            result = function(spark, docs, sf_dir)
+        _intermediates.extend(paths)
+        return result
+
+    return run_stage
+
+
+def fingerprint(docs: DataFrame) -> dict[str, Column]:
+    """Two hashes over all columns, which tell unlike rows apart."""
+    return {f"_print{seed}": F.xxhash64(F.lit(seed), *docs.columns) for seed in range(2)}
+
+
+@stage
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     return score_quality(docs, "text").filter("kept").select("row.*")
 
 
+@stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return similar_groups(docs, "doc_id", "text").filter("first").select("row.*")
+    prints = fingerprint(docs)
+    marked = docs.withColumns(prints)
+    groups = similar_groups(marked, "doc_id", "text", ["doc_id", *prints])
+    kept = groups.filter("first").select(*[f"row.{name}" for name in prints])
+    return marked.join(kept, list(prints), "left_semi").dropDuplicates(list(prints)).select(docs.columns)
 
 
+@stage
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left.
 
     Characters that a cut splits go with the passage.
     """
-    cut = remove_repeats(docs, "doc_id", "text").filter("n_removed = 0 OR n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(_whole_characters("kept"))
-    columns = [text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
-    changed = cut.select(*columns, F.col("n_removed").alias("_removed"))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_removed") == 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return changed.drop("_removed")
-
-
-def _whole_characters(data: str):
+    others = [c for c in docs.columns if c != "text"]
+    marked = docs.withColumn("_missing", F.col("text").isNull())
+    cut = remove_repeats(marked, "doc_id", "text", [*others, "_missing"]).filter("n_removed = 0 OR n_removed < n_bytes")
+    whole = F.col("n_removed") == 0
+    text = F.when(F.col("row._missing"), None).when(whole, F.col("kept").cast("string")).otherwise(_whole_characters("kept"))
+    changed = {"text": text.alias("text")}
+    if "n_chars" in others:
+        changed["n_chars"] = F.when(whole, F.col("row.n_chars")).otherwise(F.length(text).cast("long")).alias("n_chars")
+    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
+
+
+def _whole_characters(data: str) -> Column:
     """Bytes as text, without the characters that were cut in two."""
     return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("�"), F.lit(""))
 
 
+@stage
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source has its share of the words.
 
@@ -67,6 +103,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(turns, docs["doc_id"].eqNullSafe(turns["id"])).select(*[docs[c] for c in docs.columns])
 
 
+@stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack the pieces into sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -86,6 +123,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for name, function in STAGES:
+        docs = materialise(function(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
