@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from memberlens.operators.groups import connected_groups
 from memberlens.operators.standardise import deduplicate
+from memberlens.session import materialise
 
 ACTIVITY_COLUMNS = ["travel_bookings", "golf_trips", "insurance_policies"]
 
@@ -150,3 +151,33 @@ def policy_overlap(policies: DataFrame, travel: DataFrame, golf: DataFrame, key:
         F.count(F.lit(1)).alias("members"), F.count_if("_travel").alias("travel_members"), F.count_if("_golf").alias("golf_members")
     )
     return policies.select("product").where("product IS NOT NULL").distinct().join(counts, "product", "left").fillna(0)
+
+
+def product_affinity(holdings: DataFrame) -> DataFrame:
+    """How often two products are held by the same member, and how much oftener than by chance.
+
+    ``holdings`` has ``key``, ``source`` and ``product``; rows with a null
+    hold nothing and repeats change nothing.  One row per pair held together,
+    the first by source and text as ``a``: members with each, with both, and
+    ``lift``, the share with both over the product of the single shares.
+
+    Members with the same products are counted together before pairs are
+    formed, so pairs grow with the number of different baskets, not of members.
+    """
+    held = holdings.dropna().distinct().groupBy("key").agg(F.sort_array(F.collect_list(F.struct("source", "product"))).alias("basket"))
+    baskets = materialise(held.groupBy("basket").agg(F.count(F.lit(1)).alias("members")), "product-baskets")
+    single = baskets.select(F.explode("basket").alias("item"), "members").groupBy("item").agg(F.sum("members").alias("members"))
+    pairs = F.expr(
+        "flatten(transform(basket, (a, i) -> transform(slice(basket, i + 2, size(basket)), b -> struct(a, b))))"
+    )
+    both = baskets.select(F.explode(pairs).alias("pair"), "members").groupBy("pair.a", "pair.b").agg(
+        F.sum("members").alias("members_both")
+    )
+    first, second = (single.select(F.col("item").alias(side), F.col("members").alias(f"members_{side}")) for side in "ab")
+    everyone = baskets.agg(F.sum("members")).scalar()
+    lift = F.col("members_both") * everyone.cast("double") / (F.col("members_a").cast("double") * F.col("members_b"))
+    return both.join(first, "a").join(second, "b").select(
+        F.col("a.source").alias("source_a"), F.col("a.product").alias("product_a"),
+        F.col("b.source").alias("source_b"), F.col("b.product").alias("product_b"),
+        "members_a", "members_b", "members_both", lift.alias("lift"),
+    )

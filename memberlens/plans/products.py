@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import year_month
 from memberlens.operators.activity import durations, member_activity, product_counts
 from memberlens.operators.activity import policy_overlap as overlap
+from memberlens.operators.activity import product_affinity as affinity
 from memberlens.operators.distributions import box_stats, value_histogram
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.standardise import deduplicate
@@ -34,6 +35,21 @@ FROM (SELECT DISTINCT product FROM insurance_policies WHERE product IS NOT NULL)
 GROUP BY p.product
 """
 
+# DuckDB statement of the pairs of products that the same members hold.
+PRODUCT_AFFINITY_SQL = """
+WITH h AS (
+  SELECT hashed_klantnummer AS k, 'travel' AS source, reiscategorie AS product FROM travel_bookings
+  UNION SELECT hashed_klantnummer, 'golf', product FROM golf_trips
+  UNION SELECT hashed_klantnummer, 'insurance', product FROM insurance_policies
+), d AS (SELECT * FROM h WHERE k IS NOT NULL AND product IS NOT NULL),
+s AS (SELECT source, product, count(*) AS n FROM d GROUP BY ALL),
+b AS (SELECT x.source AS sa, x.product AS pa, y.source AS sb, y.product AS pb, count(*) AS n
+      FROM d x JOIN d y ON x.k = y.k AND (x.source < y.source OR (x.source = y.source AND x.product < y.product)) GROUP BY ALL)
+SELECT sa AS source_a, pa AS product_a, sb AS source_b, pb AS product_b, a.n AS members_a, c.n AS members_b,
+       b.n AS members_both, b.n * (SELECT count(DISTINCT k) FROM d)::DOUBLE / (a.n::DOUBLE * c.n) AS lift
+FROM b JOIN s a ON a.source = sa AND a.product = pa JOIN s c ON c.source = sb AND c.product = pb
+"""
+
 # DuckDB statement of distinct bookings per booking month.
 BOOKING_COHORT_MONTH_SQL = """
 SELECT coalesce(strftime(boekingsdatum, '%Y-%m'), 'NaT') AS booking_month, count(*) AS bookings_count
@@ -187,3 +203,15 @@ def member_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per insurance product, the members who booked travel or golf while a policy ran."""
     return overlap(load(spark, data_dir, INSURANCE), load(spark, data_dir, TRAVEL), load(spark, data_dir, GOLF))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of travel, golf and insurance products that the same members hold."""
+    columns = {"travel": (TRAVEL, "reiscategorie"), "golf": (GOLF, "product"), "insurance": (INSURANCE, "product")}
+    travel, golf, insurance = (
+        load(spark, data_dir, table).select(
+            F.col("hashed_klantnummer").alias("key"), F.lit(source).alias("source"), F.col(product).alias("product")
+        )
+        for source, (table, product) in columns.items()
+    )
+    return affinity(travel.union(golf).union(insurance))

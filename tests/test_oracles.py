@@ -68,6 +68,7 @@ CASES = {
         products.golf_trip_duration_histogram, products.GOLF_TRIP_DURATION_HISTOGRAM_SQL
     ),
     "insurance_duration_box": (products.insurance_duration_box, products.INSURANCE_DURATION_BOX_SQL),
+    "product_affinity": (products.product_affinity, products.PRODUCT_AFFINITY_SQL),
     "policy_overlap": (products.policy_overlap, products.POLICY_OVERLAP_SQL),
     "member_activity_summary": (products.member_activity_summary, products.MEMBER_ACTIVITY_SUMMARY_SQL),
     "rfm_summary_stream": (jobs.rfm_summary_stream, jobs.RFM_SUMMARY_STREAM_SQL),
