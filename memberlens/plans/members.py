@@ -16,6 +16,7 @@ from memberlens.functions.translate import load_dictionary_json, translate_colum
 from memberlens.operators.activity import households
 from memberlens.operators.activity import household_sizes as household_table
 from memberlens.operators.approx import approx_distinct, approx_quantiles, frequent_values
+from memberlens.operators.churn import churn_scores
 from memberlens.operators.distributions import box_outliers, box_stats, histogram
 from memberlens.operators.features import correlation_matrix as correlations
 from memberlens.operators.features import encode_labels as encode
@@ -385,6 +386,14 @@ def member_churn_by_cohort(spark: SparkSession, data_dir: str, former: str = FOR
     return counted.select("year_joined", "members_count", "former_members", share).orderBy("year_joined")
 
 
+def member_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each current member is to become a former member."""
+    return churn_scores(
+        standard_members(spark, data_dir), "hashed_customer_number", "membership_type", FORMER_MEMBER_TYPE,
+        ["age", "year_joined"], ["membership_channel", "cardcolor"],
+    )
+
+
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate age quantiles (5th, 25th, 50th, 75th and 95th percentile)."""
     quantiles = approx_quantiles(standard_members(spark, data_dir), "age", AGE_QUANTILES, "age")
