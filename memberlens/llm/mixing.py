@@ -144,7 +144,8 @@ def mix_sources(
         ),
         "mix-rows",
     )
-    found = {r["source"]: (r["size"], r["n"]) for r in rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    found = {r["source"]: (r["size"], r["n"]) for r in totals}
     names = sorted(found, key=lambda s: (s is None, s or ""))
     sizes = {s: found[s][0] for s in names}
     given = weights or {s: cycle[i % len(cycle)] for i, s in enumerate(names)}
@@ -156,13 +157,17 @@ def mix_sources(
         "sid int, name string, source_size long, target double, blocks long",
     )
     bits = bucket_bits(sum(n for _, n in found.values()))
-    placed = running_total(
-        rows.select("row_id", "source", "size", "h"), "first", hash_bucket(F.col("h"), bits), ["h", "row_id"], ["source"], F.col("size")
-    ).join(sources, F.col("source").eqNullSafe(F.col("name")))
+    order, bucket = ["h", "row_id"], hash_bucket(F.col("h"), bits)
+    sized = rows.select("row_id", "source", "size", "h")
+    placed = running_total(sized, "first", bucket, order, ["source"], F.col("size")).join(
+        sources, F.col("source").eqNullSafe(F.col("name"))
+    )
     # Block b of a source begins at word floor(b * source_size / blocks).
+    first_block = "((first + 1) * blocks - 1) div source_size"
+    last_block = "((first + size) * blocks - 1) div source_size"
     cut = (
         placed.filter("size > 0")
-        .withColumn("block", F.expr("explode(sequence(((first + 1) * blocks - 1) div source_size, ((first + size) * blocks - 1) div source_size))"))
+        .withColumn("block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
         .withColumn("from", F.expr("greatest(first, (block * source_size) div blocks)"))
         .withColumn("to", F.expr("least(first + size, ((block + 1) * source_size) div blocks)"))
         .select("sid", "block", "row_id", (F.col("from") - F.col("first")).alias("start"), (F.col("to") - F.col("from")).alias("length"))
