@@ -44,21 +44,23 @@ def rank_position(n: Column, p: float, method: str = "hazen") -> Column:
     return F.least(F.greatest(h, F.lit(1.0)), n.cast("double"))
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count") -> DataFrame:
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count",
+                 weight: str | None = None) -> DataFrame:
     """``(by..., value, count)`` over rows where the value and keys are present.
 
     Nulls are left out, and so is NaN in a floating-point column, since it
-    has no place in an ordering.
+    has no place in an ordering.  ``weight`` names a column that says how
+    many rows each row stands for.
     """
     keys = list(by)
     kept = df.dropna(subset=keys + [value])
     if isinstance(df.schema[value].dataType, (FloatType, DoubleType)):
         kept = kept.where(~F.isnan(value))
-    return kept.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name))
+    return kept.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(count_name))
 
 
 def settled_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str = "count",
-                   settle: bool = True) -> DataFrame:
+                   settle: bool = True, weight: str | None = None) -> DataFrame:
     """:func:`value_counts`, computed once and checkpointed.
 
     The counts feed several branches (ranks, whiskers, outliers, bounds);
@@ -68,7 +70,7 @@ def settled_counts(df: DataFrame, value: str, by: Sequence[str] = (), count_name
     ``settle=False`` when the input is already a written table, cheap to
     read again.
     """
-    counts = value_counts(df, value, by, count_name)
+    counts = value_counts(df, value, by, count_name, weight)
     if not settle:
         return counts
     work_dir(df.sparkSession)
@@ -155,7 +157,7 @@ def _fences(quarts: DataFrame) -> DataFrame:
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen",
-              settle: bool = True) -> DataFrame:
+              settle: bool = True, weight: str | None = None) -> DataFrame:
     """Box-plot statistics of ``value``, overall or per group.
 
     Columns: the keys, then ``n, min, whisker_low, q1, median, q3,
@@ -163,10 +165,10 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "
     :func:`rank_position`); the whiskers are the furthest values within 1.5
     interquartile ranges of the box.  Null values, NaN and null keys are
     left out; without keys there is always exactly one row.  ``settle``
-    is passed to :func:`settled_counts`.
+    and ``weight`` are passed to :func:`settled_counts`.
     """
     keys = list(by)
-    counts = settled_counts(df, value, keys, settle=settle)
+    counts = settled_counts(df, value, keys, settle=settle, weight=weight)
     quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
     joined = _on(counts, quarts, keys)
@@ -181,10 +183,10 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "
 
 
 def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "hazen",
-                 count_name: str = "members_count", settle: bool = True) -> DataFrame:
+                 count_name: str = "members_count", settle: bool = True, weight: str | None = None) -> DataFrame:
     """Distinct values beyond the whiskers, with their row counts."""
     keys = list(by)
-    counts = settled_counts(df, value, keys, settle=settle)
+    counts = settled_counts(df, value, keys, settle=settle, weight=weight)
     quarts = _fences(quartiles(cumulative_counts(counts, value, keys), value, keys, method=method))
     v = F.col(value)
     whiskers = _on(counts, quarts, keys).groupBy(*keys).agg(
@@ -198,7 +200,8 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), method: str
 
 
 def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "members_count",
-              start: float | None = None, width: float | None = None, settle: bool = True) -> DataFrame:
+              start: float | None = None, width: float | None = None, settle: bool = True,
+              weight: str | None = None) -> DataFrame:
     """Equal-width histogram of ``value``; empty bins are omitted.
 
     By default there are ``bins`` bins between the least and greatest
@@ -212,7 +215,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, count_name: str = "memb
     come from those counts as one global aggregate attached to every row,
     so only small tables are shuffled.
     """
-    counts = settled_counts(df, value, (), "_cnt", settle=settle)
+    counts = settled_counts(df, value, (), "_cnt", settle=settle, weight=weight)
     x = F.col(value)
     if start is not None or width is not None:
         if start is None or width is None or width <= 0:

@@ -48,13 +48,15 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None, with_row_co
     return counts if with_row_count else counts.drop("row_count")
 
 
-def schema_profile(df: DataFrame) -> DataFrame:
+def schema_profile(df: DataFrame, nulls: DataFrame | None = None) -> DataFrame:
     """``(position, column_name, dtype, non_null, row_count)`` per column.
 
     ``position`` counts from 0 in table order; ``dtype`` is Spark's type
-    name; ``non_null`` leaves out nulls and NaN.
+    name; ``non_null`` leaves out nulls and NaN.  ``nulls`` can pass the
+    table's :func:`null_counts` with row count, if they are known already.
     """
-    counts = _per_column(df, {c: F.count_if(~_missing(df, c)) for c in df.columns}, "non_null")
+    nulls = null_counts(df, with_row_count=True) if nulls is None else nulls
+    counts = nulls.withColumn("non_null", F.col("row_count") - F.col("null_count"))
     types = F.create_map(*[x for c, t in df.dtypes for x in (F.lit(c), F.lit(t))])
     positions = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(c), F.lit(i))])
     return counts.select(
@@ -66,10 +68,10 @@ def schema_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (column, value) cell of the named string columns."""
-    return df.select(*[F.col(c).cast("string") for c in columns]).unpivot(
-        [], list(columns), "column_name", "value"
+def _long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (column, value) cell of the named string columns, with the columns in ``keep``."""
+    return df.select(*keep, *[F.col(c).cast("string") for c in columns]).unpivot(
+        list(keep), list(columns), "column_name", "value"
     )
 
 
@@ -78,13 +80,17 @@ def category_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _long(df, columns).distinct()
 
 
-def category_counts(df: DataFrame, columns: Sequence[str], count_name: str = "members_count") -> DataFrame:
-    """``(column_name, value, count)`` over non-null values of each column."""
+def category_counts(df: DataFrame, columns: Sequence[str], count_name: str = "members_count",
+                    weight: str | None = None) -> DataFrame:
+    """``(column_name, value, count)`` over non-null values of each column.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
     return (
-        _long(df, columns)
+        _long(df, columns, [weight] if weight else [])
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias(count_name))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(count_name))
     )
 
 

@@ -334,9 +334,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_correlations(standard_members(spark, data_dir))
 
 
-def count_correlations(members: DataFrame) -> DataFrame:
-    """The correlation matrix of standard member rows, read once."""
-    counts = members.groupBy(*CORRELATION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+def count_correlations(members: DataFrame, weight: str | None = None) -> DataFrame:
+    """The correlation matrix of standard member rows, or of counted ones, read once."""
+    counts = members.groupBy(*CORRELATION_COLUMNS).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("rows"))
     counts = materialise(counts, "correlation-counts")
     encoded = encode(counts, fit_labels(counts, CATEGORY_COLUMNS))
     return correlations(encoded, CORRELATION_COLUMNS, weight="rows")

@@ -23,7 +23,6 @@ from memberlens.operators.profile import (
     category_values as values_of,
     null_counts as nulls_of,
     schema_profile as schema_of,
-    top_values,
 )
 from memberlens.operators.standardise import CATEGORY_COLUMNS, add_join_date_parts
 from memberlens.plans.members import TRANSLATED_MEMBERS_SQL, count_correlations
@@ -111,6 +110,8 @@ def category_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_of(category_counts(spark, data_dir))
 
 
+# How many member rows a counted row stands for.
+ROWS = "rows"
 # Box statistics of age in the profile: overall and per category column.
 AGE_BOX_SECTIONS = {
     "age_box": None,
@@ -126,10 +127,10 @@ COHORT_SECTIONS = {
 }
 
 
-def _age_boxes(members: DataFrame, settle: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+def _age_boxes(members: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """All age box sections and the overall outliers from one computation.
 
-    Every member row is repeated once per section, tagged with the section
+    Every counted row is repeated once per section, tagged with the section
     and its group value (the category, or ``all`` overall), and a single
     grouped box computation covers all of them: one aggregation, one
     ranking and one whisker pass instead of one per section.
@@ -139,9 +140,9 @@ def _age_boxes(members: DataFrame, settle: bool = True) -> tuple[dict[str, DataF
                  (F.lit("all") if column is None else F.col(column)).alias("_group"))
         for section, column in AGE_BOX_SECTIONS.items()
     ]
-    tagged = members.select("age", F.inline(F.array(*tags)))
+    tagged = members.select("age", ROWS, F.inline(F.array(*tags)))
     keys = ["_section", "_group"]
-    boxes = box_stats(tagged, "age", keys, settle=settle)
+    boxes = box_stats(tagged, "age", keys, settle=False, weight=ROWS)
     sections = {}
     for section, column in AGE_BOX_SECTIONS.items():
         rows = boxes.where(F.col("_section") == section)
@@ -149,7 +150,7 @@ def _age_boxes(members: DataFrame, settle: bool = True) -> tuple[dict[str, DataF
             sections[section] = rows.select(*BOX_COLUMNS)
         else:
             sections[section] = rows.select(F.col("_group").alias(column), *BOX_COLUMNS)
-    outliers = box_outliers(tagged.where(F.col("_section") == "age_box"), "age", keys, settle=settle)
+    outliers = box_outliers(tagged.where(F.col("_section") == "age_box"), "age", keys, settle=False, weight=ROWS)
     return sections, outliers.select("age", "members_count")
 
 
@@ -162,7 +163,7 @@ def _cohorts(members: DataFrame) -> dict[str, DataFrame]:
     columns = sorted({c for keys in COHORT_SECTIONS.values() for c in keys})
     sets = [[F.col(c) for c in keys] for keys in COHORT_SECTIONS.values()]
     counted = members.groupingSets(sets, *columns).agg(
-        F.count(F.lit(1)).alias("members_count"), F.grouping_id().alias("_set")
+        F.sum(ROWS).alias("members_count"), F.grouping_id().alias("_set")
     )
     sections = {}
     for section, keys in COHORT_SECTIONS.items():
@@ -175,33 +176,41 @@ def _cohorts(members: DataFrame) -> dict[str, DataFrame]:
     return sections
 
 
-def profile_tables(translated: DataFrame, written: bool = False) -> dict[str, DataFrame]:
+def profile_tables(translated: DataFrame) -> dict[str, DataFrame]:
     """Every table of the member profile, from the translated member rows.
 
     ``translated`` holds the distinct, renamed and recoded rows with the
-    join date still text; column statistics are taken there, the rest
-    after parsing the date.  Sections that share work (the four age boxes,
-    the three cohorts) are computed together.  ``written`` says the input
-    is a written table, cheap to read again, so the distribution sections
-    need not checkpoint their counts.
+    join date still text.  It is read twice: for the missing values of every
+    column, and to count its rows per combination of age, join month and
+    categories and per postcode.  Both results are small and written once, and
+    every table comes from them.
     """
-    members = add_join_date_parts(translated)
-    labels = fit_labels(members, CATEGORY_COLUMNS)
-    counts = counts_of(translated, CATEGORY_COLUMNS)
-    boxes, outliers = _age_boxes(members, settle=not written)
+    nulls = materialise(nulls_of(translated, with_row_count=True), "profile-nulls")
+    features = ["age", "year_joined", "year_month_joined", *CATEGORY_COLUMNS]
+    sets = [[F.col(c) for c in features], [F.col("postcode")]]
+    counted = add_join_date_parts(translated).groupingSets(sets, *features, "postcode").agg(
+        F.count(F.lit(1)).alias(ROWS), F.grouping("postcode").alias("_features")
+    )
+    counted = materialise(counted, "profile-counts")
+    members = counted.where("_features = 1").select(*features, ROWS)
+    postcodes = counted.where("_features = 0 AND postcode IS NOT NULL")
+    counts = counts_of(members, CATEGORY_COLUMNS, weight=ROWS)
+    boxes, outliers = _age_boxes(members)
     return {
-        "schema_profile": schema_of(translated),
-        "null_counts": nulls_of(translated),
-        "category_values": values_of(translated, CATEGORY_COLUMNS),
+        "schema_profile": schema_of(translated, nulls),
+        "null_counts": nulls.drop("row_count"),
+        "category_values": values_of(members, CATEGORY_COLUMNS),
         "category_counts": counts,
         "category_order": order_of(counts),
         **_cohorts(members),
-        "age_histogram": histogram(members, "age", bins=30, settle=not written),
+        "age_histogram": histogram(members, "age", bins=30, settle=False, weight=ROWS),
         **boxes,
         "age_outliers": outliers,
-        "label_codes": labels,
-        "correlation_matrix": count_correlations(members),
-        "top_postcodes": top_values(members, "postcode", k=20),
+        "label_codes": fit_labels(members, CATEGORY_COLUMNS),
+        "correlation_matrix": count_correlations(members, ROWS),
+        "top_postcodes": postcodes.orderBy(F.desc(ROWS), "postcode").limit(20).select(
+            "postcode", F.col(ROWS).alias("members_count")
+        ),
     }
 
 
@@ -239,14 +248,11 @@ def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole member profile as one long table ``(section, item, metric, value)``.
 
     ``section`` names the statistic (for example ``age_box_by_type``),
-    ``item`` its key values joined by ``|`` and ``metric`` the measure.  The
-    translated member table is written once to the shared work folder and
-    every section reads that copy.  A table with no measure (the distinct
+    ``item`` its key values joined by ``|`` and ``metric`` the measure.  A table with no measure (the distinct
     category values) lists its items with metric ``present``.
     """
-    translated = materialise(translated_members(spark, data_dir), "member-profile-input")
     parts = []
-    for section, table in profile_tables(translated, written=True).items():
+    for section, table in profile_tables(translated_members(spark, data_dir)).items():
         keys = PROFILE_KEYS[section]
         if len(keys) == len(table.columns):
             table = table.withColumn("present", F.lit(1))
@@ -261,13 +267,11 @@ CONCURRENT_WRITES = 4
 def write_member_profile(spark: SparkSession, data_dir: str, output_dir: str) -> list[str]:
     """Write every profile table as Parquet under ``output_dir/<section>``.
 
-    The translated member table is written once to the shared work folder
-    first.  The sections are independent jobs, submitted a few at a time
+    The sections are independent jobs, submitted a few at a time
     so small ones share the cluster instead of queueing.  Returns the
     sections written.
     """
-    translated = materialise(translated_members(spark, data_dir), "member-profile-input")
-    tables = profile_tables(translated, written=True)
+    tables = profile_tables(translated_members(spark, data_dir))
     target = output_dir.rstrip("/")
 
     def write(section: str) -> str:

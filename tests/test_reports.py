@@ -22,7 +22,16 @@ def test_member_profile_holds_every_section(spark, odd):
 def test_written_profile_tables(spark, odd, scratch):
     written = profile.write_member_profile(spark, odd, scratch)
     assert set(written) == set(profile.PROFILE_KEYS)
-    assert spark.read.parquet(f"{scratch}/top_postcodes").count() == 20
+    single = {
+        "top_postcodes": members.top_postcodes, "correlation_matrix": members.correlation_matrix,
+        "cohort_month": members.cohort_month, "cohort_year_type": members.cohort_year_type,
+        "age_histogram": members.age_histogram, "age_box_by_type": members.age_box_by_type,
+        "category_order": profile.category_order, "schema_profile": profile.schema_profile,
+        "null_counts": profile.null_counts, "label_codes": members.label_codes,
+    }
+    for name, query in single.items():
+        table, wanted = spark.read.parquet(f"{scratch}/{name}"), query(spark, odd)
+        assert sorted(map(str, table.collect())) == sorted(map(str, wanted.select(table.columns).collect())), name
 
 
 def test_valuation_scores_every_member_once(spark, odd):
