@@ -18,10 +18,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.order import bucket_bits, hash_bucket, running_total, shuffle_key
+from memberlens.llm.order import bucket_bits, hash_bucket, running_total
 from memberlens.session import materialise
 
 ROUNDS = 8
@@ -135,6 +135,11 @@ def pack_lengths(histogram: Mapping[int, int], capacity: int) -> Packing:
     return packing
 
 
+def _scatter(number: Column) -> Column:
+    """Distinct longs for distinct numbers below 2**63, spread evenly: their bits in reverse order."""
+    return F.conv(F.reverse(F.lpad(F.bin(number), 64, "0")), 2, -10).cast("long")
+
+
 def pack_pieces(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
     """Give every piece a sequence and an offset in it.
 
@@ -151,7 +156,7 @@ def pack_pieces(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
         pieces.select(
             F.struct("*").alias("row"),
             F.col(length).cast("long").alias("length"),
-            shuffle_key(0, F.monotonically_increasing_id()).alias("h"),
+            _scatter(F.monotonically_increasing_id()).alias("h"),
         ),
         "pack-pieces",
     )
@@ -159,7 +164,9 @@ def pack_pieces(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
     plan = pack_lengths(histogram, capacity)
     runs = np.array(sorted(plan.runs), dtype=np.int64).reshape(-1, 5)
     shared = pieces.sparkSession.sparkContext.broadcast(runs)
-    ranked = running_total(rows, "rank", hash_bucket(F.col("h"), bucket_bits(sum(histogram.values()))), ["h"], ["length"])
+    # Only lengths are ranked; what else the pieces carry, such as their ids, moves once.
+    bucket = hash_bucket(F.col("h"), bucket_bits(sum(histogram.values())))
+    ranked = running_total(rows.select("length", "h"), "rank", bucket, ["h"], ["length"])
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
@@ -172,4 +179,5 @@ def pack_pieces(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
         )
 
     kept = [f"row.`{c}`" for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
-    return ranked.withColumn("place", place("length", "rank")).select(*kept, "place.sequence_id", "place.offset")
+    placed = ranked.select("h", place("length", "rank").alias("place"))
+    return rows.select("row", "h").join(placed, "h").select(*kept, "place.sequence_id", "place.offset")

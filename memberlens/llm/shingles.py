@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIGNATURE = 64
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 19
 ROWS_AT_ONCE = 1 << 14
 ODD = np.uint64(0x9E3779B97F4A7C15)
 # One odd multiplier and one offset for each place of a signature.

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
 BATCH_CHARS = 1 << 22
 WORDS_AT_ONCE = 500
 # A character with a single id of its own that texts hardly ever hold.
