@@ -47,6 +47,11 @@ NOTICES = (
     Template("cc0", "cc0 1 0 universal"),
     Template("gpl-2", "gnu general public license version 2"),
     Template("gpl-3", "gnu general public license version 3"),
+    # Notices at the head of source files name the version behind the publisher.
+    Template("gpl-2", "gnu general public license as published by the free software foundation either version 2"),
+    Template("gpl-2", "gnu general public license as published by the free software foundation version 2"),
+    Template("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
+    Template("gpl-3", "gnu general public license as published by the free software foundation version 3"),
     Template("lgpl", "gnu lesser general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy",
              "of this software and associated documentation files"),

@@ -46,6 +46,28 @@ def test_finds_notices_inside_other_text(spark, no_docs):
     assert scan_licences(no_docs, "text", ["doc_id"]).count() == 0
 
 
+def test_finds_gpl_notices_of_source_files(spark):
+    or_later = """
+ * This program is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation{stop} either version {version} of the License, or
+ * (at your option) any later version.
+ */"""
+    only = """
+# This program is free software; you can redistribute it and/or modify it under the terms of the
+# GNU General Public License as published by the Free Software Foundation; version {version} of the License.
+"""
+    texts = [
+        ("gpl-2", or_later.format(mark=";", stop=";", version=2)),
+        ("gpl-3", or_later.format(mark=":", stop=",", version=3)),
+        ("gpl-2", only.format(version=2)),
+        ("gpl-3", only.format(version=3)),
+    ]
+    found = scan_licences(spark.createDataFrame(texts, "label string, text string"), "text", ["label"]).collect()
+    assert len(found) == len(texts)
+    assert all(r["labels"] == [r["row"]["label"]] and r["score"] == 1 for r in found)
+
+
 def test_languages_of_unseen_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     unseen = F.col("doc_id") % 3 == 0
