@@ -4,16 +4,18 @@ Only the lengths matter for a good packing, so the problem is solved on
 their histogram, whose size does not grow with the corpus.  A configuration
 is a set of lengths that fits one sequence; the linear program asks how often
 to use each so that every length is covered.  Multiplicative weights solve
-it: a length that lags behind becomes worth more, and knapsack dynamic
-programming finds the most valuable configurations.  Whole multiples of
-these are kept, and what rounding leaves goes where it fits best.
+it: a length loses worth as it is covered, and knapsack dynamic programming
+finds the most valuable configurations.  Whole multiples of these are kept,
+and what rounding leaves goes where it fits best.  The same prices bound the
+number of sequences from below, so the search ends once a plan is proven best.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,8 +26,13 @@ from pyspark.sql import functions as F
 from memberlens.llm.order import bucket_bits, hash_bucket, running_total
 from memberlens.session import materialise
 
-ROUNDS = 8
-LEARNING_RATE = 0.5
+# A solution averages over 1, 2, 4, ... rounds; later ones start from better prices.
+AVERAGES = 6
+LEARNING_RATE = 0.1
+# Configurations worth this share of the most valuable one are used in the same round.
+NEARLY_BEST = 0.98
+
+Configuration = tuple[tuple[int, int], ...]
 
 
 def price_fills(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,33 +112,89 @@ class Packing:
                             insort(rooms, room_left)
                         self.open.setdefault(room_left, []).append((first, n))
 
+    def fit_first(self) -> None:
+        """First fit, longest first: every piece goes into the earliest sequence with room for it."""
+        rooms: list[tuple[int, int, int]] = []
+        for length in np.flatnonzero(self.left)[::-1].tolist():
+            at = 0
+            while left := int(self.left[length]):
+                at = next((i for i in range(at, len(rooms)) if rooms[i][0] >= length), len(rooms))
+                if at == len(rooms):
+                    new = -(-left // (self.capacity // length))
+                    rooms.append((self.capacity, self.sequences, new))
+                    self.sequences += new
+                room, sequence, count = rooms[at]
+                each = min(room // length, left)
+                full = min(left // each, count)
+                self.put(length, each, sequence, full, self.capacity - room)
+                parts = (room - each * length, sequence, full), (room, sequence + full, count - full)
+                rooms[at : at + 1] = [part for part in parts if part[0] and part[2]]
+
+
+def fractional_plans(demand: np.ndarray, capacity: int) -> Iterator[tuple[float, dict[Configuration, float]]]:
+    """Solve the linear program in rounds of multiplicative weights.
+
+    Every round gives a number of sequences that no packing can go below,
+    and every completed average how often to use each configuration.
+    """
+    lengths = np.flatnonzero(demand)
+    pieces, tokens = demand.tolist(), int(demand @ np.arange(capacity + 1))
+    values = np.full(capacity + 1, -np.inf)
+    values[lengths] = lengths / capacity
+    for average in range(AVERAGES):
+        used: dict[Configuration, float] = defaultdict(float)
+        for _ in range(1 << average):
+            best, first = price_fills(values)
+            least, firsts, worth = NEARLY_BEST * best[-1], first.tolist(), values.tolist()
+            bound = float(demand[lengths] @ values[lengths] / best[-1])
+            yield bound, {}
+            for length in lengths[values[lengths] + best[capacity - lengths] >= least][::-1].tolist():
+                fill, room = Counter({length: 1}), capacity - length
+                while pick := firsts[room]:
+                    fill[pick] += 1
+                    room -= pick
+                # Configurations used before in this round may have made it too cheap.
+                if sum(worth[l] * n for l, n in fill.items()) < least:
+                    continue
+                count = min(pieces[l] / n for l, n in fill.items())
+                used[tuple(sorted(fill.items()))] += count
+                for l, n in fill.items():
+                    worth[l] *= math.exp(-LEARNING_RATE * count * n / pieces[l])
+            values = np.array(worth) / max(worth)
+        share = tokens / sum(count * l * n for fill, count in used.items() for l, n in fill)
+        yield bound, {fill: count * share for fill, count in used.items()}
+
+
+def round_down(plan: Mapping[Configuration, float], demand: np.ndarray, capacity: int) -> Packing:
+    """Use every configuration a whole number of times, the most frequent first, and fit in the rest."""
+    packing = Packing(capacity, demand.copy())
+    for fill, wanted in sorted(plan.items(), key=lambda item: (-item[1], item[0])):
+        count = min(int(wanted + 1e-6), *(int(packing.left[l]) // n for l, n in fill))
+        if count > 0:
+            packing.use(dict(fill), count)
+    packing.fit_rest()
+    return packing
+
 
 def pack_lengths(histogram: Mapping[int, int], capacity: int) -> Packing:
-    """Plan sequences for ``histogram`` (pieces per length, each at most ``capacity``)."""
+    """Plan sequences for ``histogram`` (pieces per length, each at most ``capacity``).
+
+    The plan never needs more sequences than the first-fit rule, longest
+    pieces first.
+    """
     demand = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in histogram.items():
         demand[length] = count
     packing = Packing(capacity, demand.copy())
-    worth = np.arange(capacity + 1) / capacity
-    for turn in range(ROUNDS):
-        lengths = np.flatnonzero(packing.left)
-        if not len(lengths):
+    packing.fit_first()
+    if not packing.sequences:
+        return packing
+    packing = min(round_down({}, demand, capacity), packing, key=lambda p: p.sequences)
+    for bound, plan in fractional_plans(demand, capacity):
+        if plan:
+            packing = min(packing, round_down(plan, demand, capacity), key=lambda p: p.sequences)
+        if packing.sequences <= math.ceil(bound * (1 - 1e-9)):
             break
-        # Lengths that lag behind the average gain worth.
-        behind = packing.left[lengths] / demand[lengths]
-        values = np.full(capacity + 1, -np.inf)
-        values[lengths] = worth[lengths] * np.exp(LEARNING_RATE * (behind - behind.mean()))
-        first = price_fills(values)[1].tolist()
-        for length in lengths[::-1]:
-            share = -(-int(packing.left[length]) // (ROUNDS - turn))
-            configuration, room = Counter({int(length): 1}), capacity - int(length)
-            while pick := first[room]:
-                configuration[pick] += 1
-                room -= pick
-            count = min(share, *(int(packing.left[l]) // n for l, n in configuration.items()))
-            if count > 0:
-                packing.use(configuration, count)
-    packing.fit_rest()
     return packing
 
 

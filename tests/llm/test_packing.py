@@ -72,7 +72,7 @@ def test_every_packing_is_whole_and_tight(histogram):
             assert offset == end
             end += length
         assert end <= CAPACITY
-    assert packing.sequences <= 1.15 * first_fit(histogram) + 1
+    assert packing.sequences <= first_fit(histogram)
 
 
 def first_fit(histogram: dict[int, int]) -> int:
@@ -88,6 +88,12 @@ def first_fit(histogram: dict[int, int]) -> int:
     return len(rooms)
 
 
+def test_few_lengths_fill_sequences_together():
+    assert pack_lengths({1500: 20_000, 1000: 10_000}, 4096).sequences == 10_000
+    # First fit needs 21,667 sequences here.
+    assert pack_lengths({1400: 30_000, 1300: 20_000, 700: 10_000}, 4096).sequences == 20_000
+
+
 def test_equal_and_missing_rows_are_packed_apart(spark):
     df = spark.createDataFrame([(1, 40)] * 9 + [(None, 20)] * 9 + [(2, 64), (3, 4)], "id long, length int")
     found = pack_pieces(df, "length", CAPACITY).collect()
