@@ -10,6 +10,7 @@ gives each language's score.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 GRAM_BYTES = 4
 CELL_BITS = 20
+WORD_BITS = 64
 # Odd multipliers that spread a sequence over the cells, one for each probe.
 PROBES = (0x9E3779B1, 0x85EBCA77)
 LETTER = re.compile(r"[^\W\d_]")
@@ -58,7 +60,11 @@ def _groups(*columns: pa.Array) -> Iterator[list[list]]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``l`` of a cell belongs to ``languages[l]``; ``mistakes[l]`` is that filter's false-positive rate."""
+    """Filters of any number of languages, 64 to a row of ``cells``.
+
+    Bit ``l % 64`` of row ``l // 64`` belongs to ``languages[l]``;
+    ``mistakes[l]`` is that filter's false-positive rate.
+    """
 
     languages: tuple[str, ...]
     cells: np.ndarray
@@ -67,18 +73,19 @@ class LanguageFilters:
     def scores(self, texts: list[str]) -> np.ndarray:
         """Share of each text's sequences known to each language, corrected for mistakes."""
         codes, starts = _grams(texts)
-        known = self.cells[_cells(codes, PROBES[0])]
-        for probe in PROBES[1:]:
-            known &= self.cells[_cells(codes, probe)]
+        places = [_cells(codes, probe) for probe in PROBES]
         ends = np.append(starts[1:], len(codes) + GRAM_BYTES - 1)
         n = ends - starts - 3
         # Sequences that begin in the spaces between texts reach into the next text.
         between = (ends[:, None] - np.arange(1, GRAM_BYTES)).ravel()
-        known[between[between < len(codes)]] = 0
-        hits = np.stack(
-            [np.add.reduceat((known >> np.uint64(l)) & np.uint64(1), starts) for l in range(len(self.languages))], axis=1
-        )
-        share = hits / np.maximum(n, 1)[:, None]
+        between = between[between < len(codes)]
+        hits = []
+        for cells in self.cells:
+            known = np.bitwise_and.reduce([cells[place] for place in places])
+            known[between] = 0
+            for bit in range(min(WORD_BITS, len(self.languages) - len(hits))):
+                hits.append(np.add.reduceat((known >> np.uint64(bit)) & np.uint64(1), starts))
+        share = np.stack(hits, axis=1) / np.maximum(n, 1)[:, None]
         return np.clip((share - self.mistakes) / (1 - self.mistakes), 0, 1)
 
 
@@ -90,8 +97,8 @@ def fit_languages(
     The sample is drawn by a seeded hash of ``key`` and reads its texts
     whole.  A sequence enters a language's filter if it makes up at least
     ``min_share`` of that language and is not three times as common in
-    another; so a filter holds at most ``1 / min_share`` sequences.  Up to
-    64 languages fit; rows with null text or label are left out.
+    another; so a filter holds at most ``1 / min_share`` sequences.  Every
+    label counts as a language; rows with null text or label are left out.
     """
     spark = df.sparkSession
     labelled = df.select(
@@ -100,40 +107,41 @@ def fit_languages(
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = tuple(sorted(counts))
     if not languages:
-        return LanguageFilters((), np.zeros(1 << CELL_BITS, np.uint64), np.zeros(0))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; the filters hold 64")
-    sample = F.lit(False)
-    for lang in languages:
-        share = min(1.0, docs_per_language / counts[lang])
-        sample = sample | ((F.col("lang") == lang) & (F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30))))
+        return LanguageFilters((), np.zeros((0, 1 << CELL_BITS), np.uint64), np.zeros(0))
+    limits = [(lang, bit, int(min(1.0, docs_per_language / counts[lang]) * (1 << 30))) for bit, lang in enumerate(languages)]
+    limits = F.broadcast(spark.createDataFrame(limits, "lang string, bit int, below long"))
+    sample = labelled.join(limits, "lang").filter(F.pmod("h", F.lit(1 << 30)) < F.col("below"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for langs, texts in _groups(batch.column(0), batch.column(1)):
-                for lang in set(langs):
-                    codes, _ = _grams([t for own, t in zip(langs, texts) if own == lang])
+            for bits, texts in _groups(batch.column(0), batch.column(1)):
+                own: dict[int, list[str]] = defaultdict(list)
+                for bit, value in zip(bits, texts):
+                    own[bit].append(value)
+                for bit, values in own.items():
+                    codes, _ = _grams(values)
                     found, n = np.unique(codes, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
+                        [pa.array([bit] * len(found), pa.int32()), pa.array(found.astype(np.int64)), pa.array(n)], ["bit", "gram", "n"]
                     )
 
-    grams = labelled.filter(sample).select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
-    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    share = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for item in totals.items() for x in item]), F.col("lang"))
-    common = grams.withColumn("share", share).filter(F.col("share") >= min_share).collect()
-    most: dict[int, float] = {}
-    for row in common:
-        most[row["gram"]] = max(most.get(row["gram"], 0.0), row["share"])
-    cells = np.zeros(1 << CELL_BITS, np.uint64)
+    grams = sample.select("bit", "text").mapInArrow(count, "bit int, gram long, n long")
+    grams = grams.groupBy("bit", "gram").agg(F.sum("n").alias("n"))
+    totals = [(r["bit"], r["total"]) for r in grams.groupBy("bit").agg(F.sum("n").alias("total")).collect()]
+    totals = F.broadcast(spark.createDataFrame(totals, "bit int, total long"))
+    common = grams.join(totals, "bit").select("bit", "gram", (F.col("n") / F.col("total")).alias("share"))
+    bits, codes, shares = (c.to_numpy() for c in common.filter(F.col("share") >= min_share).toArrow().columns)
+    distinct, which = np.unique(codes, return_inverse=True)
+    most = np.zeros(len(distinct))
+    np.maximum.at(most, which, shares)
+    own = shares * 3 > most[which]
+    bits, codes = bits[own], codes[own].astype(np.uint32)
+    cells = np.zeros((-(-len(languages) // WORD_BITS), 1 << CELL_BITS), np.uint64)
+    for probe in PROBES:
+        np.bitwise_or.at(cells, (bits // WORD_BITS, _cells(codes, probe)), np.uint64(1) << (bits % WORD_BITS).astype(np.uint64))
     mistakes = []
-    for bit, lang in enumerate(languages):
-        own = [r["gram"] for r in common if r["lang"] == lang and r["share"] * 3 > most[r["gram"]]]
-        codes = np.array(own, dtype=np.uint32)
-        for probe in PROBES:
-            np.bitwise_or.at(cells, _cells(codes, probe), np.uint64(1 << bit))
-        filled = np.count_nonzero(cells & np.uint64(1 << bit)) / len(cells)
+    for bit in range(len(languages)):
+        filled = np.count_nonzero(cells[bit // WORD_BITS] & np.uint64(1 << bit % WORD_BITS)) / (1 << CELL_BITS)
         mistakes.append(filled ** len(PROBES))
     return LanguageFilters(languages, cells, np.array(mistakes))
 

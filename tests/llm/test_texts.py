@@ -76,6 +76,19 @@ def test_languages_of_unseen_documents(spark, sf001):
     assert right > 0.97
 
 
+def test_tells_many_languages_apart(spark):
+    # Made-up languages of 30 words each.
+    draw, texts = random.Random(2), []
+    for number in range(150):
+        own = words(1000 + number, 30).split()
+        texts += [(f"l{number}", " ".join(draw.choices(own, k=60))) for _ in range(3)]
+    df = spark.createDataFrame(texts, "lang string, text string")
+    filters = fit_languages(df, "text", "lang", "text")
+    assert len(filters.languages) == 150
+    found = identify_language(df, "text", filters, ["lang"]).collect()
+    assert len(found) == len(texts) and all(r["lang_pred"] == r["row"]["lang"] for r in found)
+
+
 def test_odd_texts_have_no_language(odd_docs, no_docs):
     filters = fit_languages(odd_docs, "text", "lang", "doc_id")
     assert set(filters.languages) == {"en", "de", "fr"}
