@@ -23,6 +23,9 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 DICTIONARY_BYTES = 1 << 15
 SAMPLE_BYTES = 1 << 20
+# A long record gives several samples, but leaves room for those of others.
+RECORD_SAMPLE_BYTES = 1 << 16
+PART_BYTES = 1 << 13
 LEVEL = 3
 MIN_SHARED_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -50,18 +53,20 @@ def page_record(page: dict, date: str) -> bytes:
 
 def build_dictionary(records: list[bytes]) -> bytes | None:
     """A dictionary for these records, or none if they are too few or too short for one."""
+    samples = [record[:RECORD_SAMPLE_BYTES] for record in records]
+    parts = [sample[at : at + PART_BYTES] for sample in samples for at in range(0, len(sample), PART_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=256, d=8).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts, k=256, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return None
 
 
 def archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive; the dictionary is built from its first ``SAMPLE_BYTES``."""
+    """The frames of one archive; the dictionary is built from ``SAMPLE_BYTES`` of its first records."""
     first, size = [], 0
     for record in records:
         first.append(record)
-        size += len(record)
+        size += min(len(record), RECORD_SAMPLE_BYTES)
         if size >= SAMPLE_BYTES:
             break
     if not first:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import zstandard
-from memberlens.llm.warc import DICTIONARY_MAGIC, read_archives, write_archives
+from memberlens.llm.warc import DICTIONARY_MAGIC, SAMPLE_BYTES, archive_frames, read_archives, write_archives
 from tests.llm.conftest import words
 
 
@@ -51,6 +51,18 @@ def test_archives_begin_with_their_dictionary(spark, tmp_path):
     assert record.startswith(b"WARC/1.1\r\n") and record.count(b"WARC-Record-ID") == 1
 
 
+def test_short_records_share_a_dictionary_behind_a_long_one():
+    frame = words(0, 200)
+    records = [words(1, 250_000).encode(), *(f"{frame} {words(i, 20)}".encode() for i in range(2, 50))]
+    assert len(records[0]) > SAMPLE_BYTES
+    dictionary, *frames = archive_frames(iter(records))
+    assert dictionary[:4] == DICTIONARY_MAGIC.to_bytes(4, "little")
+    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary[8:]))
+    assert [reader.decompress(frame) for frame in frames] == records
+    alone = zstandard.ZstdCompressor()
+    assert sum(map(len, frames[1:])) < sum(len(alone.compress(r)) for r in records[1:]) / 2
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/archives")
     assert read_archives(spark, f"{tmp_path}/archives").count() == 0
