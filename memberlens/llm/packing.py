@@ -5,9 +5,10 @@ their histogram, whose size does not grow with the corpus.  A configuration
 is a set of lengths that fits one sequence; the linear program asks how often
 to use each so that every length is covered.  Multiplicative weights solve
 it: a length loses worth as it is covered, and knapsack dynamic programming
-finds the most valuable configurations.  Whole multiples of these are kept,
-and what rounding leaves goes where it fits best.  The same prices bound the
-number of sequences from below, so the search ends once a plan is proven best.
+finds the most valuable configurations.  These are rounded to whole numbers of
+sequences, and only the pieces that rounding leaves go where they fit best.
+The same prices bound the number of sequences from below, so the search ends
+once a plan is proven best.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +32,12 @@ AVERAGES = 6
 LEARNING_RATE = 0.1
 # Configurations worth this share of the most valuable one are used in the same round.
 NEARLY_BEST = 0.98
+# The shortest pieces, with this share of all tokens, are left out of the linear
+# program, and so is this share of the others when it is rounded.
+SMALL_TOKENS = 0.1
+LARGE_REST = 0.15
+# Share of the pieces at hand that a turn of knapsacks must place for another to follow.
+LEAST_GAIN = 0.004
 
 Configuration = tuple[tuple[int, int], ...]
 
@@ -62,17 +69,19 @@ class Packing:
     """
 
     capacity: int
-    left: np.ndarray
-    ranks: np.ndarray = field(init=False)
+    left: list[int]
+    ranks: list[int] = field(init=False)
     runs: list[tuple[int, int, int, int, int]] = field(default_factory=list)
     sequences: int = 0
+    # Sequences that hold a configuration of the linear program.
+    configured: int = 0
     open: dict[int, list[tuple[int, int]]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.ranks = np.zeros_like(self.left)
+        self.ranks = [0] * len(self.left)
 
     def put(self, length: int, each: int, sequence: int, count: int, offset: int) -> None:
-        self.runs.append((length, int(self.ranks[length]), each, sequence, offset))
+        self.runs.append((length, self.ranks[length], each, sequence, offset))
         self.ranks[length] += each * count
         self.left[length] -= each * count
 
@@ -88,12 +97,13 @@ class Packing:
             offset += length * each
         self.leave_open(self.capacity - offset, self.sequences, count)
         self.sequences += count
+        self.configured += count
 
     def fit_rest(self) -> None:
         """Best fit, longest first: equal sequences are filled together, so counts do not matter."""
         rooms = sorted(self.open)
         for length in range(self.capacity, 0, -1):
-            while left := int(self.left[length]):
+            while left := self.left[length]:
                 at = bisect_left(rooms, length)
                 if at == len(rooms):
                     self.sequences += (new := -(-left // (self.capacity // length)))
@@ -117,7 +127,7 @@ class Packing:
         rooms: list[tuple[int, int, int]] = []
         for length in np.flatnonzero(self.left)[::-1].tolist():
             at = 0
-            while left := int(self.left[length]):
+            while left := self.left[length]:
                 at = next((i for i in range(at, len(rooms)) if rooms[i][0] >= length), len(rooms))
                 if at == len(rooms):
                     new = -(-left // (self.capacity // length))
@@ -145,16 +155,15 @@ def fractional_plans(demand: np.ndarray, capacity: int) -> Iterator[tuple[float,
         used: dict[Configuration, float] = defaultdict(float)
         for _ in range(1 << average):
             best, first = price_fills(values)
-            least, firsts, worth = NEARLY_BEST * best[-1], first.tolist(), values.tolist()
+            firsts, worth = first.tolist(), values.tolist()
             bound = float(demand[lengths] @ values[lengths] / best[-1])
             yield bound, {}
-            for length in lengths[values[lengths] + best[capacity - lengths] >= least][::-1].tolist():
-                fill, room = Counter({length: 1}), capacity - length
-                while pick := firsts[room]:
-                    fill[pick] += 1
-                    room -= pick
+            near = lengths[values[lengths] + best[capacity - lengths] >= NEARLY_BEST * best[-1]]
+            fills = [_fill(length, firsts, pieces, capacity) for length in near[::-1].tolist()]
+            least = NEARLY_BEST * max(_worth(fill, worth) for fill in fills)
+            for fill in fills:
                 # Configurations used before in this round may have made it too cheap.
-                if sum(worth[l] * n for l, n in fill.items()) < least:
+                if _worth(fill, worth) < least:
                     continue
                 count = min(pieces[l] / n for l, n in fill.items())
                 used[tuple(sorted(fill.items()))] += count
@@ -165,13 +174,63 @@ def fractional_plans(demand: np.ndarray, capacity: int) -> Iterator[tuple[float,
         yield bound, {fill: count * share for fill, count in used.items()}
 
 
-def round_down(plan: Mapping[Configuration, float], demand: np.ndarray, capacity: int) -> Packing:
-    """Use every configuration a whole number of times, the most frequent first, and fit in the rest."""
-    packing = Packing(capacity, demand.copy())
+def _fill(length: int, firsts: Sequence[int], pieces: Sequence[int], capacity: int) -> Counter[int]:
+    """The most valuable configuration with ``length``, holding no more pieces of any length than there are."""
+    fill, room = Counter({length: 1}), capacity - length
+    while pick := firsts[room]:
+        if fill[pick] < pieces[pick]:
+            fill[pick] += 1
+            room -= pick
+        else:
+            room -= 1
+    return fill
+
+
+def _worth(fill: Mapping[int, int], worth: list[float]) -> float:
+    return sum(worth[l] * n for l, n in fill.items())
+
+
+def set_aside(demand: np.ndarray) -> np.ndarray:
+    """``demand`` without the shortest pieces, which together hold ``SMALL_TOKENS`` of all tokens.
+
+    Short pieces fit anywhere, so they are kept to fill what room the others leave.
+    """
+    tokens = np.cumsum(demand * np.arange(len(demand)))
+    return np.where(tokens > SMALL_TOKENS * tokens[-1], demand, 0)
+
+
+def round_plan(plan: Mapping[Configuration, float], large: np.ndarray, demand: np.ndarray, capacity: int, fewest: int) -> Packing:
+    """Use configurations of ``large`` pieces a whole number of times, the most frequent first.
+
+    Numbers are rounded up where a configuration is as full as the average of
+    ``fewest`` sequences, and down elsewhere.  Where that leaves many large
+    pieces, knapsacks of those at hand follow; what is left then and the short
+    pieces go where they fit best.
+    """
+    packing = Packing(capacity, demand.tolist())
+    full, draw = -(-int(demand @ np.arange(capacity + 1)) // fewest), np.random.default_rng(0)
     for fill, wanted in sorted(plan.items(), key=lambda item: (-item[1], item[0])):
-        count = min(int(wanted + 1e-6), *(int(packing.left[l]) // n for l, n in fill))
+        whole = math.ceil(wanted - 1e-6) if sum(l * n for l, n in fill) >= full else int(wanted + 1e-6)
+        count = min(whole, *(packing.left[l] // n for l, n in fill))
         if count > 0:
             packing.use(dict(fill), count)
+    while True:
+        left = np.where(large, packing.left, 0)
+        lengths = np.flatnonzero(left)
+        if left.sum() <= LARGE_REST * large.sum():
+            break
+        values = np.full(capacity + 1, -np.inf)
+        # Differences worth less than a token lead every turn to other combinations.
+        values[lengths] = lengths * (1 + draw.random(len(lengths)) / (2 * capacity))
+        firsts = price_fills(values)[1].tolist()
+        for length in lengths[::-1].tolist():
+            while packing.left[length]:
+                fill = _fill(length, firsts, packing.left, capacity)
+                if sum(l * n for l, n in fill.items()) < full:
+                    break
+                packing.use(fill, min(packing.left[l] // n for l, n in fill.items()))
+        if np.where(large, packing.left, 0).sum() > (1 - LEAST_GAIN) * left.sum():
+            break
     packing.fit_rest()
     return packing
 
@@ -179,23 +238,27 @@ def round_down(plan: Mapping[Configuration, float], demand: np.ndarray, capacity
 def pack_lengths(histogram: Mapping[int, int], capacity: int) -> Packing:
     """Plan sequences for ``histogram`` (pieces per length, each at most ``capacity``).
 
-    The plan never needs more sequences than the first-fit rule, longest
-    pieces first.
+    The plan is the best rounded solution of the linear program.  Should the
+    first-fit rule, longest pieces first, need fewer sequences, its plan is
+    used, so that none is ever worse.
     """
     demand = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in histogram.items():
         demand[length] = count
-    packing = Packing(capacity, demand.copy())
-    packing.fit_first()
-    if not packing.sequences:
+    packing = Packing(capacity, demand.tolist())
+    if not demand.any():
         return packing
-    packing = min(round_down({}, demand, capacity), packing, key=lambda p: p.sequences)
-    for bound, plan in fractional_plans(demand, capacity):
+    packing.fit_first()
+    large, fewest = set_aside(demand), -(-int(demand @ np.arange(capacity + 1)) // capacity)
+    found: Packing | None = None
+    for bound, plan in fractional_plans(large, capacity):
+        fewest = max(fewest, math.ceil(bound * (1 - 1e-9)))
         if plan:
-            packing = min(packing, round_down(plan, demand, capacity), key=lambda p: p.sequences)
-        if packing.sequences <= math.ceil(bound * (1 - 1e-9)):
-            break
-    return packing
+            rounded = round_plan(plan, large, demand, capacity, fewest)
+            found = min(found or rounded, rounded, key=lambda p: p.sequences)
+        if found and found.sequences <= max(fewest, packing.sequences):
+            return found
+    return min(found, packing, key=lambda p: p.sequences)
 
 
 def _scatter(number: Column) -> Column:

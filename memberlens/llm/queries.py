@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.llm.byte_pairs import byte_tokenizer, decode_ids, encode_texts, read_ranks
 from memberlens.llm.language import fit_languages, identify_language
 from memberlens.llm.licences import scan_licences
 from memberlens.llm.mixing import mix_sources, word_count
@@ -30,6 +31,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 NEAREST = 5
 QUERY_STEP = 50
 FOLDS = 3
@@ -140,3 +142,14 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     write_archives(_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-level token ids, and of the bytes they decode to."""
+    tokenizer = byte_tokenizer(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)))
+    encoded = encode_texts(_table(spark, data_dir, "documents"), "text", tokenizer, ["doc_id"], offsets=False)
+    coded = encoded.select(
+        "row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
+    )
+    decoded = decode_ids(coded, "ids", tokenizer, ["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("row.*", F.sha2("data", 256).alias("decoded_sha256"))

@@ -10,80 +10,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1 << 19
-BATCH_CHARS = 1 << 22
-WORDS_AT_ONCE = 500
+from memberlens.llm.words import Learned, WordCodes, groups, ranges
+
+WORDS_AT_ONCE = 50
 # A character with a single id of its own that texts hardly ever hold.
 MARK = "\x01"
 
 
 class WordEncoder:
-    """Encodes texts for a tokenizer that drops white space.
-
-    Such a tokenizer never joins characters across a space or line break, so
-    a text's ids are those of its words in a row.  Words repeat, and looking
-    them up is much cheaper than encoding them again.  The cache starts anew
-    when it is full.
-    """
+    """Encodes texts for a tokenizer that drops white space; one per Python worker."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.cache: dict[str, bytes] = {}
+        self.words = WordCodes(self._learn)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, many at a time with a mark between them."""
-        marked = [word for word in words if MARK in word]
+    def _learn(self, words: list[str]) -> Learned:
+        """Encode new words, many at a time with a mark behind each."""
         plain = [word for word in words if MARK not in word]
-        groups = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)] + [[word] for word in marked]
-        texts = [f" {MARK} ".join(group) for group in groups]
-        for group, code in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(code.ids, dtype="<u4")
-            data = ids.tobytes()
-            if len(group) == 1:
-                self.cache[group[0]] = data
-                continue
-            cuts = (4 * np.flatnonzero(ids == self.mark)).tolist()
-            for word, start, end in zip(group, [0, *(cut + 4 for cut in cuts)], [*cuts, len(data)]):
-                self.cache[word] = data[start:end]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit integers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words) - self.cache.keys()
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = set().union(*words)
-        self.learn(list(new))
-        find = self.cache.__getitem__
-        return [b"".join(map(find, own)) for own in words]
+        marked = [word for word in words if MARK in word]
+        texts = [f" {MARK} ".join([*plain[at : at + WORDS_AT_ONCE], ""]) for at in range(0, len(plain), WORDS_AT_ONCE)]
+        codes = self.tokenizer.encode_batch_fast(texts + marked, add_special_tokens=False)
+        ids = [np.array(code.ids, np.uint32) for code in codes]
+        joined = np.concatenate([np.empty(0, np.uint32), *ids[: len(texts)]])
+        marks = np.flatnonzero(joined == self.mark)
+        counts = np.concatenate([np.diff(marks, prepend=-1) - 1, [len(own) for own in ids[len(texts) :]]]).astype(np.int64)
+        return plain + marked, np.concatenate([np.delete(joined, marks), *ids[len(texts) :]]), counts
 
 
 _encoders: dict[int, WordEncoder] = {}
 
 
 def _encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks find its words."""
+    """The worker's encoder, so that later tasks find its words."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
         _encoders[key] = WordEncoder(definition)
     return _encoders[key]
 
 
-def _batches(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[list, list[str]]]:
-    """Rows in groups of about ``BATCH_CHARS`` characters, whatever the Arrow batch holds."""
-    keys, group, size = [], [], 0
-    for key, text in zip(ids, texts):
-        keys.append(key.as_py())
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= BATCH_CHARS:
-            yield keys, group
-            keys, group, size = [], [], 0
-    if keys:
-        yield keys, group
-
-
 def token_pieces(
     df: DataFrame, key: str, text: str, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool = False
 ) -> DataFrame:
@@ -100,25 +65,35 @@ def token_pieces(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = df.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
-    schema = pa.schema(
-        [("key", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
-        + ([("ids", pa.binary())] if with_ids else [])
-    )
+    names = ["key", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        width = 4 * capacity
         for batch in batches:
-            for keys, texts in _batches(batch.column(0), batch.column(1)):
-                rows: list[tuple] = []
-                for own, ids in zip(keys, encoder.encode(texts)):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), width)):
-                        part = ids[at : at + width]
-                        rows.append((own, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(schema)])
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    spark_schema = "key long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    pieces = df.select(df[key].cast("long").alias("key"), df[text].alias("text")).mapInArrow(cut, spark_schema)
+            for at, texts in groups(batch.column(1)):
+                ids, first = encoder.words.encode(texts)
+                ids = np.insert(ids, first[1:], end_id).astype("<u4")
+                first = first + np.arange(len(first))
+                pieces = -(-np.diff(first) // capacity)
+                text = np.repeat(np.arange(len(texts)), pieces)
+                piece = ranges(np.zeros(len(texts), np.int64), pieces)
+                start = piece * capacity
+                cuts = np.append(first[text] + start, len(ids))
+                data = pa.Array.from_buffers(
+                    pa.binary(), len(text), [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids)]
+                )
+                view = memoryview(ids).cast("B")
+                sums = [zlib.crc32(view[4 * low : 4 * high]) for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+                columns = [
+                    batch.column(0).take(pa.array(text + at)),
+                    pa.array(piece.astype(np.int32)),
+                    pa.array(start),
+                    pa.array(np.diff(cuts)),
+                    pa.array(sums, pa.int64()),
+                    data,
+                ]
+                yield pa.RecordBatch.from_arrays(columns[: len(names)], names)
+
+    schema = "key long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    pieces = df.select(df[key].cast("long").alias("key"), df[text].alias("text")).mapInArrow(cut, schema)
     return pieces.withColumnRenamed("key", key)

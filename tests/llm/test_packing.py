@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from memberlens.llm import tokens
+from memberlens.llm import tokens, words
 from memberlens.llm.packing import pack_lengths, pack_pieces
 from memberlens.llm.tokens import token_pieces
 from tests.llm.conftest import rows
@@ -39,13 +40,12 @@ def test_pieces_hold_the_ids_of_the_whole_text(odd_docs, no_docs):
 def test_full_cache_starts_anew(monkeypatch):
     with open(tokenizer_file(), encoding="utf-8") as file:
         encoder = tokens.WordEncoder(file.read())
-    texts = ["One two\nthree", "Can't  stop É́ 　x", "two three four", "a\x01b \x01 c<|endoftext|>d"]
-    wanted = encoder.encode(texts)
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 2)
-    assert [encoder.encode([t])[0] for t in texts] == wanted
-    assert [np.frombuffer(w, "<u4").tolist() for w in wanted] == [
-        encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts
-    ]
+    texts = ["One two\nthree", "Can't  stop É́ 　x", "two three four", "a\x01b \x01 c<|endoftext|>d", "", "don't. 'Tis-that's", " \n"]
+    wanted = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    ids, first = encoder.words.encode(pa.array(texts))
+    assert [ids[low:high].tolist() for low, high in zip(first, first[1:])] == wanted
+    monkeypatch.setattr(words, "CACHED_WORDS", 2)
+    assert [encoder.words.encode(pa.array([t]))[0].tolist() for t in texts] == wanted
 
 
 def sequences(packing) -> dict[int, list[tuple[int, int]]]:
@@ -94,6 +94,27 @@ def test_few_lengths_fill_sequences_together():
     assert pack_lengths({1400: 30_000, 1300: 20_000, 700: 10_000}, 4096).sequences == 20_000
 
 
+def test_most_sequences_hold_a_configuration_of_the_linear_program():
+    draw = np.random.default_rng(3)
+    for pieces in (2_000, 200_000):
+        lengths = np.minimum(draw.lognormal(6, 1, pieces).astype(int) + 1, 4096)
+        packing = pack_lengths(Counter(lengths.tolist()), 4096)
+        assert packing.configured > 0.7 * packing.sequences
+        assert packing.sequences <= 1.002 * lengths.sum() / 4096 + 1
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=7))
+def test_few_pieces_need_no_more_sequences_than_the_best_packing(lengths):
+    def fewest(rest: tuple[int, ...], rooms: tuple[int, ...]) -> int:
+        if not rest:
+            return len(rooms)
+        tries = {tuple(sorted([*rooms[:i], room - rest[0], *rooms[i + 1 :]])) for i, room in enumerate(rooms) if room >= rest[0]}
+        return min(fewest(rest[1:], own) for own in tries | {tuple(sorted([*rooms, 12 - rest[0]]))})
+
+    assert pack_lengths(Counter(lengths), 12).sequences == fewest(tuple(sorted(lengths, reverse=True)), ())
+
+
 def test_equal_and_missing_rows_are_packed_apart(spark):
     df = spark.createDataFrame([(1, 40)] * 9 + [(None, 20)] * 9 + [(2, 64), (3, 4)], "id long, length int")
     found = pack_pieces(df, "length", CAPACITY).collect()
