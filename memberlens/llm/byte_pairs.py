@@ -70,13 +70,22 @@ def token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
-class ByteCodec:
-    """Encodes and decodes batches of texts; one per Python worker."""
+def join_tokens(tokens: pa.Array, ids: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of every row's ids, ``first`` being where they begin; ids without a token give none."""
+    known = np.where(ids < len(tokens), ids, 0)
+    taken = tokens.take(pa.array(known)).fill_null(b"")
+    if (ids != known).any():
+        taken = pa.array([token if same else b"" for token, same in zip(taken.to_pylist(), ids == known)], pa.binary())
+    ends = np.frombuffer(taken.buffers()[1], np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends[first]), taken.buffers()[2]])
+
+
+class ByteEncoder:
+    """Encodes batches of texts; one per Python worker."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokens = token_bytes(self.tokenizer)
-        self.sizes = np.array([len(token or b"") for token in self.tokens.to_pylist()], np.int64)
+        self.sizes = np.array([len(token or b"") for token in token_bytes(self.tokenizer).to_pylist()], np.int64)
         self.words = WordCodes(self._learn)
 
     def _learn(self, words: list[str]) -> Learned:
@@ -108,26 +117,15 @@ class ByteCodec:
         begun = np.repeat(leading[np.append(starts, len(data))[first[:-1]]], np.diff(first))
         return leading[starts + 1] - 1 - begun, leading[ends] - begun
 
-    def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
-        """The bytes of every row's ids, ``first`` being where they begin; ids without a token give none."""
-        known = np.where(ids < len(self.tokens), ids, 0)
-        taken = self.tokens.take(pa.array(known)).fill_null(b"")
-        ends = np.frombuffer(taken.buffers()[1], np.int32)[: len(taken) + 1]
-        if (ids != known).any():
-            taken = pa.array([token if same else b"" for token, same in zip(taken.to_pylist(), ids == known)], pa.binary())
-            ends = np.frombuffer(taken.buffers()[1], np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends[first].copy()), taken.buffers()[2]])
-
+_encoders: dict[int, ByteEncoder] = {}
 
-_codecs: dict[int, ByteCodec] = {}
 
-
-def _codec(definition: str) -> ByteCodec:
-    """The worker's codec, so that later tasks find its words."""
+def _encoder(definition: str) -> ByteEncoder:
+    """The worker's encoder, so that later tasks find its words."""
     key = zlib.crc32(definition.encode())
-    if key not in _codecs:
-        _codecs[key] = ByteCodec(definition)
-    return _codecs[key]
+    if key not in _encoders:
+        _encoders[key] = ByteEncoder(definition)
+    return _encoders[key]
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -151,14 +149,14 @@ def encode_texts(
     names = ["row", "ids"] + ["starts", "ends"] * offsets
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             for at, texts in groups(batch.column(1)):
-                ids, first = codec.words.encode(texts)
+                ids, first = encoder.words.encode(texts)
                 data = pa.Array.from_buffers(
                     pa.binary(), len(texts), [None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
                 )
-                places = [_lists(p, first) for p in codec.places(texts, ids, first)] if offsets else []
+                places = [_lists(p, first) for p in encoder.places(texts, ids, first)] if offsets else []
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), data, *places], names)
 
     source = df.select(F.struct(*(columns or df.columns)).alias("row"), F.col(text).alias("text"))
@@ -175,15 +173,14 @@ def decode_ids(df: DataFrame, ids: str, tokenizer: Tokenizer, columns: Sequence[
     characters again; :func:`whole_text` turns them into text.  Null gives no
     bytes, as do ids that the vocabulary lacks.
     """
-    definition = df.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    tokens = df.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(definition.value)
         for batch in batches:
             codes = batch.column(1).fill_null(b"")
             ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
             numbers = np.frombuffer(codes.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view("<u4")
-            yield pa.RecordBatch.from_arrays([batch.column(0), codec.decode(numbers, (ends - ends[0]) // 4)], ["row", "data"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), join_tokens(tokens.value, numbers, (ends - ends[0]) // 4)], ["row", "data"])
 
     source = df.select(F.struct(*(columns or df.columns)).alias("row"), F.col(ids).alias("ids"))
     row = source.schema["row"].dataType.simpleString()

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 CACHED_WORDS = 1 << 20
 CACHED_CHARS = 1 << 25
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 
 BLANKS = "\t\n\v\f\r "
 # Without the signs that end names such as <|endoftext|>, which some vocabularies hold whole.

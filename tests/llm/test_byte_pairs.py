@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from memberlens.llm.byte_pairs import ByteCodec, byte_tokenizer, decode_ids, encode_texts, read_ranks, whole_text
+from memberlens.llm.byte_pairs import ByteEncoder, byte_tokenizer, decode_ids, encode_texts, join_tokens, read_ranks, token_bytes, whole_text
 from tests.llm.conftest import rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,16 +34,21 @@ def plain(ranks):
 
 
 @pytest.fixture(scope="module")
-def codec(tokenizer):
-    return ByteCodec(tokenizer.to_str())
+def tokens(tokenizer):
+    return token_bytes(tokenizer)
+
+
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return ByteEncoder(tokenizer.to_str())
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab sTé日😀́'-=.0 \n\t\x85\xa0\x1c　"), max_size=40), max_size=5))
-def test_any_text_gets_the_same_ids(codec, plain, texts):
-    ids, first = codec.words.encode(pa.array(texts, pa.string()))
+def test_any_text_gets_the_same_ids(encoder, tokens, plain, texts):
+    ids, first = encoder.words.encode(pa.array(texts, pa.string()))
     assert [ids[low:high].tolist() for low, high in zip(first, first[1:])] == [plain.encode_ordinary(t) for t in texts]
-    assert [data.decode() for data in codec.decode(ids, first).to_pylist()] == texts
+    assert [data.decode() for data in join_tokens(tokens, ids, first).to_pylist()] == texts
 
 
 def test_rows_keep_ids_places_and_bytes(odd_docs, no_docs, tokenizer, plain):
