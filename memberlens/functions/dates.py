@@ -41,15 +41,17 @@ def parse_date_text(
 def parse_datetime(value: Column | str, strict: bool = True, fmt: str | None = None) -> Column:
     """Parse text (or pass a timestamp) to ``timestamp_ntz``.
 
-    Lenient parsing turns text that is no timestamp into null.  Strict
-    parsing fails the query on the first value that is not null and does
-    not parse.
+    A timestamp must lie between ``MIN_PARSE_DATE`` and ``MAX_PARSE_DATE``.
+    Lenient parsing turns any other value into null.  Strict parsing fails
+    the query on the first value that is not null and does not parse.
     """
     col = _col(value)
     if fmt is None:
         parsed = col.try_cast("timestamp_ntz")
     else:
         parsed = F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+    in_range = parsed.cast("date").between(F.lit(MIN_PARSE_DATE).cast("date"), F.lit(MAX_PARSE_DATE).cast("date"))
+    parsed = F.when(in_range, parsed)
     if not strict:
         return parsed
     return F.when(col.isNotNull() & parsed.isNull(), F.raise_error(

@@ -25,12 +25,13 @@ def churn_scores(members: DataFrame, key: str, status: str, former: str, numbers
     category is one of its own.  A key's score is the mean over its rows that
     are not ``former``.  Without rows of both kinds everyone scores 0 or 1.
 
-    Equal rows are counted first, so the fit reads one weighted row per
-    combination of features, however many members there are.
+    Equal rows are counted first, so the fit and its probabilities need one
+    row per combination of features, however many members there are; members
+    then look theirs up.
     """
     rows = members.where(F.col(status).isNotNull())
-    means = rows.agg(*[F.avg(c).alias(c) for c in numbers])
-    features = {c: F.coalesce(F.col(c).cast("double"), means.select(c).scalar(), F.lit(0.0)) for c in numbers}
+    means = rows.agg(*[F.avg(c).alias(c) for c in numbers]).first()
+    features = {c: F.coalesce(F.col(c).cast("double"), F.lit(means[c]), F.lit(0.0)) for c in numbers}
     # A prefix keeps a missing category apart from every text.
     features |= {c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("missing")) for c in categories}
     prepared = rows.select(key, *[f.alias(c) for c, f in features.items()], (F.col(status) == former).cast("double").alias("left"))
@@ -44,6 +45,7 @@ def churn_scores(members: DataFrame, key: str, status: str, former: str, numbers
         VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
         LogisticRegression(labelCol="left", weightCol="rows", maxIter=MAX_ITERATIONS, tol=TOLERANCE),
     ]).fit(counts)
-    scored = model.transform(prepared.where(F.col("left") == 0).withColumn("rows", F.lit(1.0)))
-    probability = F.element_at(vector_to_array("probability"), -1)
-    return scored.groupBy(key).agg(F.avg(probability).alias("churn_probability"))
+    probability = F.element_at(vector_to_array("probability"), -1).alias("churn_probability")
+    scores = materialise(model.transform(counts.where(F.col("left") == 0)).select(*features, probability), "churn-scores")
+    scored = prepared.where(F.col("left") == 0).join(scores, list(features))
+    return scored.groupBy(key).agg(F.avg("churn_probability").alias("churn_probability"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.session import materialise
@@ -11,17 +11,23 @@ from memberlens.session import materialise
 def connected_groups(links: DataFrame) -> DataFrame:
     """``(node, group)`` for every node of ``links`` (columns ``a`` and ``b``); ``group`` is its smallest node.
 
-    Every node moves to its smallest neighbour and the links move along,
-    until only loops are left; a group shrinks to one node in few rounds, also
-    if it is a long chain.  Each round is written to the shared work folder,
-    and no link reaches the driver.
+    In every round each node moves to the first node of its neighbourhood and
+    the links move along, until only loops are left.  The first round takes
+    nodes in their own order, which settles groups around their smallest node;
+    later ones take them in a new pseudo-random order each, so that the nodes
+    of any group, also of a long sorted chain, about halve in a round.  Each
+    round is written to the shared work folder, and no link reaches the driver.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     edges = materialise(both, "group-links")
-    found = None
+    found, rounds = None, 0
     while True:
-        moves = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
-        moves = materialise(moves, "group-moves")
+        def placed(node: str) -> Column:
+            return F.struct((F.xxhash64(F.lit(rounds), node) if rounds else F.lit(0)).alias("place"), F.col(node).alias("node"))
+
+        moves = edges.groupBy("a").agg(F.min(placed("b")).alias("first"))
+        moves = materialise(moves.select("a", F.least("first", placed("a"))["node"].alias("to")), "group-moves")
+        rounds += 1
         if found is None:
             found = moves.select(F.col("a").alias("node"), F.col("to").alias("group"))
         else:
@@ -39,4 +45,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
         )
         edges = materialise(moved, "group-links")
         if edges.isEmpty():
-            return found
+            break
+    if rounds == 1:
+        return found
+    smallest = found.groupBy("group").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "group").select("node", F.col("smallest").alias("group"))

@@ -338,7 +338,8 @@ def count_correlations(members: DataFrame, weight: str | None = None) -> DataFra
     """The correlation matrix of standard member rows, or of counted ones, read once."""
     counts = members.groupBy(*CORRELATION_COLUMNS).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("rows"))
     counts = materialise(counts, "correlation-counts")
-    encoded = encode(counts, fit_labels(counts, CATEGORY_COLUMNS))
+    labels = materialise(fit_labels(counts, CATEGORY_COLUMNS), "correlation-labels")
+    encoded = encode(counts, labels)
     return correlations(encoded, CORRELATION_COLUMNS, weight="rows")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
+from memberlens.operators import groups
 from memberlens.operators.groups import connected_groups
 from memberlens.plans.members import member_households
 
@@ -14,6 +15,16 @@ def test_groups_follow_long_chains(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 103: 100, 200: 200}
 
 
+def test_a_sorted_chain_takes_few_rounds(spark, monkeypatch):
+    written = []
+    plain = groups.materialise
+    monkeypatch.setattr(groups, "materialise", lambda df, name: written.append(name) or plain(df, name))
+    chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    found = connected_groups(chain).collect()
+    assert len(found) == 1001 and {r["group"] for r in found} == {0}
+    assert written.count("group-moves") <= 15
+
+
 def test_households_follow_links_through_every_step(spark, odd):
     found = {r[0]: (r[1], r[2]) for r in member_households(spark, odd).collect()}
     pairs = duckdb.sql(f"SELECT DISTINCT hashed_klantnummer, hashed_hoofdlid_klantnummer FROM '{odd}/member_extract.parquet'").fetchall()
