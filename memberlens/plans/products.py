@@ -14,10 +14,15 @@ from memberlens.operators.activity import durations, member_activity, product_co
 from memberlens.operators.activity import policy_overlap as overlap
 from memberlens.operators.activity import product_affinity as affinity
 from memberlens.operators.distributions import box_stats, value_histogram
+from memberlens.operators.audiences import audience_overlap as overlap_of_audiences
+from memberlens.operators.audiences import audience_summaries
+from memberlens.operators.history import booking_last_trip, frequent_sequences
+from memberlens.operators.history import policy_survival as survival
 from memberlens.operators.profile import count_by, top_values
 from memberlens.operators.standardise import deduplicate
 from memberlens.plans.statements import box_statistics_sql
-from memberlens.plans.tables import GOLF, INSURANCE, MEMBERS, TRAVEL, load, standard_extract
+from memberlens.plans.tables import GOLF, INSURANCE, MEMBERS, TRAVEL, load, member_values, standard_extract
+from memberlens.session import materialise
 from memberlens.sources.parquet import write_table
 
 # DuckDB statement of the members who travelled or golfed while insured, per product.
@@ -50,6 +55,30 @@ SELECT sa AS source_a, pa AS product_a, sb AS source_b, pb AS product_b, a.n AS
 FROM b JOIN s a ON a.source = sa AND a.product = pa JOIN s c ON c.source = sb AND c.product = pb
 """
 
+# DuckDB statement of every booking's last golf trip on an earlier day.
+BOOKING_LAST_GOLF_TRIP_SQL = """
+WITH b AS (SELECT DISTINCT boekingsnummer, hashed_klantnummer AS k, CAST(boekingsdatum AS DATE) AS day FROM travel_bookings),
+m AS (SELECT b.boekingsnummer, b.day, max(g.startdatum) AS golf_start FROM b LEFT JOIN golf_trips g
+      ON g.hashed_klantnummer = b.k AND g.startdatum < b.day GROUP BY ALL)
+SELECT m.boekingsnummer, min(g.product) AS golf_product, m.golf_start, CAST(m.day - m.golf_start AS INTEGER) AS days_since
+FROM m JOIN b USING (boekingsnummer) LEFT JOIN golf_trips g ON g.hashed_klantnummer = b.k AND g.startdatum = m.golf_start
+GROUP BY m.boekingsnummer, m.golf_start, m.day
+"""
+
+# DuckDB statement of the Kaplan-Meier estimate of policy length per product.
+POLICY_SURVIVAL_SQL = """
+WITH t AS (SELECT max(startdatum) AS today FROM insurance_policies),
+p AS (SELECT product, coalesce(einddatum <= today, false) AS over,
+             CASE WHEN einddatum <= today THEN einddatum ELSE today END - startdatum AS days
+      FROM (SELECT DISTINCT * FROM insurance_policies), t
+      WHERE product IS NOT NULL AND startdatum IS NOT NULL AND (einddatum IS NULL OR einddatum >= startdatum)),
+c AS (SELECT product, days, count(*) AS n, count(*) FILTER (WHERE over) AS ended FROM p GROUP BY ALL),
+r AS (SELECT product, days, ended, CAST(sum(n) OVER (PARTITION BY product ORDER BY days DESC) AS BIGINT) AS at_risk FROM c)
+SELECT product, CAST(days AS INTEGER) AS days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY product ORDER BY days) AS survival
+FROM r WHERE ended > 0
+"""
+
 # DuckDB statement of distinct bookings per booking month.
 BOOKING_COHORT_MONTH_SQL = """
 SELECT coalesce(strftime(boekingsdatum, '%Y-%m'), 'NaT') AS booking_month, count(*) AS bookings_count
@@ -205,13 +234,54 @@ def policy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap(load(spark, data_dir, INSURANCE), load(spark, data_dir, TRAVEL), load(spark, data_dir, GOLF))
 
 
-def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of travel, golf and insurance products that the same members hold."""
-    columns = {"travel": (TRAVEL, "reiscategorie"), "golf": (GOLF, "product"), "insurance": (INSURANCE, "product")}
+def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``key``, ``source``, ``product`` and ``day`` of every row of the three product extracts."""
+    sources = {
+        "travel": (TRAVEL, "reiscategorie", "boekingsdatum"),
+        "golf": (GOLF, "product", "startdatum"),
+        "insurance": (INSURANCE, "product", "startdatum"),
+    }
     travel, golf, insurance = (
         load(spark, data_dir, table).select(
-            F.col("hashed_klantnummer").alias("key"), F.lit(source).alias("source"), F.col(product).alias("product")
+            F.col("hashed_klantnummer").alias("key"),
+            F.lit(source).alias("source"),
+            F.col(product).alias("product"),
+            F.col(day).cast("date").alias("day"),
         )
-        for source, (table, product) in columns.items()
+        for source, (table, product, day) in sources.items()
     )
-    return affinity(travel.union(golf).union(insurance))
+    return travel.union(golf).union(insurance)
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of travel, golf and insurance products that the same members hold."""
+    return affinity(_holdings(spark, data_dir).drop("day"))
+
+
+def product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which at least one in 200 members took travel, golf and insurance products."""
+    return frequent_sequences(_holdings(spark, data_dir).select("key", F.concat_ws(":", "source", F.col("product")).alias("item"), "product", "day")
+                              .where("product IS NOT NULL").drop("product"))
+
+
+def booking_last_golf_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every travel booking's last golf trip before it by the same member."""
+    return booking_last_trip(load(spark, data_dir, TRAVEL), load(spark, data_dir, GOLF))
+
+
+def policy_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the policies of each insurance product last, those still running included."""
+    return survival(load(spark, data_dir, INSURANCE))
+
+
+SEGMENT_COLUMNS = ("membership_type", "membership_channel", "cardcolor")
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated members of each segment who hold each product, from one stored summary per segment and product."""
+    members = member_values(spark, data_dir)
+    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")) for c in SEGMENT_COLUMNS]))
+    segments = members.select(F.col("hashed_customer_number").alias("key"), kinds.alias("of")).select("of.*", "key")
+    holders = _holdings(spark, data_dir).select(F.col("source").alias("kind"), F.col("product").alias("name"), "key")
+    found = overlap_of_audiences(*(materialise(audience_summaries(rows), "audience-summaries") for rows in (segments, holders)))
+    return found.toDF("segment_column", "segment", "source", "product", "either_estimate", "both_estimate")

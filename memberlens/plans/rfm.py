@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import parse_datetime
 from memberlens.operators.approx import approx_quantiles
 from memberlens.operators.distributions import box_stats, value_histogram
+from memberlens.operators.lifetime import lifetime_forecast, lifetime_value
 from memberlens.operators.rfm import analysis_date, rfm_scores as score, rfm_summary as summarise
 from memberlens.operators.rfm import summarise_rows
 from memberlens.plans.statements import box_statistics_sql
@@ -26,7 +27,7 @@ from memberlens.plans.tables import (
     table_path,
     timed_purchases,
 )
-from memberlens.session import scratch_path
+from memberlens.session import materialise, scratch_path
 from memberlens.sources.parquet import read_declared, read_source, write_table
 
 log = logging.getLogger(__name__)
@@ -151,6 +152,16 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(rfm_summary(spark, data_dir))
 
 
+def customer_lifetime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected purchases of every repeat customer in the year after the analysis date."""
+    return lifetime_forecast(materialise(rfm_summary(spark, data_dir), "lifetime-summary"))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected amount per purchase and spend in the year after the analysis date, per repeat customer."""
+    return lifetime_value(rfm_summary(spark, data_dir))
+
+
 def _counted(tx: DataFrame) -> tuple[DataFrame, Observation]:
     """``tx`` with its row count observed while the job that writes it runs."""
     seen = Observation("input")

@@ -1,4 +1,4 @@
-"""Streaming jobs: RFM state, daily spend, member deduplication, booking counts.
+"""Streaming jobs: RFM state, daily spend, lapses, member deduplication, booking counts, matches and visits.
 
 Each ``start_*`` function starts a Structured Streaming query from a source
 path to an output folder with its own checkpoint; progress and state are
@@ -29,6 +29,7 @@ from memberlens.operators.rfm import customer_state, summarise_state
 from memberlens.plans.quality import DISTINCT_MEMBERS_SQL
 from memberlens.plans.rfm import RFM_SUMMARY_SQL
 from memberlens.plans.tables import (
+    INSURANCE,
     MEMBERS,
     PURCHASES,
     PURCHASES_SCHEMA,
@@ -43,6 +44,7 @@ from memberlens.streaming.updates import (
     result_writer,
     run_to_end,
     stream_folder,
+    whole_result_writer,
 )
 
 MEMBER_SCHEMA = (
@@ -81,11 +83,13 @@ INTERVAL = "30 seconds"
 def _start(frame: DataFrame, name: str, output: str, checkpoint: str, mode: str, available_now: bool,
            interval: str, keys: list[str] | None = None,
            publish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Start ``frame``: into a result table keyed by ``keys``, or appended as Parquet without keys."""
+    """Start ``frame``: into a result table, keyed by ``keys`` unless batches are complete, or appended as Parquet."""
     writer = frame.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     if keys:
         return writer.foreachBatch(result_writer(output, keys, publish)).start()
+    if mode == "complete":
+        return writer.foreachBatch(whole_result_writer(output)).start()
     return writer.format("parquet").option("path", output).start()
 
 
@@ -271,3 +275,144 @@ def booking_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_folder(spark, "booking_counts", source, f"{layout}|distinct batches")
     run_to_end(start_booking_counts_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
     return read_booking_counts_stream(spark, f"{folder}/state")
+
+
+# Lapses ----------------------------------------------------------------------
+
+# Days without a purchase after which a customer has lapsed.
+LAPSE_DAYS = 365
+
+
+def _purchase_days(rows: DataFrame) -> DataFrame:
+    """Per customer the days with a purchase; rows without a customer keep only their latest date."""
+    dated = rows.where(F.col("date").isNotNull())
+    return dated.groupBy("id").agg(F.collect_set(F.when(F.col("id").isNotNull(), F.col("date"))).alias("days"), F.max("date").alias("latest"))
+
+
+def _lapses(state: DataFrame) -> DataFrame:
+    """One row per purchase day after which a customer bought nothing for over ``LAPSE_DAYS``."""
+    today = state.agg(F.max("latest")).scalar()
+    days = state.where(F.col("id").isNotNull()).select(F.col("id").alias("customer_id"), F.sort_array("days").alias("days"))
+    bought = days.select("customer_id", "days", F.posexplode("days").alias("at", "last_purchase"))
+    returned = F.get("days", F.col("at") + 1)
+    found = bought.select("customer_id", "last_purchase", returned.alias("returned")).withColumn("today", today)
+    return found.where(F.datediff(F.coalesce("returned", "today"), "last_purchase") > LAPSE_DAYS).drop("today")
+
+
+def start_lapse_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       interval: str = INTERVAL) -> StreamingQuery:
+    """Keep an alert for every customer who bought nothing for a year, as purchase files arrive.
+
+    The state per customer is the set of days with a purchase, a few thousand
+    at most however many rows there are.  Alerts appear as the log's latest
+    date advances; one that a late row disproves leaves the next result.
+    """
+    rows = read_parquet_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
+    return _start(_purchase_days(rows), "purchase_lapse", output, checkpoint, "update", available_now, interval, ["id"], _lapses)
+
+
+def read_lapse_stream(spark: SparkSession, output: str) -> DataFrame:
+    """The newest lapse alerts."""
+    return read_result(spark, output, _lapses(_purchase_days(_empty(spark, PURCHASES_SCHEMA))).schema)
+
+
+def purchase_lapse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the dated purchase log through the lapse job; return the alerts."""
+    source = table_path(data_dir, PURCHASES)
+    folder = stream_folder(spark, "purchase_lapse", source, _purchase_days(_empty(spark, PURCHASES_SCHEMA)).schema.simpleString())
+    run_to_end(start_lapse_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
+    return read_lapse_stream(spark, f"{folder}/state")
+
+
+# Bookings and policies -------------------------------------------------------
+
+POLICY_SCHEMA = "hashed_klantnummer string, product string, startdatum date, einddatum date"
+# Days after a booking within which a policy must start to be credited to it.
+CREDIT_DAYS = 90
+
+
+def _credited(bookings: DataFrame, policies: DataFrame) -> DataFrame:
+    """Policies that a member starts up to ``CREDIT_DAYS`` after one of their bookings; the inputs have no repeats."""
+    booked = bookings.select("boekingsnummer", F.col("hashed_klantnummer").alias("member"), F.col("boekingsdatum").cast("date").alias("booked"))
+    started = policies.select("hashed_klantnummer", "product", "startdatum", "einddatum")
+    after = F.col("startdatum").between(F.col("booked"), F.date_add("booked", CREDIT_DAYS))
+    return booked.join(started, (F.col("member") == F.col("hashed_klantnummer")) & after).select(
+        "boekingsnummer", "product", "startdatum", "einddatum"
+    )
+
+
+def start_booking_policy_stream(spark: SparkSession, bookings: str, policies: str, output: str, checkpoint: str,
+                                available_now: bool = True, max_files_per_trigger: int | None = None,
+                                interval: str = INTERVAL) -> list[StreamingQuery]:
+    """Append a row to ``output`` for every policy that follows a travel booking within 90 days.
+
+    Both sides are kept as state for good, as either may be late by any time.
+    Repeats are dropped before they meet, so every match is written once, also
+    across restarts.
+    """
+    queries, sides = [], []
+    for name, source, schema in (("bookings", bookings, BOOKING_SCHEMA), ("policies", policies, POLICY_SCHEMA)):
+        rows = read_parquet_stream(spark, source, schema, max_files_per_trigger).where("hashed_klantnummer IS NOT NULL")
+        query, logged = _start_distinct_batches(spark, rows, f"booking_policy_{name}", f"{checkpoint}/{name}", available_now, interval)
+        queries.append(query)
+        sides.append(logged.dropDuplicates())
+    return [*queries, _start(_credited(*sides), "booking_policy", output, f"{checkpoint}/matches", "append", available_now, interval)]
+
+
+def read_booking_policy_stream(spark: SparkSession, output: str) -> DataFrame:
+    """The matches written so far."""
+    return read_or_empty(spark, output, _credited(_empty(spark, BOOKING_SCHEMA), _empty(spark, POLICY_SCHEMA)).schema)
+
+
+def booking_policy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream travel bookings and insurance policies through the matching job; return the matches."""
+    sources = [table_path(data_dir, name) for name in (TRAVEL, INSURANCE)]
+    folders = [stream_folder(spark, f"booking_policy_{i}", source) for i, source in enumerate(sources)]
+    # A job over two sources starts afresh when the files of either were replaced.
+    folder = f"{folders[0]}/{folders[1].rsplit('/', 2)[-2]}-{folders[1].rsplit('/', 1)[-1]}"
+    run_to_end(start_booking_policy_stream(spark, *sources, f"{folder}/matches", f"{folder}/checkpoint"))
+    return read_booking_policy_stream(spark, f"{folder}/matches")
+
+
+# Visits ----------------------------------------------------------------------
+
+EVENTS = "events"
+EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+VISIT_GAP = "30 minutes"
+
+
+def _visits(events: DataFrame) -> DataFrame:
+    """Events of a user at most ``VISIT_GAP`` apart, as one row per visit."""
+    known = events.where("user_id IS NOT NULL AND ts IS NOT NULL")
+    window = F.session_window("ts", VISIT_GAP)
+    return known.groupBy("user_id", window).agg(
+        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
+    ).select("user_id", "visit_start", "visit_end", "events")
+
+
+def start_event_sessions_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                available_now: bool = True, max_files_per_trigger: int | None = None,
+                                interval: str = INTERVAL) -> list[StreamingQuery]:
+    """Keep the visits of every user current as event files arrive.
+
+    No event is too late: it can lengthen a visit or join two into one, and the
+    visits that it replaces leave the result, which is published whole.
+    """
+    rows = read_parquet_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger)
+    first, logged = _start_distinct_batches(spark, rows, "event_sessions", checkpoint, available_now, interval)
+    second = _start(_visits(logged.dropDuplicates()), "event_sessions", output, f"{checkpoint}/second", "complete", available_now, interval)
+    return [first, second]
+
+
+def read_event_sessions_stream(spark: SparkSession, output: str) -> DataFrame:
+    """The newest visits."""
+    return read_result(spark, output, _visits(_empty(spark, EVENT_SCHEMA)).schema)
+
+
+def event_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events through the visit job; return the visits."""
+    source = table_path(data_dir, EVENTS)
+    folder = stream_folder(spark, "event_sessions", source, EVENT_SCHEMA)
+    run_to_end(start_event_sessions_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
+    return read_event_sessions_stream(spark, f"{folder}/state")

@@ -114,14 +114,39 @@ def newest_version(spark: SparkSession, path: str, below: int | None = None) ->
     return max((v for v in versions if below is None or v < below), default=None)
 
 
-def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest complete version of a job's result; empty before the first."""
-    version = newest_version(spark, path)
+def read_result(spark: SparkSession, path: str, schema: StructType, below: int | None = None) -> DataFrame:
+    """The newest complete version of a job's result, or of those below a number; empty before the first."""
+    version = newest_version(spark, path, below)
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{path}/{RESULT}/version={version}")
 
 
+def publish_version(result: DataFrame, path: str, version: int) -> None:
+    """Write a whole result as a version of its table and mark it complete."""
+    result.write.mode("overwrite").parquet(f"{path}/{RESULT}/version={version}")
+    result.sparkSession.range(1).write.mode("overwrite").parquet(f"{path}/{COMPLETE}/version={version}")
+
+
+def whole_result_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for a query whose batches hold the whole result.
+
+    Versions written by this run are removed once ``KEPT_VERSIONS`` newer ones exist.
+    """
+    written: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish_version(batch, path, batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > KEPT_VERSIONS:
+            old = written.pop(0)
+            for part in (COMPLETE, RESULT):
+                remove_folder(batch.sparkSession, f"{path}/{part}/version={old}")
+
+    return write
+
+
 def result_writer(path: str, keys: Sequence[str],
                   publish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that publishes the current table after each batch.
