@@ -80,7 +80,7 @@ COVERED = "aggregate(transform(starts, (s, i) -> least(3, coalesce(get(starts, i
 LINES_WITH_WORDS = "filter(lines, line -> line RLIKE '[^\\\\x20\\\\x09-\\\\x0D]')"
 
 
-def measure_text(df: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
+def measure_text(df: DataFrame, text: str, columns: Sequence[str | Column]) -> DataFrame:
     """``columns`` of ``df`` (as the struct ``row``) with the measures of ``text``."""
     body = F.coalesce(F.col(text), F.lit(""))
     solid = body
@@ -159,6 +159,20 @@ def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int, round
     return model
 
 
+def _fit(measured: DataFrame, rules: Sequence[Rule]) -> VoteModel:
+    patterns = measured.groupBy(F.array(*[rule.vote() for rule in rules]).alias("votes")).count().collect()
+    return fit_votes([(tuple(r["votes"]), r["count"]) for r in patterns], len(rules))
+
+
+def _judge(measured: DataFrame, model: VoteModel, rules: Sequence[Rule], threshold: float) -> DataFrame:
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
+    return measured.withColumn("quality", model.probability([rule.vote() for rule in rules])).withColumns(
+        {"base_failed": failed, "kept": ~failed & (F.col("quality") >= threshold)}
+    )
+
+
 def score_quality(
     df: DataFrame,
     text: str = "text",
@@ -180,12 +194,16 @@ def score_quality(
     most, reach the driver.
     """
     measured = materialise(measure_text(df, text, columns or df.columns), "quality-measures")
-    votes = [rule.vote() for rule in rules]
-    patterns = measured.groupBy(F.array(*votes).alias("votes")).count().collect()
-    model = fit_votes([(tuple(r["votes"]), r["count"]) for r in patterns], len(rules))
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
-    return measured.withColumn("quality", model.probability(votes)).withColumns(
-        {"base_failed": failed, "kept": ~failed & (F.col("quality") >= threshold)}
-    )
+    return _judge(measured, _fit(measured, rules), rules, threshold)
+
+
+def keep_quality(df: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+    """The rows that :func:`score_quality` keeps, with their own columns.
+
+    Texts are measured twice, first to fit the votes and then to filter them on
+    the way from one table to the next, so they are neither stored nor joined.
+    """
+    model = _fit(measure_text(df, text, [F.lit(0)]), rules)
+    judged = _judge(measure_text(df, text, df.columns), model, rules, threshold)
+    # A filter would be moved below the measures and work them out once for each of their uses.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
