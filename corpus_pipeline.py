@@ -10,6 +10,7 @@ the shared work folder, so a failed stage starts from its predecessor's files.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 from functools import wraps
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.llm.mixing import mix_sources, word_count
 from memberlens.llm.packing import pack_pieces
-from memberlens.llm.quality import score_quality
+from memberlens.llm.quality import keep_quality
 from memberlens.llm.queries import END_ID, SEQUENCE_TOKENS, SOURCE_WEIGHTS, TOKENIZER
 from memberlens.llm.repeats import remove_repeats
 from memberlens.llm.similar import similar_groups
@@ -26,43 +27,44 @@ from memberlens.llm.tokens import token_pieces
 from memberlens.session import materialise, remove_folder, written_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_intermediates: list[str] = []
+_run = threading.local()
 
 
 def stage(function: Stage) -> Stage:
-    """Remove what the stage before has written besides its result, and note what this one writes."""
+    """Remove what the stage before has written besides its result, and note what this one writes.
+
+    Each thread has its own notes, so that pipelines can run side by side.
+    """
 
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        while _intermediates:
-            remove_folder(spark, _intermediates.pop())
-        with written_tables() as paths:
-            result = function(spark, docs, sf_dir)
-        _intermediates.extend(paths)
-        return result
+        for path in getattr(_run, "intermediates", []):
+            remove_folder(spark, path)
+        with written_tables() as _run.intermediates:
+            return function(spark, docs, sf_dir)
 
     return run_stage
 
 
-def fingerprint(docs: DataFrame) -> dict[str, Column]:
+def fingerprint(docs: DataFrame) -> list[Column]:
     """Two hashes over all columns, which tell unlike rows apart."""
-    return {f"_print{seed}": F.xxhash64(F.lit(seed), *docs.columns) for seed in range(2)}
+    return [F.xxhash64(F.lit(seed), *docs.columns).alias(f"print{seed}") for seed in range(2)]
 
 
 @stage
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return score_quality(docs, "text").filter("kept").select("row.*")
+    return keep_quality(docs, "text")
 
 
 @stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     prints = fingerprint(docs)
-    marked = docs.withColumns(prints)
-    groups = similar_groups(marked, "doc_id", "text", ["doc_id", *prints])
-    kept = groups.filter("first").select(*[f"row.{name}" for name in prints])
-    return marked.join(kept, list(prints), "left_semi").dropDuplicates(list(prints)).select(docs.columns)
+    groups = similar_groups(docs.select("doc_id", "text", *prints), "doc_id", "text", ["doc_id", "print0", "print1"])
+    kept = groups.filter("first").select("row.print0", "row.print1")
+    rows = docs.select(F.struct("*").alias("row"), *prints)
+    return rows.join(kept, ["print0", "print1"], "left_semi").dropDuplicates(["print0", "print1"]).select("row.*")
 
 
 @stage
@@ -71,20 +73,30 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Characters that a cut splits go with the passage.
     """
-    others = [c for c in docs.columns if c != "text"]
-    marked = docs.withColumn("_missing", F.col("text").isNull())
-    cut = remove_repeats(marked, "doc_id", "text", [*others, "_missing"]).filter("n_removed = 0 OR n_removed < n_bytes")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    marked = docs.select("doc_id", "text", others, F.col("text").isNull().alias("missing"))
+    cut = remove_repeats(marked, "doc_id", "text", ["others", "missing"]).filter("n_removed = 0 OR n_removed < n_bytes")
     whole = F.col("n_removed") == 0
-    text = F.when(F.col("row._missing"), None).when(whole, F.col("kept").cast("string")).otherwise(_whole_characters("kept"))
+    text = F.when(F.col("row.missing"), None).when(whole, F.col("kept").cast("string")).otherwise(_whole_characters("kept"))
     changed = {"text": text.alias("text")}
-    if "n_chars" in others:
-        changed["n_chars"] = F.when(whole, F.col("row.n_chars")).otherwise(F.length(text).cast("long")).alias("n_chars")
-    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(whole, F.col("row.others.n_chars")).otherwise(F.length(text).cast("long")).alias("n_chars")
+    return cut.select(*[changed.get(c, F.col(f"row.others.`{c}`")) for c in docs.columns])
 
 
 def _whole_characters(data: str) -> Column:
-    """Bytes as text, without the characters that were cut in two."""
-    return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("�"), F.lit(""))
+    """Bytes as text, without the characters that were cut in two.
+
+    These become U+FFFD and go; where a text has this sign itself, another
+    stands for it meanwhile.
+    """
+    def swap(text: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    text = swap(F.col(data).cast("string"), ("\ue000", "\ue0000"), ("\ufffd", "\ue0001"))
+    return swap(F.make_valid_utf8(text), ("\ufffd", ""), ("\ue0001", "\ufffd"), ("\ue0000", "\ue000"))
 
 
 @stage
