@@ -68,7 +68,8 @@ def top_k_search(df: DataFrame, key: str, vector: str, is_query: Column, k: int,
     Components become ``floor(scale * x)``.  Returns ``query_id``, ``rank``
     (from 1), the row's ``vec_id`` and its ``score``; ties go to the smaller
     id, and a query with fewer than ``k`` other rows gets them all.  Rows with
-    the query's own id are not its answers.  Vectors that are null or hold a
+    the query's own id are not its answers; of query rows with equal ids the
+    smallest vector asks.  An empty table gives an empty one.  Vectors that are null or hold a
     null or non-finite component take no part, nor do rows without an id; a
     missing component at the end of a shorter vector counts as 0.  Scores must
     fit a 64-bit integer.
@@ -81,7 +82,8 @@ def top_k_search(df: DataFrame, key: str, vector: str, is_query: Column, k: int,
     rows = materialise(
         _blocks(vectors.select("id", "weights"), BLOCK_ROWS).withColumn("block", F.monotonically_increasing_id()), "search-rows"
     )
-    queries = _blocks(vectors.filter("query").select("id", "weights"), QUERY_ROWS)
+    asked = vectors.filter("query").groupBy("id").agg(F.min("weights").alias("weights"))
+    queries = _blocks(asked, QUERY_ROWS)
     numbers = rows.select("block")
     pairs = queries.select(F.col("ids").alias("query_ids"), F.col("terms").alias("query_terms")).join(
         numbers, F.lit(True)

@@ -39,6 +39,12 @@ def test_finds_the_best_rows(spark, monkeypatch, block_rows):
     assert sorted(map(tuple, found)) == expected(rows, 10, 5)
 
 
+def test_repeated_queries_are_answered_once(spark):
+    df = spark.createDataFrame([(0, [1.0])] * 3 + [(i, [float(i)]) for i in range(1, 9)], "vec_id long, v array<float>")
+    found = top_k_search(df, "vec_id", "v", F.col("vec_id") == 0, 5).collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_few_rows_and_empty_tables(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, v array<float>")
     found = top_k_search(df, "vec_id", "v", F.col("vec_id") == 0, 5).collect()
