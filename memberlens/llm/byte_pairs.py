@@ -21,6 +21,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from memberlens.llm.words import BLANKS, Learned, WordCodes, groups
 
 WORDS_AT_ONCE = 50
+# Fewer than elsewhere, as decoding may run beside encoding.
+CACHED_WORDS = 1 << 18
 # Bytes that stand for themselves; the others get the characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
@@ -86,7 +88,7 @@ class ByteEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.sizes = np.array([len(token or b"") for token in token_bytes(self.tokenizer).to_pylist()], np.int64)
-        self.words = WordCodes(self._learn)
+        self.words = WordCodes(self._learn, CACHED_WORDS)
 
     def _learn(self, words: list[str]) -> Learned:
         """Encode words, many at a time: they come apart again where their bytes end.

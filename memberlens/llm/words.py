@@ -77,11 +77,12 @@ class WordCodes:
 
     ``learn`` takes new words and returns them in an order of its own, with
     their ids in a row and how many each has.  The cache starts anew when it
-    is full.
+    is full, with ``limit`` words if given.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Learned]):
+    def __init__(self, learn: Callable[[list[str]], Learned], limit: int | None = None):
         self.learn = learn
+        self.limit = limit
         self.forget()
 
     def forget(self) -> None:
@@ -93,7 +94,7 @@ class WordCodes:
     def _find(self, words: list[str]) -> np.ndarray:
         new = [word for word in words if word not in self.places]
         size = sum(map(len, new))
-        if len(self.places) + len(new) > CACHED_WORDS or self.chars + size > CACHED_CHARS:
+        if len(self.places) + len(new) > (self.limit or CACHED_WORDS) or self.chars + size > CACHED_CHARS:
             self.forget()
             new, size = words, sum(map(len, words))
         if new:
