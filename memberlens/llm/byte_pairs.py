@@ -179,10 +179,11 @@ def decode_ids(df: DataFrame, ids: str, tokenizer: Tokenizer, columns: Sequence[
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch.column(1).fill_null(b"")
-            ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
-            numbers = np.frombuffer(codes.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view("<u4")
-            yield pa.RecordBatch.from_arrays([batch.column(0), join_tokens(tokens.value, numbers, (ends - ends[0]) // 4)], ["row", "data"])
+            for at, codes in groups(batch.column(1)):
+                ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
+                numbers = np.frombuffer(codes.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view("<u4")
+                data = join_tokens(tokens.value, numbers, (ends - ends[0]) // 4)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(codes)), data], ["row", "data"])
 
     source = df.select(F.struct(*(columns or df.columns)).alias("row"), F.col(ids).alias("ids"))
     row = source.schema["row"].dataType.simpleString()

@@ -41,8 +41,8 @@ def _parts(texts: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
 
 
 def groups(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Neighbouring texts of about ``size`` bytes together, with the row where they begin."""
-    texts = texts.fill_null("")
+    """Neighbouring texts, or binary values, of about ``size`` bytes together, with the row where they begin."""
+    texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     if not len(texts):
         return
     offsets, _ = _parts(texts)
