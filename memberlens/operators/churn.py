@@ -39,13 +39,17 @@ def churn_scores(members: DataFrame, key: str, status: str, former: str, numbers
     if counts.isEmpty():
         return prepared.select(key, F.lit(0.0).alias("churn_probability"))
     encoded = [f"{c}_code" for c in categories]
-    model = Pipeline(stages=[
+    encoder = Pipeline(stages=[
         StringIndexer(inputCols=list(categories), outputCols=[f"{c}_index" for c in categories]),
         OneHotEncoder(inputCols=[f"{c}_index" for c in categories], outputCols=encoded),
         VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
-        LogisticRegression(labelCol="left", weightCol="rows", maxIter=MAX_ITERATIONS, tol=TOLERANCE),
     ]).fit(counts)
-    probability = F.element_at(vector_to_array("probability"), -1).alias("churn_probability")
-    scores = materialise(model.transform(counts.where(F.col("left") == 0)).select(*features, probability), "churn-scores")
+    vectors = encoder.transform(counts)
+    model = LogisticRegression(labelCol="left", weightCol="rows", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    # The fitted model holds the session, which cannot always be sent to executors; its numbers can.
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.tolist()), lambda x, weight: x * weight)
+    margin = F.aggregate(terms, F.lit(float(model.intercept)), lambda total, term: total + term)
+    probability = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("churn_probability")
+    scores = materialise(vectors.where(F.col("left") == 0).select(*features, probability), "churn-scores")
     scored = prepared.where(F.col("left") == 0).join(scores, list(features))
     return scored.groupBy(key).agg(F.avg("churn_probability").alias("churn_probability"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from memberlens.operators.churn import churn_scores
 from memberlens.plans.members import member_churn_score, standardise_members
 
 
@@ -27,3 +30,17 @@ def test_scores_equal_the_maximum_likelihood_fit(spark, data_root, folder):
     found = {r[0]: r[1] for r in member_churn_score(spark, f"{data_root}/{folder}").collect()}
     assert found.keys() == wanted.keys()
     assert max(abs(found[k] - wanted[k]) for k in wanted) < 0.002
+
+
+def test_scores_in_a_session_that_observed_metrics(spark, data_root):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert member_churn_score(spark, f"{data_root}/sf0.001").count() > 0
+
+
+def test_everyone_stays_where_nobody_left(spark):
+    rows = spark.createDataFrame([(1, "in", 30, "a"), (2, "in", None, None), (2, "in", 50, "b")], "id int, status string, age int, kind string")
+    found = churn_scores(rows, "id", "status", "out", ["age"], ["kind"]).collect()
+    assert {r[0]: r[1] for r in found} == {1: 0.0, 2: 0.0}
+    assert churn_scores(rows.limit(0), "id", "status", "out", ["age"], ["kind"]).count() == 0
