@@ -38,13 +38,28 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc"),
 )
 
-# Sentences from the licences themselves and from their usual notices.
+# Sentences from the licences themselves and from their usual notices.  A version that the label names is part of the key.
 NOTICES = (
-    Template("agpl-3", "gnu affero general public license", "version 3"),
-    Template("apache-2", "licensed under the apache license", "version 2 0"),
+    Template("0bsd", "with or without fee is hereby granted the software is provided as is"),
+    Template("agpl-3", "gnu affero general public license version 3"),
+    Template("agpl-3", "gnu affero general public license as published by the free software foundation either version 3"),
+    Template("agpl-3", "gnu affero general public license as published by the free software foundation version 3"),
+    Template("apache-1.1", "apache software license version 1 1"),
+    Template("apache-2", "licensed under the apache license version 2 0"),
+    Template("artistic-2", "artistic license 2 0"),
+    Template("boost", "boost software license version 1 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Template("bsd-3", "nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    Template("bsd-4", "all advertising materials mentioning features or use of this software must display the following"),
+    Template("cc-by", "cc by 4 0"),
+    Template("cc-by", "creative commons attribution 4 0 international"),
+    Template("cc-by-nc", "creative commons attribution noncommercial 4 0 international"),
     Template("cc-by-sa", "cc by sa", "4 0"),
+    Template("cc-by-sa", "creative commons attribution sharealike 4 0 international"),
     Template("cc0", "cc0 1 0 universal"),
+    Template("epl-1", "eclipse public license v1 0"),
+    Template("epl-2", "eclipse public license 2 0"),
+    Template("epl-2", "eclipse public license v 2 0"),
     Template("gpl-2", "gnu general public license version 2"),
     Template("gpl-3", "gnu general public license version 3"),
     # Notices at the head of source files name the version behind the publisher.
@@ -52,11 +67,26 @@ NOTICES = (
     Template("gpl-2", "gnu general public license as published by the free software foundation version 2"),
     Template("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
     Template("gpl-3", "gnu general public license as published by the free software foundation version 3"),
+    Template("isc", "with or without fee is hereby granted provided that the above copyright notice and this permission notice"),
     Template("lgpl", "gnu lesser general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy",
              "of this software and associated documentation files"),
-    Template("mpl-2", "subject to the terms of the mozilla public license", "v 2 0"),
+    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     Template("unlicense", "this is free and unencumbered software released into the public domain"),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the authors"),
+)
+
+# Labels of SPDX identifiers, which source files name in a line of their own.
+IDENTIFIERS = {
+    "0BSD": "0bsd", "AGPL-3.0": "agpl-3", "Apache-1.1": "apache-1.1", "Apache-2.0": "apache-2", "Artistic-2.0": "artistic-2",
+    "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd-3", "BSD-4-Clause": "bsd-4", "BSL-1.0": "boost", "CC-BY-4.0": "cc-by",
+    "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-SA-4.0": "cc-by-sa", "CC0-1.0": "cc0", "EPL-1.0": "epl-1", "EPL-2.0": "epl-2",
+    "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "ISC": "isc", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "MIT": "mit", "MIT-0": "mit-0",
+    "MPL-2.0": "mpl-2", "Unlicense": "unlicense", "Zlib": "zlib",
+}
+NOTICES += tuple(
+    Template(label, "spdx license identifier " + name.lower().replace("-", " ").replace(".", " "))
+    for name, label in IDENTIFIERS.items()
 )
 
 
@@ -96,6 +126,13 @@ class TemplateIndex:
                 found.append((number, start, (len(key) + same) / (len(key) + len(rest))))
         return sorted(found, key=lambda f: f[1:])
 
+    def longest(self, found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+        """Without the templates that only begin a longer one found in the same place, as MIT does in MIT-0."""
+        length: dict[int, int] = defaultdict(int)
+        for number, start, _ in found:
+            length[start] = max(length[start], len(self.keys[number]))
+        return [f for f in found if len(self.keys[f[0]]) == length[f[1]]]
+
 
 def documents_with_words(df: DataFrame, text: str, vocabulary: set[bytes]) -> dict[bytes, int]:
     """Number of documents that have each word of a vocabulary, over all documents."""
@@ -126,9 +163,10 @@ def scan_licences(
     Returns ``row`` (a struct of ``columns``), ``n_words``, ``phrase_starts``
     (the first word of every phrase found, counted from 0), ``phrase_labels``,
     ``labels`` (of phrases and notices) and ``score`` (the largest share of a
-    template found in one place, 0 without any).  Labels are distinct and
-    sorted.  A null text has no words; repeated rows get equal answers, and an
-    empty table gives an empty one.
+    template found in one place, 0 without any).  Of notices that begin at the
+    same word the longest counts, and of an SPDX expression its first
+    identifier.  Labels are distinct and sorted.  A null text has no words;
+    repeated rows get equal answers, and an empty table gives an empty one.
 
     The counts of template words are the only rows on the driver.
     """
@@ -144,8 +182,9 @@ def scan_licences(
             results = []
             for value in batch.column(1):
                 words = split_words(value.as_py())
-                found = index.find(words)
-                own = [(number, start) for number, start, _ in found if number < n_phrases]
+                places = index.find(words)
+                own = [(number, start) for number, start, _ in places if number < n_phrases]
+                found = [f for f in places if f[0] < n_phrases] + index.longest([f for f in places if f[0] >= n_phrases])
                 results.append((
                     len(words),
                     [start for _, start in own],

@@ -68,6 +68,35 @@ def test_finds_gpl_notices_of_source_files(spark):
     assert all(r["labels"] == [r["row"]["label"]] and r["score"] == 1 for r in found)
 
 
+def test_versions_and_identifiers_decide_the_label(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint main;": ["mit"],
+        "# SPDX-License-Identifier: MIT-0": ["mit-0"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["gpl-2"],
+        "SPDX-License-Identifier: Apache-2.0": ["apache-2"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': ["apache-2"],
+        "The Apache Software License, Version 1.1": ["apache-1.1"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["isc"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        'granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES': ["0bsd"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["cc-by-sa"],
+        "subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+        # Near misses: another version, another licence, or only talk of one.
+        "Licensed under the Apache License, Version 1.1": [],
+        "subject to the terms of the Mozilla Public License, v. 1.1": [],
+        "GNU General Public License, version 1": [],
+        "SPDX-License-Identifier: Apache-1.0": [],
+        "The SPDX license list names MIT, ISC and Zlib.": [],
+        "Permission to use the pool is hereby granted, with or without fee.": [],
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r["row"]["text"]: r["labels"] for r in scan_licences(df, "text", ["text"]).collect()}
+    assert found == texts
+
+
 def test_languages_of_unseen_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     unseen = F.col("doc_id") % 3 == 0
