@@ -11,6 +11,11 @@ One transform of a whole corpus would fit no task.  So each window of
 it.  Equal windows have equal hashes and meet in one bucket, and windows that
 follow each other mostly share theirs, so they travel as one segment.
 Segments whose hash only one document has are never sent.
+
+Every block of documents sends a row to nearly every bucket.  With buckets of
+a fixed size both would grow with the corpus, and the rows with its square.
+So a larger corpus gets larger buckets before it gets more of them, and each
+bucket is worked off in ``PARTS`` parts, one transform at a time.
 """
 
 from __future__ import annotations
@@ -25,9 +30,12 @@ from pyspark.sql import functions as F
 
 from memberlens.session import materialise
 
-GRAM = 16
+GRAM = 24
 BLOCK_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 22
+LARGE_BUCKET_BYTES = 1 << 25
+BUCKETS = 256
+PARTS = 8
 CHUNK = 1 << 15
 HOT_BLOCKS = 4096
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -89,19 +97,23 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def window_keys(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window its smallest hash of ``GRAM`` bytes, and whether that is its first one."""
-    n = len(data) - length + 1
+    """For every window its smallest hash of ``GRAM`` bytes, and whether that is its first one.
+
+    Shorter strings would recur by chance, ever more often in a larger
+    corpus; only windows of less than ``GRAM + 8`` bytes need them.
+    """
+    n, gram = len(data) - length + 1, min(GRAM, length - 8)
     keys, leaves = np.empty(max(n, 0), np.uint64), np.empty(max(n, 0), bool)
     buffer = data.tobytes()
     for at in range(0, n, CHUNK):
-        size = min(CHUNK, n - at) + length - GRAM
-        left = np.ndarray((size,), "<u8", buffer, at, (1,))
-        right = np.ndarray((size,), "<u8", buffer, at + 8, (1,))
-        grams = (left * FIRST) ^ (right * SECOND)
+        size = min(CHUNK, n - at) + length - gram
+        left, middle, right = (np.ndarray((size,), "<u8", buffer, at + k, (1,)) for k in (0, 8, gram - 8))
+        grams = (left * FIRST) ^ (middle * SECOND)
         grams ^= grams >> np.uint64(29)
+        grams += right
         grams *= FIRST
         grams ^= grams >> np.uint64(32)
-        least, span, wanted = grams, 1, length - GRAM + 1
+        least, span, wanted = grams, 1, length - gram + 1
         while span < wanted:
             step = min(span, wanted - span)
             least = np.minimum(least[:-step], least[step:])
@@ -144,6 +156,16 @@ class Block:
         return np.concatenate([keys[heads], keys[heads][several]])
 
 
+def bucket_bits(size: int) -> int:
+    """Bits of a key that number the buckets of ``size`` bytes of text.
+
+    Up to ``BUCKETS`` buckets have ``BUCKET_BYTES`` each; then they grow to
+    ``LARGE_BUCKET_BYTES``, and only after that become more.
+    """
+    count = max(min(size / BUCKET_BYTES, BUCKETS), size / LARGE_BUCKET_BYTES, 1)
+    return max(4, int(np.ceil(np.log2(count))))
+
+
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket (the highest bits of a key) and the 32 bits after them."""
     bucket = (keys >> np.uint64(1)) >> np.uint64(63 - bits)
@@ -233,12 +255,13 @@ def _repeated_keys(blocks: DataFrame, length: int, bits: int, hot_blocks: int) -
 def _segments(blocks: DataFrame, repeated: DataFrame, length: int, bits: int) -> DataFrame:
     """Distinct segments of every block with a repeated key, by bucket.
 
+    They are sorted by part, and ``parts`` has the number in each.
     ``firsts`` has the smallest document id of each; ``places``, ``which``
     and ``later`` tell where it occurs and whether in a later document.
     """
     schema = pa.schema([
-        ("bucket", pa.int64()), ("block", pa.int64()), ("texts", pa.binary()), ("windows", pa.binary()), ("firsts", pa.binary()),
-        ("places", pa.binary()), ("which", pa.binary()), ("later", pa.binary()),
+        ("bucket", pa.int64()), ("block", pa.int64()), ("parts", pa.binary()), ("texts", pa.binary()), ("windows", pa.binary()),
+        ("firsts", pa.binary()), ("places", pa.binary()), ("which", pa.binary()), ("later", pa.binary()),
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,18 +280,21 @@ def _segments(blocks: DataFrame, repeated: DataFrame, length: int, bits: int) ->
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 kept = known[at] == own
                 first, windows, document = block.first[kept], block.windows[kept], block.document[kept]
-                buckets, hot = buckets[kept], hot[at[kept]]
+                buckets, parts, hot = buckets[kept], rest[kept] % PARTS, hot[at[kept]]
                 if hot.any():
                     # A key in very many blocks would fill its bucket: its windows travel alone, filed by content.
                     single = np.repeat(np.flatnonzero(hot), windows[hot])
                     offset = np.arange(len(single)) - np.repeat(np.cumsum(windows[hot]) - windows[hot], windows[hot])
                     starts = first[single] + offset
-                    spread = [hash_window(block.data[s : s + length]) & ((1 << bits) - 1) for s in starts]
+                    spread = np.array([hash_window(block.data[s : s + length]) for s in starts], np.int64)
                     first = np.concatenate([first[~hot], starts])
                     windows = np.concatenate([windows[~hot], np.ones(len(starts), np.int64)])
                     document = np.concatenate([document[~hot], document[single]])
-                    buckets = np.concatenate([buckets[~hot], np.array(spread, np.int64)])
-                document = np.frombuffer(ids.as_py(), np.int64)[document]
+                    buckets = np.concatenate([buckets[~hot], spread & ((1 << bits) - 1)])
+                    parts = np.concatenate([parts[~hot], (spread >> bits) % PARTS])
+                order = np.argsort(parts, kind="stable")
+                first, windows, buckets, parts = first[order], windows[order], buckets[order], parts[order]
+                document = np.frombuffer(ids.as_py(), np.int64)[document[order]]
                 rows = []
                 for bucket, mine in _by_bucket(buckets):
                     numbers: dict[bytes, int] = {}
@@ -276,10 +302,11 @@ def _segments(blocks: DataFrame, repeated: DataFrame, length: int, bits: int) ->
                         numbers.setdefault(block.data[s : s + w + length - 1], len(numbers))
                         for s, w in zip(first[mine].tolist(), windows[mine].tolist())
                     ], np.int32)
-                    least = np.full(len(numbers), NO_DOCUMENT)
+                    least, part = np.full(len(numbers), NO_DOCUMENT), np.empty(len(numbers), np.int64)
                     np.minimum.at(least, which, document[mine])
+                    part[which] = parts[mine]
                     rows.append((
-                        bucket, number.as_py(), _pack(b"".join(numbers)),
+                        bucket, number.as_py(), np.bincount(part, minlength=PARTS).astype(np.int32).tobytes(), _pack(b"".join(numbers)),
                         np.array([len(t) - length + 1 for t in numbers], np.uint8).tobytes(), _pack(least.tobytes()),
                         _pack(first[mine].astype(np.int32).tobytes()), _pack(which.tobytes()),
                         np.packbits(document[mine] > least[which]).tobytes(),
@@ -289,7 +316,8 @@ def _segments(blocks: DataFrame, repeated: DataFrame, length: int, bits: int) ->
     lists = repeated.groupBy("block").agg(F.collect_list(F.struct("bucket", "keys", "hot")).alias("found"))
     joined = blocks.join(lists, "block").select("block", "ids", "sizes", "data", "found")
     return joined.mapInArrow(
-        cut, "bucket long, block long, texts binary, windows binary, firsts binary, places binary, which binary, later binary"
+        cut,
+        "bucket long, block long, parts binary, texts binary, windows binary, firsts binary, places binary, which binary, later binary",
     )
 
 
@@ -301,52 +329,71 @@ def hash_window(window: bytes) -> int:
 _POWERS = np.cumprod(np.full(1 << 12, FIRST, np.uint64))
 
 
+def _earliest(texts: list[bytes], firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest document id of every window in segments with equal ones among them, and where each segment's begin."""
+    numbers: dict[bytes, int] = {}
+    own = np.array([numbers.setdefault(t, len(numbers)) for t in texts], np.int64)
+    least = np.full(len(numbers), NO_DOCUMENT)
+    np.minimum.at(least, own, firsts)
+    text = np.frombuffer(b"".join(numbers), np.uint8)
+    sizes = np.array([len(t) for t in numbers], np.int64)
+    bases = np.cumsum(sizes) - sizes
+    earliest = np.repeat(least, sizes)
+    # A segment that shares its key with no other has no window in common with any.
+    _, key, count = np.unique(window_keys(text, length)[0][bases], return_inverse=True, return_counts=True)
+    compared = np.repeat(count[key] > 1, sizes)
+    if compared.any():
+        left = np.repeat(bases + sizes, sizes) - np.arange(len(text))
+        holder = np.where(left < length, NO_DOCUMENT, earliest)[compared]
+        order, heads = common_prefixes(text[compared], length)
+        ranked = np.append(holder, NO_DOCUMENT)[order]
+        found = np.empty(len(order), np.int64)
+        found[order] = np.repeat(np.minimum.reduceat(ranked, heads), np.diff(np.append(heads, len(order))))
+        earliest[compared] = found[:-1]
+    return earliest, bases[own]
+
+
 def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
     """Byte ranges, by block, that an earlier document has too."""
     schema = pa.schema([("block", pa.int64()), ("starts", pa.binary()), ("sizes", pa.binary())])
 
     def find(group: pa.Table) -> pa.Table:
-        numbers: dict[bytes, int] = {}
-        parts = []
-        for texts, windows, firsts in zip(group["texts"], group["windows"], group["firsts"]):
-            data, counts = _unpack(texts.as_py()), np.frombuffer(windows.as_py(), np.uint8).astype(np.int64)
-            ends = np.cumsum(counts + length - 1)
-            own = [numbers.setdefault(data[e - w - length + 1 : e], len(numbers)) for e, w in zip(ends.tolist(), counts.tolist())]
-            parts.append((np.array(own, np.int64), counts, np.frombuffer(_unpack(firsts.as_py()), np.int64)))
-        least = np.full(len(numbers), NO_DOCUMENT)
-        for own, _, firsts in parts:
-            np.minimum.at(least, own, firsts)
-        text = np.frombuffer(b"".join(numbers), np.uint8)
-        sizes = np.array([len(t) for t in numbers], np.int64)
-        bases = np.cumsum(sizes) - sizes
-        earliest = np.repeat(least, sizes)
-        # A segment that shares its key with no other has no window in common with any.
-        _, key, count = np.unique(window_keys(text, length)[0][bases], return_inverse=True, return_counts=True)
-        compared = np.repeat(count[key] > 1, sizes)
-        if compared.any():
-            left = np.repeat(bases + sizes, sizes) - np.arange(len(text))
-            holder = np.where(left < length, NO_DOCUMENT, earliest)[compared]
-            order, heads = common_prefixes(text[compared], length)
-            ranked = np.append(holder, NO_DOCUMENT)[order]
-            found = np.empty(len(order), np.int64)
-            found[order] = np.repeat(np.minimum.reduceat(ranked, heads), np.diff(np.append(heads, len(order))))
-            earliest[compared] = found[:-1]
-        rows = []
-        for (own, counts, firsts), block, places, which, later in zip(
-            parts, group["block"], group["places"], group["which"], group["later"]
-        ):
-            places, which = (np.frombuffer(_unpack(v.as_py()), np.int32).astype(np.int64) for v in (places, which))
-            count = counts[which]
+        def joined(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+            values = [np.frombuffer(_unpack(v.as_py()), kind) for v in group[name]]
+            return np.concatenate(values), np.array([len(v) for v in values])
+
+        data = b"".join(_unpack(v.as_py()) for v in group["texts"])
+        counts = np.frombuffer(b"".join(v.as_py() for v in group["windows"]), np.uint8).astype(np.int64)
+        parts = np.frombuffer(b"".join(v.as_py() for v in group["parts"]), np.int32)
+        parts = np.repeat(np.arange(len(parts)) % PARTS, parts)
+        ends = np.cumsum(counts + length - 1)
+        begins = ends - counts - length + 1
+        firsts, segments_of = joined("firsts", np.int64)
+        places, places_of = joined("places", np.int32)
+        which = joined("which", np.int32)[0] + np.repeat(np.cumsum(segments_of) - segments_of, places_of)
+        later = np.concatenate([
+            np.unpackbits(np.frombuffer(v.as_py(), np.uint8), count=n).astype(bool) for v, n in zip(group["later"], places_of)
+        ])
+        row = np.repeat(np.arange(len(group)), places_of)
+        bases, spans = np.empty(len(counts), np.int64), []
+        for part in np.unique(parts):
+            own, mine = np.flatnonzero(parts == part), np.flatnonzero(parts[which] == part)
+            texts = [data[b:e] for b, e in zip(begins[own].tolist(), ends[own].tolist())]
+            earliest, bases[own] = _earliest(texts, firsts[own], length)
+            segment = which[mine]
+            count = counts[segment]
             turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            gone = earliest[np.repeat(bases[own[which]], count) + turn] < np.repeat(firsts[which], count)
-            gone |= np.repeat(np.unpackbits(np.frombuffer(later.as_py(), np.uint8), count=len(which)).astype(bool), count)
+            gone = earliest[np.repeat(bases[segment], count) + turn] < np.repeat(firsts[segment], count)
+            gone |= np.repeat(later[mine], count)
             starts = gone & (np.concatenate([[True], ~gone[:-1]]) | (turn == 0))
-            ends = gone & (np.concatenate([~gone[1:], [True]]) | np.concatenate([turn[1:] == 0, [True]]))
-            at = np.repeat(places, count) + turn
-            if starts.any():
-                sizes_found = at[ends] - at[starts] + length
-                rows.append((block.as_py(), _pack(at[starts].astype(np.int32).tobytes()), _pack(sizes_found.astype(np.uint16).tobytes())))
-        return _table(rows, schema)
+            stops = gone & (np.concatenate([~gone[1:], [True]]) | np.concatenate([turn[1:] == 0, [True]]))
+            at = np.repeat(places[mine], count) + turn
+            spans.append((np.repeat(row[mine], count)[starts], at[starts], at[stops] - at[starts] + length))
+        row, starts, sizes = (np.concatenate(v) for v in zip(*spans))
+        return _table([
+            (group["block"][k].as_py(), _pack(starts[own].astype(np.int32).tobytes()), _pack(sizes[own].astype(np.uint16).tobytes()))
+            for k, own in _by_bucket(row)
+        ], schema)
 
     return segments.groupBy("bucket").applyInArrow(find, "block long, starts binary, sizes binary")
 
@@ -366,13 +413,13 @@ def remove_repeats(
     alone, and those without a key count as the last ones, together.  An empty
     table gives an empty one.  ``length`` must lie between 24 and 255.
     """
-    if not GRAM + 8 <= length <= 255:
+    if not 24 <= length <= 255:
         raise ValueError("length must lie between 24 and 255")
     columns = list(columns or df.columns)
     row_type = df.select(F.struct(*columns).alias("row")).schema["row"].dataType.simpleString()
     blocks = materialise(_blocks(df, key, text, columns).withColumn("block", F.monotonically_increasing_id()), "repeat-blocks")
     size = blocks.agg(F.sum("bytes")).first()[0] or 0
-    bits = max(4, int(np.ceil(np.log2(max(size, 1) / BUCKET_BYTES))))
+    bits = bucket_bits(size)
     repeated = _repeated_keys(blocks, length, bits, hot_blocks)
     spans = _repeated_spans(_segments(blocks, repeated, length, bits), length)
     lists = spans.groupBy("block").agg(F.collect_list(F.struct("starts", "sizes")).alias("spans"))

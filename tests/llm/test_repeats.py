@@ -50,6 +50,28 @@ def test_removes_what_an_earlier_document_has(spark, seed, hot_blocks):
     assert sorted((*r[:3], bytes(r["kept"])) for r in rows) == expected(documents)
 
 
+def test_rows_between_blocks_and_buckets_keep_their_size():
+    """A block sends a row to every bucket, so twelve times the text must not mean twelve times as many buckets."""
+    small, large = (1 << repeats.bucket_bits(size) for size in (864 * 10**6, 12 * 864 * 10**6))
+    assert large <= 2 * small
+    assert all(size / (1 << repeats.bucket_bits(size)) <= repeats.LARGE_BUCKET_BYTES for size in (10**8, 10**9, 10**10, 10**12))
+
+
+def test_a_short_common_phrase_is_no_shared_key():
+    """Made-up texts around one phrase of 18 bytes; no string of 50 bytes can recur in them."""
+    texts = [f"{words(2 * i, 12)} as has been said {words(2 * i + 1, 12)}".encode() for i in range(200)]
+    block = repeats.Block(b"".join(texts), np.array([len(t) for t in texts]), 50)
+    assert len(block.shared_keys()) == len(np.unique(block.keys))
+
+
+@pytest.mark.parametrize("length", [24, 31, 100])
+def test_other_lengths(spark, length):
+    documents = copied(4)
+    found = repeats.remove_repeats(spark.createDataFrame(documents, "doc_id long, text string"), "doc_id", "text", length=length)
+    rows = found.select("n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert sorted((*r[:3], bytes(r["kept"])) for r in rows) == expected(documents, length)
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     found = repeats.remove_repeats(odd_docs, "doc_id", "text")
     got = found.select("n_bytes", "n_removed", "n_spans", "kept").collect()
